@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.sql import named, total
 from cardwarden.functions.times import DAY
 from cardwarden.operators.dedupe import top_per_key
+from cardwarden.operators.labels import came_and_went
 from cardwarden.operators.lookup import lookup
 from cardwarden.operators.sessions import number_sessions, session_slot
 from cardwarden.rules.definitions import Rule
@@ -20,8 +21,11 @@ _AMOUNT_AT_RISK = total("amount", "is_success")
 
 def cases(flags: DataFrame, gap_seconds: int = DAY) -> DataFrame:
     """Each client's flagged operations, grouped until a pause longer than the gap starts a new case."""
-    flagged = materialize(flags.where(ANY_FLAG).selectExpr("*", f"{session_slot('transaction_date', gap_seconds)} AS slot"))
-    spans = flagged.groupBy("client_id", "slot").agg(*named(first_dt="min(transaction_date)", last_dt="max(transaction_date)"))
+    slot = session_slot("transaction_date", gap_seconds)
+    flagged = materialize(flags.where(ANY_FLAG).selectExpr("*", f"{slot} AS slot"))
+    spans = flagged.groupBy("client_id", "slot").agg(
+        *named(first_dt="min(transaction_date)", last_dt="max(transaction_date)")
+    )
     sessions = number_sessions(spans, ["client_id"], gap_seconds).select("client_id", "slot", "session")
     measures = named(
         first_transaction_id="min(struct(transaction_date, transaction_id)).transaction_id",
@@ -32,7 +36,8 @@ def cases(flags: DataFrame, gap_seconds: int = DAY) -> DataFrame:
         rule_count=_RULE_COUNT,
         amount_at_risk=_AMOUNT_AT_RISK,
     )
-    return lookup(flagged, sessions, ["client_id", "slot"]).groupBy("client_id", "session").agg(*measures).drop("session")
+    in_cases = lookup(flagged, sessions, ["client_id", "slot"])
+    return in_cases.groupBy("client_id", "session").agg(*measures).drop("session")
 
 
 def riskiest_clients(flags: DataFrame, per_day: int = 10) -> DataFrame:
@@ -90,11 +95,5 @@ def audit_sample(flags: DataFrame, per_stratum: int = 20) -> DataFrame:
 def alert_changes(earlier_flags: DataFrame, later_flags: DataFrame) -> DataFrame:
     """The alerts that are 'new' in the later report or were 'withdrawn' since the earlier one."""
     identity = ("transaction_id", "event_type", "transaction_date AS event_dt")
-    return (
-        alerts(later_flags)
-        .selectExpr(*identity, "1 AS sign")
-        .union(alerts(earlier_flags).selectExpr(*identity, "-1"))
-        .groupBy("transaction_id", "event_type", "event_dt")
-        .agg(*named(change_type="CASE sum(sign) WHEN 1 THEN 'new' WHEN -1 THEN 'withdrawn' END"))
-        .where("change_type IS NOT NULL")
-    )
+    earlier, later = (alerts(flags).selectExpr(*identity) for flags in (earlier_flags, later_flags))
+    return came_and_went(earlier, later, came="new", went="withdrawn")

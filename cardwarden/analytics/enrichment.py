@@ -43,5 +43,8 @@ def ownership_periods(deliveries: Deliveries) -> DataFrame:
     """The longest unbroken periods in which a card belonged to one client, through whichever accounts."""
     periods = merge_equal_periods(deliveries.account_timeline(), "card_num", ["client_id"])
     return periods.where("client_id IS NOT NULL").selectExpr(
-        "card_num", "client_id", "since AS effective_from", f"coalesce(until, {literal(OPEN_END.date())}) AS effective_to"
+        "card_num",
+        "client_id",
+        "since AS effective_from",
+        f"coalesce(until, {literal(OPEN_END.date())}) AS effective_to",
     )

@@ -13,8 +13,9 @@ from cardwarden.schemas import ACCOUNTS, CLIENTS, IS_SUCCESS
 
 def moved_since_listing(records: Records) -> DataFrame:
     """Per client with a listed passport: the cards held, and the successes from the barring date on."""
-    clients = with_blacklist_date(records.current(CLIENTS).select("client_id", "passport_num"), records.blacklist, "inner")
-    cards = with_blacklist_date(records.holders, records.blacklist, "inner").select("card_num", "client_id", "blacklist_date")
+    blacklist = records.blacklist
+    clients = with_blacklist_date(records.current(CLIENTS).select("client_id", "passport_num"), blacklist, "inner")
+    cards = with_blacklist_date(records.holders, blacklist, "inner").select("card_num", "client_id", "blacklist_date")
     successes = records.operations.where(IS_SUCCESS).select("card_num", "transaction_date", "transaction_day", "amount")
     activity = (
         lookup(successes, cards, ["card_num"])
@@ -54,5 +55,10 @@ def expiring_documents(records: Records, first_day: date, days: int = 30) -> Dat
     )
     documents = expiring(records.current(CLIENTS), records.current(ACCOUNTS), "client_id")
     return documents.join(activity, ["document", "document_key"], "left").selectExpr(
-        "document", "document_key", "client_id", "last_valid_day", "coalesce(operations, 0) AS operation_count", "last_dt"
+        "document",
+        "document_key",
+        "client_id",
+        "last_valid_day",
+        "coalesce(operations, 0) AS operation_count",
+        "last_dt",
     )

@@ -63,5 +63,7 @@ def hits_by_time_limit(records: Records, limits_in_minutes: Sequence[int] = LIMI
     )
     # One blank row per setting makes a setting without hits show up with zeros.
     blanks = found.sparkSession.sql(f"VALUES {', '.join(f'({setting}, NULL, NULL)' for setting in hits)}")
-    measures = named(hit_count="coalesce(sum(hits), 0)", operation_count="count(hits)", client_count="count(DISTINCT client_id)")
+    measures = named(
+        hit_count="coalesce(sum(hits), 0)", operation_count="count(hits)", client_count="count(DISTINCT client_id)"
+    )
     return found.union(blanks).groupBy("rule_name", "limit_minutes").agg(*measures)

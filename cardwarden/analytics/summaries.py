@@ -19,14 +19,19 @@ QUANTILE_ACCURACY = 2000
 
 CARD_SKETCHES = TableSpec(
     "active_card_sketches",
-    (Field("terminal_city"), Field("transaction_day", "date"), Field("operation_count", "bigint"), Field("cards", "binary")),
+    (
+        Field("terminal_city"),
+        Field("transaction_day", "date"),
+        Field("operation_count", "bigint"),
+        Field("cards", "binary"),
+    ),
 )
 BLACKLIST_DIGEST = TableSpec("blacklist_digest", (Field("block", "bigint"), Field("words", "array<bigint>")))
 
 
 def store_card_sketches(warehouse: Warehouse, records: Records) -> None:
     """Store one sketch of the distinct cards used per city and day."""
-    visits = with_city(records.operations.select("transaction_id", "transaction_day", "card_num", "terminal_id"), records)
+    visits = with_city(records.operations, records)
     sketch = f"hll_sketch_agg(xxhash64(card_num), {SKETCH_BITS})"
     sketches = visits.groupBy("terminal_city", "transaction_day").agg(*named(operation_count="count(*)", cards=sketch))
     warehouse.table(CARD_SKETCHES).replace(sketches)
@@ -43,14 +48,9 @@ def amount_quantiles(operations: DataFrame, percents: tuple[int, ...] = (50, 90,
     """Estimated quantiles of the amount per type and outcome. Sketching whole cents keeps each a real amount."""
     levels = ", ".join(str(percent / 100) for percent in percents)
     cents = f"approx_percentile(bigint(amount * 100), array({levels}), {QUANTILE_ACCURACY})"
-    return (
-        operations.groupBy("oper_type", *named(is_success=IS_SUCCESS))
-        .agg(*named(operation_count="count(*)", cents=cents))
-        .selectExpr(
-            "* EXCEPT (cents)",
-            *(f"CAST(cents[{index}] * 0.01BD AS decimal(12,2)) AS p{percent}" for index, percent in enumerate(percents)),
-        )
-    )
+    groups = operations.groupBy("oper_type", *named(is_success=IS_SUCCESS))
+    estimates = (f"CAST(cents[{at}] * 0.01BD AS decimal(12,2)) AS p{percent}" for at, percent in enumerate(percents))
+    return groups.agg(*named(operation_count="count(*)", cents=cents)).selectExpr("* EXCEPT (cents)", *estimates)
 
 
 def failure_hot_spots(lines: DataFrame, one_in: int = 500) -> DataFrame:

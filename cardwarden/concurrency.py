@@ -8,10 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 16
+
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run the jobs at once and return their results. A failure is raised after all have ended."""
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 

@@ -10,8 +10,9 @@ from cardwarden.records import Records
 from cardwarden.scratch import spill
 
 # The factors in the order of fitting, each with the number of operations at which a level's own
-# mean counts as much as the assumption that it makes no difference.
-FACTORS = {"oper_type": 5, "client_id": 1, "card_num": 20, "terminal_id": 100, "hour": 100}
+# mean counts as much as the assumption that it makes no difference. Those with many levels come
+# last, so that their large tables are joined least often.
+FACTORS = {"oper_type": 5, "hour": 100, "terminal_id": 500, "client_id": 1, "card_num": 20}
 
 
 def amount_examples(records: Records) -> DataFrame:

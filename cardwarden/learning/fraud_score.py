@@ -67,7 +67,8 @@ def score_operations(features: DataFrame, model_path: str) -> DataFrame:
     """Give each operation a `fraud_score` from 0 to 1 by the stored model."""
     model = RandomForestClassificationModel.load(model_path)
     scored = model.transform(features.withColumn("features", array_to_vector(F.col("features"))))
-    return scored.select("transaction_id", "transaction_date", vector_to_array(F.col("probability"))[1].alias("fraud_score"))
+    fraud_score = vector_to_array(F.col("probability"))[1]
+    return scored.select("transaction_id", "transaction_date", fraud_score.alias("fraud_score"))
 
 
 def _habits(visits: DataFrame) -> DataFrame:
@@ -76,7 +77,9 @@ def _habits(visits: DataFrame) -> DataFrame:
     def before(value: str, *keys: str) -> str:
         return f"sum({value}) {over(keys, ['transaction_day'], 'RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
 
-    daily = visits.groupBy("card_num", "transaction_day", "city").agg(*named(visits="count(*)", amounts="sum(log_amount)"))
+    daily = visits.groupBy("card_num", "transaction_day", "city").agg(
+        *named(visits="count(*)", amounts="sum(log_amount)")
+    )
     return daily.selectExpr(
         "* EXCEPT (visits, amounts)",
         f"{before('amounts', 'card_num')} / {before('visits', 'card_num')} AS usual_log_amount",

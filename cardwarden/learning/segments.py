@@ -1,6 +1,6 @@
 """Behaviour segments, so that a client can be compared with peers."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +35,17 @@ def client_segments(records: Records, segments: int = 4, min_operations: int = 1
     )
     moments = clients.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in MEASURES)).first()
     scores = [
-        f"({name} - {mean!r}D) / {spread!r}D" for name, (mean, spread) in zip(MEASURES, moments) if (spread or 0) > _NO_SPREAD
+        f"({name} - {mean!r}D) / {spread!r}D"
+        for name, (mean, spread) in zip(MEASURES, moments)
+        if (spread or 0) > _NO_SPREAD
     ]
     if not scores:
         return clients.selectExpr("*", "0 AS segment")
 
     points = clients.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))
-    fits = for_each(
-        points.sparkSession, range(STARTS), lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+
+    fits = for_each(points.sparkSession, range(STARTS), fit)
     return min(fits.values(), key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -51,7 +51,8 @@ def unusual_card_days(records: Records) -> DataFrame:
     )
     operation_count = f"sum(uses) div {len(ASPECTS)}"
     surprises = {
-        f"{aspect}_surprise": f"sum(IF(aspect = '{aspect}', uses * surprise, 0)) / ({operation_count})" for aspect in ASPECTS
+        f"{aspect}_surprise": f"sum(IF(aspect = '{aspect}', uses * surprise, 0)) / ({operation_count})"
+        for aspect in ASPECTS
     }
     days = materialize(
         lookup(counts, everybody, ["aspect", "value"])

@@ -39,4 +39,6 @@ def _block(column: str, blocks: int) -> str:
 
 
 def _bits(column: str) -> list[str]:
-    return [f"shiftleft(1L, int(shiftright(xxhash64({column}, 1), {6 * word}) & 63))" for word in range(WORDS_PER_BLOCK)]
+    """One bit per word, each chosen by six other bits of a second hash."""
+    positions = (f"int(shiftright(xxhash64({column}, 1), {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK))
+    return [f"shiftleft(1L, {position})" for position in positions]

@@ -15,7 +15,7 @@ OUT_OF_RANGE = "out_of_range"
 
 
 def conform(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
-    """Strip, parse and rename the delivered columns, and judge each row.
+    """Strip, parse and rename the delivered columns, and check each row.
 
     Adds `is_valid` and, for invalid rows, `faults` such as 'amount bad_format, card_num missing'. A
     value that cannot be parsed becomes null. Columns outside the spec pass through.

@@ -38,7 +38,8 @@ def connected_components(members: DataFrame, rows_per_task: int = ROWS_PER_TASK)
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`."""
-    return lookup(rows, components, ["node"], "left").selectExpr(*rows.columns, "coalesce(component, node) AS component")
+    placed = lookup(rows, components, ["node"], "left")
+    return placed.selectExpr(*rows.columns, "coalesce(component, node) AS component")
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -58,10 +59,8 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
 
     piece = f"pmod(xxhash64(component), {rows // rows_per_task + 1}) AS piece"
     small = components_where(f"size <= {rows_per_task}").selectExpr("*", piece).groupBy("piece")
-    found = [
-        sources.selectExpr("node", "0 AS distance", "node AS source"),
-        small.applyInArrow(graph_tasks.search_from_sources, "node string, distance int, source string").where("distance > 0"),
-    ]
+    searched = small.applyInArrow(graph_tasks.search_from_sources, "node string, distance int, source string")
+    found = [sources.selectExpr("node", "0 AS distance", "node AS source"), searched.where("distance > 0")]
     if largest > rows_per_task:
         found += _search_by_levels(spill(components_where(f"size > {rows_per_task}")))
     return reduce(DataFrame.union, found)
@@ -81,7 +80,7 @@ def _search_by_levels(members: DataFrame) -> list[DataFrame]:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a parent has any other edge."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, true AS is_leaf), struct(parent AS id, false AS is_leaf)))")
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, is_leaf)")
     return ends.groupBy("id").agg(*named(unsettled="max(is_leaf) AND count(*) > 1")).where("unsettled").isEmpty()
 
 

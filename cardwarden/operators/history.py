@@ -24,7 +24,10 @@ def differs_from_previous(tracked: Sequence[str], window: str) -> str:
 
 def validity(successor: str) -> list[str]:
     """`effective_to` and `deleted_flg` of a version, given the start of the next one or null."""
-    return [f"coalesce({successor}, {literal(OPEN_END)}) AS effective_to", f"int({successor} IS NOT NULL) AS deleted_flg"]
+    return [
+        f"coalesce({successor}, {literal(OPEN_END)}) AS effective_to",
+        f"int({successor} IS NOT NULL) AS deleted_flg",
+    ]
 
 
 def build_versions(snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named
 from cardwarden.functions.times import seconds
-from cardwarden.operators.lanes import home_rows, range_sum, time_lanes
+from cardwarden.operators.lanes import home_rows, in_lane, range_sum, time_lanes
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import materialize, spill
 
@@ -21,13 +21,14 @@ def unlike_pairs(
     Returns the first row's columns, the second's prefixed with `later_`, and `seconds_apart`, which
     is above zero.
 
-    The work follows the size of the answer, not the square of a key's rows. Rows are summarised into
-    cells of one key, label and slot of time. Two cells are linked only if their time spans prove
-    that they hold a pair, so rows of equal label never meet. A large cell is dealt into blocks, and
-    each block of one cell meets each block of the other under a join key of its own.
+    The work follows the size of the answer, not the square of a key's rows. One pass discards the
+    great majority of rows, which have no other label near them. The rest are summarised into cells of
+    one key, label and slot of time. Two cells are linked only if their time spans prove that they hold
+    a pair, so rows of equal label never meet. A large cell is dealt into blocks, and each block of one
+    cell meets each block of the other under a join key of its own.
     """
     columns = rows.columns
-    timed = rows.selectExpr("*", f"{seconds(time)} AS second")
+    timed = _near_other_labels(rows.selectExpr("*", f"{seconds(time)} AS second"), key, label, limit_seconds)
     timed = materialize(timed.selectExpr("*", f"second div {max(limit_seconds, 1)} AS slot"))
     cell, later_cell = ["slot", label], ["later_slot", f"later_{label}"]
     links = spill(_linked_cells(timed, key, label, limit_seconds, rows_per_block))
@@ -65,6 +66,13 @@ def unlike_pairs(
     )
 
 
+def _near_other_labels(timed: DataFrame, key: str, label: str, limit_seconds: int) -> DataFrame:
+    whole_lane = in_lane([key], order=())
+    laned = time_lanes(timed, [key], "second", back=limit_seconds, ahead=limit_seconds)
+    judged = laned.selectExpr("*", f"min({label}) {whole_lane} <> max({label}) {whole_lane} AS _is_mixed")
+    return home_rows(judged).where("_is_mixed").drop("_is_mixed")
+
+
 def _linked_cells(timed: DataFrame, key: str, label: str, limit_seconds: int, rows_per_block: int) -> DataFrame:
     cells = timed.groupBy(key, "slot", label).agg(
         *named(first_second="min(second)", last_second="max(second)", blocks=f"ceil(count(*) / {rows_per_block})")

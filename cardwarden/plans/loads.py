@@ -17,13 +17,13 @@ from cardwarden.dates import DateLike, as_date, as_dates
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.report import report_hits
-from cardwarden.schemas import BLACKLIST, CARDS, TRANSACTIONS
+from cardwarden.schemas import BLACKLIST, CARDS, TRANSACTIONS, DeliverySpec
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.warehouse.facts import load_blacklist, load_transactions
 from cardwarden.warehouse.layout import DIMENSIONS
 from cardwarden.warehouse.mart import read_reports, store_report
-from cardwarden.warehouse.staging import stage_bank_extract, stage_deliveries, stage_feeds
+from cardwarden.warehouse.staging import Staging
 from cardwarden.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,18 +69,24 @@ def backfill_files(
     extract_date: DateLike | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Load the files and extracts of several dates in one pass, and report as of the last."""
+    """Load the files and extracts of several dates in one pass, and report as of the last.
+
+    As in day-by-day loads, a resend is loaded if the earlier lines of its id name unknown cards.
+    """
     days = as_dates(dates)
     extract_days = [as_date(extract_date)] if extract_date else days
 
     def stage() -> None:
         together(
             warehouse.spark,
-            lambda: stage_feeds(warehouse, landing, days, options.strict),
-            lambda: stage_bank_extract(warehouse, bank, extract_days, options.strict),
+            lambda: Staging(warehouse, days, options.strict).stage_feeds(landing),
+            lambda: Staging(warehouse, extract_days, options.strict).stage_bank_extract(bank),
         )
 
-    return _run(warehouse, stage, days, days[-1], options)
+    def choose(staged: DataFrame, cards: DataFrame) -> DataFrame:
+        return _first_delivered(with_known_card(staged, cards)) if len(days) > 1 else staged
+
+    return _run(warehouse, stage, choose, days[-1], options)
 
 
 def backfill_archive(
@@ -90,13 +96,19 @@ def backfill_archive(
     report_date: DateLike | None = None,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Load several dates of all six archived tables in one pass, and report by default as of the last."""
+    """Load several dates of all six archived tables in one pass, and report by default as of the last.
+
+    Only the first delivery of a transaction can become a fact, whatever card a resend names.
+    """
     days = as_dates(dates)
 
     def stage() -> None:
-        stage_deliveries(warehouse, deliveries, days, options.strict)
+        Staging(warehouse, days, options.strict).stage_archive(deliveries)
 
-    return _run(warehouse, stage, days, as_date(report_date or days[-1]), options)
+    def choose(staged: DataFrame, _: DataFrame) -> DataFrame:
+        return _first_delivered(staged)
+
+    return _run(warehouse, stage, choose, as_date(report_date or days[-1]), options)
 
 
 def publish_report(warehouse: Warehouse, settings: ReportSettings) -> None:
@@ -104,15 +116,21 @@ def publish_report(warehouse: Warehouse, settings: ReportSettings) -> None:
     store_report(warehouse, report_hits(warehouse.records(), settings), settings.report_date)
 
 
-def _run(warehouse: Warehouse, stage: Callable, days: list[date], report_date: date, options: LoadOptions) -> DataFrame:
-    settings = ReportSettings(report_date, options.rules)
+def _run(warehouse: Warehouse, stage: Callable, choose: Callable, report_date: date, options: LoadOptions) -> DataFrame:
+    """`stage` fills the staging tables; `choose` reduces the staged transactions to one per id, given the cards."""
+
+    def append_transactions() -> None:
+        cards = warehouse.records().known(CARDS)
+        operations = choose(warehouse.staged(TRANSACTIONS), cards)
+        load_transactions(warehouse, operations, cards, allow_empty=not options.strict)
+
     actions = {
         "tables": warehouse.create_tables,
         "staging": stage,
         "dimensions": lambda: _merge_dimensions(warehouse),
-        "transaction_facts": lambda: _append_transactions(warehouse, days, options.strict),
+        "transaction_facts": append_transactions,
         "blacklist_facts": lambda: load_blacklist(warehouse, warehouse.staged(BLACKLIST)),
-        "report": lambda: publish_report(warehouse, settings),
+        "report": lambda: publish_report(warehouse, ReportSettings(report_date, options.rules)),
         "cleanup": warehouse.clear_staging,
     }
     for step in STEPS[: STEPS.index(options.stop_after) + 1]:
@@ -123,11 +141,11 @@ def _run(warehouse: Warehouse, stage: Callable, days: list[date], report_date: d
 
 
 def _merge_dimensions(warehouse: Warehouse) -> None:
-    for_each(warehouse.spark, DIMENSIONS, lambda spec: warehouse.dimension(DIMENSIONS[spec]).merge(warehouse.staged(spec)))
+    def merge(spec: DeliverySpec) -> None:
+        warehouse.dimension(DIMENSIONS[spec]).merge(warehouse.staged(spec))
+
+    for_each(warehouse.spark, DIMENSIONS, merge)
 
 
-def _append_transactions(warehouse: Warehouse, days: list[date], strict: bool) -> None:
-    staged = warehouse.staged(TRANSACTIONS).drop("object_key", "row_id")
-    if len(days) > 1:
-        staged = first_per_key(staged, ["transaction_id"], ["batch_date"])
-    load_transactions(warehouse, staged, warehouse.records().current(CARDS), allow_empty=not strict)
+def _first_delivered(staged: DataFrame) -> DataFrame:
+    return first_per_key(staged, [TRANSACTIONS.key], ["batch_date"])

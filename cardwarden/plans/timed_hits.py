@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardwarden.concurrency import together
-from cardwarden.functions.sql import named
+from cardwarden.operators.labels import came_and_went
 from cardwarden.records import Records
 from cardwarden.rules.cities import city_pairs, with_city, with_client
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, GUESSING_LIMIT_SECONDS, Rule
@@ -33,7 +33,7 @@ def rebuild_timed_hits(warehouse: Warehouse, records: Records, operations: DataF
     """Store all operations so far as facts, with their hits. Repeat it when holders or terminals change."""
     together(
         warehouse.spark,
-        lambda: load_transactions(warehouse, operations, records.current(CARDS), allow_empty=True),
+        lambda: load_transactions(warehouse, operations, records.known(CARDS), allow_empty=True),
         lambda: warehouse.table(TIMED_HITS).replace(_timed_hits(with_client(operations, records), records)),
     )
 
@@ -47,12 +47,14 @@ def add_delivery(warehouse: Warehouse, records: Records, delivery: DataFrame) ->
     scope, _ = together(
         warehouse.spark,
         lambda: RefreshScope(with_client(delivery.select("card_num", "transaction_date"), records), "client_id", reach),
-        lambda: load_transactions(warehouse, delivery, records.current(CARDS), allow_empty=True),
+        lambda: load_transactions(warehouse, delivery, records.known(CARDS), allow_empty=True),
     )
     table = warehouse.table(TIMED_HITS)
     nearby = with_client(warehouse.records().operations.where(scope.context_days), records)
     hits = materialize(_timed_hits(scope.context(nearby), records))
-    changes = materialize(_differences(scope.inside(scope.stored(table)), scope.inside(hits)))
+    identity = ("event_type", "transaction_id", "later_transaction_id", "event_dt")
+    old, new = (scope.inside(rows).select(*identity) for rows in (scope.stored(table), hits))
+    changes = materialize(came_and_went(old, new, came="added", went="withdrawn"))
     scope.replace(table, hits)
     return changes
 
@@ -65,14 +67,3 @@ def _timed_hits(held_operations: DataFrame, records: Records) -> DataFrame:
     return pairs.selectExpr(f"{Rule.DIFFERENT_CITIES.label} AS event_type", *shared, "later_transaction_id").union(
         attempts.selectExpr(Rule.AMOUNT_GUESSING.label, *shared, "bigint(NULL)")
     )
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    identity = ("event_type", "transaction_id", "later_transaction_id", "event_dt")
-    return (
-        new.selectExpr(*identity, "1 AS sign")
-        .union(old.selectExpr(*identity, "-1"))
-        .groupBy(*identity)
-        .agg(*named(change_type="CASE sum(sign) WHEN 1 THEN 'added' WHEN -1 THEN 'withdrawn' END"))
-        .where("change_type IS NOT NULL")
-    )

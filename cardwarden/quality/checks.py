@@ -105,7 +105,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def _violations(deliveries: Deliveries, specs: Sequence[DeliverySpec]) -> DataFrame:
-    return _stack(violations(deliveries.raw(spec), spec).selectExpr(f"'{spec.name}' AS source_table", "*") for spec in specs)
+    return _stack(
+        violations(deliveries.raw(spec), spec).selectExpr(f"'{spec.name}' AS source_table", "*") for spec in specs
+    )
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from cardwarden.functions.sql import named
 from cardwarden.functions.times import DAY
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.history import differs_from_previous, validity
+from cardwarden.operators.labels import once_per_label
 from cardwarden.operators.lanes import home_rows, in_lane, neighbour_lanes
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
@@ -26,8 +27,7 @@ def audit_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per version and `problem` that it has. A sound dimension gives none."""
 
     def problems(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
-        found = ", ".join(f"IF({test}, '{problem}', NULL)" for problem, test in tests.items())
-        return rows.selectExpr("version_id", *keys, f"explode(array({found})) AS problem").where("problem IS NOT NULL")
+        return once_per_label(rows, tests, "problem").select("version_id", *keys, "problem")
 
     alone = {
         "bad_flag": "deleted_flg NOT IN (0, 1)",

@@ -16,22 +16,18 @@ def load_balance(deliveries: Deliveries) -> DataFrame:
 
     Resends are the valid lines less the operations, so no line has to be matched with its first.
     """
-    received = (
-        conform(deliveries.raw(TRANSACTIONS), TRANSACTIONS)
-        .groupBy("batch_date")
-        .agg(*named(rows_received="count(*)", rows_valid="count_if(is_valid)", amount_valid=total("amount", "is_valid")))
+    lines = conform(deliveries.raw(TRANSACTIONS), TRANSACTIONS)
+    received = lines.groupBy("batch_date").agg(
+        *named(rows_received="count(*)", rows_valid="count_if(is_valid)", amount_valid=total("amount", "is_valid"))
     )
-    cards = deliveries.valid(CARDS).selectExpr("card_num", "true AS is_known").distinct()
-    firsts = (
-        lookup(deliveries.operations.select("transaction_id", "batch_date", "card_num", "amount"), cards, ["card_num"], "left")
-        .groupBy("batch_date")
-        .agg(
-            *named(
-                rows_unknown_card="count_if(is_known IS NULL)",
-                rows_loaded="count(is_known)",
-                amount_unknown_card=total("amount", "is_known IS NULL"),
-                amount_loaded=total("amount", "is_known"),
-            )
+    cards = deliveries.known(CARDS).distinct().selectExpr("card_num", "true AS is_known")
+    operations = lookup(deliveries.operations, cards, ["card_num"], "left")
+    firsts = operations.groupBy("batch_date").agg(
+        *named(
+            rows_unknown_card="count_if(is_known IS NULL)",
+            rows_loaded="count(is_known)",
+            amount_unknown_card=total("amount", "is_known IS NULL"),
+            amount_loaded=total("amount", "is_known"),
         )
     )
     zeroed = (f"coalesce({column}, 0) AS {column}" for column in firsts.columns[1:])

@@ -15,15 +15,13 @@ def change_log(snapshots: DataFrame, key: str, columns: Sequence[str], mark: str
     have missed the change.
     """
     previous = f"lag({struct([*columns, mark])}) {over([key], ['batch_date'])} AS previous"
-    values = ", ".join(
-        struct([f"'{column}' AS column_name", f"string(previous.{column}) AS old_value", f"string({column}) AS new_value"])
-        for column in columns
-    )
+    values = ", ".join(f"struct('{column}', string(previous.{column}), string({column}))" for column in columns)
+    cells = f"inline(array({values})) AS (column_name, old_value, new_value)"
     return (
         snapshots.selectExpr("*", previous)
         .where("previous IS NOT NULL")
         .where(" OR ".join(f"NOT {column} <=> previous.{column}" for column in columns))
-        .selectExpr(key, "batch_date", f"inline(array({values}))", f"{mark} <=> previous.{mark} AS unmarked")
+        .selectExpr(key, "batch_date", cells, f"{mark} <=> previous.{mark} AS unmarked")
         .where("NOT old_value <=> new_value")
     )
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.analytics import casework, contagion, enrichment, exposure, identities, rule_tuning, summaries
+from cardwarden.analytics import casework, contagion, enrichment, exposure, identities, patterns, rule_tuning, summaries
 from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.concurrency import for_each
 from cardwarden.queries.common import BUSINESS_DATE, flags, new_warehouse, verdicts
@@ -67,8 +67,8 @@ def rule_time_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation's count of recent operations, failures and spending on its card."""
     operations = Deliveries.from_parquet(spark, data_dir).operations
-    operations = materialize(operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result"))
-    return with_recent_activity(operations).select(
+    operations = operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
+    return with_recent_activity(materialize(operations)).select(
         "transaction_id", "card_num", "count_1h", "failures_20m", "spent_24h", "seconds_since_previous"
     )
 
@@ -85,7 +85,8 @@ def expiry_watchlist(spark: SparkSession, data_dir: str, first_day: date = BUSIN
 
 def common_point_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals that unusually many cards visited in the week before their first confirmed fraud."""
-    return contagion.compromised_terminals(Deliveries.from_parquet(spark, data_dir).operations, verdicts(spark, data_dir))
+    operations = Deliveries.from_parquet(spark, data_dir).operations
+    return contagion.compromised_terminals(operations, verdicts(spark, data_dir))
 
 
 def spread_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +131,23 @@ def approx_blacklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
     summaries.store_blacklist_digest(warehouse, deliveries.valid(BLACKLIST))
     return summaries.screen_against_digest(warehouse, deliveries.current(CLIENTS))
+
+
+def rapid_cash_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three successful withdrawals on one card within half an hour."""
+    return patterns.rapid_withdrawals(Deliveries.from_parquet(spark, data_dir).operations)
+
+
+def refunds_above_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that a terminal has refunded more than they paid there."""
+    return patterns.uncovered_refunds(Deliveries.from_parquet(spark, data_dir).operations)
+
+
+def unlisted_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily traffic of terminals that were missing from that day's list."""
+    return patterns.unlisted_terminal_use(Deliveries.from_parquet(spark, data_dir))
+
+
+def spending_after_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's spending in the week before and the week after a new phone or passport."""
+    return patterns.spending_around_changes(Deliveries.from_parquet(spark, data_dir))

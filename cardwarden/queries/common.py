@@ -1,5 +1,6 @@
 """What the ready-made jobs share: their default dates, inputs and output forms."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from cardwarden.sources.deliveries import Deliveries, read_verdicts
 from cardwarden.sources.landing import LandingZone, lay_out, read_object_archive
 from cardwarden.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The business date that jobs load and report on unless they are given another.
 BUSINESS_DATE = date(2021, 3, 1)
 
@@ -27,7 +30,9 @@ VALID_DAYS = (f"{day_text('effective_from')} AS effective_from", f"{day_text('ef
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    log.info("This job stores its tables in %s", warehouse.location)
+    return warehouse
 
 
 def archived_objects(spark: SparkSession, data_dir: str) -> DataFrame:

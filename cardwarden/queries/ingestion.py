@@ -11,7 +11,8 @@ from cardwarden.queries.common import BUSINESS_DATE, FACT_COLUMNS, new_warehouse
 from cardwarden.schemas import TRANSACTIONS
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import FEEDS, apply_transforms
-from cardwarden.warehouse.staging import quarantine_invalid, record_file_faults, stage_bank_extract, stage_feeds
+from cardwarden.warehouse.quarantine import quarantine_invalid, record_file_faults
+from cardwarden.warehouse.staging import Staging
 from cardwarden.warehouse.whole_files import append_sound_files
 
 
@@ -34,12 +35,12 @@ def read_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_daily_feeds(spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """Stage one date's feed files, and count the staged, invalid and repeated rows of each."""
-    return stage_feeds(new_warehouse(spark), restored_landing_zone(spark, data_dir), [business_date])
+    return Staging(new_warehouse(spark), [business_date]).stage_feeds(restored_landing_zone(spark, data_dir))
 
 
 def stage_bank_tables(spark: SparkSession, data_dir: str, extract_date: date = BUSINESS_DATE) -> DataFrame:
     """Stage one extract of clients, accounts and cards, and tell what became of each row."""
-    return stage_bank_extract(new_warehouse(spark), Deliveries.from_parquet(spark, data_dir), [extract_date])
+    return Staging(new_warehouse(spark), [extract_date]).stage_bank_extract(Deliveries.from_parquet(spark, data_dir))
 
 
 def append_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def transform_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "passport_blacklist": lambda rows: rows.selectExpr("entry_date AS date", "passport"),
     }
     feeds = apply_transforms({feed: deliveries.raw(spec) for feed, spec in FEEDS.items()}, transforms)
-    return reduce(DataFrame.union, (column_profile(rows).selectExpr(f"'{feed}' AS feed", "*") for feed, rows in feeds.items()))
+    profiles = (column_profile(rows).selectExpr(f"'{feed}' AS feed", "*") for feed, rows in feeds.items())
+    return reduce(DataFrame.union, profiles)
 
 
 def _workbook_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -28,7 +28,8 @@ def learn_fraud_score(spark: SparkSession, data_dir: str, first_scored_day: date
 def learn_amount_baselines(spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """How far each later operation's amount lies from what the earlier ones lead one to expect."""
     past, future = _split(amount_examples(Deliveries.from_parquet(spark, data_dir)), first_scored_day)
-    return AmountBaseline.fit(past).predict(future).select("transaction_id", "log_amount", "expected_log_amount", "surprise")
+    judged = AmountBaseline.fit(past).predict(future)
+    return judged.select("transaction_id", "log_amount", "expected_log_amount", "surprise")
 
 
 def learn_client_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,12 @@ def has_plain_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """One self-contained statement over the raw tables, with the shared views it uses as subqueries."""
-    statement = (_STATEMENTS / f"{name}.sql").read_text("utf-8")
+    """A job's result as one self-contained statement over the raw tables."""
+    return with_shared_views((_STATEMENTS / f"{name}.sql").read_text("utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """Prefix a statement with the definitions of the shared views that it uses."""
     used = []
     for view, body in reversed(_DEFINITION.findall((_STATEMENTS / "shared_views.sql").read_text("utf-8"))):
         if re.search(rf"\b{view}\b", "\n".join([statement, *used])):

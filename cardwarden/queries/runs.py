@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.plans.loads import LoadOptions, backfill_archive, load_day
+from cardwarden.plans.loads import LoadOptions, backfill_archive, backfill_files, load_day
 from cardwarden.queries.common import BUSINESS_DATE, LANDED_DATES, new_warehouse, restored_landing_zone
 from cardwarden.schemas import DELIVERED_TABLES
 from cardwarden.sources.deliveries import Deliveries, batch_dates
 from cardwarden.warehouse.mart import read_reports
+from cardwarden.warehouse.store import Warehouse
 
 
 def run_daily(spark: SparkSession, data_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
@@ -22,20 +23,30 @@ def run_daily(spark: SparkSession, data_dir: str, business_date: date = BUSINESS
 def run_backfill(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Load every delivered date of all six tables in one run, and return the stored report."""
     deliveries = Deliveries.from_parquet(spark, data_dir)
-    days = batch_dates(reduce(DataFrame.union, (deliveries.raw(spec).select("batch_date") for spec in DELIVERED_TABLES)))
+    delivered_on = (deliveries.raw(spec).select("batch_date") for spec in DELIVERED_TABLES)
+    days = batch_dates(reduce(DataFrame.union, delivered_on))
     return backfill_archive(new_warehouse(spark), deliveries, days, report_date)
 
 
+def run_backfill_files(spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES) -> DataFrame:
+    """Load several dates' files in one run with the first date's bank extract, and report as of the last."""
+    landing, bank = restored_landing_zone(spark, data_dir), Deliveries.from_parquet(spark, data_dir)
+    return backfill_files(new_warehouse(spark), landing, bank, days, extract_date=min(days))
+
+
 def run_resume_after_stop(spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES) -> DataFrame:
     """A restart drill: load the dates in turn, stopping the second between its two fact loads.
 
     All runs use the first date's bank extract. Returns the stored reports of all dates.
     """
-    warehouse = new_warehouse(spark)
+    location = new_warehouse(spark).location
     landing, bank = restored_landing_zone(spark, data_dir), Deliveries.from_parquet(spark, data_dir)
-    load = partial(load_day, warehouse, landing, bank, extract_date=days[0])
+
+    def run(day: date, options: LoadOptions) -> None:
+        load_day(Warehouse(spark, location), landing, bank, day, extract_date=days[0], options=options)
+
     for number, day in enumerate(days):
         if number == 1:
-            load(day, options=LoadOptions(stop_after="transaction_facts"))
-        load(day)
-    return read_reports(warehouse)
+            run(day, LoadOptions(stop_after="transaction_facts"))
+        run(day, LoadOptions())
+    return read_reports(Warehouse(spark, location))

@@ -1,7 +1,8 @@
 WITH expected AS (
     SELECT folder || '/' || feed || '_' || strftime(batch_date, '%d%m%Y') || ending AS object_key, feed, batch_date
     FROM (SELECT DISTINCT split_part(object_key, '/', 1) AS folder FROM landing_files WHERE object_key LIKE '%/%'),
-         (VALUES ('transactions', '.txt'), ('terminals', '.xlsx'), ('passport_blacklist', '.xlsx')) AS feeds(feed, ending),
+         (VALUES ('transactions', '.txt'), ('terminals', '.xlsx'), ('passport_blacklist', '.xlsx'))
+             AS feeds(feed, ending),
          (VALUES (DATE '2021-03-01'), (DATE '2021-03-02'), (DATE '2021-03-03')) AS days(batch_date)
 )
 SELECT object_key, feed, batch_date,

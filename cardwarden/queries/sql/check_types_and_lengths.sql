@@ -16,7 +16,8 @@ WITH limits(source_table, row_id, column_name, raw_value, max_length) AS (
     UNION ALL SELECT 'bank_cards', row_id, 'account', account, 20 FROM bank_cards
     UNION ALL SELECT 'passport_blacklist', row_id, 'passport', passport, 15 FROM passport_blacklist
 )
-SELECT source_table, row_id, column_name, raw_value, 'too_long' AS reason FROM limits WHERE length(raw_value) > max_length
+SELECT source_table, row_id, column_name, raw_value, 'too_long' AS reason
+FROM limits WHERE length(raw_value) > max_length
 UNION ALL
 SELECT 'bank_cards', row_id, 'card_num', raw.card_num, 'too_long'
 FROM bank_cards raw JOIN stripped_cards clean USING (row_id) WHERE length(clean.card_num) > 20

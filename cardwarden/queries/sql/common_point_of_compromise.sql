@@ -3,7 +3,8 @@ WITH victims AS (
     FROM operations JOIN verdicts USING (transaction_id) WHERE is_fraud GROUP BY ALL
 ), terminals AS (
     SELECT terminal_id, count(DISTINCT card_num) AS card_count,
-           count(DISTINCT card_num) FILTER (transaction_date < fraud_dt AND transaction_date >= fraud_dt - INTERVAL 168 HOUR)
+           count(DISTINCT card_num)
+               FILTER (transaction_date < fraud_dt AND transaction_date >= fraud_dt - INTERVAL 168 HOUR)
                AS exposed_victims
     FROM operations LEFT JOIN victims USING (card_num) GROUP BY ALL
 )

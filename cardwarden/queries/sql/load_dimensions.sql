@@ -13,7 +13,8 @@ WITH snapshots AS (
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY dimension, natural_key ORDER BY batch_date)
 )
 SELECT dimension, natural_key, row_id AS source_row_id,
-       batch_date::VARCHAR AS effective_from, coalesce(lead(batch_date) OVER w, DATE '2300-12-31')::VARCHAR AS effective_to,
+       batch_date::VARCHAR AS effective_from,
+       coalesce(lead(batch_date) OVER w, DATE '2300-12-31')::VARCHAR AS effective_to,
        (lead(batch_date) OVER w IS NOT NULL)::INT AS deleted_flg,
        regexp_replace(
            md5(array_to_string([length(part) || ':' || part FOR part IN [name, natural_key, opened]], '')),

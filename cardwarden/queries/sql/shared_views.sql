@@ -156,7 +156,8 @@ SELECT transaction_id, bool_or(is_fraud) AS is_fraud FROM fraud_labels GROUP BY
 CREATE VIEW transaction_files AS
 SELECT * FROM (
     SELECT object_key,
-           try_strptime(regexp_extract(object_key, '^[^/]*/transactions_([0-9]{8})\.txt$', 1), '%d%m%Y')::DATE AS batch_date,
+           try_strptime(regexp_extract(object_key, '^[^/]*/transactions_([0-9]{8})\.txt$', 1), '%d%m%Y')::DATE
+               AS batch_date,
            regexp_split_to_array(ltrim(TRY(decode(file_bytes)), chr(65279)), '\r?\n') AS lines
     FROM landing_files)
 WHERE batch_date IS NOT NULL

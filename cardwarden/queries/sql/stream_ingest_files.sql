@@ -1,4 +1,5 @@
-SELECT transaction_id, transaction_date, amount::DECIMAL(12, 2) AS amount, card_num, terminal_id, oper_type, oper_result,
+SELECT transaction_id, transaction_date, amount::DECIMAL(12, 2) AS amount, card_num, terminal_id, oper_type,
+       oper_result,
        batch_date
 FROM file_lines
 WHERE is_valid AND card_num IN (SELECT card_num FROM valid_cards)

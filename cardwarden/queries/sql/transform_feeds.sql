@@ -1,7 +1,8 @@
 SELECT 'transactions' AS feed, 'transaction_id' AS column_name, 1 AS column_position, count(*) AS row_count,
        count(*) - count(transaction_id) AS null_count
 FROM card_transactions
-UNION ALL SELECT 'transactions', 'transaction_date', 2, count(*), count(*) - count(transaction_date) FROM card_transactions
+UNION ALL SELECT 'transactions', 'transaction_date', 2, count(*), count(*) - count(transaction_date)
+          FROM card_transactions
 UNION ALL SELECT 'transactions', 'amount', 3, count(*), count(*) - count(amount) FROM card_transactions
 UNION ALL SELECT 'transactions', 'card_num', 4, count(*), count(*) - count(card_num) FROM card_transactions
 UNION ALL SELECT 'transactions', 'oper_type', 5, count(*), count(*) - count(oper_type) FROM card_transactions

@@ -22,7 +22,7 @@ from cardwarden.warehouse.facts import load_blacklist, load_transactions
 from cardwarden.warehouse.keyed_tables import KeyedTable
 from cardwarden.warehouse.layout import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, STAGING
 from cardwarden.warehouse.parking import park_and_release, parking_log
-from cardwarden.warehouse.staging import quarantine_invalid
+from cardwarden.warehouse.quarantine import quarantine_invalid
 
 
 def create_and_clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_transactions(spark: SparkSession, data_dir: str, first_run_end: date = FIRST_RUN_END) -> DataFrame:
     """Load the transaction facts in two overlapping runs, and return the stored table."""
     warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
-    operations, cards = materialize(deliveries.operations), deliveries.valid(CARDS)
-    load_transactions(warehouse, operations.where(f"batch_date <= {literal(first_run_end)}"), cards, allow_empty=True)
+    operations, cards = materialize(deliveries.operations), deliveries.known(CARDS)
+    load_transactions(warehouse, operations.where(f"batch_date <= {literal(first_run_end)}"), cards)
     load_transactions(warehouse, operations, cards)
     return warehouse.table(FACT_TRANSACTIONS).read().selectExpr("fact_id", *FACT_COLUMNS)
 
@@ -79,10 +79,11 @@ def upsert_blacklist_dates(spark: SparkSession, data_dir: str, first_run_end: da
     """Upsert the daily lists in two runs and repeat the second. A later list corrects only the date."""
     fields = (BLACKLIST.field("passport"), BLACKLIST.field("entry_date"), Field("first_batch_date", "date"))
     table = KeyedTable(new_warehouse(spark), "blacklist_dates", fields, ["passport"])
-    entries = Deliveries.from_parquet(spark, data_dir).kept(BLACKLIST).withColumnRenamed("batch_date", "first_batch_date")
+    entries = Deliveries.from_parquet(spark, data_dir).kept(BLACKLIST).selectExpr("*", "batch_date AS first_batch_date")
     early = f"first_batch_date <= {literal(first_run_end)}"
     for run in (early, f"NOT {early}", f"NOT {early}"):
-        table.upsert(collapse_updates(entries.where(run), table.keys, ["entry_date"], ["first_batch_date"]), ["entry_date"])
+        updates = collapse_updates(entries.where(run), table.keys, ["entry_date"], order=["batch_date"])
+        table.upsert(updates, ["entry_date"])
     return table.read()
 
 
@@ -91,7 +92,8 @@ def upsert_client_documents(
 ) -> DataFrame:
     """Store one client extract, upsert a newer one's passports and phones, and tell each row's outcome."""
     deliveries, clients = Deliveries.from_parquet(spark, data_dir), DIMENSIONS[CLIENTS]
-    table = KeyedTable(new_warehouse(spark), "client_documents", clients.key_fields + clients.tracked_fields, clients.keys)
+    fields = clients.key_fields + clients.tracked_fields
+    table = KeyedTable(new_warehouse(spark), "client_documents", fields, clients.keys)
     documents = ["passport_num", "passport_valid_to", "phone"]
     table.upsert(deliveries.on([stored_extract]).kept(CLIENTS), documents)
     outcomes = table.upsert(deliveries.on([new_extract]).kept(CLIENTS), documents)

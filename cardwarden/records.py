@@ -33,6 +33,10 @@ class Records(ABC):
     def current(self, spec: DeliverySpec) -> DataFrame:
         """The latest values of each key of a table."""
 
+    @abstractmethod
+    def known(self, spec: DeliverySpec) -> DataFrame:
+        """The keys of a table, perhaps repeated. Cheaper than `current`."""
+
     @cached_property
     def holders(self) -> DataFrame:
         """Each card with its current account and client. A card with a broken link has no row."""
@@ -41,7 +45,7 @@ class Records(ABC):
         clients = self.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS)
         return spill(lookup(lookup(cards, accounts, ["account_id"]), clients, ["client_id"]))
 
-    @cached_property
+    @property
     def terminals(self) -> DataFrame:
         """Where each terminal stands now."""
         return self.current(TERMINALS).selectExpr(*TERMINALS.columns)

@@ -35,11 +35,12 @@ def city_hits(records: Records, report_date: date, limit_seconds: int = CITY_LIM
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num", "terminal_id")
     pairs = city_pairs(with_city(with_client(operations, records).drop("card_num"), records), limit_seconds)
-    for terminal, role in (("terminal_id", "source"), ("later_terminal_id", "destination")):
-        addresses = records.terminals.selectExpr(f"terminal_id AS {terminal}", f"terminal_address AS {role}_terminal_address")
-        pairs = lookup(pairs, addresses, [terminal])
+    addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
+    terminals = records.terminals.select("terminal_id", "terminal_address")
+    for terminal, address in addresses.items():
+        pairs = lookup(pairs, terminals.toDF(terminal, address), [terminal])
     pairs = lookup(pairs, records.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS), ["client_id"])
-    return as_hits(pairs, Rule.DIFFERENT_CITIES.label, report_date, "source_terminal_address", "destination_terminal_address")
+    return as_hits(pairs, Rule.DIFFERENT_CITIES.label, report_date, *addresses.values())
 
 
 def city_pairs_on_the_day(deliveries: Deliveries, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import literal
+from cardwarden.operators.labels import once_per_label
 from cardwarden.operators.lookup import lookup
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import Records
@@ -35,8 +36,7 @@ def with_blacklist_date(people: DataFrame, blacklist: DataFrame, how: str = "lef
 def barred_cards(records: Records, report_date: date, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
     """Each card with its holder, once for the `event_type` of each document rule that the holder breaks."""
     holders = with_blacklist_date(records.holders, records.blacklist) if Rule.PASSPORT in rules else records.holders
-    events = ", ".join(f"IF({breaks(rule, report_date)}, {rule.label}, NULL)" for rule in rules)
-    return holders.selectExpr("*", f"explode(array({events})) AS event_type").where("event_type IS NOT NULL")
+    return once_per_label(holders, {rule.value: breaks(rule, report_date) for rule in rules}, "event_type")
 
 
 def document_hits(records: Records, report_date: date, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
@@ -45,7 +45,8 @@ def document_hits(records: Records, report_date: date, rules: Sequence[Rule] = D
     The verdict is reached per card, so both rules together cost one selective join of the operations.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num")
-    return as_hits(lookup(operations, barred_cards(records, report_date, rules), ["card_num"]), "event_type", report_date)
+    barred = lookup(operations, barred_cards(records, report_date, rules), ["card_num"])
+    return as_hits(barred, "event_type", report_date)
 
 
 def legacy_passport_hits(records: Records, report_date: date) -> DataFrame:

@@ -17,7 +17,7 @@ MIN_ATTEMPTS = 3
 _CARD = ["card_num"]
 _ORDER = ["transaction_date", "transaction_id"]
 _IN_ORDER = in_lane(_CARD, _ORDER)
-_ATTEMPT = ("transaction_id", "card_num", "transaction_date", "amount")
+_ATTEMPT = ("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
 
 _FALLS_TWICE = f"lag(amount, 2) {_IN_ORDER} > lag(amount) {_IN_ORDER} AND lag(amount) {_IN_ORDER} > amount"
 _THEN_SUCCEEDS = f"lead(is_success) {_IN_ORDER}"
@@ -31,9 +31,7 @@ def mark_last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMI
     from the first failure to it, at most the limit. On all others both are null. `oper_result` gives
     way to `is_success`.
     """
-    attempts = operations.selectExpr(
-        "* EXCEPT (oper_result)", f"{IS_SUCCESS} AS is_success", f"{seconds('transaction_date')} AS second"
-    )
+    attempts = _as_attempts(operations)
     duration = f"lead(second) {_IN_ORDER} - lag(second, 2) {_IN_ORDER}"
     marked = time_lanes(attempts, _CARD, "second", back=limit_seconds, ahead=limit_seconds).selectExpr(
         "*",
@@ -50,7 +48,7 @@ def mark_last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMI
 
 def last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS) -> DataFrame:
     """Only the operations that `mark_last_attempts` marks."""
-    marked = mark_last_attempts(operations.selectExpr(*_ATTEMPT, "oper_result"), limit_seconds)
+    marked = mark_last_attempts(operations.selectExpr(*_ATTEMPT), limit_seconds)
     return marked.where("guessing_seconds IS NOT NULL")
 
 
@@ -62,7 +60,7 @@ def guessing_hits(records: Records, report_date: date, limit_seconds: int = GUES
 
 def falling_amounts(operations: DataFrame) -> DataFrame:
     """The looser pattern: the last of three falling amounts before a success, with any results and no time limit."""
-    attempts = operations.selectExpr(*_ATTEMPT, f"{IS_SUCCESS} AS is_success")
+    attempts = _as_attempts(operations.selectExpr(*_ATTEMPT)).drop("second")
     compared = neighbour_lanes(attempts, _CARD, _ORDER, back=2, ahead=1).selectExpr(
         "*",
         f"lag(amount) {_IN_ORDER} AS previous_amount",
@@ -85,7 +83,7 @@ def guessing_episodes(operations: DataFrame, limit_seconds: int = GUESSING_LIMIT
     goes_on = f"NOT is_success AND (lag(is_success) {backwards} OR lag(amount) {backwards} < amount)"
     this = "struct(transaction_id, transaction_date, amount, second, is_success, at_home)"
 
-    attempts = operations.selectExpr(*_ATTEMPT, f"{IS_SUCCESS} AS is_success", f"{seconds('transaction_date')} AS second")
+    attempts = _as_attempts(operations.selectExpr(*_ATTEMPT))
     failures = (
         time_lanes(attempts, _CARD, "second", back=limit_seconds)
         .selectExpr("*", f"{goes_on} AS goes_on")
@@ -103,3 +101,9 @@ def guessing_episodes(operations: DataFrame, limit_seconds: int = GUESSING_LIMIT
         .agg(*named(attempts="count(*)", first_attempt_dt="min(transaction_date)", first_amount="max(amount)"))
         .where(f"attempts >= {MIN_ATTEMPTS}")
     )
+
+
+def _as_attempts(operations: DataFrame) -> DataFrame:
+    return operations.selectExpr(
+        "* EXCEPT (oper_result)", f"{IS_SUCCESS} AS is_success", f"{seconds('transaction_date')} AS second"
+    )

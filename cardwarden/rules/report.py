@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from cardwarden.operators.labels import once_per_label
 from cardwarden.operators.lookup import lookup
 from cardwarden.operators.pairs import count_unlike_partners
 from cardwarden.records import Records
@@ -43,7 +44,8 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
     )
     marked = mark_last_attempts(operations, settings.guessing_limit_seconds)
     visits = with_city(lookup(marked, papers, ["card_num"], "left"), records, "left")
-    counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", [settings.city_limit_seconds])
+    limits = [settings.city_limit_seconds]
+    counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)
     tests = {
         **{rule: rule.flag for rule in DOCUMENT_RULES},
         Rule.DIFFERENT_CITIES: "partners[0] > 0",
@@ -54,11 +56,10 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
         "is_success",
         "client_id",
         "terminal_city",
-        *(f"client_id IS NOT NULL AND {tests[rule] if rule in settings.rules else 'false'} AS {rule.flag}" for rule in Rule),
+        *(f"{rule in settings.rules} AND client_id IS NOT NULL AND {tests[rule]} AS {rule.flag}" for rule in Rule),
     )
 
 
 def alerts(flags: DataFrame) -> DataFrame:
     """Each flagged operation once per rule that flags it, with that rule's `event_type`."""
-    events = ", ".join(f"IF({rule.flag}, {rule.label}, NULL)" for rule in Rule)
-    return flags.where(ANY_FLAG).selectExpr("*", f"explode(array({events})) AS event_type").where("event_type IS NOT NULL")
+    return once_per_label(flags, {rule.value: rule.flag for rule in Rule}, "event_type")

@@ -62,6 +62,9 @@ class Deliveries(Records):
         """The kept row of each key's latest date. A key that later deliveries lack stays."""
         return first_per_key(self.valid(spec), [spec.key], ["batch_date DESC", "row_id"])
 
+    def known(self, spec: DeliverySpec) -> DataFrame:
+        return self.valid(spec).select(spec.key)
+
     @cached_property
     def operations(self) -> DataFrame:
         return self.first(TRANSACTIONS).selectExpr(
@@ -97,7 +100,8 @@ class Deliveries(Records):
 
     def prepared(self) -> "Deliveries":
         """These deliveries with operations and holders worked out now, for a job that reads them repeatedly."""
-        operations, _ = together(self.operations.sparkSession, lambda: materialize(self.operations), lambda: self.holders)
+        spark = self.operations.sparkSession
+        operations, _ = together(spark, lambda: materialize(self.operations), lambda: self.holders)
         return self.with_operations(operations)
 
 

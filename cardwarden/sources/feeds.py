@@ -40,10 +40,14 @@ class FeedContent(NamedTuple):
 
 @dataclass(frozen=True)
 class FeedNaming:
-    """A name template per feed, and the `strftime` format of the date in it, made of %d, %m and %Y."""
+    """A name template per feed, and the `strftime` format of the date in it, made of %d, %m and %Y.
+
+    Files lie in one folder per branch or, if not `per_branch`, at the top of the landing zone.
+    """
 
     templates: Mapping[str, str] = field(default_factory=DEFAULT_TEMPLATES.copy)
     date_format: str = DEFAULT_DATE_FORMAT
+    per_branch: bool = True
 
     def __post_init__(self):
         for feed, template in self.templates.items():
@@ -69,8 +73,16 @@ class FeedNaming:
         return parse(f"concat_ws('-', {', '.join(map(part, _DATE_PARTS))})", "date")
 
     def date_in_key(self, feed: str, object_key: str) -> str:
-        """Like `date_in`, for a key that must have the form FOLDER/NAME."""
-        return self.date_in(feed, f"IF(contains({object_key}, '/'), substr({object_key}, instr({object_key}, '/') + 1), '')")
+        """Like `date_in`, for a whole key; also null if the object lies at the wrong depth."""
+        file_name = f"substring_index({object_key}, '/', -1)"
+        return f"IF({self.at_feed_depth(object_key)}, {self.date_in(feed, file_name)}, NULL)"
+
+    def at_feed_depth(self, object_key: str) -> str:
+        return f"size(split({object_key}, '/')) = {2 if self.per_branch else 1}"
+
+    def glob(self, feed: str) -> str:
+        """A pattern that matches at least the feed's file names."""
+        return re.sub(r"[^\w.*-]", "*", self.templates[feed].replace("{date}", "*"))
 
     def expected_files(self, objects: DataFrame, days: Iterable[date]) -> DataFrame:
         """`folder`, `feed`, `batch_date` and `object_key` of each file that the folders of `objects` owe."""
@@ -79,17 +91,17 @@ class FeedNaming:
             for day in days
             for feed in self.templates
         )
-        return (
-            objects.where("contains(object_key, '/')")
-            .selectExpr(f"{folder_of('object_key')} AS folder")
-            .distinct()
-            .selectExpr("folder", f"inline(array({owed})) AS (feed, batch_date, file_name)")
-            .selectExpr("folder", "feed", "batch_date", "concat(folder, '/', file_name) AS object_key")
-        )
+        if self.per_branch:
+            owners = objects.selectExpr(f"{folder_of('object_key')} AS folder").where("folder <> ''").distinct()
+        else:
+            owners = objects.sparkSession.sql("SELECT '' AS folder")
+        files = owners.selectExpr("folder", f"inline(array({owed})) AS (feed, batch_date, file_name)")
+        return files.selectExpr("folder", "feed", "batch_date", "concat(folder, file_name) AS object_key")
 
 
 def folder_of(object_key: str) -> str:
-    return f"substring_index({object_key}, '/', 1)"
+    """The key up to and including its first slash; empty if it has none."""
+    return f"left({object_key}, instr({object_key}, '/'))"
 
 
 def apply_transforms(

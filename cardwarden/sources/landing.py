@@ -1,5 +1,6 @@
-"""The landing zone: a folder or bucket with one subfolder per branch, into which feed files arrive."""
+"""The landing zone: a folder or bucket into which feed files arrive."""
 
+import threading
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden import folders
 from cardwarden.functions.sql import one_of
+from cardwarden.scratch import spill
 from cardwarden.sources import object_export
 from cardwarden.sources.feeds import FEEDS, FeedContent, FeedNaming
 from cardwarden.sources.text_files import parse_lines
@@ -42,17 +44,20 @@ class LandingZone:
         self.spark = spark
         self.root = folders.qualified(spark, root).rstrip("/")
         self.naming = naming or FeedNaming()
+        self._listing = None
+        self._listing_lock = threading.Lock()
 
     def read(self, feed: str, days: Sequence[date] | None = None) -> FeedContent:
         """Read a feed's files of the given dates, or of all dates. No other file is opened."""
         if self.naming.templates[feed].endswith(".xlsx"):
             return parse_workbooks(self._feed_files(self._objects, feed, days), FEEDS[feed])
-        lines = self.spark.read.options(**_LINE_OPTIONS).text(self.root)
+        lines = self.spark.read.text(self.root, pathGlobFilter=self.naming.glob(feed), **_LINE_OPTIONS)
         return parse_lines(self._feed_files(lines, feed, days), FEEDS[feed])
 
     def watch_lines(self, feed: str) -> DataFrame:
         """A stream of the lines of a text feed's new files, for `parse_lines`."""
-        lines = self.spark.readStream.schema("value string").options(**_LINE_OPTIONS).text(self.root)
+        reader = self.spark.readStream.schema("value string")
+        lines = reader.text(self.root, pathGlobFilter=self.naming.glob(feed), **_LINE_OPTIONS)
         return self._feed_files(lines, feed, None)
 
     def unreadable(self, feed: str, content: FeedContent) -> DataFrame:
@@ -64,7 +69,7 @@ class LandingZone:
     def faults(self, expected: DataFrame, files: DataFrame) -> DataFrame:
         """The `expected` objects that are missing, empty or unreadable, given the `files` that were read."""
         problem = "CASE WHEN is_listed IS NULL THEN 'is missing' WHEN is_read IS NULL THEN 'is empty' ELSE problem END"
-        return (
+        return spill(
             expected.join(self.keys.selectExpr("object_key", "true AS is_listed"), "object_key", "left")
             .join(files.selectExpr("*", "true AS is_read"), "object_key", "left")
             .selectExpr(*expected.columns, f"{problem} AS problem")
@@ -88,16 +93,20 @@ class LandingZone:
         paths = pa.table({"path": pa.array(self._objects.inputFiles(), pa.string())})
         return self.spark.createDataFrame(paths).selectExpr(f"{self._object_key('path')} AS object_key")
 
-    @cached_property
+    @property
     def _objects(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root)
+        """One listing, shared by the threads that read the feeds."""
+        with self._listing_lock:
+            if self._listing is None:
+                self._listing = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+            return self._listing
 
     def _feed_files(self, scan: DataFrame, feed: str, days: Sequence[date] | None) -> DataFrame:
         """Filters on file metadata prune the listing, so other files are never opened."""
         batch_date = self.naming.date_in(feed, "url_decode(replace(_metadata.file_name, '+', '%2B'))")
         wanted = f"{batch_date} IS NOT NULL" if days is None else one_of(batch_date, days)
-        in_branch_folder = f"{self._relative('_metadata.file_path')} RLIKE '^[^/]+/[^/]+$'"
-        return scan.where(f"{wanted} AND {in_branch_folder}").selectExpr(
+        well_placed = self.naming.at_feed_depth(self._relative("_metadata.file_path"))
+        return scan.where(f"{wanted} AND {well_placed}").selectExpr(
             "*",
             f"{self._object_key('_metadata.file_path')} AS object_key",
             f"{batch_date} AS batch_date",

@@ -11,11 +11,14 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 DECODED_SCHEMA = (
-    "object_key string, batch_date date, problem string, row_id bigint, cells array<struct<text:string,is_number:boolean>>"
+    "object_key string, batch_date date, problem string, row_id bigint, "
+    "cells array<struct<text:string,is_number:boolean>>"
 )
 
 _CELLS = pa.list_(pa.struct([("text", pa.string()), ("is_number", pa.bool_())]))
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+
+# What the zip and XML readers raise on cut-off, garbled, encrypted or incomplete files.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 Cell = tuple[str, bool]
 

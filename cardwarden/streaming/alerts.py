@@ -25,7 +25,13 @@ _TRANSACTION_ID = Field("transaction_id", "bigint", required=True)
 _EVENT_DT = Field("event_dt", "timestamp_ntz", required=True)
 
 DOCUMENT_ALERTS = by_arrival(
-    "document_alerts", _TRANSACTION_ID, Field("event_type"), _EVENT_DT, Field("client_id"), Field("passport"), Field("phone")
+    "document_alerts",
+    _TRANSACTION_ID,
+    Field("event_type"),
+    _EVENT_DT,
+    Field("client_id"),
+    Field("passport"),
+    Field("phone"),
 )
 CITY_ALERTS = by_arrival(
     "city_alerts",
@@ -84,9 +90,8 @@ class CityAlerts(TransactionJob):
         alerts = (
             city_pairs(with_city(nearby, self.records).drop("card_num", "terminal_id"))
             .where(f"greatest(arrival, later_arrival) = {admitted.arrival}")
-            .withColumnsRenamed(
-                {"transaction_date": "event_dt", "terminal_city": "source_city", "later_terminal_city": "destination_city"}
-            )
+            .withColumnRenamed("transaction_date", "event_dt")
+            .withColumnsRenamed({"terminal_city": "source_city", "later_terminal_city": "destination_city"})
         )
         self._store(CITY_ALERTS, alerts, admitted.arrival)
 

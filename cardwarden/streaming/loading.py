@@ -5,28 +5,30 @@ from pyspark.sql import DataFrame
 from cardwarden.concurrency import together
 from cardwarden.operators.constraints import valid_rows
 from cardwarden.operators.dedupe import first_per_key
-from cardwarden.schemas import TRANSACTIONS, DeliverySpec
+from cardwarden.records import Records
+from cardwarden.schemas import CARDS, TRANSACTIONS, DeliverySpec
 from cardwarden.scratch import materialize
 from cardwarden.sources.text_files import parse_lines
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
 from cardwarden.warehouse.facts import load_transactions, not_yet_stored, with_known_card
 from cardwarden.warehouse.layout import DIMENSIONS, FACT_TRANSACTIONS, REJECT_FIELDS
-from cardwarden.warehouse.staging import INVALID, as_rejects, conform_keeping_original
+from cardwarden.warehouse.quarantine import as_rejects
+from cardwarden.warehouse.screening import conform_keeping_original
 from cardwarden.warehouse.store import Warehouse
 
 
 class FactLoad(TransactionJob):
-    """Appends the admitted operations whose card is among `cards` to the fact table."""
+    """Appends the admitted operations whose card is known by then to the fact table."""
 
     name = "fact_load"
 
-    def __init__(self, warehouse: Warehouse, cards: DataFrame):
+    def __init__(self, warehouse: Warehouse, records: Records):
         super().__init__(warehouse)
-        self.cards = cards
+        self.records = records
 
     def consume(self, admitted: Admitted) -> None:
-        load_transactions(self.warehouse, admitted.operations, self.cards, allow_empty=True)
+        load_transactions(self.warehouse, admitted.operations, self.records.known(CARDS), allow_empty=True)
 
     def result(self) -> DataFrame:
         return self.warehouse.records().operations
@@ -41,13 +43,13 @@ class FileIngest(StreamJob):
     name = "file_ingest"
     rejects = by_arrival("file_ingest_rejects", *REJECT_FIELDS)
 
-    def __init__(self, warehouse: Warehouse, cards: DataFrame):
+    def __init__(self, warehouse: Warehouse, records: Records):
         super().__init__(warehouse)
-        self.cards = cards
+        self.records = records
 
     def process(self, rows: DataFrame, arrival: int) -> None:
         lines = materialize(conform_keeping_original(parse_lines(rows, TRANSACTIONS).rows, TRANSACTIONS))
-        invalid = as_rejects(lines.where("NOT is_valid"), TRANSACTIONS, f"'{INVALID}'")
+        invalid = as_rejects(lines.where("NOT is_valid"), TRANSACTIONS)
         together(
             self.warehouse.spark,
             lambda: self._store(self.rejects, invalid, arrival),
@@ -56,7 +58,7 @@ class FileIngest(StreamJob):
 
     def _append(self, lines: DataFrame) -> None:
         facts = self.warehouse.table(FACT_TRANSACTIONS)
-        wanted = with_known_card(not_yet_stored(lines, facts), self.cards)
+        wanted = with_known_card(not_yet_stored(lines, facts), self.records.known(CARDS))
         facts.append(first_per_key(wanted, [TRANSACTIONS.key], ["batch_date", "object_key", "row_id"]))
 
     def result(self) -> DataFrame:

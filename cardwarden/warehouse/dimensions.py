@@ -24,14 +24,16 @@ class Dimension:
     def open_versions(self) -> DataFrame:
         return self.table.read().where(f"closed_in = '{OPEN_PARTITION}'").drop("closed_in")
 
+    def current(self) -> DataFrame:
+        """Each key's open version. Where hand edits left it several, the latest."""
+        return first_per_key(self.open_versions(), self.keys, ["effective_from DESC", "version_id DESC"])
+
     def merge(self, snapshots: DataFrame) -> None:
         """Apply snapshots of any number of dates. If they change nothing, nothing is written.
 
-        Where hand edits left a key several open versions, the latest one is continued. All other
-        stored rows stay as they are, defects included.
+        Only `current` versions are ever closed. All other stored rows stay, defects included.
         """
-        latest = first_per_key(self.open_versions(), self.keys, ["effective_from DESC", "version_id DESC"])
-        changes = spill(changed_versions(latest, self._versioned_part(snapshots), self.keys, self.tracked))
+        changes = spill(changed_versions(self.current(), self._versioned_part(snapshots), self.keys, self.tracked))
         closed = changes.where("version_id IS NOT NULL")
         self._swap(closed, changes, touched=changes)
 

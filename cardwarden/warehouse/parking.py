@@ -14,7 +14,8 @@ from cardwarden.warehouse.tables import TableSpec
 
 HELD = TableSpec("held_transactions", OPERATION_FIELDS, partition_by=("batch_date",))
 RELEASES = TableSpec(
-    "released_transactions", (Field("transaction_id", "bigint"), Field("card_num"), BATCH_DATE, Field("released_on", "date"))
+    "released_transactions",
+    (Field("transaction_id", "bigint"), Field("card_num"), BATCH_DATE, Field("released_on", "date")),
 )
 
 

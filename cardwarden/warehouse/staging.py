@@ -1,9 +1,7 @@
-"""From delivered rows to the staging tables. Whatever is left out goes to a side table with its reason."""
+"""From deliveries to the staging tables. All checks finish before the first write."""
 
-import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,191 +9,127 @@ from pyspark.sql import DataFrame
 from cardwarden.concurrency import for_each, together
 from cardwarden.dates import DateLike, as_dates
 from cardwarden.errors import ConstraintError, FeedError
-from cardwarden.functions.sql import named, struct, total
-from cardwarden.operators.constraints import conform
-from cardwarden.operators.dedupe import mark_repeats
+from cardwarden.functions.sql import named, total
 from cardwarden.operators.lookup import lookup
-from cardwarden.schemas import (
-    ACCOUNTS,
-    BANK_TABLES,
-    CARDS,
-    CLIENTS,
-    DELIVERED_TABLES,
-    FEED_TABLES,
-    TRANSACTIONS,
-    DeliverySpec,
-)
-from cardwarden.scratch import materialize, spill
+from cardwarden.schemas import ACCOUNTS, BANK_TABLES, CARDS, CLIENTS, DELIVERED_TABLES, FEED_TABLES, DeliverySpec
+from cardwarden.scratch import materialize
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import FEEDS, folder_of
 from cardwarden.sources.landing import LandingZone
-from cardwarden.warehouse.layout import FILE_FAULTS, QUARANTINE, STAGING
+from cardwarden.warehouse import screening
+from cardwarden.warehouse.layout import QUARANTINE, STAGING
+from cardwarden.warehouse.quarantine import as_rejects, record_file_faults
+from cardwarden.warehouse.screening import IS_STAGED, screen
 from cardwarden.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
+Screened = Mapping[DeliverySpec, DataFrame]
 
-STAGED = "staged"
-INVALID = "invalid"
-DUPLICATE_KEY = "duplicate_key"
-DUPLICATE_PASSPORT = "duplicate_passport"
-UNKNOWN_ACCOUNT = "unknown_account"
 
-_IS_STAGED = f"status = '{STAGED}'"
+class Staging:
+    """Replaces staging tables with the deliveries of some dates.
 
-
-def stage_feeds(warehouse: Warehouse, landing: LandingZone, days: Sequence[DateLike], strict: bool = False) -> DataFrame:
-    """Stage the feed files of these dates, and return the row counts of each loaded file.
-
-    A branch's files of one date are loaded only if all three are there and readable; otherwise the
-    files at fault are recorded in `file_faults`. If `strict`, any faulty file or row fails the load.
+    Refused rows go to the quarantine with their reason, unless the load is `strict`, which fails on
+    any faulty file or row. After a failure the staging tables concerned are empty.
     """
-    spark, days = warehouse.spark, as_dates(days)
-    with _emptied_on_failure(warehouse, FEED_TABLES):
-        contents = for_each(spark, FEEDS, lambda feed: landing.read(feed, days))
-        expected = landing.naming.expected_files(landing.keys, days)
-        faults = spill(landing.faults(expected, reduce(DataFrame.union, (c.files for c in contents.values()))))
-        if strict and (fault := faults.first()):
-            raise FeedError(f"The {fault.feed} file {landing.root}/{fault.object_key} {fault.problem}")
-
-        def in_sound_folders(rows: DataFrame) -> DataFrame:
-            return lookup(rows, faults.select("folder", "batch_date"), ["folder", "batch_date"], "left_anti")
-
-        def screen_feed(feed: str) -> DataFrame:
-            rows = in_sound_folders(contents[feed].rows.selectExpr("*", f"{folder_of('object_key')} AS folder"))
-            return materialize(screen(rows.drop("folder"), FEEDS[feed]))
-
-        screened = {FEEDS[feed]: rows for feed, rows in for_each(spark, FEEDS, screen_feed).items()}
-        together(spark, lambda: _store(warehouse, screened, days, strict), lambda: record_file_faults(warehouse, faults, days))
-    return _counts_by_file(in_sound_folders(expected), screened)
-
 
-def stage_bank_extract(warehouse: Warehouse, bank: Deliveries, days: Sequence[DateLike], strict: bool = False) -> DataFrame:
-    """Stage the clients, accounts and cards extracted on these dates, and return each row's `status`.
-
-    Beyond the checks of `screen`, a passport may belong to one client only and a card's account must
-    be staged from the same extract. If `strict`, any violation fails the load.
-    """
-    days = as_dates(days)
-    extract = bank.on(days)
-    with _emptied_on_failure(warehouse, BANK_TABLES):
-        screened = for_each(warehouse.spark, BANK_TABLES, lambda spec: screen(extract.raw(spec), spec))
-        screened[CLIENTS] = _refuse_shared_passports(screened[CLIENTS], extract.kept(CLIENTS))
-        screened[CARDS] = _refuse_unknown_accounts(screened[CARDS], extract.valid(ACCOUNTS))
-        screened = for_each(warehouse.spark, BANK_TABLES, lambda spec: materialize(screened[spec]))
-        _store(warehouse, screened, days, strict)
+    def __init__(self, warehouse: Warehouse, days: Sequence[DateLike], strict: bool = False):
+        self.warehouse = warehouse
+        self.days = as_dates(days)
+        self.strict = strict
+
+    def stage_feeds(self, landing: LandingZone) -> DataFrame:
+        """Stage the feed files, and return the row counts of each loaded file.
+
+        A branch's files of one date are loaded only if all three are there and readable. Otherwise the
+        files at fault are recorded.
+        """
+        with self._emptied_on_failure(FEED_TABLES):
+            contents = for_each(self.warehouse.spark, FEEDS, lambda feed: landing.read(feed, self.days))
+            expected = landing.naming.expected_files(landing.keys, self.days)
+            faults = landing.faults(expected, reduce(DataFrame.union, (read.files for read in contents.values())))
+            if self.strict and (fault := faults.first()):
+                raise FeedError(f"The {fault.feed} file {landing.root}/{fault.object_key} {fault.problem}")
+
+            sound = {FEEDS[feed]: _outside_faulty_folders(read.rows, faults) for feed, read in contents.items()}
+            screened = self._store({spec: screen(rows, spec) for spec, rows in sound.items()})
+            record_file_faults(self.warehouse, faults, self.days)
+        return _counts_by_file(_outside_faulty_folders(expected.drop("folder"), faults), screened)
+
+    def stage_bank_extract(self, bank: Deliveries) -> DataFrame:
+        """Stage the extracted clients, accounts and cards, and return each row's `status`.
+
+        Beyond the usual checks, a passport may belong to one client only, and a card's account must be
+        staged from the same extract.
+        """
+        extract = bank.on(self.days)
+        with self._emptied_on_failure(BANK_TABLES):
+            screened = for_each(self.warehouse.spark, BANK_TABLES, lambda spec: screen(extract.raw(spec), spec))
+            screened[CLIENTS] = screening.refuse_shared_passports(screened[CLIENTS], extract.kept(CLIENTS))
+            screened[CARDS] = screening.refuse_unknown_accounts(screened[CARDS], extract.valid(ACCOUNTS))
+            screened = self._store(screened)
+        outcomes = (
+            rows.selectExpr(f"'{spec.name}' AS source_table", "row_id", f"{spec.key} AS natural_key", "status")
+            for spec, rows in screened.items()
+        )
+        return reduce(DataFrame.union, outcomes)
+
+    def stage_archive(self, deliveries: Deliveries) -> None:
+        """Stage all six archived tables. Only invalid rows and repeated keys are refused."""
+        chosen = deliveries.on(self.days)
+        with self._emptied_on_failure(DELIVERED_TABLES):
+            self._store(for_each(self.warehouse.spark, DELIVERED_TABLES, lambda spec: screen(chosen.raw(spec), spec)))
+
+    def _store(self, screened: Screened) -> Screened:
+        """Settle every row's status, then replace the staging tables and these dates' quarantine."""
+        spark, table = self.warehouse.spark, self.warehouse.table
+        settled = for_each(spark, screened, lambda spec: materialize(screened[spec]))
+        refused = (as_rejects(rows.where(f"NOT {IS_STAGED}"), spec, "status") for spec, rows in settled.items())
+        rejects = reduce(DataFrame.union, refused)
+        if self.strict and (reject := rejects.first()):
+            origin = reject.object_key or reject.source_table
+            raise ConstraintError(f"Row {reject.row_id} of {origin} is refused: {reject.faults or reject.reason}")
+
+        partitions = [(spec.name, day) for spec in settled for day in self.days]
+        together(
+            spark,
+            partial(table(QUARANTINE).replace_partitions, rejects, partitions),
+            *(partial(table(STAGING[spec]).replace, rows.where(IS_STAGED)) for spec, rows in settled.items()),
+        )
+        return settled
+
+    @contextmanager
+    def _emptied_on_failure(self, specs: Sequence[DeliverySpec]) -> Iterator[None]:
+        """Half a delivery, or yesterday's, must not be mistaken for today's by the steps that follow."""
+        try:
+            yield
+        except Exception:
+            self.warehouse.clear_staging(specs)
+            raise
+
+
+def _outside_faulty_folders(rows: DataFrame, faults: DataFrame) -> DataFrame:
+    keys = ["folder", "batch_date"]
+    placed = rows.selectExpr("*", f"{folder_of('object_key')} AS folder")
+    return lookup(placed, faults.select(*keys), keys, "left_anti").drop("folder")
+
+
+def _counts_by_file(files: DataFrame, screened: Screened) -> DataFrame:
     outcomes = (
-        rows.selectExpr(f"'{spec.name}' AS source_table", "row_id", f"{spec.key} AS natural_key", "status")
-        for spec, rows in screened.items()
-    )
-    return reduce(DataFrame.union, outcomes)
-
-
-def stage_deliveries(warehouse: Warehouse, deliveries: Deliveries, days: Sequence[DateLike], strict: bool = False) -> None:
-    """Stage all six archived tables for these dates, with the checks of `screen` alone."""
-    days = as_dates(days)
-    chosen = deliveries.on(days)
-    with _emptied_on_failure(warehouse, DELIVERED_TABLES):
-        screened = for_each(warehouse.spark, DELIVERED_TABLES, lambda spec: materialize(screen(chosen.raw(spec), spec)))
-        _store(warehouse, screened, days, strict)
-
-
-def record_file_faults(warehouse: Warehouse, faults: DataFrame, days: Sequence[date] = ()) -> None:
-    """Store the feed, path and problem of each faulty file, replacing the findings for their dates and `days`."""
-    table = warehouse.table(FILE_FAULTS)
-    table.replace_partitions(faults, days, regroup=False)
-    log.info("Files that could not be loaded, if any, are listed in %s", table.path)
-
-
-def quarantine_invalid(warehouse: Warehouse, raw: DataFrame, spec: DeliverySpec) -> None:
-    """Keep the invalid rows of a delivery that bypasses staging, replacing the rejects of their dates."""
-    invalid = conform_keeping_original(raw, spec).where("NOT is_valid")
-    warehouse.table(QUARANTINE).replace_partitions(as_rejects(invalid, spec, f"'{INVALID}'"), (), regroup=True)
-
-
-def screen(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
-    """Conform the rows and give each a `status`: invalid, a repeat of a key on its date, or staged."""
-    order = [column for column in ("object_key", "row_id") if column in raw.columns]
-    rows = mark_repeats(conform_keeping_original(raw, spec), [spec.key, "batch_date"], order, among="is_valid")
-    status = f"CASE WHEN NOT is_valid THEN '{INVALID}' WHEN is_repeat THEN '{DUPLICATE_KEY}' ELSE '{STAGED}' END"
-    return rows.selectExpr("* EXCEPT (is_valid, is_repeat)", f"{status} AS status")
-
-
-def conform_keeping_original(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
-    """`conform`, with the `raw_text` of each invalid row, whose unreadable values would else be lost."""
-    if "raw_text" in raw.columns:
-        raw, text = raw.withColumnRenamed("raw_text", "_original"), "_original"
-    else:
-        delivered = [column for column in spec.source_columns if column in raw.columns]
-        raw, text = raw.selectExpr("*", f"{struct(delivered)} AS _original"), "string(_original)"
-    return conform(raw, spec).selectExpr("* EXCEPT (_original)", f"IF(is_valid, NULL, {text}) AS raw_text")
-
-
-def as_rejects(rows: DataFrame, spec: DeliverySpec, reason: str) -> DataFrame:
-    """Conformed rows in the shape of a quarantine table; `reason` is a SQL expression."""
-    return rows.selectExpr(
-        f"'{spec.name}' AS source_table",
-        "batch_date",
-        "object_key" if "object_key" in rows.columns else "string(NULL) AS object_key",
-        "row_id",
-        f"{reason} AS reason",
-        "faults",
-        f"coalesce(raw_text, string({struct(spec.columns)})) AS raw_text",
-    )
-
-
-def _refuse_shared_passports(clients: DataFrame, kept: DataFrame) -> DataFrame:
-    keys = ["passport_num", "batch_date"]
-    owners = kept.groupBy(*keys).agg(*named(_owner="min(row_id)", _claims="count(*)")).where("_claims > 1")
-    return _refuse(lookup(clients, owners, keys, "left"), "row_id > _owner", DUPLICATE_PASSPORT).drop("_owner", "_claims")
-
-
-def _refuse_unknown_accounts(cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    keys = ["account_id", "batch_date"]
-    known = accounts.selectExpr(*keys, "true AS _known").distinct()
-    return _refuse(lookup(cards, known, keys, "left"), "_known IS NULL", UNKNOWN_ACCOUNT).drop("_known")
-
-
-def _refuse(rows: DataFrame, condition: str, status: str) -> DataFrame:
-    return rows.selectExpr("* EXCEPT (status)", f"IF({_IS_STAGED} AND {condition}, '{status}', status) AS status")
-
-
-def _store(warehouse: Warehouse, screened: Mapping[DeliverySpec, DataFrame], days: Sequence[date], strict: bool) -> None:
-    """Replace the staging tables and these dates' part of the quarantine."""
-    rejects = reduce(
-        DataFrame.union, (as_rejects(rows.where(f"NOT {_IS_STAGED}"), spec, "status") for spec, rows in screened.items())
+        rows.selectExpr("object_key", "status", "amount" if "amount" in rows.columns else "NULL AS amount")
+        for rows in screened.values()
     )
-    if strict and (reject := rejects.first()):
-        origin = reject.object_key or reject.source_table
-        raise ConstraintError(f"Row {reject.row_id} of {origin} is refused: {reject.faults or reject.reason}")
-    partitions = [(spec.name, day) for spec in screened for day in days]
-    together(
-        warehouse.spark,
-        partial(warehouse.table(QUARANTINE).replace_partitions, rejects, partitions),
-        *(partial(warehouse.table(STAGING[spec]).replace, rows.where(_IS_STAGED)) for spec, rows in screened.items()),
+    measures = named(
+        staged=f"count_if({IS_STAGED})",
+        invalid=f"count_if(status = '{screening.INVALID}')",
+        repeated=f"count_if(status = '{screening.DUPLICATE_KEY}')",
+        amount=total("amount", IS_STAGED),
     )
-
-
-def _counts_by_file(files: DataFrame, screened: Mapping[DeliverySpec, DataFrame]) -> DataFrame:
-    outcomes = (
-        rows.selectExpr("object_key", "status", "amount" if spec == TRANSACTIONS else "NULL AS amount")
-        for spec, rows in screened.items()
-    )
-    counters = {"rows_staged": STAGED, "rows_invalid": INVALID, "rows_duplicate": DUPLICATE_KEY}
-    counts = {name: f"count_if(status = '{status}')" for name, status in counters.items()}
-    by_file = reduce(DataFrame.union, outcomes).groupBy("object_key")
-    return files.join(by_file.agg(*named(**counts, amount=total("amount", _IS_STAGED))), "object_key", "left").selectExpr(
+    counts = reduce(DataFrame.union, outcomes).groupBy("object_key").agg(*measures)
+    return files.join(counts, "object_key", "left").selectExpr(
         "object_key",
         "feed",
-        *(f"coalesce({name}, 0) AS {name}" for name in counters),
+        "coalesce(staged, 0) AS rows_staged",
+        "coalesce(invalid, 0) AS rows_invalid",
+        "coalesce(repeated, 0) AS rows_duplicate",
         "IF(feed = 'transactions', coalesce(amount, 0), NULL) AS amount_staged",
     )
-
-
-@contextmanager
-def _emptied_on_failure(warehouse: Warehouse, specs: Sequence[DeliverySpec]) -> Iterator[None]:
-    """Half a delivery, or yesterday's, must not be mistaken for today's by the steps that follow."""
-    try:
-        yield
-    except Exception:
-        warehouse.clear_staging(specs)
-        raise

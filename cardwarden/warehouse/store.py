@@ -78,4 +78,7 @@ class StoredRecords(Records):
         return self._warehouse.table(FACT_BLACKLIST).read().select("passport", "blacklist_date")
 
     def current(self, spec: DeliverySpec) -> DataFrame:
-        return self._warehouse.dimension(DIMENSIONS[spec]).open_versions()
+        return self._warehouse.dimension(DIMENSIONS[spec]).current()
+
+    def known(self, spec: DeliverySpec) -> DataFrame:
+        return self._warehouse.dimension(DIMENSIONS[spec]).open_versions().select(spec.key)

@@ -10,10 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cardwarden import folders
+from cardwarden.concurrency import for_each
 from cardwarden.functions.sql import literal
 from cardwarden.operators.guards import require_columns
 from cardwarden.schemas import LOAD_TIME, Field
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -58,11 +61,13 @@ class Table:
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with `rows`. An existing table is left alone."""
-        if not self.exists():
-            if rows is None:
-                self._write_empty(self._partition_path(["__HIVE_DEFAULT_PARTITION__"] * len(self.spec.partition_by)))
-            else:
-                self.append(rows)
+        if self.exists():
+            return
+        if rows is None:
+            # An empty file carries the schema for other readers of the folder.
+            self._write_empty(self._partition_path([_NULL_PARTITION] * len(self.spec.partition_by)), "append")
+        else:
+            self.append(rows)
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been created."""
@@ -74,8 +79,9 @@ class Table:
         """The rows of an append-only table as they are written."""
         return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows, regroup=True).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows. `regroup` shuffles them into few, well-sized files per partition."""
+        self._writer(rows, regroup).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. Only a partitioned table may be rebuilt from itself and survives a failure."""
@@ -87,24 +93,24 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, regroup: bool | None = None) -> None:
         """Replace these partitions with `rows`, and empty those of them for which there are no rows.
 
-        A partition is given by its value, or a tuple of values. `regroup` shuffles the rows into few,
-        well-sized files per partition, by default whenever there are several.
+        A partition is given by its value, or a tuple of values. Any other partition that gets rows is
+        replaced too. By default the rows are regrouped whenever several partitions are named.
         """
         paths = [self._partition_path(values if isinstance(values, tuple) else (values,)) for values in partitions]
         self._overwrite(rows, paths, regroup=len(paths) > 1 if regroup is None else regroup)
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
-        for path in self._stored_partitions():
-            self._write_empty(path, "overwrite")
+        self._empty(self._stored_partitions())
 
     def _overwrite(self, rows: DataFrame, paths: Sequence[str], regroup: bool) -> None:
         old_files = {path: next(folders.entries(self.spark, path), None) for path in paths}
         self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite passes over the partitions that get no rows.
-        for path, old_file in old_files.items():
-            if old_file and folders.exists(self.spark, old_file):
-                self._write_empty(path, "overwrite")
+        self._empty(path for path, file in old_files.items() if file and folders.exists(self.spark, file))
+
+    def _empty(self, paths: Iterable[str]) -> None:
+        for_each(self.spark, paths, lambda path: self._write_empty(path, "overwrite"))
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         needed = (field for field in self.spec.fields if field.required and not (field.default or field.generated))
@@ -133,11 +139,12 @@ class Table:
         nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.spec.fields)
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _write_empty(self, path: str, mode: str = "append") -> None:
+    def _write_empty(self, path: str, mode: str) -> None:
         self._no_rows().drop(*self.spec.partition_by).write.mode(mode).parquet(path)
 
     def _partition_path(self, values: Sequence) -> str:
-        return self.path + "".join(f"/{name}={value}" for name, value in zip(self.spec.partition_by, values, strict=True))
+        levels = zip(self.spec.partition_by, values, strict=True)
+        return self.path + "".join(f"/{name}={value}" for name, value in levels)
 
     def _stored_partitions(self) -> list[str]:
         paths = [self.path]
