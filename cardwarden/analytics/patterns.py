@@ -66,8 +66,9 @@ def spending_around_changes(deliveries: Deliveries, days: int = 7) -> DataFrame:
         "client_id", "batch_date AS changed_on", "column_name"
     )
     spending = deliveries.operations.where(f"{IS_SUCCESS} AND oper_type IN ('PAYMENT', 'WITHDRAW')")
+    spending = spending.select("transaction_id", "transaction_day", "card_num", "amount")
     daily = (
-        lookup(with_client(spending, deliveries), changes, ["client_id"], "left_semi")
+        lookup(with_client(spending, deliveries), changes.select("client_id"), ["client_id"], "left_semi")
         .groupBy("client_id", "transaction_day")
         .agg(*named(spent=total("amount")))
     )

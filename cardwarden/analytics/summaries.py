@@ -31,7 +31,8 @@ BLACKLIST_DIGEST = TableSpec("blacklist_digest", (Field("block", "bigint"), Fiel
 
 def store_card_sketches(warehouse: Warehouse, records: Records) -> None:
     """Store one sketch of the distinct cards used per city and day."""
-    visits = with_city(records.operations, records)
+    operations = records.operations.select("transaction_id", "transaction_day", "card_num", "terminal_id")
+    visits = with_city(operations, records)
     sketch = f"hll_sketch_agg(xxhash64(card_num), {SKETCH_BITS})"
     sketches = visits.groupBy("terminal_city", "transaction_day").agg(*named(operation_count="count(*)", cards=sketch))
     warehouse.table(CARD_SKETCHES).replace(sketches)

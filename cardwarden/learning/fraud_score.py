@@ -14,11 +14,12 @@ from cardwarden.rules.cities import with_city
 from cardwarden.rules.documents import expired, with_blacklist_date
 from cardwarden.schemas import IS_SUCCESS
 from cardwarden.scratch import materialize
+from cardwarden.session import shuffle_partitions
 
 # Nothing here looks past the operation's own second, so a score could have been given live.
 FEATURES = {
     "log_amount": "log_amount",
-    "above_usual_amount": "coalesce(log_amount - usual_log_amount, 0)",
+    "above_usual_amount": "float(coalesce(log_amount - usual_log_amount, 0))",
     "is_success": IS_SUCCESS,
     "is_withdrawal": "oper_type = 'WITHDRAW'",
     "is_payment": "oper_type = 'PAYMENT'",
@@ -56,10 +57,17 @@ def operation_features(records: Records) -> DataFrame:
 
 def train_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
     """Fit a random forest to the operations that have a verdict, and store it at a new path."""
-    examples = lookup(features, verdicts, ["transaction_id"]).selectExpr("features", "double(is_fraud) AS label")
+    spark = features.sparkSession
+    labelled = lookup(features.select("transaction_id", "features"), verdicts, ["transaction_id"])
     # One blank example of each verdict acts as a prior: with few or no verdicts there is still a model.
-    prior = features.sparkSession.sql(f"SELECT array_repeat(0D, {len(FEATURES)}), explode(array(0D, 1D))")
-    examples = materialize(examples.union(prior)).withColumn("features", array_to_vector(F.col("features")))
+    prior = spark.sql(f"SELECT NULL, array_repeat(0D, {len(FEATURES)}), explode(array(false, true))")
+    # The forest's draws follow the order of the rows, which is fixed so that a rerun gives the same model.
+    examples = materialize(
+        labelled.union(prior)
+        .repartition(shuffle_partitions(spark), "transaction_id")
+        .sortWithinPartitions("transaction_id", "is_fraud")
+        .select(array_to_vector(F.col("features")).alias("features"), *named(label="double(is_fraud)"))
+    )
     RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=3, seed=0).fit(examples).save(model_path)
 
 

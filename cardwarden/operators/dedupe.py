@@ -29,12 +29,14 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amo
     the full rows are not shuffled at all.
     """
     competes = " AND ".join([f"({among})", *(f"{key} IS NOT NULL" for key in keys)])
+    # A bare number keeps the aggregation hash-based; a struct needs a sort.
+    place = struct(order) if len(order) > 1 else order[0]
     contested = (
         rows.where(competes)
         .groupBy(*keys)
-        .agg(*named(_winner=f"min({struct(order)})", _rivals="count(*)"))
+        .agg(*named(_winner=f"min({place})", _rivals="count(*)"))
         .where("_rivals > 1")
         .drop("_rivals")
     )
-    is_repeat = f"coalesce({competes} AND {struct(order)} > _winner, false) AS is_repeat"
+    is_repeat = f"coalesce({competes} AND {place} > _winner, false) AS is_repeat"
     return lookup(rows, contested, keys, "left").selectExpr(*rows.columns, is_repeat)

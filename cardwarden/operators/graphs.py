@@ -13,6 +13,7 @@ from cardwarden.functions.sql import named
 from cardwarden.operators import graph_tasks
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
+from cardwarden.session import shuffle_partitions
 
 ROWS_PER_TASK = 250_000
 
@@ -57,7 +58,8 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     def components_where(condition: str) -> DataFrame:
         return lookup(placed, sizes.where(condition), ["component"], "left_semi")
 
-    piece = f"pmod(xxhash64(component), {rows // rows_per_task + 1}) AS piece"
+    pieces = max(rows // rows_per_task + 1, shuffle_partitions(members.sparkSession))
+    piece = f"pmod(xxhash64(component), {pieces}) AS piece"
     small = components_where(f"size <= {rows_per_task}").selectExpr("*", piece).groupBy("piece")
     searched = small.applyInArrow(graph_tasks.search_from_sources, "node string, distance int, source string")
     found = [sources.selectExpr("node", "0 AS distance", "node AS source"), searched.where("distance > 0")]

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.sql import named
-from cardwarden.scratch import spill
+from cardwarden.scratch import materialize, spill
+from cardwarden.session import shuffle_partitions
 
-ROWS_PER_SHARD = 200_000
-SAMPLED_ROWS_PER_SHARD = 200
-MAX_SALTED_KEYS = 100_000
+SAMPLE_FRACTION = 0.1
+
+# Shards land in shuffle partitions by hash, so they must be much smaller than one to even out.
+SHARDS_PER_PARTITION = 16
+
+# Fewer sampled rows than this say nothing about a key.
+MIN_SAMPLED_ROWS = 10
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -22,58 +26,69 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     A dimension within `spark.sql.autoBroadcastJoinThreshold` is broadcast and the facts stay where
     they are. One that seems larger is written out and measured first, because estimates after joins
     and filters are far too high and a needless shuffle of the facts costs much more. If it really is
-    larger, the join is salted.
+    larger, the join is salted. Select the facts' columns beforehand, as salting reads them all.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {', '.join(_JOIN_TYPES)}, not {how!r}")
-    if not fits_broadcast(dimension):
+    limit, size = _broadcast_limit(facts.sparkSession), _size_in_bytes(dimension)
+    if 0 <= limit < size:
         dimension = spill(dimension)
-        if not fits_broadcast(dimension):
-            return salted_join(facts, dimension, keys, how)
-    return facts.join(F.broadcast(dimension), list(keys), how)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows`, as derived from the files they come from, allows a broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _broadcast_limit(rows.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+        size = _size_in_bytes(dimension)
+    if size <= limit:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)
 
 
 def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_shard: int = ROWS_PER_SHARD,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", fraction: float = SAMPLE_FRACTION
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts into shards and copies its dimension rows to each.
 
-    A sample of the key columns sets the number of shards. It steers the partitioning only: every fact
-    is joined, and a key that is not salted is joined whole. Null keys are spread like any other.
+    A sample of the key columns sets the number of shards. It steers the partitioning only, and every
+    fact is joined. Null keys are spread like any other.
     """
+    if _takes_shuffles(facts):
+        facts = materialize(facts)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    fraction = min(1.0, SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-    hot_keys = spill(
-        facts.selectExpr(key_hash)
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(*named(_shards=f"ceil(count(*) / {fraction * rows_per_shard})"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot_keys = _hot_keys(facts.selectExpr(key_hash).sample(fraction, seed=0))
+    if hot_keys is None:
+        return facts.join(dimension, list(keys), how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         sized = rows.selectExpr("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return sized.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_shards")
 
     # The salt comes from the row's content, so a retried task sends each row the same way.
-    dealt = salted(facts, "IF(_shards IS NULL, 0, int(pmod(xxhash64(*), _shards)))")
-    copied = salted(dimension, "explode(sequence(0, int(coalesce(_shards, 1)) - 1))")
+    dealt = salted(facts, "IF(_shards IS NULL, 0, pmod(xxhash64(*), _shards))")
+    copied = salted(dimension, "explode(sequence(0, coalesce(_shards, 1) - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(sample: DataFrame) -> DataFrame | None:
+    """The `_shards` of each key that is larger than one shard, or None if there is no such key.
+
+    A shard is a fixed share of all rows, so there are at most `SHARDS_PER_PARTITION` such keys per
+    shuffle partition, whatever the size of the data. That makes them safe to broadcast.
+    """
+    counts = materialize(sample.groupBy("_key_hash").count())
+    sampled, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    per_shard = max(sampled / shuffle_partitions(sample.sparkSession) / SHARDS_PER_PARTITION, MIN_SAMPLED_ROWS)
+    if largest <= per_shard:
+        return None
+    return counts.where(f"count > {per_shard}").selectExpr("_key_hash", f"bigint(ceil(count / {per_shard})) AS _shards")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The figure that Spark's own broadcast decision uses, derived from the sizes of the files read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _takes_shuffles(rows: DataFrame) -> bool:
+    """Whether computing `rows` once for the sample and again for the join would cost more than two scans."""
+    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))

@@ -20,7 +20,7 @@ from cardwarden.rules.report import report_hits
 from cardwarden.schemas import BLACKLIST, CARDS, TRANSACTIONS, DeliverySpec
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
-from cardwarden.warehouse.facts import load_blacklist, load_transactions
+from cardwarden.warehouse.facts import load_blacklist, load_transactions, with_known_card
 from cardwarden.warehouse.layout import DIMENSIONS
 from cardwarden.warehouse.mart import read_reports, store_report
 from cardwarden.warehouse.staging import Staging

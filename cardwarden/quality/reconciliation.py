@@ -21,7 +21,8 @@ def load_balance(deliveries: Deliveries) -> DataFrame:
         *named(rows_received="count(*)", rows_valid="count_if(is_valid)", amount_valid=total("amount", "is_valid"))
     )
     cards = deliveries.known(CARDS).distinct().selectExpr("card_num", "true AS is_known")
-    operations = lookup(deliveries.operations, cards, ["card_num"], "left")
+    operations = deliveries.operations.select("transaction_id", "batch_date", "card_num", "amount")
+    operations = lookup(operations, cards, ["card_num"], "left")
     firsts = operations.groupBy("batch_date").agg(
         *named(
             rows_unknown_card="count_if(is_known IS NULL)",

@@ -21,8 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/cardwarden/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, below this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/cardwarden-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -22,3 +22,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. The settings help speed only; no result depends on them."""
     builder = SparkSession.builder.appName("cardwarden").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -30,7 +30,7 @@ class FeedContent(NamedTuple):
     """What was read from a feed's files.
 
     `rows` has the delivered columns of the readable files, with `object_key`, `batch_date` and
-    `row_id`, the number of the line or sheet row. `files` has the `object_key` of each file that has
+    `row_id`, the number of the line or sheet row. `files` has the key and date of each file that has
     bytes, and its `problem`, null if it is readable.
     """
 

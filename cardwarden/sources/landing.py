@@ -71,7 +71,7 @@ class LandingZone:
         problem = "CASE WHEN is_listed IS NULL THEN 'is missing' WHEN is_read IS NULL THEN 'is empty' ELSE problem END"
         return spill(
             expected.join(self.keys.selectExpr("object_key", "true AS is_listed"), "object_key", "left")
-            .join(files.selectExpr("*", "true AS is_read"), "object_key", "left")
+            .join(files.selectExpr("object_key", "problem", "true AS is_read"), "object_key", "left")
             .selectExpr(*expected.columns, f"{problem} AS problem")
             .where("problem IS NOT NULL")
         )

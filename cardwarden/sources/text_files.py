@@ -20,8 +20,8 @@ def parse_lines(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
     """Turn scanned lines into rows with the spec's columns as text, and the line itself as `raw_text`.
 
     `scan` has `object_key`, `batch_date`, `split_start` and `value`, still in the order of the files. A
-    line with broken quotes or a wrong number of fields has nulls throughout. A file is unreadable
-    unless it is UTF-8 and starts with the declared header.
+    line with broken quotes or a wrong number of fields has nulls throughout and a `problem`. A file is
+    unreadable unless it is UTF-8 and starts with the declared header.
     """
     header = ";".join(f'(?:{column}|"{column}")' for column in spec.source_columns)
     # Positions depend on how the scan was split, so they are fixed once for both readers below.
@@ -42,13 +42,13 @@ def parse_lines(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
         .selectExpr("object_key", "batch_date", "place + line_offset AS row_id", "raw_text")
         .where("row_id > 1 AND raw_text <> ''")
     )
-    files = splits.where("split_start = 0").select("object_key", "problem")
+    files = splits.where("split_start = 0").select("object_key", "batch_date", "problem")
     return FeedContent(_split_fields(numbered, spec.source_columns), files)
 
 
 def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
     """Per split: its file's `problem`, and the `line_offset` that turns a place into a line number."""
-    splits = lines.groupBy("object_key", "split_start").agg(
+    splits = lines.groupBy("object_key", "batch_date", "split_start").agg(
         *named(
             first_place="min(place)",
             line_count="count(*)",
@@ -60,6 +60,7 @@ def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
     lines_so_far = f"sum(line_count) {over(['object_key'], ['split_start'])}"
     return splits.selectExpr(
         "object_key",
+        "batch_date",
         "split_start",
         f"{lines_so_far} - line_count - first_place + 1 AS line_offset",
         f"""CASE WHEN NOT min(is_utf8) {in_file} THEN 'is not UTF-8 text'
@@ -72,15 +73,18 @@ def _split_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
     fields = rf"""CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ';', -1)
                        WHEN raw_text RLIKE r'\A{_FIELD}(?:;{_FIELD}){{{len(columns) - 1}}}\z'
                        THEN regexp_extract_all(concat(raw_text, ';'), r'({_FIELD});', 1) END"""
+    is_broken = f"fields IS NULL OR size(fields) <> {len(columns)}"
 
     def value(index: int) -> str:
         text = f"fields[{index}]"
         unquoted = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-        return f"""CASE WHEN fields IS NULL OR size(fields) <> {len(columns)} THEN NULL
+        return f"""CASE WHEN {is_broken} THEN NULL
                         WHEN {text} IN ('', '""') THEN NULL
                         WHEN startswith({text}, '"') THEN {unquoted} ELSE {text} END"""
 
     # The generator keeps later filters from splitting the line again for each column they test.
     return lines.selectExpr("*", f"explode(array({fields})) AS fields").selectExpr(
-        *lines.columns, *(f"{value(index)} AS {column}" for index, column in enumerate(columns))
+        *lines.columns,
+        f"IF({is_broken}, 'does not split into {len(columns)} fields', NULL) AS problem",
+        *(f"{value(index)} AS {column}" for index, column in enumerate(columns)),
     )

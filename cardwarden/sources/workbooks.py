@@ -33,7 +33,7 @@ def parse_workbooks(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
     values = (f"{_value(f'cells[{index}]', field)} AS {field.source}" for index, field in enumerate(spec.fields))
     return FeedContent(
         rows=decoded.where("row_id > 0").selectExpr("object_key", "batch_date", "row_id", *values),
-        files=decoded.where("cells IS NULL").select("object_key", "problem"),
+        files=decoded.where("cells IS NULL").select("object_key", "batch_date", "problem"),
     )
 
 

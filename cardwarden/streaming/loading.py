@@ -48,11 +48,15 @@ class FileIngest(StreamJob):
         self.records = records
 
     def process(self, rows: DataFrame, arrival: int) -> None:
-        lines = materialize(conform_keeping_original(parse_lines(rows, TRANSACTIONS).rows, TRANSACTIONS))
+        content = parse_lines(rows, TRANSACTIONS)
+        lines = materialize(conform_keeping_original(content.rows, TRANSACTIONS))
+        unreadable = content.files.where("problem IS NOT NULL").selectExpr(
+            "batch_date", "object_key", "0L AS row_id", "'unreadable_file' AS reason", "problem AS faults"
+        )
         invalid = as_rejects(lines.where("NOT is_valid"), TRANSACTIONS)
         together(
             self.warehouse.spark,
-            lambda: self._store(self.rejects, invalid, arrival),
+            lambda: self._store(self.rejects, invalid.unionByName(unreadable, allowMissingColumns=True), arrival),
             lambda: self._append(lines.where("is_valid")),
         )
 

@@ -44,10 +44,11 @@ def not_yet_stored(transactions: DataFrame, table: Table, id_range: tuple[int, i
     A resend may carry another time, so all days are searched. Ids follow time roughly, though, so the
     range of the new ids lets Parquet skip nearly all older row groups.
     """
-    if not table.exists():
+    stored = table.read().select("transaction_id")
+    if stored.isEmpty():
         return transactions
     lowest, highest = id_range or transactions.selectExpr("min(transaction_id)", "max(transaction_id)").first()
     if lowest is None:
         return transactions
-    stored = table.read().where(f"transaction_id BETWEEN {lowest} AND {highest}").select("transaction_id")
-    return transactions.join(stored, "transaction_id", "left_anti")
+    nearby = stored.where(f"transaction_id BETWEEN {lowest} AND {highest}")
+    return transactions.join(nearby, "transaction_id", "left_anti")

@@ -50,10 +50,17 @@ class DimensionSpec:
     def of(
         cls, name: str, source: DeliverySpec, keys: Sequence[str] = (), tracked: Sequence[str] = ()
     ) -> "DimensionSpec":
-        """A dimension over a delivered table; by default under its key, tracking all its other values."""
-        key_fields = tuple(map(source.field, keys or [source.key]))
-        others = tuple(field for field in source.fields if field not in key_fields + BANK_MARKS)
-        return cls(name, key_fields, tuple(map(source.field, tracked)) or others)
+        """A dimension over a delivered table; by default under its key, tracking all its other values.
+
+        Lengths are left to staging, so that an overlong value in inherited history cannot block a load.
+        """
+
+        def fields(names: Sequence[str]) -> tuple[Field, ...]:
+            return tuple(replace(source.field(column), max_length=None) for column in names)
+
+        keys = keys or [source.key]
+        others = [field.name for field in source.fields if field.name not in keys and field not in BANK_MARKS]
+        return cls(name, fields(keys), fields(tracked or others))
 
     @property
     def keys(self) -> list[str]:
@@ -103,6 +110,7 @@ FACT_TRANSACTIONS = TableSpec(
     "fact_transactions",
     (Field("fact_id", generated=surrogate_key("'transaction'", "transaction_id")), *OPERATION_FIELDS, TRANSACTION_DAY),
     partition_by=("transaction_day",),
+    cluster_by="transaction_id",
 )
 
 FACT_BLACKLIST = TableSpec(

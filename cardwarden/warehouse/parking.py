@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.concurrency import together
 from cardwarden.functions.sql import named
+from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import Field
 from cardwarden.scratch import spill
@@ -28,11 +29,8 @@ def park_and_release(warehouse: Warehouse, operations: DataFrame, cards: DataFra
     held, facts, releases = map(warehouse.table, (HELD, FACT_TRANSACTIONS, RELEASES))
     known = cards.groupBy("card_num").agg(*named(released_on="min(batch_date)"))
     candidates = operations.selectExpr(*HELD.columns).unionByName(held.read())
-    parked = spill(
-        lookup(candidates, known, ["card_num"], "left")
-        .where("released_on IS NULL OR released_on > batch_date")
-        .dropDuplicates(["transaction_id"])
-    )
+    early = lookup(candidates, known, ["card_num"], "left").where("released_on IS NULL OR released_on > batch_date")
+    parked = spill(first_per_key(early, ["transaction_id"], ["batch_date"]))
     released = parked.where("released_on IS NOT NULL")
     together(
         warehouse.spark,

@@ -1,6 +1,7 @@
 """Recomputing only that part of a stored result which newly arrived operations can change."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -25,16 +26,16 @@ class RefreshScope:
         self.key = key
         self._margin = -(-reach_seconds // DAY)
         first, last = (day_of(shifted("transaction_date", by)) for by in (-reach_seconds, reach_seconds))
-        self._cells = spill(
-            arrivals.selectExpr(key, f"explode(sequence(unix_date({first}), unix_date({last}))) AS _day").distinct()
-        )
-        self.days = [row[0] for row in self._cells.selectExpr("date_from_unix_date(_day)").distinct().collect()]
+        reached = f"explode(sequence(unix_date({first}), unix_date({last}))) AS _day"
+        self._cells = spill(arrivals.selectExpr(key, reached).distinct())
+        self._day_numbers = [row[0] for row in self._cells.select("_day").distinct().collect()]
+        self.days = _as_dates(self._day_numbers)
 
     @property
     def context_days(self) -> str:
         """A condition on `transaction_day` that selects the partitions which `context` needs."""
         offsets = range(-self._margin, self._margin + 1)
-        return one_of("transaction_day", {day + timedelta(offset) for day in self.days for offset in offsets})
+        return one_of("transaction_day", _as_dates({day + offset for day in self._day_numbers for offset in offsets}))
 
     def context(self, operations: DataFrame) -> DataFrame:
         """The operations, old and new, that the hits in scope depend on."""
@@ -57,3 +58,9 @@ class RefreshScope:
 
     def _match(self, rows: DataFrame, day: str, cells: DataFrame, how: str) -> DataFrame:
         return lookup(rows.selectExpr("*", f"unix_date({day}) AS _day"), cells, [self.key, "_day"], how).drop("_day")
+
+
+def _as_dates(day_numbers: Iterable[int]) -> list[date]:
+    """Days since 1970 as dates. A time at the edge of the calendar can reach beyond it."""
+    ordinals = (number + date(1970, 1, 1).toordinal() for number in sorted(day_numbers))
+    return [date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()]

@@ -30,8 +30,12 @@ def conform_keeping_original(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
     """`conform`, with the `raw_text` of each invalid row, whose unreadable values would else be lost."""
     require_columns(raw, spec.source_columns, spec.name)
     if "raw_text" not in raw.columns:
-        raw = raw.selectExpr("*", f"{struct(spec.source_columns)} AS raw_text")
-    return conform(raw, spec).selectExpr("* EXCEPT (raw_text)", "IF(is_valid, NULL, string(raw_text)) AS raw_text")
+        raw = raw.selectExpr("*", f"{struct(spec.source_columns)} AS raw_text", "NULL AS problem")
+    return conform(raw, spec).selectExpr(
+        "* EXCEPT (raw_text, problem, faults)",
+        "coalesce(problem, faults) AS faults",
+        "IF(is_valid, NULL, string(raw_text)) AS raw_text",
+    )
 
 
 def refuse_shared_passports(clients: DataFrame, kept_clients: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden import folders
 from cardwarden.concurrency import for_each
@@ -20,9 +21,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableSpec:
+    """`cluster_by` is SQL by whose ranges a large partition is divided into files."""
+
     name: str
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     def __post_init__(self):
         if not self.name.isidentifier():
@@ -117,10 +121,15 @@ class Table:
         require_columns(rows, (field.name for field in needed), f"the rows for {self.spec.name}")
         given = set(rows.columns)
         shaped = rows.selectExpr(*(self._given_or_default(field, given) for field in self.spec.fields))
-        shaped = shaped.selectExpr(*map(self._checked, self.spec.fields))
         if regroup and self.spec.partition_by:
-            shaped = shaped.hint("rebalance", *self.spec.partition_by)
-        return shaped.write.partitionBy(*self.spec.partition_by)
+            shaped = self._regrouped(shaped)
+        return shaped.selectExpr(*map(self._checked, self.spec.fields)).write.partitionBy(*self.spec.partition_by)
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Ranges give each task an equal share, although a day's load is nearly all one partition."""
+        values = {field.name: field.generated or field.name for field in self.spec.fields}
+        within = self.spec.cluster_by or f"xxhash64({', '.join(self.spec.columns)})"
+        return rows.repartitionByRange(*(F.expr(values[name]) for name in self.spec.partition_by), F.expr(within))
 
     def _given_or_default(self, field: Field, given: set[str]) -> str:
         default = literal(self.load_time) if field.default == LOAD_TIME else field.default or "NULL"

@@ -22,7 +22,7 @@ def append_sound_files(warehouse: Warehouse, content: FeedContent) -> DataFrame:
     of it afterwards.
     """
     table = warehouse.table(FILE_TRANSACTIONS)
-    rows = conform(content.rows.drop("raw_text"), TRANSACTIONS)
+    rows = conform(content.rows.drop("raw_text", "problem"), TRANSACTIONS)
     verdicts = spill(_judge_files(rows, content.files.where("problem IS NULL")))
     wanted = verdicts.where("accepted").join(table.read().select("object_key").distinct(), "object_key", "left_anti")
     table.append(lookup(rows, wanted, ["object_key"], "left_semi"))

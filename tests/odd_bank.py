@@ -163,7 +163,7 @@ def _version(dice: _Dice, number: int) -> tuple:
         usual = datetime(2021, 2, dice.choice([1, 2, 10, 14, 15, 20])) + timedelta(microseconds=dice.randrange(3))
         return dice.mostly(usual, [datetime(2300, 12, 31), datetime(2020, 3, 8, 2, 30, 0, 120000)], 0.2)
 
-    place = (dice.key("t", 45), "POS", dice.choice(["Город", "Село"]), f"street {dice.randrange(2)}")
+    place = (dice.key("t", 45), "POS", dice.choice(["Город", "Село"]), dice.choice(["street 0", "я" * 256]))
     return (f"v{dice.randrange(1000)}-{number}", *place, moment(), moment(), dice.choice([0, 0, 1, 1, 1, 2, None]))
 
 

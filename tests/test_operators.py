@@ -46,7 +46,7 @@ def brute_pairs(limit: int) -> list[tuple]:
 def test_salted_join_equals_a_plain_join(spark, events, how):
     dimension = frame(spark, "label string, value int", [("x", 1), ("x", 2), ("y", 3), (None, 4), ("unused", 5)])
     facts = events.union(events)
-    salted = salted_join(facts, dimension, ["label"], how, rows_per_shard=20)
+    salted = salted_join(facts, dimension, ["label"], how, fraction=1.0)
     assert bag(salted) == bag(facts.join(dimension, "label", how))
 
 
@@ -55,7 +55,7 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     facts = session.range(9000).selectExpr("id", "IF(id < 3000, 0, id) AS key")
-    joined = salted_join(facts, session.range(9000).toDF("key"), ["key"], rows_per_shard=50)
+    joined = salted_join(facts, session.range(9000).toDF("key"), ["key"], fraction=1.0)
     assert max(Counter(values(joined, "spark_partition_id()")).values()) < 1600
 
 
@@ -63,8 +63,9 @@ def test_lookup_broadcasts_a_small_table(spark, events):
     assert "BroadcastHashJoin [key" in plan_of(lookup(events, frame(spark, "key string", [("a",)]), ["key"]))
 
 
-def test_lookup_salts_beyond_the_broadcast_limit(spark, events, without_broadcasts):
-    plan = plan_of(lookup(events, frame(spark, "key string", [("a",)]), ["key"]))
+def test_lookup_salts_beyond_the_broadcast_limit(spark, without_broadcasts):
+    facts = spark.range(10_000).selectExpr("id", "IF(id < 5000, 'a', string(id)) AS key")
+    plan = plan_of(lookup(facts, frame(spark, "key string", [("a",)]), ["key"]))
     assert "SortMergeJoin [key" in plan and "_salt" in plan
 
 

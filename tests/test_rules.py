@@ -85,12 +85,16 @@ def test_rules_and_limits_are_settings(spark):
 def test_a_late_row_withdraws_a_hit_of_the_next_day_and_spares_other_days(spark, warehouse):
     week_ago = range(-7 * 86400, -7 * 86400 + 4)
     stored = [*attempts(0, times=week_ago), *attempts(10, times=(MIDNIGHT - 9, MIDNIGHT - 5, MIDNIGHT, MIDNIGHT + 1))]
-    bank = small_bank(spark, [*stored, line(20, MIDNIGHT - 3)])
+    at_the_ends_of_time = [
+        line(21, transaction_date="0001-01-01 00:00:00"),
+        line(22, transaction_date="9999-12-31 23:59:59"),
+    ]
+    bank = small_bank(spark, [*stored, line(20, MIDNIGHT - 3), *at_the_ends_of_time])
     rebuild_timed_hits(warehouse, bank, bank.operations.where("transaction_id < 20"))
     table = warehouse.table(TIMED_HITS)
     untouched = data_files(f"{table.path}/event_day={day(-7)}")
 
-    changes = add_delivery(warehouse, bank, bank.operations.where("transaction_id = 20"))
+    changes = add_delivery(warehouse, bank, bank.operations.where("transaction_id >= 20"))
     assert bag(changes, "transaction_id", "change_type") == bag([(12, "withdrawn")])
     assert values(table.read(), "transaction_id") == [2]
     assert untouched and data_files(f"{table.path}/event_day={day(-7)}") == untouched
