@@ -80,7 +80,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, day = Warehouse(spark, options.warehouse), as_date(options.report_date)
     if not warehouse.table(FACT_TRANSACTIONS).exists():
         raise EmptyInputError(f"There is no warehouse at {warehouse.location}")
-    publish_report(warehouse, ReportSettings(day, _rules(options)))
+    publish_report(warehouse, ReportSettings(day, _rules(options), first_day=options.first_day))
     _summarise(read_reports(warehouse, day))
 
 
@@ -108,17 +108,24 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     _follow(make_job(Warehouse(spark, options.warehouse)), watch_deliveries(spark, options.inbox, spec), options.every)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables, and show or store its result."""
+    Warehouse(spark, options.warehouse).register_views()
+    _deliver(spark.sql(options.query), options.output)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder, and show or store its result."""
-    result = JOBS[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(JOBS[options.job](spark, options.data), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardwarden", description="A card-fraud warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="cardwarden",
+        description="A card-fraud warehouse on Spark.",
+        epilog="@FILE stands for the arguments in FILE, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
@@ -134,17 +141,17 @@ def _parser() -> argparse.ArgumentParser:
     add(report, _add_warehouse, _add_report_date, _add_rules)
     add(check, _add_landing, _add_dates)
     add(ingest, _add_warehouse, _add_landing, _add_interval)
+    add(sql, _add_warehouse, _add_output).add_argument("query")
 
     live = add(stream, _add_warehouse, _add_interval)
     live.add_argument("job", choices=STREAMS)
     live.add_argument("--inbox", required=True, help="folder in which Parquet deliveries appear")
 
-    ready_made = add(run)
+    ready_made = add(run, _add_output)
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
     ready_made.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     ready_made.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     ready_made.add_argument("--data", required=True, help="folder with one Parquet table per delivered table")
-    ready_made.add_argument("--output", help="new folder for the result as Parquet")
     return parser
 
 
@@ -163,6 +170,7 @@ def _add_report_date(parser: argparse.ArgumentParser) -> None:
 def _add_rules(parser: argparse.ArgumentParser) -> None:
     names = [rule.name.lower() for rule in Rule]
     parser.add_argument("--rules", nargs="+", choices=names, default=names, help="default: all")
+    parser.add_argument("--first-day", type=as_date, metavar="YYYY-MM-DD", help="to report on; default: all history")
 
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
@@ -170,6 +178,10 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="end the run after this step")
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
+
+
 def _add_interval(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up, stop")
 
@@ -202,7 +214,14 @@ def _rules(options: argparse.Namespace) -> tuple[Rule, ...]:
 
 
 def _load_options(options: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(_rules(options), options.strict, options.stop_after)
+    return LoadOptions(_rules(options), options.first_day, options.strict, options.stop_after)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
 
 
 def _summarise(hits: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 
 class LoadError(Exception):
-    """The input cannot be loaded as it is."""
+    """The load cannot go on with things as they are."""
 
 
 class MissingColumnsError(LoadError):
@@ -19,3 +19,7 @@ class ConstraintError(LoadError):
 
 class FeedError(LoadError):
     """A feed is missing, unreadable or could not be transformed."""
+
+
+class UnfinishedWriteError(LoadError):
+    """A table is halfway through the swap of its partitions, so reading it would miss rows."""

@@ -33,3 +33,9 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
             yield f"{folder}/{name}"
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]

@@ -33,11 +33,14 @@ STEPS = ("tables", "staging", "dimensions", "transaction_facts", "blacklist_fact
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """`strict` fails on any faulty file or row and on a load without transactions, where the default
-    sets them aside and goes on. `stop_after` ends the run early after one of `STEPS`.
+    """How a load runs. `rules` and `first_day` are those of its `ReportSettings`.
+
+    `strict` fails on any faulty file or row and on a load without transactions, where the default sets
+    them aside and goes on. `stop_after` ends the run early after one of `STEPS`.
     """
 
     rules: tuple[Rule, ...] = tuple(Rule)
+    first_day: date | None = None
     strict: bool = False
     stop_after: str = STEPS[-1]
 
@@ -112,12 +115,13 @@ def backfill_archive(
 
 
 def publish_report(warehouse: Warehouse, settings: ReportSettings) -> None:
-    """Apply the rules to all stored facts and the open versions, and store the report under its date."""
+    """Apply the rules to the stored facts and the open versions, and store the report under its date."""
     store_report(warehouse, report_hits(warehouse.records(), settings), settings.report_date)
 
 
 def _run(warehouse: Warehouse, stage: Callable, choose: Callable, report_date: date, options: LoadOptions) -> DataFrame:
     """`stage` fills the staging tables; `choose` reduces the staged transactions to one per id, given the cards."""
+    settings = ReportSettings(report_date, options.rules, first_day=options.first_day)
 
     def append_transactions() -> None:
         cards = warehouse.records().known(CARDS)
@@ -130,7 +134,7 @@ def _run(warehouse: Warehouse, stage: Callable, choose: Callable, report_date: d
         "dimensions": lambda: _merge_dimensions(warehouse),
         "transaction_facts": append_transactions,
         "blacklist_facts": lambda: load_blacklist(warehouse, warehouse.staged(BLACKLIST)),
-        "report": lambda: publish_report(warehouse, ReportSettings(report_date, options.rules)),
+        "report": lambda: publish_report(warehouse, settings),
         "cleanup": warehouse.clear_staging,
     }
     for step in STEPS[: STEPS.index(options.stop_after) + 1]:

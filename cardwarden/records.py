@@ -1,7 +1,9 @@
 """The view of the bank that fraud rules and analyses work on."""
 
 from abc import ABC, abstractmethod
+from copy import copy
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +21,20 @@ class Records(ABC):
     the same rule runs on either.
     """
 
-    @property
-    @abstractmethod
+    @cached_property
     def operations(self) -> DataFrame:
         """Each transaction once, as first delivered, typed, with its `batch_date` and `transaction_day`."""
+        return self._all_operations()
+
+    def with_operations(self, operations: DataFrame) -> Self:
+        """The same holders, terminals and blacklist, but other operations."""
+        changed = copy(self)
+        changed.operations = operations
+        return changed
+
+    @abstractmethod
+    def _all_operations(self) -> DataFrame:
+        """The operations of this source."""
 
     @property
     @abstractmethod

@@ -35,12 +35,16 @@ class Rule(Enum):
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """Documents are judged as of `report_date`, which also dates the report."""
+    """Documents are judged as of `report_date`, which also dates the report.
+
+    A report covers all history, unless `first_day` confines it, and with it the scan of the facts.
+    """
 
     report_date: date = field(default_factory=date.today)
     rules: tuple[Rule, ...] = tuple(Rule)
     city_limit_seconds: int = CITY_LIMIT_SECONDS
     guessing_limit_seconds: int = GUESSING_LIMIT_SECONDS
+    first_day: date | None = None
 
     def __post_init__(self):
         if not self.rules:

@@ -1,9 +1,13 @@
 """The rules together: as the rows of a report, and as flags on each operation."""
 
+import math
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from cardwarden.functions.sql import literal
+from cardwarden.functions.times import DAY, day_of
 from cardwarden.operators.labels import once_per_label
 from cardwarden.operators.lookup import lookup
 from cardwarden.operators.pairs import count_unlike_partners
@@ -17,8 +21,8 @@ ANY_FLAG = f"({' OR '.join(rule.flag for rule in Rule)})"
 
 
 def report_hits(records: Records, settings: ReportSettings) -> DataFrame:
-    """One row per hit of each chosen rule, over all operations. Nothing is deduplicated."""
-    parts = []
+    """One row per hit of each chosen rule. Nothing is deduplicated."""
+    records, parts = _needed_for(settings, records), []
     if document_rules := [rule for rule in DOCUMENT_RULES if rule in settings.rules]:
         parts.append(document_hits(records, settings.report_date, document_rules))
     if Rule.DIFFERENT_CITIES in settings.rules:
@@ -26,7 +30,8 @@ def report_hits(records: Records, settings: ReportSettings) -> DataFrame:
         parts.append(pairs.drop("source_terminal_address", "destination_terminal_address"))
     if Rule.AMOUNT_GUESSING in settings.rules:
         parts.append(guessing_hits(records, settings.report_date, settings.guessing_limit_seconds))
-    return reduce(lambda hits, more: hits.unionByName(more, allowMissingColumns=True), parts)
+    hits = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return _covered_by(settings, hits, "event_dt")
 
 
 def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
@@ -36,7 +41,7 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
     `is_success`, and `client_id` and `terminal_city`, which are null where they are unknown. Without a
     holder nothing is flagged.
     """
-    operations = records.operations.selectExpr(
+    operations = _needed_for(settings, records).operations.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", "amount", "card_num", "terminal_id", "oper_result"
     )
     papers = with_blacklist_date(records.holders, records.blacklist).selectExpr(
@@ -51,7 +56,7 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
         Rule.DIFFERENT_CITIES: "partners[0] > 0",
         Rule.AMOUNT_GUESSING: "guessing_seconds IS NOT NULL",
     }
-    return counted.selectExpr(
+    return _covered_by(settings, counted, "transaction_date").selectExpr(
         *(column for column in operations.columns if column != "oper_result"),
         "is_success",
         "client_id",
@@ -63,3 +68,15 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
 def alerts(flags: DataFrame) -> DataFrame:
     """Each flagged operation once per rule that flags it, with that rule's `event_type`."""
     return once_per_label(flags, {rule.value: rule.flag for rule in Rule}, "event_type")
+
+
+def _needed_for(settings: ReportSettings, records: Records) -> Records:
+    """A guessing pattern that ends on the first day may have begun before it."""
+    if settings.first_day is None:
+        return records
+    earliest = settings.first_day - timedelta(math.ceil(settings.guessing_limit_seconds / DAY))
+    return records.with_operations(records.operations.where(f"transaction_day >= {literal(earliest)}"))
+
+
+def _covered_by(settings: ReportSettings, rows: DataFrame, time: str) -> DataFrame:
+    return rows.where(f"{day_of(time)} >= {literal(settings.first_day)}") if settings.first_day else rows

@@ -1,8 +1,6 @@
 """The six delivered tables at each degree of cleaning, from raw rows to current records."""
 
 from collections.abc import Callable, Iterable, Sequence
-from copy import copy
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,8 +63,7 @@ class Deliveries(Records):
     def known(self, spec: DeliverySpec) -> DataFrame:
         return self.valid(spec).select(spec.key)
 
-    @cached_property
-    def operations(self) -> DataFrame:
+    def _all_operations(self) -> DataFrame:
         return self.first(TRANSACTIONS).selectExpr(
             "* EXCEPT (row_id, amount)",
             "CAST(amount AS decimal(12,2)) AS amount",
@@ -92,12 +89,6 @@ class Deliveries(Records):
         details = timeline(clients, "client_id", ["has_holder", *client_columns])
         return follow(self.account_timeline(account_columns), details, "client_id")
 
-    def with_operations(self, operations: DataFrame) -> "Deliveries":
-        """The same holders, terminals and blacklist, but other operations."""
-        changed = copy(self)
-        changed.operations = operations
-        return changed
-
     def prepared(self) -> "Deliveries":
         """These deliveries with operations and holders worked out now, for a job that reads them repeatedly."""
         spark = self.operations.sparkSession

@@ -34,7 +34,8 @@ def lay_out(objects: DataFrame, root: str) -> None:
     folders.create(spark, root)
     write = partial(object_export.write_objects, folders.qualified(spark, root))
     in_folders = objects.where("contains(object_key, '/')").select("object_key", "file_bytes")
-    in_folders.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
+    spread = in_folders.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    spread.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
 
 
 class LandingZone:

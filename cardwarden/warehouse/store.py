@@ -1,19 +1,22 @@
 """A warehouse at a location, and its content as the rules see it."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.concurrency import for_each
 from cardwarden.records import Records
-from cardwarden.schemas import DeliverySpec
+from cardwarden.schemas import DELIVERED_TABLES, DeliverySpec
 from cardwarden.warehouse.dimensions import Dimension
 from cardwarden.warehouse.layout import (
     CORE_TABLES,
     DIMENSIONS,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
+    FILE_FAULTS,
+    QUARANTINE,
     STAGING,
     DimensionSpec,
 )
@@ -44,7 +47,7 @@ class Warehouse:
         """Create those of the thirteen tables that are missing. No row is ever dropped."""
         for_each(self.spark, CORE_TABLES, lambda spec: self.table(spec).create())
 
-    def clear_staging(self, specs=tuple(STAGING)) -> None:
+    def clear_staging(self, specs: Sequence[DeliverySpec] = DELIVERED_TABLES) -> None:
         """Empty the staging tables of these delivered tables, by default all six."""
         for_each(self.spark, specs, lambda spec: self.table(STAGING[spec]).truncate())
 
@@ -54,6 +57,11 @@ class Warehouse:
         table.create(rows)
         return self.spark.read.parquet(table.path)
 
+    def register_views(self) -> None:
+        """Make the tables and side tables, as they are now, available to `spark.sql` by name."""
+        for spec in (*CORE_TABLES, QUARANTINE, FILE_FAULTS):
+            self.table(spec).read().createOrReplaceTempView(spec.name)
+
     def row_counts(self) -> DataFrame:
         """`table_name` and `row_count` of each of the thirteen tables."""
         counts = (
@@ -69,8 +77,7 @@ class StoredRecords(Records):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    @cached_property
-    def operations(self) -> DataFrame:
+    def _all_operations(self) -> DataFrame:
         return self._warehouse.table(FACT_TRANSACTIONS).read().drop("fact_id")
 
     @property

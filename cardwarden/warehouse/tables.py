@@ -3,6 +3,7 @@
 Rows change only through Spark's own save modes, and a table expects one writer at a time.
 """
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import folders
 from cardwarden.concurrency import for_each
+from cardwarden.errors import UnfinishedWriteError
 from cardwarden.functions.sql import literal
 from cardwarden.operators.guards import require_columns
 from cardwarden.schemas import LOAD_TIME, Field
@@ -75,6 +77,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been created."""
+        if unfinished := folders.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            raise UnfinishedWriteError(
+                f"The partitions beside {unfinished[0]} have not all been published. If no load is running, "
+                f"put them in the place of those in {self.path} and remove their folder."
+            )
         if not self.exists():
             return self._no_rows()
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
@@ -123,7 +130,8 @@ class Table:
         shaped = rows.selectExpr(*(self._given_or_default(field, given) for field in self.spec.fields))
         if regroup and self.spec.partition_by:
             shaped = self._regrouped(shaped)
-        return shaped.selectExpr(*map(self._checked, self.spec.fields)).write.partitionBy(*self.spec.partition_by)
+        checked = shaped.selectExpr(*map(self._checked, self.spec.fields))
+        return checked.write.partitionBy(*self.spec.partition_by).options(**_commit_options())
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Ranges give each task an equal share, although a day's load is nearly all one partition."""
@@ -160,3 +168,15 @@ class Table:
         for _ in self.spec.partition_by:
             paths = [entry for path in paths for entry in folders.entries(self.spark, path)]
         return paths
+
+
+def _commit_options() -> dict[str, int]:
+    """Publish at the end of the job only, and only what this job wrote.
+
+    By default all writes to a folder share one work folder, so the next one would also publish the
+    finished tasks of a process that was killed.
+    """
+    return {
+        "mapreduce.fileoutputcommitter.algorithm.version": 1,
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }

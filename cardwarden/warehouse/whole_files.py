@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import named, total
+from cardwarden.functions.sql import named, one_of, total
 from cardwarden.operators.constraints import conform
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import TRANSACTIONS
 from cardwarden.scratch import spill
+from cardwarden.sources.deliveries import batch_dates
 from cardwarden.sources.feeds import FeedContent
 from cardwarden.warehouse.layout import LINEAGE
 from cardwarden.warehouse.store import Warehouse
@@ -16,7 +17,7 @@ FILE_TRANSACTIONS = TableSpec("file_transactions", LINEAGE + TRANSACTIONS.fields
 
 
 def append_sound_files(warehouse: Warehouse, content: FeedContent) -> DataFrame:
-    """Append the files whose rows are all valid and have distinct ids; one stored before is skipped.
+    """Append the files whose rows are all valid and have distinct ids; no line is stored twice.
 
     Returns a receipt per readable file: its faults, whether it was accepted, and what the table holds
     of it afterwards.
@@ -24,11 +25,13 @@ def append_sound_files(warehouse: Warehouse, content: FeedContent) -> DataFrame:
     table = warehouse.table(FILE_TRANSACTIONS)
     rows = conform(content.rows.drop("raw_text", "problem"), TRANSACTIONS)
     verdicts = spill(_judge_files(rows, content.files.where("problem IS NULL")))
-    wanted = verdicts.where("accepted").join(table.read().select("object_key").distinct(), "object_key", "left_anti")
-    table.append(lookup(rows, wanted, ["object_key"], "left_semi"))
+    their_dates = one_of("batch_date", batch_dates(content.files))
+    accepted = lookup(rows, verdicts.where("accepted"), ["object_key"], "left_semi")
+    table.append(accepted.join(table.read().where(their_dates), ["object_key", "row_id"], "left_anti"))
 
-    stored = table.read().groupBy("object_key").agg(*named(row_count="count(*)", amount=total("amount")))
-    return verdicts.join(stored, "object_key", "left").selectExpr(
+    stored = table.read().where(their_dates).groupBy("object_key")
+    contents = stored.agg(*named(row_count="count(*)", amount=total("amount")))
+    return verdicts.join(contents, "object_key", "left").selectExpr(
         *verdicts.columns, "coalesce(row_count, 0) AS rows_stored", "coalesce(amount, 0) AS amount_stored"
     )
 

@@ -19,6 +19,8 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
@@ -46,16 +48,22 @@ def data_dirs(tmp_path_factory):
     return {"sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "odd": str(odd)}
 
 
-@pytest.fixture(scope="module")
+def pytest_collection_modifyitems(items):
+    """Tests of ready-made jobs come last, so that their jobs run while the other tests do."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
 def started_jobs(request, spark, data_dirs):
-    """Runs the ready-made jobs that a module's tests are parametrized with, several at a time."""
+    """Runs the ready-made jobs that the selected tests are parametrized with, several at a time."""
+    session = spark.newSession()
 
     def run(job, data):
-        return JOBS[job](spark, data_dirs[data]).toArrow()
+        return JOBS[job](session, data_dirs[data]).toArrow()
 
-    tests = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys((item.callspec.params["job"], item.callspec.params["data"]) for item in tests)
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(3)
     yield {pair: pool.submit(run, *pair) for pair in wanted}
     pool.shutdown(cancel_futures=True)
 

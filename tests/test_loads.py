@@ -6,7 +6,7 @@ import pytest
 from cardwarden.cli import main
 from cardwarden.plans.loads import backfill_archive
 from cardwarden.rules.definitions import Rule
-from cardwarden.schemas import DELIVERED_TABLES, TRANSACTIONS
+from cardwarden.schemas import DELIVERED_TABLES, TERMINALS, TRANSACTIONS
 from cardwarden.warehouse.layout import CORE_TABLES, FRAUD_REPORT, STAGING
 from cardwarden.warehouse.mart import read_reports
 from tests.support import DAY, bag, data_files, day, land, line, small_bank, terminal, values
@@ -44,16 +44,23 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(warehouse, ar
     assert list(map(data_files, lasting)) == files and bag(warehouse.table(FRAUD_REPORT).read()) == report
 
 
-def test_backfill_then_ingest_then_report(warehouse, archive, landing):
+def test_backfill_then_ingest_then_report(warehouse, archive, landing, tmp_path):
     there = ["--warehouse", warehouse.location]
     report = ["report", *there, "--report-date", str(day(1)), "--rules", "passport"]
     assert main(report) == 1
     assert main(["backfill", *there, "--archive", archive, "--dates", str(DAY), "--rules", "passport"]) == 0
-    assert main(["ingest", *there, *landing]) == 0
+    for _ in range(2):
+        assert main(["ingest", *there, *landing]) == 0
     assert main(report) == 0
-    assert bag(warehouse.table(FRAUD_REPORT).read(), "report_dt", "transaction_id") == bag(
-        [(DAY, 7), (day(1), 7), (day(1), 1), (day(1), 2)]
-    )
+    query = "SELECT report_dt, transaction_id FROM rep_fraud"
+    assert main(["sql", *there, query, "--output", str(tmp_path / "out")]) == 0
+    assert bag(pq.read_table(tmp_path / "out")) == bag([(DAY, 7), (day(1), 7), (day(1), 1), (day(1), 2)])
+
+
+def test_a_stream_runs_by_name(spark, warehouse, tmp_path):
+    small_bank(spark).raw(TERMINALS).write.parquet(str(tmp_path / "inbox"))
+    assert main(["stream", "terminals", "--warehouse", warehouse.location, "--inbox", str(tmp_path / "inbox")]) == 0
+    assert values(warehouse.records().terminals, "terminal_city") == ["A", "B"]
 
 
 def test_a_malformed_date_fails_before_any_write(spark, warehouse, tmp_path):

@@ -82,6 +82,12 @@ def test_rules_and_limits_are_settings(spark):
     assert bag(alerts(flag_operations(bank, settings)), "transaction_id", "event_type") == expected
 
 
+def test_a_report_from_a_first_day_keeps_patterns_that_began_before_it(spark):
+    bank = small_bank(spark, attempts(0, times=range(MIDNIGHT - 2, MIDNIGHT + 2)), blacklist=["p1"])
+    hits = report_hits(bank, ReportSettings(day(1), (Rule.PASSPORT, Rule.AMOUNT_GUESSING), first_day=day(1)))
+    assert values(hits, "transaction_id") == [2, 2, 3]
+
+
 def test_a_late_row_withdraws_a_hit_of_the_next_day_and_spares_other_days(spark, warehouse):
     week_ago = range(-7 * 86400, -7 * 86400 + 4)
     stored = [*attempts(0, times=week_ago), *attempts(10, times=(MIDNIGHT - 9, MIDNIGHT - 5, MIDNIGHT, MIDNIGHT + 1))]

@@ -1,9 +1,11 @@
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from cardwarden.errors import ConstraintError, EmptyInputError, MissingColumnsError
+from cardwarden.errors import ConstraintError, EmptyInputError, MissingColumnsError, UnfinishedWriteError
 from cardwarden.schemas import BLACKLIST, CARDS, Field
 from cardwarden.sources.landing import LandingZone
 from cardwarden.warehouse.facts import load_blacklist, load_transactions
@@ -54,6 +56,21 @@ def test_one_bad_row_keeps_the_whole_write_out(spark, notes, note, message):
     assert values(notes.read(), "note") == ["a", "b", "c"] and before.items() <= data_files(notes.path).items()
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, notes):
+    shutil.copytree(f"{notes.path}/part=1", f"{notes.path}/_temporary/0/task_1_0001_m_000000/part=9")
+    notes.append(frame(spark, "note string, part int", [("d", 9)]))
+    assert values(notes.read(), "note") == ["a", "b", "c", "d"]
+
+
+def test_a_table_that_was_left_in_mid_swap_is_not_read(notes):
+    staging = Path(notes.path, ".spark-staging-1")
+    staging.mkdir()
+    assert notes.read().count() == 3
+    (staging / "_SUCCESS").touch()
+    with pytest.raises(UnfinishedWriteError):
+        notes.read()
+
+
 def test_a_required_column_cannot_be_omitted(spark, notes):
     with pytest.raises(MissingColumnsError, match="note"):
         notes.append(frame(spark, "part int", [(1,)]))
