@@ -98,8 +98,8 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each new transaction file of the landing zone into the fact table, once."""
     warehouse = Warehouse(spark, options.warehouse)
-    lines = _landing_zone(spark, options).watch_lines("transactions")
-    _follow(FileIngest(warehouse, warehouse.records()), lines, options.every)
+    job = FileIngest(warehouse, warehouse.records(), _landing_zone(spark, options))
+    _follow(job, job.watch(), options.every)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -23,3 +23,7 @@ class FeedError(LoadError):
 
 class UnfinishedWriteError(LoadError):
     """A table is halfway through the swap of its partitions, so reading it would miss rows."""
+
+
+class ForeignFolderError(LoadError):
+    """A table's folder belongs to something else."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.parsing import is_number, parse, well_formed
 from cardwarden.functions.sql import struct
 from cardwarden.functions.text import strip_or_null
+from cardwarden.operators.evaluation import with_computed_once
 from cardwarden.operators.guards import require_columns
 from cardwarden.schemas import DeliverySpec, Field
 
@@ -56,17 +57,13 @@ def _clean(raw: DataFrame, spec: DeliverySpec) -> tuple[DataFrame, dict[Field, s
     """Add cleaned values beside the raw ones, and tell which column holds each field's value."""
     require_columns(raw, spec.source_columns, spec.name)
     types = dict(raw.dtypes)
-    values, cleaned = {}, []
+    values, cleaned = {}, {}
     for field in spec.fields:
         value = _cleaned_value(field, types[field.source])
         values[field] = field.source if value == field.source else f"_clean_{field.name}"
         if value != field.source:
-            cleaned.append(f"{value} AS {values[field]}")
-    if not cleaned:
-        return raw, values
-    # Filters do not move through a generator. With a plain projection, each test of a value would
-    # be pushed below it and parse the text again.
-    return raw.selectExpr("*", f"inline(array({struct(cleaned)}))"), values
+            cleaned[values[field]] = value
+    return with_computed_once(raw, **cleaned), values
 
 
 def _cleaned_value(field: Field, delivered_type: str) -> str:

@@ -80,9 +80,10 @@ class FeedNaming:
     def at_feed_depth(self, object_key: str) -> str:
         return f"size(split({object_key}, '/')) = {2 if self.per_branch else 1}"
 
-    def glob(self, feed: str) -> str:
-        """A pattern that matches at least the feed's file names."""
-        return re.sub(r"[^\w.*-]", "*", self.templates[feed].replace("{date}", "*"))
+    def glob(self, feed: str, days: Iterable[date] | None = None) -> str:
+        """A pattern that matches at least the feed's file names of these dates, or of all dates."""
+        names = [self.file_name(feed, day) for day in days or ()] or [self.templates[feed].replace("{date}", "*")]
+        return "{" + ",".join(re.sub(r"[^\w.*-]", "*", name) for name in names) + "}"
 
     def expected_files(self, objects: DataFrame, days: Iterable[date]) -> DataFrame:
         """`folder`, `feed`, `batch_date` and `object_key` of each file that the folders of `objects` owe."""

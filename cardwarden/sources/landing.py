@@ -7,14 +7,14 @@ from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden import folders
 from cardwarden.functions.sql import one_of
 from cardwarden.scratch import spill
-from cardwarden.sources import object_export
+from cardwarden.sources import object_export, text_files
 from cardwarden.sources.feeds import FEEDS, FeedContent, FeedNaming
-from cardwarden.sources.text_files import parse_lines
 from cardwarden.sources.workbooks import parse_workbooks
 
 # The exporter travels with its tasks, so executors need not have this package installed.
@@ -49,17 +49,18 @@ class LandingZone:
         self._listing_lock = threading.Lock()
 
     def read(self, feed: str, days: Sequence[date] | None = None) -> FeedContent:
-        """Read a feed's files of the given dates, or of all dates. No other file is opened."""
+        """Read a feed's files of the given dates, or of all dates."""
         if self.naming.templates[feed].endswith(".xlsx"):
-            return parse_workbooks(self._feed_files(self._objects, feed, days), FEEDS[feed])
-        lines = self.spark.read.text(self.root, pathGlobFilter=self.naming.glob(feed), **_LINE_OPTIONS)
-        return parse_lines(self._feed_files(lines, feed, days), FEEDS[feed])
+            workbooks = self._objects.select("_metadata.file_path", "content")
+            return parse_workbooks(self._identify(workbooks, feed, days), FEEDS[feed])
+        return self.parse_lines(self._scan_lines(self.spark.read, feed, days), feed, days)
 
     def watch_lines(self, feed: str) -> DataFrame:
-        """A stream of the lines of a text feed's new files, for `parse_lines`."""
-        reader = self.spark.readStream.schema("value string")
-        lines = reader.text(self.root, pathGlobFilter=self.naming.glob(feed), **_LINE_OPTIONS)
-        return self._feed_files(lines, feed, None)
+        """A stream of the lines of a text feed's new files. Each micro-batch suits `parse_lines`."""
+        return self._scan_lines(self.spark.readStream, feed, None)
+
+    def parse_lines(self, scan: DataFrame, feed: str, days: Sequence[date] | None = None) -> FeedContent:
+        return text_files.parse_lines(scan, FEEDS[feed], lambda splits: self._identify(splits, feed, days))
 
     def unreadable(self, feed: str, content: FeedContent) -> DataFrame:
         """`feed`, `batch_date`, `object_key` and `problem` of the files that `read(feed)` had to leave out."""
@@ -102,24 +103,28 @@ class LandingZone:
                 self._listing = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
             return self._listing
 
-    def _feed_files(self, scan: DataFrame, feed: str, days: Sequence[date] | None) -> DataFrame:
-        """Filters on file metadata prune the listing, so other files are never opened."""
-        batch_date = self.naming.date_in(feed, "url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    def _scan_lines(self, reader: DataFrameReader | DataStreamReader, feed: str, days: Sequence | None) -> DataFrame:
+        names = self.naming.glob(feed, days)
+        lines = reader.schema("value string").text(self.root, pathGlobFilter=names, **_LINE_OPTIONS)
+        return lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value")
+
+    def _identify(self, files: DataFrame, feed: str, days: Sequence[date] | None) -> DataFrame:
+        """Keep the feed's files by `file_path`, with their keys and dates. On a scan this prunes the listing."""
+        batch_date = self.naming.date_in_key(feed, self._relative("file_path"))
         wanted = f"{batch_date} IS NOT NULL" if days is None else one_of(batch_date, days)
-        well_placed = self.naming.at_feed_depth(self._relative("_metadata.file_path"))
-        return scan.where(f"{wanted} AND {well_placed}").selectExpr(
-            "*",
-            f"{self._object_key('_metadata.file_path')} AS object_key",
-            f"{batch_date} AS batch_date",
-            "_metadata.file_block_start AS split_start",
+        return files.where(wanted).selectExpr(
+            "*", f"{self._object_key('file_path')} AS object_key", f"{batch_date} AS batch_date"
         )
 
     def _relative(self, uri: str) -> str:
+        """The path below the root. Spark spells URIs in several ways, so the root's levels are counted off."""
         location = self.root.partition(":")[2]
         depth = location.count("/") - (2 if location.startswith("//") else 0)
-        return f"regexp_replace({uri}, '^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/', '')"
+        encoded = f"regexp_replace({uri}, '^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/', '')"
+        return f"url_decode(replace({encoded}, '+', '%2B'))"
 
     def _object_key(self, uri: str) -> str:
-        names = f"split(url_decode(replace({self._relative(uri)}, '+', '%2B')), '/')"
+        """The relative path, with the names restored that `lay_out` had to escape."""
         is_escaped = f"name RLIKE '^{object_export.ESCAPE_MARK}(?:[0-9a-f]{{2}})*+$'"
-        return f"array_join(transform({names}, name -> IF({is_escaped}, string(unhex(substr(name, 2))), name)), '/')"
+        restored = f"name -> IF({is_escaped}, string(unhex(substr(name, 2))), name)"
+        return f"array_join(transform(split({self._relative(uri)}, '/'), {restored}), '/')"

@@ -5,40 +5,45 @@ because it skips lines of blanks, guesses at broken quotes and cannot tell a lin
 decides between repeated keys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named, over
+from cardwarden.operators.evaluation import with_computed_once
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import DeliverySpec
 from cardwarden.scratch import materialize, spill
 from cardwarden.sources.feeds import FeedContent
 
+# Text in double quotes, inside which a quote is doubled, or else anything up to a semicolon.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^;]*+)'
 
+_SPLIT = ["file_path", "split_start"]
+
 
-def parse_lines(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
+def parse_lines(scan: DataFrame, spec: DeliverySpec, identify: Callable[[DataFrame], DataFrame]) -> FeedContent:
     """Turn scanned lines into rows with the spec's columns as text, and the line itself as `raw_text`.
 
-    `scan` has `object_key`, `batch_date`, `split_start` and `value`, still in the order of the files. A
-    line with broken quotes or a wrong number of fields has nulls throughout and a `problem`. A file is
+    `scan` has `file_path`, `split_start` and `value`, still in the order of the files. `identify` adds
+    `object_key` and `batch_date` to a path or drops it, and is applied per split rather than per line.
+
+    A line with broken quotes or a wrong number of fields has nulls throughout and a `problem`. A file is
     unreadable unless it is UTF-8 and starts with the declared header.
     """
     header = ";".join(f'(?:{column}|"{column}")' for column in spec.source_columns)
-    # Positions depend on how the scan was split, so they are fixed once for both readers below.
+    # Places depend on how the scan was split, so they are fixed once for both readers below.
     lines = materialize(
         scan.selectExpr(
-            "object_key",
-            "batch_date",
-            "split_start",
+            *_SPLIT,
             "monotonically_increasing_id() AS place",
             "is_valid_utf8(value) AS is_utf8",
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_text",
         )
     )
-    splits = spill(_describe_splits(lines, rf"raw_text RLIKE r'\A\x{{FEFF}}?{header}\z'"))
-    offsets = splits.where("problem IS NULL").select("object_key", "split_start", "line_offset")
+    splits = spill(identify(_describe_splits(lines, rf"raw_text RLIKE r'\A\x{{FEFF}}?{header}\z'")))
     numbered = (
-        lookup(lines, offsets, ["object_key", "split_start"])
+        lookup(lines, splits.where("problem IS NULL"), _SPLIT)
         .selectExpr("object_key", "batch_date", "place + line_offset AS row_id", "raw_text")
         .where("row_id > 1 AND raw_text <> ''")
     )
@@ -48,7 +53,7 @@ def parse_lines(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
 
 def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
     """Per split: its file's `problem`, and the `line_offset` that turns a place into a line number."""
-    splits = lines.groupBy("object_key", "batch_date", "split_start").agg(
+    counts = lines.groupBy(*named(path="file_path"), "split_start").agg(
         *named(
             first_place="min(place)",
             line_count="count(*)",
@@ -56,12 +61,12 @@ def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
             has_header=f"min(place) <=> min(IF({is_header}, place, NULL))",
         )
     )
-    in_file = over(["object_key"])
-    lines_so_far = f"sum(line_count) {over(['object_key'], ['split_start'])}"
+    # This keeps a later filter on the path from sinking below the aggregation, down to every line.
+    splits = with_computed_once(counts, file_path="path")
+    in_file = over(["file_path"])
+    lines_so_far = f"sum(line_count) {over(['file_path'], ['split_start'])}"
     return splits.selectExpr(
-        "object_key",
-        "batch_date",
-        "split_start",
+        *_SPLIT,
         f"{lines_so_far} - line_count - first_place + 1 AS line_offset",
         f"""CASE WHEN NOT min(is_utf8) {in_file} THEN 'is not UTF-8 text'
                  WHEN NOT max(split_start = 0 AND has_header) {in_file} THEN 'lacks the declared header'
@@ -73,18 +78,13 @@ def _split_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
     fields = rf"""CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ';', -1)
                        WHEN raw_text RLIKE r'\A{_FIELD}(?:;{_FIELD}){{{len(columns) - 1}}}\z'
                        THEN regexp_extract_all(concat(raw_text, ';'), r'({_FIELD});', 1) END"""
-    is_broken = f"fields IS NULL OR size(fields) <> {len(columns)}"
-
-    def value(index: int) -> str:
-        text = f"fields[{index}]"
-        unquoted = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-        return f"""CASE WHEN {is_broken} THEN NULL
-                        WHEN {text} IN ('', '""') THEN NULL
-                        WHEN startswith({text}, '"') THEN {unquoted} ELSE {text} END"""
-
-    # The generator keeps later filters from splitting the line again for each column they test.
-    return lines.selectExpr("*", f"explode(array({fields})) AS fields").selectExpr(
-        *lines.columns,
-        f"IF({is_broken}, 'does not split into {len(columns)} fields', NULL) AS problem",
-        *(f"{value(index)} AS {column}" for index, column in enumerate(columns)),
-    )
+    problem = f"IF(size(fields) = {len(columns)}, NULL, 'does not split into {len(columns)} fields')"
+
+    def unquoted(text: str) -> str:
+        return f"""CASE WHEN problem IS NOT NULL OR {text} IN ('', '""') THEN NULL
+                        WHEN startswith({text}, '"') THEN replace(substr({text}, 2, length({text}) - 2), '""', '"')
+                        ELSE {text} END"""
+
+    split = with_computed_once(lines, fields=fields).selectExpr("*", f"{problem} AS problem")
+    values = {column: unquoted(f"fields[{index}]") for index, column in enumerate(columns)}
+    return with_computed_once(split, **values).drop("fields")

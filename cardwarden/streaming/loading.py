@@ -8,7 +8,7 @@ from cardwarden.operators.dedupe import first_per_key
 from cardwarden.records import Records
 from cardwarden.schemas import CARDS, TRANSACTIONS, DeliverySpec
 from cardwarden.scratch import materialize
-from cardwarden.sources.text_files import parse_lines
+from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
 from cardwarden.warehouse.facts import load_transactions, not_yet_stored, with_known_card
@@ -35,20 +35,26 @@ class FactLoad(TransactionJob):
 
 
 class FileIngest(StreamJob):
-    """Loads the lines of `LandingZone.watch_lines` into the fact table, however late they are.
+    """Loads a landing zone's new transaction files into the fact table, however late their rows are.
 
     Among the valid lines with a known card, the first of an id wins: by file date, key and line.
     """
 
     name = "file_ingest"
+    feed = "transactions"
     rejects = by_arrival("file_ingest_rejects", *REJECT_FIELDS)
 
-    def __init__(self, warehouse: Warehouse, records: Records):
+    def __init__(self, warehouse: Warehouse, records: Records, landing: LandingZone):
         super().__init__(warehouse)
         self.records = records
+        self.landing = landing
+
+    def watch(self) -> DataFrame:
+        """The stream to run this job on."""
+        return self.landing.watch_lines(self.feed)
 
     def process(self, rows: DataFrame, arrival: int) -> None:
-        content = parse_lines(rows, TRANSACTIONS)
+        content = self.landing.parse_lines(rows, self.feed)
         lines = materialize(conform_keeping_original(content.rows, TRANSACTIONS))
         unreadable = content.files.where("problem IS NOT NULL").selectExpr(
             "batch_date", "object_key", "0L AS row_id", "'unreadable_file' AS reason", "problem AS faults"

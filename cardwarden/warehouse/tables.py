@@ -1,6 +1,7 @@
 """Tables as plain Parquet folders with a declared schema.
 
-Rows change only through Spark's own save modes, and a table expects one writer at a time.
+Rows change only through Spark's own save modes, and only in folders that this library started. A table
+expects one writer at a time.
 """
 
 import secrets
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwarden import folders
 from cardwarden.concurrency import for_each
-from cardwarden.errors import UnfinishedWriteError
+from cardwarden.errors import ForeignFolderError, UnfinishedWriteError
 from cardwarden.functions.sql import literal
 from cardwarden.operators.guards import require_columns
 from cardwarden.schemas import LOAD_TIME, Field
@@ -23,7 +24,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """`cluster_by` is SQL by whose ranges a large partition is divided into files."""
+    """A stored table. `cluster_by` is SQL by whose ranges a large partition is divided into files."""
 
     name: str
     fields: tuple[Field, ...]
@@ -61,6 +62,7 @@ class Table:
         self.spec = spec
         self.path = f"{location}/{spec.name}"
         self.load_time = load_time
+        self._claim_mark = f"{location}/_tables/{spec.name}"
 
     def exists(self) -> bool:
         return any(folders.entries(self.spark, self.path))
@@ -123,9 +125,17 @@ class Table:
     def _empty(self, paths: Iterable[str]) -> None:
         for_each(self.spark, paths, lambda path: self._write_empty(path, "overwrite"))
 
+    def _claim(self) -> None:
+        """A mistyped location must never cost somebody else's files."""
+        if not folders.exists(self.spark, self._claim_mark):
+            if folders.exists(self.spark, self.path):
+                raise ForeignFolderError(f"{self.path} exists but was not created as a table of this warehouse")
+            folders.create(self.spark, self._claim_mark)
+
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         needed = (field for field in self.spec.fields if field.required and not (field.default or field.generated))
         require_columns(rows, (field.name for field in needed), f"the rows for {self.spec.name}")
+        self._claim()
         given = set(rows.columns)
         shaped = rows.selectExpr(*(self._given_or_default(field, given) for field in self.spec.fields))
         if regroup and self.spec.partition_by:
@@ -141,7 +151,8 @@ class Table:
 
     def _given_or_default(self, field: Field, given: set[str]) -> str:
         default = literal(self.load_time) if field.default == LOAD_TIME else field.default or "NULL"
-        return f"CAST({f'`{field.name}`' if field.name in given else default} AS {field.type}) AS `{field.name}`"
+        value = f"`{field.name}`" if field.name in given else default
+        return f"CAST({value} AS {field.type}) AS `{field.name}`"
 
     def _checked(self, field: Field) -> str:
         value = checked = field.generated or f"`{field.name}`"
@@ -157,6 +168,7 @@ class Table:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _write_empty(self, path: str, mode: str) -> None:
+        self._claim()
         self._no_rows().drop(*self.spec.partition_by).write.mode(mode).parquet(path)
 
     def _partition_path(self, values: Sequence) -> str:

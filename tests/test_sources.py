@@ -58,6 +58,14 @@ def test_each_unreadable_workbook_is_reported_by_path(landing, branch):
     assert "terminal_address" in problems["north/terminals_04032021.xlsx"]
 
 
+def test_workbooks_of_other_dates_are_not_opened(landing, branch):
+    for number in (1, 2):
+        (branch / f"terminals_0{number}032021.xlsx").write_bytes(workbook([TERMINALS.columns, [f"t{number}"]]))
+    assert landing.keys.count() == 2
+    (branch / "terminals_02032021.xlsx").unlink()
+    assert values(landing.read("terminals", [DAY]).rows, "terminal_id") == ["t1"]
+
+
 def test_cells_may_omit_their_address_and_escape_characters():
     def text(value: str) -> str:
         return f'<c t="inlineStr"><is><t>{value}</t></is></c>'

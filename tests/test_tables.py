@@ -5,7 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from cardwarden.errors import ConstraintError, EmptyInputError, MissingColumnsError, UnfinishedWriteError
+from cardwarden.errors import (
+    ConstraintError,
+    EmptyInputError,
+    ForeignFolderError,
+    MissingColumnsError,
+    UnfinishedWriteError,
+)
 from cardwarden.schemas import BLACKLIST, CARDS, Field
 from cardwarden.sources.landing import LandingZone
 from cardwarden.warehouse.facts import load_blacklist, load_transactions
@@ -40,6 +46,14 @@ def test_a_table_name_cannot_point_outside_the_warehouse():
         TableSpec("../elsewhere", ())
 
 
+def test_a_folder_that_something_else_made_is_never_written(spark, warehouse):
+    table = warehouse.table(STAGING[CARDS])
+    spark.range(3).write.parquet(table.path)
+    with pytest.raises(ForeignFolderError):
+        warehouse.clear_staging()
+    assert spark.read.parquet(table.path).count() == 3
+
+
 def test_omitted_columns_get_defaults_and_nulls_stay(spark, notes):
     notes.append(frame(spark, "note string, part int, deleted_flg int", [("d", 1, None)]))
     assert bag(notes.read().where("part = 1").drop("part")) == bag(
