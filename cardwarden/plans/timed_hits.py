@@ -31,10 +31,11 @@ TIMED_HITS = TableSpec(
 
 def rebuild_timed_hits(warehouse: Warehouse, records: Records, operations: DataFrame) -> None:
     """Store all operations so far as facts, with their hits. Repeat it when holders or terminals change."""
+    table = warehouse.table(TIMED_HITS)
     together(
         warehouse.spark,
         lambda: load_transactions(warehouse, operations, records.known(CARDS), allow_empty=True),
-        lambda: warehouse.table(TIMED_HITS).replace(_timed_hits(with_client(operations, records), records)),
+        lambda: table.replace(materialize(_timed_hits(with_client(operations, records), records))),
     )
 
 

@@ -41,12 +41,12 @@ def fraud_contract(spark: SparkSession, data_dir: str, report_date: date = BUSIN
 
 def fraud_different_cities(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The pairs of one client's operations in different cities within an hour."""
-    return city_hits(Deliveries.from_parquet(spark, data_dir), report_date)
+    return city_hits(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))
 
 
 def fraud_amount_guessing(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Three failures with falling amounts and then a success, on one card within twenty minutes."""
-    return guessing_hits(Deliveries.from_parquet(spark, data_dir), report_date)
+    return guessing_hits(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))
 
 
 def fraud_passport_legacy_audit(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:

@@ -10,6 +10,7 @@ from cardwarden.quality.dimension_health import audit_versions
 from cardwarden.quality.reconciliation import altered_resends, arrival_delays, load_balance
 from cardwarden.queries.common import LANDED_DATES, archived_objects, inherited_terminal_versions
 from cardwarden.sources.deliveries import Deliveries
+from cardwarden.sources.feeds import FeedNaming
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,14 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling_keys(Deliveries.from_parquet(spark, data_dir))
 
 
-def check_feed_deliveries(spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES) -> DataFrame:
+def check_feed_deliveries(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES, naming: FeedNaming | None = None
+) -> DataFrame:
     """The present, empty, missing and unexpected files of the landing zone."""
     inventory = archived_objects(spark, data_dir).selectExpr(
         "object_key", "bigint(octet_length(file_bytes)) AS size_bytes", "uploaded_at"
     )
-    return delivery_status(inventory, days)
+    return delivery_status(inventory, days, naming)
 
 
 def audit_stored_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """The rule that one client cannot be in two cities within an hour."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from cardwarden.operators.lookup import lookup
 from cardwarden.operators.pairs import unlike_pairs
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
-from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, Rule, as_hits
+from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import CLIENTS, TERMINALS
 from cardwarden.sources.deliveries import Deliveries
 
@@ -28,19 +26,20 @@ def city_pairs(visits: DataFrame, limit_seconds: int = CITY_LIMIT_SECONDS) -> Da
     return unlike_pairs(visits, "client_id", "terminal_city", "transaction_date", limit_seconds)
 
 
-def city_hits(records: Records, report_date: date, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
+def city_hits(records: Records, settings: ReportSettings) -> DataFrame:
     """One hit per pair, dated at its first operation, with the addresses of both terminals.
 
     Names and addresses are joined to the few pairs and not carried through the search.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num", "terminal_id")
-    pairs = city_pairs(with_city(with_client(operations, records).drop("card_num"), records), limit_seconds)
+    visits = with_city(with_client(operations, records).drop("card_num"), records)
+    pairs = city_pairs(visits, settings.city_limit_seconds)
     addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
     terminals = records.terminals.select("terminal_id", "terminal_address")
     for terminal, address in addresses.items():
         pairs = lookup(pairs, terminals.toDF(terminal, address), [terminal])
     pairs = lookup(pairs, records.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS), ["client_id"])
-    return as_hits(pairs, Rule.DIFFERENT_CITIES.label, report_date, *addresses.values())
+    return as_hits(pairs, Rule.DIFFERENT_CITIES.label, settings.report_date, *addresses.values())
 
 
 def city_pairs_on_the_day(deliveries: Deliveries, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:

@@ -38,12 +38,14 @@ class ReportSettings:
     """Documents are judged as of `report_date`, which also dates the report.
 
     A report covers all history, unless `first_day` confines it, and with it the scan of the facts.
+    Without `require_failed`, amount guessing does not ask that the three attempts failed.
     """
 
     report_date: date = field(default_factory=date.today)
     rules: tuple[Rule, ...] = tuple(Rule)
     city_limit_seconds: int = CITY_LIMIT_SECONDS
     guessing_limit_seconds: int = GUESSING_LIMIT_SECONDS
+    require_failed: bool = True
     first_day: date | None = None
 
     def __post_init__(self):

@@ -1,7 +1,5 @@
 """Amount guessing: a thief lowers the amount until the card's balance allows it."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named
@@ -9,7 +7,7 @@ from cardwarden.functions.times import seconds
 from cardwarden.operators.lanes import home_rows, in_lane, neighbour_lanes, time_lanes
 from cardwarden.operators.lookup import lookup
 from cardwarden.records import Records
-from cardwarden.rules.definitions import GUESSING_LIMIT_SECONDS, Rule, as_hits
+from cardwarden.rules.definitions import GUESSING_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import IS_SUCCESS
 
 MIN_ATTEMPTS = 3
@@ -24,18 +22,21 @@ _THEN_SUCCEEDS = f"lead(is_success) {_IN_ORDER}"
 _FAILS_THRICE = f"NOT (is_success OR lag(is_success) {_IN_ORDER} OR lag(is_success, 2) {_IN_ORDER})"
 
 
-def mark_last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS) -> DataFrame:
+def mark_last_attempts(
+    operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS, require_failed: bool = True
+) -> DataFrame:
     """Mark each last of three consecutive failures with falling amounts that a success follows.
 
     On those operations, `success_transaction_id` names the success and `guessing_seconds` is the time
     from the first failure to it, at most the limit. On all others both are null. `oper_result` gives
-    way to `is_success`.
+    way to `is_success`. Without `require_failed`, the three attempts may have any result.
     """
     attempts = _as_attempts(operations)
     duration = f"lead(second) {_IN_ORDER} - lag(second, 2) {_IN_ORDER}"
+    pattern = f"{_FAILS_THRICE if require_failed else 'true'} AND {_FALLS_TWICE} AND {_THEN_SUCCEEDS}"
     marked = time_lanes(attempts, _CARD, "second", back=limit_seconds, ahead=limit_seconds).selectExpr(
         "*",
-        f"{_FAILS_THRICE} AND {_FALLS_TWICE} AND {_THEN_SUCCEEDS} AND {duration} <= {limit_seconds} AS _is_hit",
+        f"{pattern} AND {duration} <= {limit_seconds} AS _is_hit",
         f"{duration} AS _duration",
         f"lead(transaction_id) {_IN_ORDER} AS _next_id",
     )
@@ -46,16 +47,18 @@ def mark_last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMI
     )
 
 
-def last_attempts(operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS) -> DataFrame:
+def last_attempts(
+    operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS, require_failed: bool = True
+) -> DataFrame:
     """Only the operations that `mark_last_attempts` marks."""
-    marked = mark_last_attempts(operations.selectExpr(*_ATTEMPT), limit_seconds)
+    marked = mark_last_attempts(operations.selectExpr(*_ATTEMPT), limit_seconds, require_failed)
     return marked.where("guessing_seconds IS NOT NULL")
 
 
-def guessing_hits(records: Records, report_date: date, limit_seconds: int = GUESSING_LIMIT_SECONDS) -> DataFrame:
+def guessing_hits(records: Records, settings: ReportSettings) -> DataFrame:
     """One hit per pattern on a card with a holder, dated at the last failure."""
-    attempts = lookup(last_attempts(records.operations, limit_seconds), records.holders, _CARD)
-    return as_hits(attempts, Rule.AMOUNT_GUESSING.label, report_date)
+    attempts = last_attempts(records.operations, settings.guessing_limit_seconds, settings.require_failed)
+    return as_hits(lookup(attempts, records.holders, _CARD), Rule.AMOUNT_GUESSING.label, settings.report_date)
 
 
 def falling_amounts(operations: DataFrame) -> DataFrame:

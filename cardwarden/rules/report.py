@@ -26,10 +26,10 @@ def report_hits(records: Records, settings: ReportSettings) -> DataFrame:
     if document_rules := [rule for rule in DOCUMENT_RULES if rule in settings.rules]:
         parts.append(document_hits(records, settings.report_date, document_rules))
     if Rule.DIFFERENT_CITIES in settings.rules:
-        pairs = city_hits(records, settings.report_date, settings.city_limit_seconds)
+        pairs = city_hits(records, settings)
         parts.append(pairs.drop("source_terminal_address", "destination_terminal_address"))
     if Rule.AMOUNT_GUESSING in settings.rules:
-        parts.append(guessing_hits(records, settings.report_date, settings.guessing_limit_seconds))
+        parts.append(guessing_hits(records, settings))
     hits = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
     return _covered_by(settings, hits, "event_dt")
 
@@ -47,7 +47,7 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
     papers = with_blacklist_date(records.holders, records.blacklist).selectExpr(
         "card_num", "client_id", *(f"{breaks(rule, settings.report_date)} AS {rule.flag}" for rule in DOCUMENT_RULES)
     )
-    marked = mark_last_attempts(operations, settings.guessing_limit_seconds)
+    marked = mark_last_attempts(operations, settings.guessing_limit_seconds, settings.require_failed)
     visits = with_city(lookup(marked, papers, ["card_num"], "left"), records, "left")
     limits = [settings.city_limit_seconds]
     counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)

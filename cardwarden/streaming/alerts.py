@@ -13,7 +13,7 @@ from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, GUESSING_LIMIT_SECO
 from cardwarden.rules.documents import barred_cards
 from cardwarden.rules.guessing import last_attempts
 from cardwarden.schemas import BLACKLIST, Field
-from cardwarden.scratch import spill
+from cardwarden.scratch import materialize, spill
 from cardwarden.sources.deliveries import DELIVERY_ORDER
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
@@ -107,7 +107,7 @@ class GuessingHits(TransactionJob):
     def consume(self, admitted: Admitted) -> None:
         scope = RefreshScope(admitted.operations, "card_num", GUESSING_LIMIT_SECONDS)
         hits = last_attempts(scope.context(self.ledger.read())).withColumnRenamed("transaction_date", "event_dt")
-        scope.replace(self.warehouse.table(GUESSING_HITS), hits)
+        scope.replace(self.warehouse.table(GUESSING_HITS), materialize(hits))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(GUESSING_HITS).read().drop(EVENT_DAY.name)

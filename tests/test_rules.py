@@ -39,7 +39,8 @@ def test_document_rules(spark, bank, expected):
 
 def test_city_pairs_span_cards_and_need_not_be_consecutive(spark):
     in_a = [line(1, -1), line(2, 0), line(3, 1800, card="c2"), line(4, 3600)]
-    hits = city_hits(small_bank(spark, [*in_a, line(5, 3600, terminal="t2"), line(6, 3601, terminal="?")]), DAY)
+    bank = small_bank(spark, [*in_a, line(5, 3600, terminal="t2"), line(6, 3601, terminal="?")])
+    hits = city_hits(bank, ReportSettings(DAY))
     assert bag(hits, "transaction_id", "later_transaction_id", "destination_terminal_address") == bag(
         [(2, 5, "B street"), (3, 5, "B street")]
     )
@@ -48,7 +49,7 @@ def test_city_pairs_span_cards_and_need_not_be_consecutive(spark):
 def test_a_later_move_of_a_terminal_raises_no_point_in_time_alarm(spark):
     terminals = [terminal("t1", "A"), terminal("t2", "A"), terminal("t2", "B", batch_date=day(1))]
     bank = small_bank(spark, [line(1), line(2, 60, terminal="t2")], terminals=terminals)
-    assert city_hits(bank, DAY).count() == 1 and city_pairs_on_the_day(bank).isEmpty()
+    assert city_hits(bank, ReportSettings(DAY)).count() == 1 and city_pairs_on_the_day(bank).isEmpty()
 
 
 def test_amount_guessing(spark):
@@ -63,7 +64,9 @@ def test_amount_guessing(spark):
     }
     lines = [row for n, (card, case) in enumerate(cases.items()) for row in attempts(10 * n, card=card, **case)]
     lines += [*attempts(100, card="first half")[:2], *attempts(100, card="second half")[2:]]
-    assert values(last_attempts(small_bank(spark, lines).operations), "transaction_id") == [2, 12, 22]
+    operations = small_bank(spark, lines).operations
+    assert values(last_attempts(operations), "transaction_id") == [2, 12, 22]
+    assert values(last_attempts(operations, require_failed=False), "transaction_id") == [2, 12, 22, 62]
 
 
 def test_an_episode_is_cut_to_the_time_limit(spark):
