@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import named
+from cardwarden.functions.sql import struct
 from cardwarden.functions.times import seconds
 from cardwarden.operators.lanes import home_rows, in_lane, range_sum, time_lanes
-from cardwarden.operators.lookup import lookup
-from cardwarden.scratch import materialize, spill
+from cardwarden.scratch import materialize
 
-ROWS_PER_BLOCK = 500
+ROWS_PER_BLOCK = 1000
 
 
 def unlike_pairs(
@@ -21,74 +20,68 @@ def unlike_pairs(
     Returns the first row's columns, the second's prefixed with `later_`, and `seconds_apart`, which
     is above zero.
 
-    The work follows the size of the answer, not the square of a key's rows. One pass discards the
-    great majority of rows, which have no other label near them. The rest are summarised into cells of
-    one key, label and slot of time. Two cells are linked only if their time spans prove that they hold
-    a pair, so rows of equal label never meet. A large cell is dealt into blocks, and each block of one
-    cell meets each block of the other under a join key of its own.
+    The work follows the size of the answer, not the square of a key's rows. Every pair includes a
+    stray: a row whose label is not the most common one of its lane of time. So only strays look for
+    partners, and the rows of the usual label never meet each other. In a crowded lane both sides are
+    dealt into blocks, and each two blocks meet under a join key of their own.
     """
-    columns = rows.columns
-    timed = _near_other_labels(rows.selectExpr("*", f"{seconds(time)} AS second"), key, label, limit_seconds)
-    timed = materialize(timed.selectExpr("*", f"second div {max(limit_seconds, 1)} AS slot"))
-    cell, later_cell = ["slot", label], ["later_slot", f"later_{label}"]
-    links = spill(_linked_cells(timed, key, label, limit_seconds, rows_per_block))
-
-    timed = timed.selectExpr("*", "xxhash64(*) AS row_hash")
-    earlier = (
-        lookup(timed, links, [key, *cell])
-        .where(f"second < later_last_second AND later_first_second - second <= {limit_seconds}")
+    laned = materialize(_lanes_with_strays(rows, key, label, time, limit_seconds))
+    slot = f"second div {max(limit_seconds, 1)}"
+    whole_row = struct([*rows.columns, "second", "at_home", "is_stray"])
+
+    def one_block(size: str) -> str:
+        return f"pmod(xxhash64({whole_row}), ({size} - 1) div {rows_per_block} + 1)"
+
+    def every_block(size: str) -> str:
+        return f"explode(sequence(0, ({size} - 1) div {rows_per_block}))"
+
+    strays = (
+        laned.where("is_stray")
+        .selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
         .selectExpr(
-            *timed.columns,
-            *later_cell,
-            "pmod(row_hash, blocks) AS block",
-            "explode(sequence(0, later_blocks - 1)) AS later_block",
+            key,
+            "lane",
+            "slot",
+            f"{one_block('stray_count')} AS stray_block",
+            f"{every_block('row_count')} AS partner_block",
+            f"{whole_row} AS stray",
         )
     )
-    renamed = _as_later(timed, key)
-    later = (
-        lookup(renamed, links, [key, *later_cell])
-        .where(f"first_second < later_second AND later_second - last_second <= {limit_seconds}")
-        .selectExpr(
-            *renamed.columns,
-            *cell,
-            "pmod(later_row_hash, later_blocks) AS later_block",
-            "explode(sequence(0, blocks - 1)) AS block",
-        )
+    partners = laned.selectExpr(
+        key,
+        "lane",
+        f"{slot} AS slot",
+        f"{every_block('stray_count')} AS stray_block",
+        f"{one_block('row_count')} AS partner_block",
+        f"{whole_row} AS partner",
     )
+    # Two strays find each other from both ends, and copies meet in two lanes. One meeting counts.
     return (
-        earlier.join(later, [key, *cell, *later_cell, "block", "later_block"])
-        .where(f"later_second - second BETWEEN 1 AND {limit_seconds}")
+        strays.join(partners, [key, "lane", "slot", "stray_block", "partner_block"])
+        .selectExpr("*", "partner.second - stray.second AS ahead")
+        .where(f"abs(ahead) BETWEEN 1 AND {limit_seconds} AND stray.{label} <> partner.{label}")
+        .where("IF(ahead > 0, stray.at_home, partner.at_home AND NOT partner.is_stray)")
         .selectExpr(
-            *columns,
-            *(f"later_{column}" for column in columns if column != key),
-            "later_second - second AS seconds_apart",
+            *(f"IF(ahead > 0, stray.{name}, partner.{name}) AS {name}" for name in rows.columns),
+            *(f"IF(ahead > 0, partner.{name}, stray.{name}) AS later_{name}" for name in rows.columns if name != key),
+            "abs(ahead) AS seconds_apart",
         )
     )
 
 
-def _near_other_labels(timed: DataFrame, key: str, label: str, limit_seconds: int) -> DataFrame:
+def _lanes_with_strays(rows: DataFrame, key: str, label: str, time: str, limit_seconds: int) -> DataFrame:
+    """The few lanes that hold more than one label, with `is_stray`, `stray_count` and `row_count`."""
     whole_lane = in_lane([key], order=())
-    laned = time_lanes(timed, [key], "second", back=limit_seconds, ahead=limit_seconds)
-    judged = laned.selectExpr("*", f"min({label}) {whole_lane} <> max({label}) {whole_lane} AS _is_mixed")
-    return home_rows(judged).where("_is_mixed").drop("_is_mixed")
-
-
-def _linked_cells(timed: DataFrame, key: str, label: str, limit_seconds: int, rows_per_block: int) -> DataFrame:
-    cells = timed.groupBy(key, "slot", label).agg(
-        *named(first_second="min(second)", last_second="max(second)", blocks=f"ceil(count(*) / {rows_per_block})")
-    )
+    timed = rows.where(f"{label} IS NOT NULL").selectExpr("*", f"{seconds(time)} AS second")
     return (
-        cells.selectExpr("*", "explode(array(slot, slot + 1)) AS later_slot")
-        .join(_as_later(cells, key), [key, "later_slot"])
-        .where(f"{label} <> later_{label}")
-        .where(f"first_second < later_last_second AND later_first_second - last_second <= {limit_seconds}")
+        time_lanes(timed, [key], "second", ahead=limit_seconds)
+        .selectExpr("*", f"min({label}) {whole_lane} <> max({label}) {whole_lane} AS is_mixed")
+        .where("is_mixed")
+        .selectExpr("*", f"{label} <> mode({label}) {whole_lane} AS is_stray")
+        .selectExpr("*", f"count_if(is_stray) {whole_lane} AS stray_count", f"count(*) {whole_lane} AS row_count")
     )
 
 
-def _as_later(rows: DataFrame, key: str) -> DataFrame:
-    return rows.toDF(*(column if column == key else f"later_{column}" for column in rows.columns))
-
-
 def count_unlike_partners(rows: DataFrame, key: str, label: str, time: str, limits: Sequence[int]) -> DataFrame:
     """Add `partners`: for each limit in seconds, how many pairs of `unlike_pairs` the row would lead.
 
