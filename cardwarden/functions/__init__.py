@@ -1,6 +1,7 @@
 """Scalar expressions.
 
 Each function takes Spark SQL text, usually a column name, and returns Spark SQL text for
-`selectExpr`, `where` or `expr`. All of them run in the JVM, accept dirty input under ANSI mode and
-ignore the session's time zone.
+`selectExpr`, `where` or `expr`. Text crosses into the JVM once per projection, where every operator on
+a `Column` takes a dozen calls. All of them accept dirty input under ANSI mode and ignore the session's
+time zone.
 """

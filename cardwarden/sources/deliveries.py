@@ -1,6 +1,7 @@
 """The six delivered tables at each degree of cleaning, from raw rows to current records."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from cardwarden.functions.sql import literal, named, one_of
 from cardwarden.functions.times import day_of
 from cardwarden.operators.constraints import valid_rows
 from cardwarden.operators.dedupe import first_per_key
+from cardwarden.operators.guards import require_columns
 from cardwarden.operators.timelines import follow, timeline
 from cardwarden.records import Records
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TRANSACTIONS, DeliverySpec
@@ -27,7 +29,15 @@ class Deliveries(Records):
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """Deliveries archived as `<folder>/<table>.parquet`. A table is opened only when it is used."""
-        return cls(lambda spec: spark.read.schema(spec.source_schema).parquet(f"{folder}/{spec.name}.parquet"))
+
+        @cache
+        def read(spec: DeliverySpec) -> DataFrame:
+            path = f"{folder}/{spec.name}.parquet"
+            # Under a declared schema a lost column would read as nulls, and history would record that.
+            require_columns(spark.read.parquet(path), [*DELIVERY_ORDER, *spec.source_columns], path)
+            return spark.read.schema(spec.source_schema).parquet(path)
+
+        return cls(read)
 
     def on(self, days: Iterable[DateLike]) -> "Deliveries":
         """Only what was delivered on these dates."""

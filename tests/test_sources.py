@@ -2,9 +2,10 @@ from datetime import date, datetime
 
 import pytest
 
-from cardwarden.errors import FeedError
+from cardwarden.errors import FeedError, MissingColumnsError
 from cardwarden.schemas import ACCOUNTS, TERMINALS
 from cardwarden.sources.database import Database, slice_conditions
+from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import DEFAULT_TEMPLATES, FeedNaming, apply_transforms
 from cardwarden.sources.landing import LandingZone
 from cardwarden.sources.xlsx import read_sheet
@@ -95,6 +96,12 @@ def test_a_failing_transformation_names_its_feed(spark):
         apply_transforms(feeds, {"second": lambda rows: rows.select("no_such_column")})
 
 
+def test_an_archived_table_that_lost_a_column_is_refused(spark, tmp_path):
+    delivered(spark, ACCOUNTS, [{}]).drop("valid_to").write.parquet(str(tmp_path / "bank_accounts.parquet"))
+    with pytest.raises(MissingColumnsError, match="valid_to"):
+        Deliveries.from_parquet(spark, str(tmp_path)).kept(ACCOUNTS)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """A database inside the Spark process; it opens no port."""
