@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.sql import named, over
 from cardwarden.functions.times import DAY, HOUR, MINUTE, seconds
 from cardwarden.operators.lanes import in_lane, range_sum, time_lanes
+from cardwarden.operators.lookup import salted_join
 from cardwarden.schemas import IS_SUCCESS
 
 _CARD = ["card_num"]
@@ -51,4 +52,4 @@ def with_recent_activity(operations: DataFrame) -> DataFrame:
         "* EXCEPT (lane, at_home, previous, ends_lane)",
         f"second - coalesce(previous, lag(second) {across_lanes}) AS seconds_since_previous",
     )
-    return timed.join(activity.hint("merge"), [*_CARD, "second"]).drop("second")
+    return salted_join(timed, activity, [*_CARD, "second"]).drop("second")

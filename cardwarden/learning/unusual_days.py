@@ -56,6 +56,7 @@ def unusual_card_days(records: Records) -> DataFrame:
     }
     days = materialize(
         lookup(counts, everybody, ["aspect", "value"])
+        # A card has one count per day and value by now, so one shuffle by card can serve all that follows.
         .repartition("card_num")
         .selectExpr("*", f"-ln({likelihood}) AS surprise")
         .groupBy(*_CARD_DAY)

@@ -5,14 +5,21 @@ from copy import copy
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.concurrency import for_each
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, DeliverySpec
 from cardwarden.scratch import spill
 
 CLIENT_DETAILS = ("last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone")
 
+_HOLDER_COLUMNS = {
+    CARDS: ("card_num", "account_id"),
+    ACCOUNTS: ("account_id", "valid_to", "client_id"),
+    CLIENTS: ("client_id", *CLIENT_DETAILS),
+}
+
 
 class Records(ABC):
     """Operations, the blacklist and the current state of each card, account, client and terminal.
@@ -21,6 +28,9 @@ class Records(ABC):
     the same rule runs on either.
     """
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
     @cached_property
     def operations(self) -> DataFrame:
         """Each transaction once, as first delivered, typed, with its `batch_date` and `transaction_day`."""
@@ -52,10 +62,9 @@ class Records(ABC):
     @cached_property
     def holders(self) -> DataFrame:
         """Each card with its current account and client. A card with a broken link has no row."""
-        cards = self.current(CARDS).selectExpr("card_num", "account_id")
-        accounts = self.current(ACCOUNTS).selectExpr("account_id", "valid_to", "client_id")
-        clients = self.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS)
-        return spill(lookup(lookup(cards, accounts, ["account_id"]), clients, ["client_id"]))
+        current = for_each(self.spark, _HOLDER_COLUMNS, lambda spec: self.current(spec).select(*_HOLDER_COLUMNS[spec]))
+        with_account = lookup(current[CARDS], current[ACCOUNTS], ["account_id"])
+        return spill(lookup(with_account, current[CLIENTS], ["client_id"]))
 
     @property
     def terminals(self) -> DataFrame:

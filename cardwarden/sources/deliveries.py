@@ -1,6 +1,6 @@
 """The six delivered tables at each degree of cleaning, from raw rows to current records."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,15 @@ DELIVERY_ORDER = ("batch_date", "row_id")
 class Deliveries(Records):
     """Dated deliveries, which may hold invalid rows and repeat keys within and across dates."""
 
-    def __init__(self, read: Callable[[DeliverySpec], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[DeliverySpec], DataFrame]):
+        super().__init__(spark)
         self._read = read
 
+    @classmethod
+    def of(cls, tables: Mapping[DeliverySpec, DataFrame]) -> "Deliveries":
+        """Deliveries from raw rows that are at hand."""
+        return cls(next(iter(tables.values())).sparkSession, tables.__getitem__)
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """Deliveries archived as `<folder>/<table>.parquet`. A table is opened only when it is used."""
@@ -37,7 +43,7 @@ class Deliveries(Records):
             require_columns(spark.read.parquet(path), [*DELIVERY_ORDER, *spec.source_columns], path)
             return spark.read.schema(spec.source_schema).parquet(path)
 
-        return cls(read)
+        return cls(spark, read)
 
     def on(self, days: Iterable[DateLike]) -> "Deliveries":
         """Only what was delivered on these dates."""
@@ -48,7 +54,7 @@ class Deliveries(Records):
         return self._where(f"batch_date <= {literal(as_date(day))}")
 
     def _where(self, condition: str) -> "Deliveries":
-        return Deliveries(lambda spec: self._read(spec).where(condition))
+        return Deliveries(self.spark, lambda spec: self._read(spec).where(condition))
 
     def raw(self, spec: DeliverySpec) -> DataFrame:
         """All rows, untouched."""
@@ -101,8 +107,7 @@ class Deliveries(Records):
 
     def prepared(self) -> "Deliveries":
         """These deliveries with operations and holders worked out now, for a job that reads them repeatedly."""
-        spark = self.operations.sparkSession
-        operations, _ = together(spark, lambda: materialize(self.operations), lambda: self.holders)
+        operations, _ = together(self.spark, lambda: materialize(self.operations), lambda: self.holders)
         return self.with_operations(operations)
 
 

@@ -4,8 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cardwarden.operators.constraints import valid_rows
-from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.lookup import lookup
 from cardwarden.records import Records
 from cardwarden.rules.cities import city_pairs, with_city, with_client
@@ -14,7 +12,7 @@ from cardwarden.rules.documents import barred_cards
 from cardwarden.rules.guessing import last_attempts
 from cardwarden.schemas import BLACKLIST, Field
 from cardwarden.scratch import materialize, spill
-from cardwarden.sources.deliveries import DELIVERY_ORDER
+from cardwarden.sources.deliveries import Deliveries
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
 from cardwarden.warehouse.partial_refresh import EVENT_DAY, RefreshScope
@@ -124,9 +122,8 @@ class BlacklistLookback(StreamJob):
 
     def process(self, rows: DataFrame, arrival: int) -> None:
         listed = self.warehouse.table(LISTED_PASSPORTS)
-        entries = first_per_key(valid_rows(rows, BLACKLIST), ["passport"], DELIVERY_ORDER).selectExpr(
-            "passport", "entry_date AS blacklist_date", "batch_date AS raised_on"
-        )
+        first = Deliveries.of({BLACKLIST: rows}).first(BLACKLIST)
+        entries = first.selectExpr("passport", "entry_date AS blacklist_date", "batch_date AS raised_on")
         earlier = listed.read().where(f"arrival < {arrival}")
         self._store(LISTED_PASSPORTS, entries.join(earlier, "passport", "left_anti"), arrival)
 

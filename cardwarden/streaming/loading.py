@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from cardwarden.concurrency import together
-from cardwarden.operators.constraints import valid_rows
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.records import Records
 from cardwarden.schemas import CARDS, TRANSACTIONS, DeliverySpec
 from cardwarden.scratch import materialize
+from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
@@ -85,7 +85,7 @@ class DimensionUpdates(StreamJob):
         self.dimension = warehouse.dimension(DIMENSIONS[spec])
 
     def process(self, rows: DataFrame, arrival: int) -> None:
-        self.dimension.merge(first_per_key(valid_rows(rows, self.spec), [self.spec.key, "batch_date"], ["row_id"]))
+        self.dimension.merge(Deliveries.of({self.spec: rows}).kept(self.spec))
 
     def result(self) -> DataFrame:
         return self.dimension.versions()

@@ -1,5 +1,6 @@
 """Recomputing only that part of a stored result which newly arrived operations can change."""
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -24,7 +25,7 @@ class RefreshScope:
 
     def __init__(self, arrivals: DataFrame, key: str, reach_seconds: int):
         self.key = key
-        self._margin = -(-reach_seconds // DAY)
+        self._margin = math.ceil(reach_seconds / DAY)
         first, last = (day_of(shifted("transaction_date", by)) for by in (-reach_seconds, reach_seconds))
         reached = f"explode(sequence(unix_date({first}), unix_date({last}))) AS _day"
         self._cells = spill(arrivals.selectExpr(key, reached).distinct())

@@ -75,6 +75,7 @@ class StoredRecords(Records):
     """The stored facts and open dimension versions. Take a new instance after a load."""
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark)
         self._warehouse = warehouse
 
     def _all_operations(self) -> DataFrame:

@@ -127,10 +127,9 @@ class Table:
 
     def _claim(self) -> None:
         """A mistyped location must never cost somebody else's files."""
-        if not folders.exists(self.spark, self._claim_mark):
-            if folders.exists(self.spark, self.path):
-                raise ForeignFolderError(f"{self.path} exists but was not created as a table of this warehouse")
-            folders.create(self.spark, self._claim_mark)
+        if folders.exists(self.spark, self.path) and not folders.exists(self.spark, self._claim_mark):
+            raise ForeignFolderError(f"{self.path} exists but was not created as a table of this warehouse")
+        folders.create(self.spark, self._claim_mark)
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         needed = (field for field in self.spec.fields if field.required and not (field.default or field.generated))

@@ -93,7 +93,7 @@ def small_bank(spark, lines=(), client=None, account=None, blacklist=(), termina
         TERMINALS: terminals or [terminal("t1", "A"), terminal("t2", "B")],
         BLACKLIST: [{"entry_date": DAY, "passport": passport} for passport in blacklist],
     }
-    return Deliveries(lambda spec: delivered(spark, spec, tables[spec]))
+    return Deliveries(spark, lambda spec: delivered(spark, spec, tables[spec]))
 
 
 def text_file(*lines: dict | str) -> bytes:

@@ -6,7 +6,8 @@ import pytest
 from cardwarden.cli import main
 from cardwarden.plans.loads import backfill_archive
 from cardwarden.rules.definitions import Rule
-from cardwarden.schemas import DELIVERED_TABLES, TERMINALS, TRANSACTIONS
+from cardwarden.schemas import CARDS, DELIVERED_TABLES, TERMINALS, TRANSACTIONS
+from cardwarden.sources.database import BANK_TABLE_NAMES
 from cardwarden.warehouse.layout import CORE_TABLES, FRAUD_REPORT, STAGING
 from cardwarden.warehouse.mart import read_reports
 from tests.support import DAY, bag, data_files, day, land, line, small_bank, terminal, values
@@ -44,6 +45,15 @@ def test_a_stopped_load_resumes_and_a_repeated_one_changes_nothing(warehouse, ar
     assert list(map(data_files, lasting)) == files and bag(warehouse.table(FRAUD_REPORT).read()) == report
 
 
+def test_the_bank_tables_can_come_from_a_database(spark, warehouse, landing, database):
+    for spec, name in BANK_TABLE_NAMES.items():
+        rows = small_bank(spark).raw(spec).select(*spec.source_columns)
+        database.write(rows.toDF(*map(str.upper, rows.columns)), name)
+    sources = [*landing, "--bank-url", database.url, "--dates", str(DAY)]
+    assert main(["load", "--warehouse", warehouse.location, *sources, "--strict", "--stop-after", "staging"]) == 0
+    assert bag(warehouse.staged(CARDS), "batch_date", "card_num") == bag([(DAY, "c1"), (DAY, "c2")])
+
+
 def test_backfill_then_ingest_then_report(warehouse, archive, landing, tmp_path):
     there = ["--warehouse", warehouse.location]
     report = ["report", *there, "--report-date", str(day(1)), "--rules", "passport"]

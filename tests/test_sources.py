@@ -4,7 +4,7 @@ import pytest
 
 from cardwarden.errors import FeedError, MissingColumnsError
 from cardwarden.schemas import ACCOUNTS, TERMINALS
-from cardwarden.sources.database import Database, slice_conditions
+from cardwarden.sources.database import slice_conditions
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import DEFAULT_TEMPLATES, FeedNaming, apply_transforms
 from cardwarden.sources.landing import LandingZone
@@ -102,13 +102,6 @@ def test_an_archived_table_that_lost_a_column_is_refused(spark, tmp_path):
         Deliveries.from_parquet(spark, str(tmp_path)).kept(ACCOUNTS)
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    """A database inside the Spark process; it opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", slices=3)
-
-
 @pytest.mark.parametrize("slice_by", ["row_id", "valid_to", "create_dt"])
 def test_database_slices_cover_each_row_once(spark, database, slice_by):
     rows = [

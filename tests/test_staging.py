@@ -59,7 +59,7 @@ def test_bank_constraints_refuse_rows_or_fail_and_empty_staging(spark, warehouse
         ACCOUNTS: [{"account": "a1", "client": "unknown"}],
         CARDS: [{"card_num": "c1 ", "account": "a1"}, {"card_num": "c2", "account": "unknown"}],
     }
-    bank = Deliveries(lambda spec: delivered(spark, spec, tables[spec]))
+    bank = Deliveries.of({spec: delivered(spark, spec, rows) for spec, rows in tables.items()})
     Staging(warehouse, [DAY]).stage_bank_extract(bank)
     assert [values(warehouse.staged(spec), spec.key) for spec in BANK_TABLES] == [["k0", "k2", "k3"], ["a1"], ["c1"]]
     assert values(warehouse.table(QUARANTINE).read(), "reason") == ["duplicate_passport", "unknown_account"]
