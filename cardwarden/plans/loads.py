@@ -1,7 +1,7 @@
 """The load from deliveries to a stored fraud report.
 
 Every step can be repeated without effect and hands over through stored tables only. So the cure for
-a run that stopped anywhere is to start it again.
+a run that has stopped is to start it again.
 """
 
 import logging

@@ -1,5 +1,6 @@
 """Writing archived objects back out as files, inside tasks."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyarrow import fs
 # plainly safe is stored as this mark followed by its UTF-8 bytes in hexadecimal.
 ESCAPE_MARK = "~"
 
+MAX_NAME_LENGTH = 255
+
 
 def safe_name(name: str) -> str:
     return name if re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name) else ESCAPE_MARK + name.encode().hex()
@@ -25,6 +28,9 @@ def write_objects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for key, content in zip(batch["object_key"], batch["file_bytes"]):
             folder, name = map(safe_name, key.as_py().split("/", 1))
+            if len(name) > MAX_NAME_LENGTH:
+                # Only a stray object can be named like that, and it must not stop the others.
+                name = hashlib.sha256(name.encode()).hexdigest()
             system.create_dir(f"{base}/{folder}")
             unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
             with system.open_output_stream(unfinished, compression=None) as stream:

@@ -190,6 +190,7 @@ def _objects(dice: _Dice) -> dict[str, bytes]:
     return {
         **objects,
         **dict.fromkeys([*strays, "b/transactions_01032021.txt.tmp", "b/Transactions_01032021.txt"], sound),
+        f"b/{'копия ' * 30}transactions_01032021.txt": sound,
         "b2/transactions_01032021.txt": HEADER.encode(),
         "b2/transactions_03032021.txt": b"",
         "b2/transactions_04032021.txt": f"{HEADER}\n1;2021-03-04 10:00:00;5;c1;PAYMENT;SUCCESS;t1".encode(),
