@@ -25,12 +25,16 @@ def with_recent_activity(operations: DataFrame) -> DataFrame:
             spent=f"sum(IF({IS_SUCCESS}, amount, 0))",
         )
     )
+    activity = _with_pauses(_recent_sums(per_second))
+    return salted_join(timed, activity, [*_CARD, "second"]).drop("second")
+
 
+def _recent_sums(per_second: DataFrame) -> DataFrame:
     def recent(value: str, reach: int) -> str:
         return range_sum(value, _CARD, "second", -reach - 1, -1)
 
     in_order = in_lane(_CARD, ["second"])
-    summed = (
+    return (
         time_lanes(per_second, _CARD, "second", back=DAY)
         .selectExpr(
             *_CARD,
@@ -45,11 +49,15 @@ def with_recent_activity(operations: DataFrame) -> DataFrame:
         )
         .where("at_home")
     )
-    # After a long pause the previous operation lies in an older lane. A card's first and last rows of
-    # all lanes meet to settle that; the rest stay apart.
+
+
+def _with_pauses(summed: DataFrame) -> DataFrame:
+    """After a long pause the previous operation lies in an older lane.
+
+    A card's first and last rows of all lanes meet to settle that; the rest stay apart.
+    """
     across_lanes = over([*_CARD, "IF(previous IS NULL OR ends_lane, NULL, lane)"], ["second"])
-    activity = summed.selectExpr(
+    return summed.selectExpr(
         "* EXCEPT (lane, at_home, previous, ends_lane)",
         f"second - coalesce(previous, lag(second) {across_lanes}) AS seconds_since_previous",
     )
-    return salted_join(timed, activity, [*_CARD, "second"]).drop("second")

@@ -8,6 +8,7 @@ from cardwarden.errors import EmptyInputError, MissingColumnsError
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
+    """Fail, naming all that are missing, unless `rows` has the columns. Null values pass."""
     present = set(rows.columns)
     missing = [column for column in columns if column not in present]
     if missing:
@@ -15,5 +16,6 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 
 def require_rows(rows: DataFrame, what: str) -> None:
+    """Fail if `rows` is empty."""
     if rows.isEmpty():
         raise EmptyInputError(f"There are no {what}")

@@ -22,12 +22,31 @@ def unlike_pairs(
 
     The work follows the size of the answer, not the square of a key's rows. Every pair includes a
     stray: a row whose label is not the most common one of its lane of time. So only strays look for
-    partners, and the rows of the usual label never meet each other. In a crowded lane both sides are
-    dealt into blocks, and each two blocks meet under a join key of their own.
+    partners, and the rows of the usual label never meet each other.
     """
     laned = materialize(_lanes_with_strays(rows, key, label, time, limit_seconds))
+    # Two strays find each other from both ends, and copies meet in two lanes. One meeting counts.
+    return (
+        _meetings(laned, key, rows.columns, limit_seconds, rows_per_block)
+        .selectExpr("*", "partner.second - stray.second AS ahead")
+        .where(f"abs(ahead) BETWEEN 1 AND {limit_seconds} AND stray.{label} <> partner.{label}")
+        .where("IF(ahead > 0, stray.at_home, partner.at_home AND NOT partner.is_stray)")
+        .selectExpr(
+            *(f"IF(ahead > 0, stray.{name}, partner.{name}) AS {name}" for name in rows.columns),
+            *(f"IF(ahead > 0, partner.{name}, stray.{name}) AS later_{name}" for name in rows.columns if name != key),
+            "abs(ahead) AS seconds_apart",
+        )
+    )
+
+
+def _meetings(laned: DataFrame, key: str, columns: list[str], limit_seconds: int, rows_per_block: int) -> DataFrame:
+    """Each `stray` with every `partner` of its lane in the same or a neighbouring slot of time.
+
+    In a crowded lane both sides are dealt into blocks, and each two blocks meet under a join key of
+    their own, which spreads the lane's pairs over many tasks.
+    """
     slot = f"second div {max(limit_seconds, 1)}"
-    whole_row = struct([*rows.columns, "second", "at_home", "is_stray"])
+    whole_row = struct([*columns, "second", "at_home", "is_stray"])
 
     def one_block(size: str) -> str:
         return f"pmod(xxhash64({whole_row}), ({size} - 1) div {rows_per_block} + 1)"
@@ -55,18 +74,7 @@ def unlike_pairs(
         f"{one_block('row_count')} AS partner_block",
         f"{whole_row} AS partner",
     )
-    # Two strays find each other from both ends, and copies meet in two lanes. One meeting counts.
-    return (
-        strays.join(partners, [key, "lane", "slot", "stray_block", "partner_block"])
-        .selectExpr("*", "partner.second - stray.second AS ahead")
-        .where(f"abs(ahead) BETWEEN 1 AND {limit_seconds} AND stray.{label} <> partner.{label}")
-        .where("IF(ahead > 0, stray.at_home, partner.at_home AND NOT partner.is_stray)")
-        .selectExpr(
-            *(f"IF(ahead > 0, stray.{name}, partner.{name}) AS {name}" for name in rows.columns),
-            *(f"IF(ahead > 0, partner.{name}, stray.{name}) AS later_{name}" for name in rows.columns if name != key),
-            "abs(ahead) AS seconds_apart",
-        )
-    )
+    return strays.join(partners, [key, "lane", "slot", "stray_block", "partner_block"])
 
 
 def _lanes_with_strays(rows: DataFrame, key: str, label: str, time: str, limit_seconds: int) -> DataFrame:

@@ -65,6 +65,7 @@ def repaired_versions(versions: DataFrame, keys: Sequence[str], tracked: Sequenc
 
 
 def removed_versions_table(spec: DimensionSpec) -> TableSpec:
+    """The side table for the versions that repairs remove."""
     return replace(spec.table, name=f"{spec.name}_removed", partition_by=())
 
 

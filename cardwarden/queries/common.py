@@ -30,6 +30,7 @@ VALID_DAYS = (f"{day_text('effective_from')} AS effective_from", f"{day_text('ef
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared folder."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     log.info("This job stores its tables in %s", warehouse.location)
     return warehouse
@@ -55,8 +56,10 @@ def inherited_terminal_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' verdict on each decided transaction."""
     return read_verdicts(spark, f"{data_dir}/fraud_labels.parquet")
 
 
 def flags(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
+    """All operations with the four rules' flags."""
     return flag_operations(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))

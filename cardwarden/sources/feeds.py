@@ -78,6 +78,7 @@ class FeedNaming:
         return f"IF({self.at_feed_depth(object_key)}, {self.date_in(feed, file_name)}, NULL)"
 
     def at_feed_depth(self, object_key: str) -> str:
+        """SQL for whether an object lies where feed files do."""
         return f"size(split({object_key}, '/')) = {2 if self.per_branch else 1}"
 
     def glob(self, feed: str, days: Iterable[date] | None = None) -> str:

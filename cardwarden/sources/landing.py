@@ -60,6 +60,7 @@ class LandingZone:
         return self._scan_lines(self.spark.readStream, feed, None)
 
     def parse_lines(self, scan: DataFrame, feed: str, days: Sequence[date] | None = None) -> FeedContent:
+        """The content of a text feed's files, from their scanned lines."""
         return text_files.parse_lines(scan, FEEDS[feed], lambda splits: self._identify(splits, feed, days))
 
     def unreadable(self, feed: str, content: FeedContent) -> DataFrame:

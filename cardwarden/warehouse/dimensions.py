@@ -19,9 +19,11 @@ class Dimension:
         self.tracked = spec.tracked
 
     def versions(self) -> DataFrame:
+        """All stored versions."""
         return self.table.read().drop("closed_in")
 
     def open_versions(self) -> DataFrame:
+        """The versions flagged as open. No other partition is read."""
         return self.table.read().where(f"closed_in = '{OPEN_PARTITION}'").drop("closed_in")
 
     def current(self) -> DataFrame:

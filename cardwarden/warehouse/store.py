@@ -38,9 +38,11 @@ class Warehouse:
         return Dimension(self.table(spec.table), spec)
 
     def staged(self, spec: DeliverySpec) -> DataFrame:
+        """What the staging table of a delivered table holds."""
         return self.table(STAGING[spec]).read()
 
     def records(self) -> "StoredRecords":
+        """The warehouse's content as input for rules and analyses."""
         return StoredRecords(self)
 
     def create_tables(self) -> None:
