@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -14,7 +15,7 @@ MAX_JOBS_AT_ONCE = 16
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run the jobs at once and return their results. A failure is raised after all have ended."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -5,30 +5,31 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and the absolute position that Spark would give it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def create(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def entries(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the files and subfolders that Spark would read in `folder`; none if it is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     for status in system.listStatus(location) if system.exists(location) else ():
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
@@ -37,5 +38,5 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.scratch import materialize, spill
+from cardwarden.scratch import spill
 from cardwarden.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.1
@@ -20,37 +20,44 @@ MIN_SAMPLED_ROWS = 10
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """The same rows as `facts.join(dimension, keys, how)`, without any task getting a whole hot key.
 
     A dimension within `spark.sql.autoBroadcastJoinThreshold` is broadcast and the facts stay where
     they are. One that seems larger is written out and measured first, because estimates after joins
     and filters are far too high and a needless shuffle of the facts costs much more. If it really is
-    larger, the join is salted. Select the facts' columns beforehand, as salting reads them all.
+    larger, the join is salted; see `salted_join` for `like`. The facts are never copied.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {', '.join(_JOIN_TYPES)}, not {how!r}")
     limit, size = _broadcast_limit(facts.sparkSession), _size_in_bytes(dimension)
-    if 0 <= limit < size:
+    if 0 <= limit < size and not _is_stored(dimension):
         dimension = spill(dimension)
         size = _size_in_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, like)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", fraction: float = SAMPLE_FRACTION
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """A shuffle join that deals each hot key's facts into shards and copies its dimension rows to each.
 
     A sample of the key columns sets the number of shards. It steers the partitioning only, and every
-    fact is joined. Null keys are spread like any other.
+    fact is joined. Null keys are spread like any other. Where the facts are costly to compute, give
+    the table that their keys come from as `like`, and that is sampled in their place. Select the
+    facts' columns beforehand, as salting reads them all.
     """
-    if _takes_shuffles(facts):
-        facts = materialize(facts)
     key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    hot_keys = _hot_keys(facts.selectExpr(key_hash).sample(fraction, seed=0))
+    hot_keys = _hot_keys((facts if like is None else like).selectExpr(key_hash).sample(fraction, seed=0))
     if hot_keys is None:
         return facts.join(dimension, list(keys), how)
 
@@ -68,14 +75,15 @@ def _hot_keys(sample: DataFrame) -> DataFrame | None:
     """The `_shards` of each key that is larger than one shard, or None if there is no such key.
 
     A shard is a fixed share of all rows, so there are at most `SHARDS_PER_PARTITION` such keys per
-    shuffle partition, whatever the size of the data. That makes them safe to broadcast.
+    shuffle partition, whatever the size of the data. That makes them safe to collect and broadcast.
     """
-    counts = materialize(sample.groupBy("_key_hash").count())
-    sampled, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    per_shard = max(sampled / shuffle_partitions(sample.sparkSession) / SHARDS_PER_PARTITION, MIN_SAMPLED_ROWS)
-    if largest <= per_shard:
-        return None
-    return counts.where(f"count > {per_shard}").selectExpr("_key_hash", f"bigint(ceil(count / {per_shard})) AS _shards")
+    spark = sample.sparkSession
+    counts = sample.groupBy("_key_hash").count()
+    shards = shuffle_partitions(spark) * SHARDS_PER_PARTITION
+    per_shard = counts.selectExpr(f"greatest(sum(count) / {shards}, {MIN_SAMPLED_ROWS})").scalar()
+    sized = counts.select("_key_hash", F.ceil(F.col("count") / per_shard).alias("_shards"))
+    hot_keys = sized.where("_shards > 1").toArrow()
+    return spark.createDataFrame(hot_keys) if hot_keys.num_rows else None
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -89,6 +97,9 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _takes_shuffles(rows: DataFrame) -> bool:
-    """Whether computing `rows` once for the sample and again for the join would cost more than two scans."""
-    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` are just columns of a table, whose size is known without writing them again."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() == "Project":
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"

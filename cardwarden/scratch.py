@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden import folders
+
+_passing: ContextVar[list[str] | None] = ContextVar("passing_spills", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -33,7 +40,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spill(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table: the planner then knows its true size."""
-    spark = rows.sparkSession
+    return _write(rows, _new_spill(rows.sparkSession))
+
+
+@contextmanager
+def passing_spills(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are spilled inside the block when it ends. Nothing else is ever removed."""
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in made:
+            system, location = folders.locate(spark, path)
+            system.delete(location, True)
+
+
+def spill_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Spill what `compute` returns, and remove the tables that it spilled on the way."""
+    path = _new_spill(spark)
+    with passing_spills(spark):
+        return _write(compute(), path)
+
+
+def _new_spill(spark: SparkSession) -> str:
     path = new_folder(spark, "spill")
+    if (made := _passing.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
