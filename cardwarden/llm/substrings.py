@@ -20,7 +20,6 @@ from cardwarden.llm.sieve import unused_name
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import binary_rows, gathered, per_text, text_chunks
 from cardwarden.llm.words import BASES, Words, run_bounds, scramble
-from cardwarden.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 
@@ -66,7 +65,7 @@ def _repeated_windows(docs: DataFrame, window_words: int, block_bytes: int) -> D
     """
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{_TAG} AS tag", "text")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(size // block_bytes + 1, 4 * shuffle_partitions(docs.sparkSession))
+    buckets = size // block_bytes + 1
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earliest = np.empty(0, _WINDOW)
