@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import struct
+from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import seconds
-from cardwarden.operators.lanes import home_rows, in_lane, range_sum, time_lanes
-from cardwarden.scratch import materialize
+from cardwarden.operators.lanes import home_rows, range_sum, time_lanes
+from cardwarden.operators.lookup import lookup
+from cardwarden.scratch import spill
 
 ROWS_PER_BLOCK = 1000
 
@@ -20,76 +21,74 @@ def unlike_pairs(
     Returns the first row's columns, the second's prefixed with `later_`, and `seconds_apart`, which
     is above zero.
 
-    The work follows the size of the answer, not the square of a key's rows. Every pair includes a
-    stray: a row whose label is not the most common one of its lane of time. So only strays look for
-    partners, and the rows of the usual label never meet each other.
+    No two rows meet unless they are a pair. Time is cut into slots as long as the limit, and the rows
+    of one key, slot and label are summed up as a *stay*. Only stays are compared. The rows that thereby
+    prove to have a partner go on to an equi-join whose key implies their order and distance.
     """
-    laned = materialize(_lanes_with_strays(rows, key, label, time, limit_seconds))
-    # Two strays find each other from both ends, and copies meet in two lanes. One meeting counts.
-    return (
-        _meetings(laned, key, rows.columns, limit_seconds, rows_per_block)
-        .selectExpr("*", "partner.second - stray.second AS ahead")
-        .where(f"abs(ahead) BETWEEN 1 AND {limit_seconds} AND stray.{label} <> partner.{label}")
-        .where("IF(ahead > 0, stray.at_home, partner.at_home AND NOT partner.is_stray)")
-        .selectExpr(
-            *(f"IF(ahead > 0, stray.{name}, partner.{name}) AS {name}" for name in rows.columns),
-            *(f"IF(ahead > 0, partner.{name}, stray.{name}) AS later_{name}" for name in rows.columns if name != key),
-            "abs(ahead) AS seconds_apart",
-        )
+    width = max(limit_seconds, 1)
+    timed = rows.where(f"{label} IS NOT NULL AND {limit_seconds > 0}").selectExpr("*", f"{seconds(time)} AS second")
+    timed = spill(timed).selectExpr("*", f"second div {width} AS slot")
+    stay = [key, "slot", label]
+    partnered = lookup(timed, _meetings(timed, key, label, width), stay).where("second BETWEEN lowest AND highest")
+    cells = spill(_order_cells(partnered, key, rows.columns, width))
+    return _join_cells(cells, rows_per_block).selectExpr(
+        *(f"earlier.{name}" for name in rows.columns),
+        *(f"later.{name} AS later_{name}" for name in rows.columns if name != key),
+        "later.second - earlier.second AS seconds_apart",
     )
 
 
-def _meetings(laned: DataFrame, key: str, columns: list[str], limit_seconds: int, rows_per_block: int) -> DataFrame:
-    """Each `stray` with every `partner` of its lane in the same or a neighbouring slot of time.
+def _meetings(timed: DataFrame, key: str, label: str, width: int) -> DataFrame:
+    """Both sides of each `meeting` of two stays that hold a pair, with the seconds in which a row has a partner."""
+    stays = timed.groupBy(key, "slot", label).agg(*named(first="min(second)", last="max(second)"))
+    stay = f"struct(slot, {label} AS label, first, last)"
+    earlier = stays.selectExpr(key, "explode(array(slot, slot + 1)) AS slot", f"{stay} AS a")
+    met = earlier.join(stays.selectExpr(key, "slot", f"{stay} AS b"), [key, "slot"])
+    sides = f"""stack(2,
+        true, a.slot, a.label, b.first - {width}, b.last - 1,
+        false, b.slot, b.label, a.first + 1, a.last + {width}) AS (is_earlier, slot, {label}, lowest, highest)"""
+    meeting = "struct(a.slot, b.slot > a.slot AS crosses, a.label, b.label AS later_label) AS meeting"
+    holds_pair = f"a.label <> b.label AND a.first < b.last AND b.first <= a.last + {width}"
+    return met.where(holds_pair).selectExpr(key, meeting, sides)
+
+
+def _order_cells(partnered: DataFrame, key: str, columns: list[str], width: int) -> DataFrame:
+    """Copy each row to the `cell`s in which it finds exactly its partners.
 
-    In a crowded lane both sides are dealt into blocks, and each two blocks meet under a join key of
-    their own, which spreads the lane's pairs over many tasks.
+    Within a slot, the earlier row must have the lower place. Across two slots, the later row's place
+    must not be higher. Either way one number must be below another, which holds if they agree down to
+    some bit, where the lower has a 0 and the higher a 1. That bit and what is above it make a cell.
     """
-    slot = f"second div {max(limit_seconds, 1)}"
-    whole_row = struct([*columns, "second", "at_home", "is_stray"])
-
-    def one_block(size: str) -> str:
-        return f"pmod(xxhash64({whole_row}), ({size} - 1) div {rows_per_block} + 1)"
-
-    def every_block(size: str) -> str:
-        return f"explode(sequence(0, ({size} - 1) div {rows_per_block}))"
-
-    strays = (
-        laned.where("is_stray")
-        .selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
-        .selectExpr(
-            key,
-            "lane",
-            "slot",
-            f"{one_block('stray_count')} AS stray_block",
-            f"{every_block('row_count')} AS partner_block",
-            f"{whole_row} AS stray",
-        )
-    )
-    partners = laned.selectExpr(
-        key,
-        "lane",
-        f"{slot} AS slot",
-        f"{every_block('stray_count')} AS stray_block",
-        f"{one_block('row_count')} AS partner_block",
-        f"{whole_row} AS partner",
+    ranked = partnered.selectExpr(
+        "*",
+        f"second % {width} + int(meeting.crosses AND is_earlier) AS place",
+        f"explode(sequence(0, {width.bit_length() - 1})) AS bit",
     )
-    return strays.join(partners, [key, "lane", "slot", "stray_block", "partner_block"])
-
-
-def _lanes_with_strays(rows: DataFrame, key: str, label: str, time: str, limit_seconds: int) -> DataFrame:
-    """The few lanes that hold more than one label, with `is_stray`, `stray_count` and `row_count`."""
-    whole_lane = in_lane([key], order=())
-    timed = rows.where(f"{label} IS NOT NULL").selectExpr("*", f"{seconds(time)} AS second")
-    return (
-        time_lanes(timed, [key], "second", ahead=limit_seconds)
-        .selectExpr("*", f"min({label}) {whole_lane} <> max({label}) {whole_lane} AS is_mixed")
-        .where("is_mixed")
-        .selectExpr("*", f"{label} <> mode({label}) {whole_lane} AS is_stray")
-        .selectExpr("*", f"count_if(is_stray) {whole_lane} AS stray_count", f"count(*) {whole_lane} AS row_count")
+    return ranked.where("getbit(place, bit) = int(meeting.crosses = is_earlier)").selectExpr(
+        f"struct({key}, meeting, bit, shiftright(place, bit + 1) AS above) AS cell",
+        "is_earlier",
+        f"{struct([*columns, 'second'])} AS whole",
     )
 
 
+def _join_cells(cells: DataFrame, rows_per_block: int) -> DataFrame:
+    """Each cell's `earlier` rows with its `later` ones. Crowded sides are dealt into blocks that meet apart."""
+    sides = {"earlier": "is_earlier", "later": "NOT is_earlier"}
+    blocks = named(**{f"{side}_blocks": f"ceil(count_if({test}) / {rows_per_block})" for side, test in sides.items()})
+    crowded = cells.groupBy("cell").agg(*blocks).where("greatest(earlier_blocks, later_blocks) > 1")
+    sized = lookup(cells, crowded, ["cell"], "left")
+
+    def dealt(side: str, other: str) -> DataFrame:
+        return sized.where(sides[side]).selectExpr(
+            "cell",
+            f"pmod(xxhash64(whole), coalesce({side}_blocks, 1)) AS {side}_block",
+            f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}_block",
+            f"whole AS {side}",
+        )
+
+    return dealt("earlier", "later").join(dealt("later", "earlier"), ["cell", "earlier_block", "later_block"])
+
+
 def count_unlike_partners(rows: DataFrame, key: str, label: str, time: str, limits: Sequence[int]) -> DataFrame:
     """Add `partners`: for each limit in seconds, how many pairs of `unlike_pairs` the row would lead.
 

@@ -99,7 +99,7 @@ def test_range_sums_in_time_lanes_equal_brute_force(spark):
     assert max(values(laned.groupBy("key", "lane").count(), "count")) < 30
 
 
-@pytest.mark.parametrize("limit, rows_per_block", [(10, 500), (300, 2)])
+@pytest.mark.parametrize("limit, rows_per_block", [(0, 500), (10, 500), (64, 500), (300, 2)])
 def test_unlike_pairs_equal_brute_force(events, limit, rows_per_block):
     pairs = unlike_pairs(events, "key", "label", "time", limit, rows_per_block)
     assert bag(pairs, "id", "later_id", "seconds_apart") == bag(brute_pairs(limit))
@@ -112,6 +112,15 @@ def test_a_crowded_hour_with_one_stray_row_is_not_squared(spark):
     assert unlike_pairs(crowd, "key", "label", "time", 3600).count() == crowd.where("id % 3000 > 0").count()
 
 
+@pytest.mark.parametrize("later_start, pairs", [(9000, 0), (4200, 0), (4199, 333 * 334)])
+def test_two_crowds_cost_only_as_much_as_their_pairs(spark, later_start, pairs):
+    second = f"id % 200000 % 600 + IF(id < 200000, 0, {later_start})"
+    crowds = spark.range(400_000).selectExpr(
+        "id", "0 AS key", "id < 200000 AS label", f"TIMESTAMP_NTZ '2021-03-01' + ({second}) * INTERVAL '1' SECOND AS at"
+    )
+    assert unlike_pairs(crowds, "key", "label", "at", 3600).count() == pairs
+
+
 def test_partner_counts_equal_the_number_of_pairs(events):
     short, long = (Counter(pair[0] for pair in brute_pairs(limit)) for limit in (10, 300))
     counted = count_unlike_partners(events, "key", "label", "time", [10, 300])
