@@ -10,7 +10,6 @@ from cardwarden.operators.timelines import merge_equal_periods, values_on
 from cardwarden.records import Records
 from cardwarden.rules.documents import with_blacklist_date
 from cardwarden.schemas import TERMINALS
-from cardwarden.sources.deliveries import Deliveries
 
 _PLACE = ("terminal_city", "terminal_address")
 
@@ -22,26 +21,27 @@ def with_current_records(records: Records) -> DataFrame:
     holders = with_blacklist_date(records.holders, records.blacklist).selectExpr(
         "card_num", *holder, f"{full_name()} AS fio", "blacklist_date"
     )
-    held = lookup(records.operations.selectExpr(*own, "terminal_id"), holders, ["card_num"])
-    return lookup(held, records.terminals, ["terminal_id"]).selectExpr(
+    held = lookup(records.operations.selectExpr(*own, "terminal_id"), holders, ["card_num"], like=records.traffic)
+    return lookup(held, records.terminals, ["terminal_id"], like=records.traffic).selectExpr(
         *own, *holder, "fio", "terminal_id", *_PLACE, "blacklist_date"
     )
 
 
-def with_records_of_the_day(deliveries: Deliveries) -> DataFrame:
+def with_records_of_the_day(records: Records) -> DataFrame:
     """Every operation with the values that were in force on its day; null where none had been delivered."""
     own = ("transaction_id", "transaction_date")
-    operations = deliveries.operations.selectExpr(*own, "transaction_day", "card_num", "terminal_id")
-    holders = deliveries.holder_timeline(["valid_to"], ["passport_num", "phone"])
+    operations = records.operations.selectExpr(*own, "transaction_day", "card_num", "terminal_id")
+    holders = records.holder_timeline(["valid_to"], ["passport_num", "phone"])
     held = values_on(operations, holders, "card_num", "transaction_day")
-    return values_on(held, deliveries.timeline(TERMINALS, _PLACE), "terminal_id", "transaction_day").selectExpr(
+    places = records.timeline(TERMINALS, _PLACE)
+    return values_on(held, places, "terminal_id", "transaction_day", like=operations).selectExpr(
         *own, "account_id", "valid_to", "client_id", "passport_num", "phone", *_PLACE
     )
 
 
-def ownership_periods(deliveries: Deliveries) -> DataFrame:
+def ownership_periods(records: Records) -> DataFrame:
     """The longest unbroken periods in which a card belonged to one client, through whichever accounts."""
-    periods = merge_equal_periods(deliveries.account_timeline(), "card_num", ["client_id"])
+    periods = merge_equal_periods(records.account_timeline(), "card_num", ["client_id"])
     return periods.where("client_id IS NOT NULL").selectExpr(
         "card_num",
         "client_id",

@@ -2,37 +2,64 @@
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import named, one_of, total
-from cardwarden.functions.times import MINUTE, seconds
-from cardwarden.operators.lanes import home_rows, in_lane, time_lanes
+from cardwarden.functions.sql import literal, named, one_of, total
+from cardwarden.functions.times import MINUTE, from_seconds, seconds
+from cardwarden.operators.lanes import in_lane, time_lanes
 from cardwarden.operators.lookup import lookup
+from cardwarden.operators.sessions import number_sessions
+from cardwarden.operators.timelines import values_on
 from cardwarden.quality.snapshots import change_log
-from cardwarden.rules.cities import with_client
-from cardwarden.schemas import CLIENTS, IS_SUCCESS, TERMINALS
+from cardwarden.schemas import CLIENTS, IS_SUCCESS, TERMINALS, TRANSACTIONS
+from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries, batch_dates
 
 
 def rapid_withdrawals(operations: DataFrame, limit_seconds: int = 30 * MINUTE, withdrawals: int = 3) -> DataFrame:
-    """The successful withdrawals that end a quick run of them on one card, as when a stolen card is emptied."""
+    """Episodes of quick successful withdrawals on one card, as when a stolen card is emptied.
+
+    A run is so many consecutive `withdrawals` within the limit. Runs that overlap or touch are one episode.
+    """
     card, order = ["card_num"], ["second", "transaction_id"]
-    run = in_lane(card, order, f"ROWS {withdrawals - 1} PRECEDING")
+    in_order = in_lane(card, order)
     cash = operations.where(f"{IS_SUCCESS} AND oper_type = 'WITHDRAW'").selectExpr(
         "transaction_id", "card_num", "transaction_date", "amount", f"{seconds('transaction_date')} AS second"
     )
-    runs = time_lanes(cash, card, "second", back=limit_seconds).selectExpr(
-        "*",
-        f"second - lag(second, {withdrawals - 1}) {in_lane(card, order)} AS seconds_taken",
-        f"sum(amount) {run} AS amount_withdrawn",
+    start = f"lag(second, {withdrawals - 1}) {in_order}"
+    its_runs = in_lane(card, order, f"ROWS BETWEEN CURRENT ROW AND {withdrawals - 1} FOLLOWING")
+    members = (
+        time_lanes(cash, card, "second", back=limit_seconds, ahead=limit_seconds)
+        .selectExpr("*", f"IF(second - {start} <= {limit_seconds}, {start}, NULL) AS run_start")
+        .selectExpr("*", f"min(run_start) {its_runs} AS reaches_back")
+        .where("at_home AND reaches_back IS NOT NULL")
+        .selectExpr("*", f"count_if(reaches_back = second) {in_order} AS stretch")
+    )
+    stretches = members.groupBy(*card, "lane", "stretch").agg(
+        *named(
+            first_dt=from_seconds("min(reaches_back)"),
+            last_dt="max(transaction_date)",
+            withdrawals="count(*)",
+            amount="sum(amount)",
+        )
+    )
+    measures = named(
+        first_dt="min(first_dt)",
+        last_dt="max(last_dt)",
+        withdrawal_count="sum(withdrawals)",
+        amount_withdrawn=total("amount"),
     )
-    return home_rows(runs).where(f"seconds_taken <= {limit_seconds}").drop("amount", "second")
+    return number_sessions(stretches, card, 0).groupBy(*card, "session").agg(*measures).drop("session")
 
 
 def uncovered_refunds(operations: DataFrame) -> DataFrame:
-    """The pairs of card and terminal with more refunded than was paid there, a sign of merchant fraud."""
+    """The pairs of card and terminal with more refunded than was paid there, a sign of merchant fraud.
+
+    The `finding` is 'above_payments', or the weaker 'no_payment_seen': the purchase may predate the data.
+    """
     measures = named(
         refund_count="count_if(oper_type = 'REFUND')",
         amount_refunded=total("amount", "oper_type = 'REFUND'"),
         amount_paid=total("amount", "oper_type = 'PAYMENT'"),
+        finding="IF(max(oper_type = 'PAYMENT'), 'above_payments', 'no_payment_seen')",
     )
     return (
         operations.where(f"{IS_SUCCESS} AND oper_type IN ('PAYMENT', 'REFUND')")
@@ -60,21 +87,25 @@ def unlisted_terminal_use(deliveries: Deliveries) -> DataFrame:
 def spending_around_changes(deliveries: Deliveries, days: int = 7) -> DataFrame:
     """What each client spent in the `days` before and from a new phone or passport on.
 
-    A jump suggests that somebody else has taken over the account.
+    A jump suggests that somebody else has taken over the account. Spending counts for whoever held the card
+    on its day, and only on days for which the feed was delivered. `days_before` and `days_after` say how
+    many those are; without any, the amount is null. A value that is merely erased is not a new one.
     """
-    changes = change_log(deliveries.kept(CLIENTS), CLIENTS.key, ["passport_num", "phone"]).selectExpr(
-        "client_id", "batch_date AS changed_on", "column_name"
-    )
+    log = change_log(deliveries.kept(CLIENTS), CLIENTS.key, ["passport_num", "phone"]).where("new_value <> ''")
+    changes = spill(log.selectExpr("client_id", "batch_date AS changed_on", "column_name"))
+    observed = batch_dates(deliveries.raw(TRANSACTIONS))
     spending = deliveries.operations.where(f"{IS_SUCCESS} AND oper_type IN ('PAYMENT', 'WITHDRAW')")
+    spending = spending.where(one_of("transaction_day", observed))
     spending = spending.select("transaction_id", "transaction_day", "card_num", "amount")
+    owners = lookup(deliveries.account_timeline(), changes.select("client_id"), ["client_id"], "left_semi")
     daily = (
-        lookup(with_client(spending, deliveries), changes.select("client_id"), ["client_id"], "left_semi")
+        values_on(spending, owners, "card_num", "transaction_day", "inner")
         .groupBy("client_id", "transaction_day")
         .agg(*named(spent=total("amount")))
     )
-    offset = "datediff(transaction_day, changed_on)"
-    measures = named(
-        spent_before=total("spent", f"{offset} BETWEEN {-days} AND -1"),
-        spent_after=total("spent", f"{offset} BETWEEN 0 AND {days - 1}"),
-    )
-    return changes.join(daily, "client_id", "left").groupBy(*changes.columns).agg(*measures)
+    calendar, measures = f"CAST(array({', '.join(map(literal, observed))}) AS array<date>)", {}
+    for side, window in {"before": f"BETWEEN {-days} AND -1", "after": f"BETWEEN 0 AND {days - 1}"}.items():
+        seen = measures[f"days_{side}"] = f"size(filter({calendar}, day -> datediff(day, changed_on) {window}))"
+        spent = total("spent", f"datediff(transaction_day, changed_on) {window}")
+        measures[f"spent_{side}"] = f"IF({seen} > 0, {spent}, NULL)"
+    return changes.join(daily, "client_id", "left").groupBy(*changes.columns).agg(*named(**measures))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import MINUTE
-from cardwarden.operators.lookup import lookup
 from cardwarden.operators.pairs import count_unlike_partners
 from cardwarden.records import Records
 from cardwarden.rules.cities import with_city, with_client
@@ -31,7 +30,7 @@ def precision_and_recall(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
         for name, test in tests.items()
     )
     return (
-        lookup(flags.select("transaction_id", *(rule.flag for rule in Rule)), verdicts, ["transaction_id"], "left")
+        flags.join(verdicts, "transaction_id", "left")
         .selectExpr(f"array({scores}) AS scores")
         .selectExpr(f"inline(scores) AS (rule_name, {', '.join(outcomes)})")
         .selectExpr(
@@ -48,7 +47,8 @@ def hits_by_time_limit(records: Records, limits_in_minutes: Sequence[int] = LIMI
     operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result"
     )
-    visits = with_city(with_client(mark_last_attempts(operations, max(limits)), records), records, "left")
+    held = with_client(mark_last_attempts(operations, max(limits)), records, records.traffic)
+    visits = with_city(held, records, "left", records.traffic)
     counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)
 
     hits = {}

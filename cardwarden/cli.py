@@ -1,7 +1,6 @@
 """The command line. It exits with 1 if the input is at fault, so that a scheduler notices."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -12,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.dates import as_date, as_dates
 from cardwarden.errors import EmptyInputError, FeedError, LoadError
 from cardwarden.plans.loads import STEPS, LoadOptions, backfill_archive, backfill_files, publish_report
+from cardwarden.plans.withdrawal import withdraw as withdraw_delivery
 from cardwarden.quality.checks import delivery_status
-from cardwarden.queries.catalog import JOBS
+from cardwarden.queries.catalog import JOBS, date_arguments, describe, reads_warehouses
 from cardwarden.rules.definitions import ReportSettings, Rule
-from cardwarden.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
+from cardwarden.schemas import BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.session import start_session
 from cardwarden.sources.database import BANK_SCHEMA, Database
 from cardwarden.sources.deliveries import Deliveries
@@ -27,14 +27,16 @@ from cardwarden.streaming.loading import DimensionUpdates, FactLoad, FileIngest
 from cardwarden.streaming.monitors import CardBursts, TerminalFailures
 from cardwarden.warehouse.layout import FACT_TRANSACTIONS
 from cardwarden.warehouse.mart import read_reports
+from cardwarden.warehouse.mending import reprocess_transactions
 from cardwarden.warehouse.store import Warehouse
+from cardwarden.warehouse.upkeep import TARGET_FILE_BYTES, keep_up
 
 log = logging.getLogger("cardwarden")
 
 # Each streaming job with the table whose deliveries it follows.
 STREAMS = {
     "facts": (TRANSACTIONS, lambda warehouse: FactLoad(warehouse, warehouse.records())),
-    "documents": (TRANSACTIONS, lambda warehouse: DocumentAlerts(warehouse, warehouse.records(), as_date(None))),
+    "documents": (TRANSACTIONS, lambda warehouse: DocumentAlerts(warehouse, warehouse.records())),
     "cities": (TRANSACTIONS, lambda warehouse: CityAlerts(warehouse, warehouse.records())),
     "guessing": (TRANSACTIONS, GuessingHits),
     "terminal-failures": (TRANSACTIONS, TerminalFailures),
@@ -66,25 +68,41 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
         bank = database.bank_extract(spark, options.extract_date or days[0])
     else:
         bank = Deliveries.from_parquet(spark, options.bank_archive)
-    warehouse, landing = Warehouse(spark, options.warehouse), _landing_zone(spark, options)
+    warehouse, landing = _warehouse(spark, options), _landing_zone(spark, options)
     _summarise(backfill_files(warehouse, landing, bank, days, options.extract_date, _load_options(options)))
 
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load many dates of all six tables from a Parquet archive, and store one fraud report."""
-    warehouse, deliveries = Warehouse(spark, options.warehouse), Deliveries.from_parquet(spark, options.archive)
+    warehouse, deliveries = _warehouse(spark, options), Deliveries.from_parquet(spark, options.archive)
     _summarise(backfill_archive(warehouse, deliveries, options.dates, options.report_date, _load_options(options)))
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build or replace one date's fraud report from what the warehouse holds."""
-    warehouse, day = Warehouse(spark, options.warehouse), as_date(options.report_date)
-    if not warehouse.table(FACT_TRANSACTIONS).exists():
-        raise EmptyInputError(f"There is no warehouse at {warehouse.location}")
+    warehouse, day = _loaded_warehouse(spark, options), as_date(options.report_date)
     publish_report(warehouse, ReportSettings(day, _rules(options), first_day=options.first_day))
     _summarise(read_reports(warehouse, day))
 
 
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one date's delivery back out of a warehouse that was loaded from an archive, and restate a report."""
+    warehouse, deliveries = _loaded_warehouse(spark, options), Deliveries.from_parquet(spark, options.archive)
+    settings = ReportSettings(as_date(options.report_date), _rules(options), first_day=options.first_day)
+    _deliver(withdraw_delivery(warehouse, deliveries, options.date, settings), options.output)
+
+
+def reprocess(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend the quarantined transactions, and load those that are valid and of a known card by now."""
+    warehouse = _loaded_warehouse(spark, options)
+    reprocess_transactions(warehouse, warehouse.records().known(CARDS)).groupBy("status").count().show()
+
+
+def upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old transactions to the archive table, and merge the small files of both fact tables."""
+    keep_up(_loaded_warehouse(spark, options), options.first_live_day, options.file_megabytes << 20)
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the missing, empty and unexpected files of the landing zone; fail if one is owed."""
     landing = _landing_zone(spark, options)
@@ -98,7 +116,7 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each new transaction file of the landing zone into the fact table, once."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     job = FileIngest(warehouse, warehouse.records(), _landing_zone(spark, options))
     _follow(job, job.watch(), options.every)
 
@@ -106,18 +124,22 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet deliveries that appear in an inbox."""
     spec, make_job = STREAMS[options.job]
-    _follow(make_job(Warehouse(spark, options.warehouse)), watch_deliveries(spark, options.inbox, spec), options.every)
+    _follow(make_job(_warehouse(spark, options)), watch_deliveries(spark, options.inbox, spec), options.every)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a Spark SQL query over the warehouse's tables, and show or store its result."""
-    Warehouse(spark, options.warehouse).register_views()
+    _warehouse(spark, options).register_views()
     _deliver(spark.sql(options.query), options.output)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job on a data folder, and show or store its result."""
-    _deliver(JOBS[options.job](spark, options.data), options.output)
+    """Run a ready-made job on a data folder or a warehouse, and show or store its result."""
+    job = JOBS[options.job]
+    if options.warehouse and not reads_warehouses(job):
+        raise LoadError(f"{options.job} needs the raw deliveries; give --data")
+    source = options.data or _loaded_warehouse(spark, options)
+    _deliver(job(spark, source, **date_arguments(job, as_dates(options.dates))), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -137,27 +159,48 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(load, _add_warehouse, _add_landing, _add_bank, _add_dates, _add_rules, _add_load_options)
-    archive = add(backfill, _add_warehouse, _add_dates, _add_report_date, _add_rules, _add_load_options)
-    archive.add_argument("--archive", required=True, help="folder with one Parquet table per delivered table")
+    add(backfill, _add_warehouse, _add_archive, _add_dates, _add_report_date, _add_rules, _add_load_options)
     add(report, _add_warehouse, _add_report_date, _add_rules)
     add(check, _add_landing, _add_dates)
     add(ingest, _add_warehouse, _add_landing, _add_interval)
     add(sql, _add_warehouse, _add_output).add_argument("query")
+    add(reprocess, _add_warehouse)
+
+    undo = add(withdraw, _add_warehouse, _add_archive, _add_report_date, _add_rules, _add_output)
+    undo.add_argument("--date", required=True, type=as_date, metavar="YYYY-MM-DD", help="of the faulty delivery")
+
+    tidy = add(upkeep, _add_warehouse)
+    tidy.add_argument("--first-live-day", required=True, type=as_date, metavar="YYYY-MM-DD")
+    tidy.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES >> 20, help="default: %(default)s")
 
     live = add(stream, _add_warehouse, _add_interval)
     live.add_argument("job", choices=STREAMS)
     live.add_argument("--inbox", required=True, help="folder in which Parquet deliveries appear")
 
-    ready_made = add(run, _add_output)
+    ready_made = add(run, _add_dates, _add_output, _add_table_settings)
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
-    ready_made.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    ready_made.epilog = "\n".join(map(describe, JOBS.values()))
     ready_made.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    ready_made.add_argument("--data", required=True, help="folder with one Parquet table per delivered table")
+    source = ready_made.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with one Parquet table per delivered table")
+    source.add_argument("--warehouse", help="read its stored facts and versions; for the jobs marked with *")
     return parser
 
 
 def _add_warehouse(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
+    _add_table_settings(parser)
+
+
+def _add_table_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--staging", help="folder or URI of the staging tables; default: the warehouse")
+    parser.add_argument(
+        "--table-name", nargs=2, action="append", default=[], metavar=("USUAL", "OWN"), help="once per renamed table"
+    )
+
+
+def _add_archive(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--archive", required=True, help="folder with one Parquet table per delivered table")
 
 
 def _add_dates(parser: argparse.ArgumentParser) -> None:
@@ -176,6 +219,8 @@ def _add_rules(parser: argparse.ArgumentParser) -> None:
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any faulty file or row")
+    parser.add_argument("--allow-empty", action="store_true", help="go on without any transactions or cards")
+    parser.add_argument("--incremental", action="store_true", help="store only the hits that this load adds")
     parser.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="end the run after this step")
 
 
@@ -190,6 +235,7 @@ def _add_interval(parser: argparse.ArgumentParser) -> None:
 def _add_landing(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder or URI into which feed files arrive")
     parser.add_argument("--flat", action="store_true", help="the files lie at its top, not in branch folders")
+    parser.add_argument("--by-header", action="store_true", help="find the columns of text files by their names")
     parser.add_argument("--date-format", default=DEFAULT_DATE_FORMAT, help="of file names; default: %(default)s")
     for feed, template in DEFAULT_TEMPLATES.items():
         flag = f"--{feed.replace('_', '-')}-name"
@@ -205,9 +251,21 @@ def _add_bank(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--extract-date", type=as_date, metavar="YYYY-MM-DD", help="if not that of the files")
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, staging_location=options.staging, table_names=dict(options.table_name))
+
+
+def _loaded_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, options)
+    if not warehouse.table(FACT_TRANSACTIONS).exists():
+        raise EmptyInputError(f"There is no warehouse at {warehouse.location}")
+    return warehouse
+
+
 def _landing_zone(spark: SparkSession, options: argparse.Namespace) -> LandingZone:
     templates = {feed: getattr(options, feed) for feed in DEFAULT_TEMPLATES}
-    return LandingZone(spark, options.landing, FeedNaming(templates, options.date_format, per_branch=not options.flat))
+    naming = FeedNaming(templates, options.date_format, per_branch=not options.flat)
+    return LandingZone(spark, options.landing, naming, options.by_header)
 
 
 def _rules(options: argparse.Namespace) -> tuple[Rule, ...]:
@@ -215,7 +273,9 @@ def _rules(options: argparse.Namespace) -> tuple[Rule, ...]:
 
 
 def _load_options(options: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(_rules(options), options.first_day, options.strict, options.stop_after)
+    return LoadOptions(
+        _rules(options), options.first_day, options.strict, options.stop_after, options.allow_empty, options.incremental
+    )
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -1,8 +1,13 @@
 """The file system behind a Spark path (file:, hdfs:, s3a: and so on)."""
 
+import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Options of a file stream. By default it ignores a new file that was modified a week before the newest,
+# as one is that has been moved in or copied with its times.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
 
 
 def locate(spark: SparkSession, path: str):
@@ -40,3 +45,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def verbatim(path: str) -> str:
+    """A glob pattern that matches only `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def subfolder_uris(spark: SparkSession, folder: str) -> list[str]:
+    """The encoded URIs of the subfolders that Spark would read. They are not looked into."""
+    system, location = locate(spark, folder)
+    paths = (status.getPath() for status in system.listStatus(location) if status.isDirectory())
+    uris = (path.toUri().toString() for path in paths)
+    return [uri for uri in uris if not uri.rpartition("/")[2].startswith(("_", "."))]
+
+
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file that Spark would read in `folder`."""
+    system, location = locate(spark, f"{verbatim(folder)}/[^_.]*")
+    return [status.getLen() for status in system.globStatus(location)]
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each file behind a scan, empty ones too. Spark's listing is reused and stays in the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")

@@ -26,7 +26,7 @@ def amount_examples(records: Records) -> DataFrame:
         "terminal_id",
         "hour(transaction_date) AS hour",
     )
-    return lookup(positive, records.holders.select("card_num", "client_id"), ["card_num"], "left")
+    return lookup(positive, records.holders.select("card_num", "client_id"), ["card_num"], "left", records.traffic)
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class AmountBaseline:
         """Add `expected_log_amount` and `surprise`. A level that was never seen has no effect."""
         rows = examples.selectExpr("*", f"{self.mean!r}D AS expected_log_amount")
         for factor, effect in self.effects.items():
-            rows = lookup(rows, effect, [factor], "left").selectExpr(
+            rows = lookup(rows, effect, [factor], "left", like=examples).selectExpr(
                 *examples.columns, "expected_log_amount + coalesce(effect, 0) AS expected_log_amount"
             )
         return rows.selectExpr("*", "log_amount - expected_log_amount AS surprise")

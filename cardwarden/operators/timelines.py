@@ -9,9 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import named, over
+from cardwarden.functions.sql import literal, named, over
 from cardwarden.operators.history import differs_from_previous
 from cardwarden.operators.lookup import lookup
+from cardwarden.scratch import spill
+
+CHANGES_PER_ERA = 8
 
 
 def timeline(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -39,12 +42,28 @@ def follow(periods: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return overlaps.where("coalesce(since < until, true)")
 
 
-def values_on(facts: DataFrame, periods: DataFrame, key: str, day: str, how: str = "left") -> DataFrame:
-    """Give each fact the values in force on its `day`. Use 'inner' if periods have been filtered out."""
+def values_on(
+    facts: DataFrame, periods: DataFrame, key: str, day: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Give each fact the values in force on its `day`. Use 'inner' if periods have been filtered out.
+
+    The calendar is cut into eras at every few of the dates on which anything changed, and the era is part
+    of the join key. So a fact meets only a few periods, however often its key has changed.
+    """
+    periods = spill(periods)
+    changes = sorted(row[0] for row in periods.where("since IS NOT NULL").select("since").distinct().collect())
+    starts = f"CAST(array({', '.join(map(literal, changes[CHANGES_PER_ERA::CHANGES_PER_ERA]))}) AS array<date>)"
+
+    def era(test: str) -> str:
+        return f"size(filter({starts}, _start -> {test}))"
+
+    eras = f"explode(sequence({era('_start <= since')}, {era('coalesce(_start < until, true)')})) AS _era"
+    own_era = f"{era(f'_start <= {day}')} AS _era"
+    sampled = (facts if like is None else like).selectExpr(key, own_era)
     return (
-        lookup(facts, periods, [key], how)
+        lookup(facts.selectExpr("*", own_era), periods.selectExpr("*", eras), [key, "_era"], how, sampled)
         .where(f"coalesce(since <= {day}, true) AND coalesce({day} < until, true)")
-        .drop("since", "until")
+        .drop("since", "until", "_era")
     )
 
 

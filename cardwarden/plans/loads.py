@@ -1,12 +1,12 @@
 """The load from deliveries to a stored fraud report.
 
 Every step can be repeated without effect and hands over through stored tables only. So the cure for
-a run that has stopped is to start it again.
+a run that has stopped is to start it again. A run that fails empties all staging tables first.
 """
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame
 
 from cardwarden.concurrency import for_each, together
 from cardwarden.dates import DateLike, as_date, as_dates
-from cardwarden.operators.dedupe import first_per_key
+from cardwarden.errors import EmptyInputError
+from cardwarden.functions.sql import literal
+from cardwarden.plans.added_hits import publish_added_hits, read_added_hits
 from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.report import report_hits
 from cardwarden.schemas import BLACKLIST, CARDS, TRANSACTIONS, DeliverySpec
+from cardwarden.scratch import passing_spills
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
-from cardwarden.warehouse.facts import load_blacklist, load_transactions, with_known_card
-from cardwarden.warehouse.layout import DIMENSIONS
+from cardwarden.warehouse.facts import load_and_balance, load_blacklist, require_input
+from cardwarden.warehouse.layout import DIMENSIONS, LOAD_LOG
 from cardwarden.warehouse.mart import read_reports, store_report
 from cardwarden.warehouse.staging import Staging
 from cardwarden.warehouse.store import Warehouse
@@ -35,18 +38,23 @@ STEPS = ("tables", "staging", "dimensions", "transaction_facts", "blacklist_fact
 class LoadOptions:
     """How a load runs. `rules` and `first_day` are those of its `ReportSettings`.
 
-    `strict` fails on any faulty file or row and on a load without transactions, where the default sets
-    them aside and goes on. `stop_after` ends the run early after one of `STEPS`.
+    `strict` fails on any faulty file or row, where the default sets them aside and goes on. A load without
+    transactions or cards fails after the dimensions, unless `allow_empty`. An `incremental` load stores
+    only the hits that it adds, in place of a whole report. `stop_after` ends the run after one of `STEPS`.
     """
 
     rules: tuple[Rule, ...] = tuple(Rule)
     first_day: date | None = None
     strict: bool = False
     stop_after: str = STEPS[-1]
+    allow_empty: bool = False
+    incremental: bool = False
 
     def __post_init__(self):
         if self.stop_after not in STEPS:
             raise ValueError(f"{self.stop_after!r} is not one of the steps {', '.join(STEPS)}")
+        if self.incremental and self.first_day:
+            raise ValueError("An incremental report follows changes through all history and has no first day")
 
 
 def load_day(
@@ -86,10 +94,7 @@ def backfill_files(
             lambda: Staging(warehouse, extract_days, options.strict).stage_bank_extract(bank),
         )
 
-    def choose(staged: DataFrame, cards: DataFrame) -> DataFrame:
-        return _first_delivered(with_known_card(staged, cards)) if len(days) > 1 else staged
-
-    return _run(warehouse, stage, choose, days[-1], options)
+    return _run(warehouse, stage, ["is_known DESC", "batch_date"] if len(days) > 1 else [], days[-1], options)
 
 
 def backfill_archive(
@@ -108,10 +113,7 @@ def backfill_archive(
     def stage() -> None:
         Staging(warehouse, days, options.strict).stage_archive(deliveries)
 
-    def choose(staged: DataFrame, _: DataFrame) -> DataFrame:
-        return _first_delivered(staged)
-
-    return _run(warehouse, stage, choose, as_date(report_date or days[-1]), options)
+    return _run(warehouse, stage, ["batch_date"], as_date(report_date or days[-1]), options)
 
 
 def publish_report(warehouse: Warehouse, settings: ReportSettings) -> None:
@@ -119,14 +121,23 @@ def publish_report(warehouse: Warehouse, settings: ReportSettings) -> None:
     store_report(warehouse, report_hits(warehouse.records(), settings), settings.report_date)
 
 
-def _run(warehouse: Warehouse, stage: Callable, choose: Callable, report_date: date, options: LoadOptions) -> DataFrame:
-    """`stage` fills the staging tables; `choose` reduces the staged transactions to one per id, given the cards."""
-    settings = ReportSettings(report_date, options.rules, first_day=options.first_day)
+def _run(
+    warehouse: Warehouse, stage: Callable[[], None], order: Sequence[str], report_date: date, options: LoadOptions
+) -> DataFrame:
+    """`stage` fills the staging tables, and `order` decides between staged transactions with the same id."""
+    counts: dict[str, int] = {}
 
     def append_transactions() -> None:
-        cards = warehouse.records().known(CARDS)
-        operations = choose(warehouse.staged(TRANSACTIONS), cards)
-        load_transactions(warehouse, operations, cards, allow_empty=not options.strict)
+        staged, cards = warehouse.staged(TRANSACTIONS), warehouse.records().known(CARDS)
+        if not options.allow_empty:
+            require_input(staged, cards)
+        counts.update(load_and_balance(warehouse, staged, cards, order)._asdict())
+
+    def report() -> None:
+        if options.incremental:
+            publish_added_hits(warehouse, report_date, options.rules)
+        else:
+            publish_report(warehouse, ReportSettings(report_date, options.rules, first_day=options.first_day))
 
     actions = {
         "tables": warehouse.create_tables,
@@ -134,22 +145,35 @@ def _run(warehouse: Warehouse, stage: Callable, choose: Callable, report_date: d
         "dimensions": lambda: _merge_dimensions(warehouse),
         "transaction_facts": append_transactions,
         "blacklist_facts": lambda: load_blacklist(warehouse, warehouse.staged(BLACKLIST)),
-        "report": lambda: publish_report(warehouse, settings),
-        "cleanup": warehouse.clear_staging,
+        "report": report,
+        "cleanup": lambda: _close(warehouse, report_date, "loaded", counts),
     }
     for step in STEPS[: STEPS.index(options.stop_after) + 1]:
         started = time.monotonic()
-        actions[step]()
+        try:
+            with passing_spills(warehouse.spark):
+                actions[step]()
+        except Exception as error:
+            if step not in ("tables", "cleanup"):
+                outcome = "empty_input" if isinstance(error, EmptyInputError) else f"{step}_failed"
+                _close(warehouse, report_date, outcome, counts or {"staged": warehouse.staged(TRANSACTIONS).count()})
+            raise
         log.info("Load for %s: %s done in %.1f s", report_date, step, time.monotonic() - started)
+    if options.incremental:
+        return read_added_hits(warehouse).where(f"report_dt = {literal(report_date)}")
     return read_reports(warehouse, report_date)
 
 
+def _close(warehouse: Warehouse, report_date: date, outcome: str, counts: Mapping[str, int]) -> None:
+    """Record how the load ended and what became of its transactions, and empty all staging tables."""
+    log.info("Load for %s: %s, transactions %s", report_date, outcome, dict(counts))
+    values = {"report_dt": report_date, "outcome": outcome, **{f"transactions_{fate}": n for fate, n in counts.items()}}
+    entry = warehouse.spark.sql(f"SELECT {', '.join(f'{literal(value)} AS {name}' for name, value in values.items())}")
+    together(warehouse.spark, lambda: warehouse.table(LOAD_LOG).append(entry), warehouse.clear_staging)
+
+
 def _merge_dimensions(warehouse: Warehouse) -> None:
     def merge(spec: DeliverySpec) -> None:
         warehouse.dimension(DIMENSIONS[spec]).merge(warehouse.staged(spec))
 
     for_each(warehouse.spark, DIMENSIONS, merge)
-
-
-def _first_delivered(staged: DataFrame) -> DataFrame:
-    return first_per_key(staged, [TRANSACTIONS.key], ["batch_date"])

@@ -15,6 +15,9 @@ from cardwarden.warehouse.partial_refresh import EVENT_DAY, RefreshScope
 from cardwarden.warehouse.store import Warehouse
 from cardwarden.warehouse.tables import TableSpec
 
+# A timed hit depends only on its client's operations within this time of it.
+REACH_SECONDS = max(CITY_LIMIT_SECONDS, GUESSING_LIMIT_SECONDS)
+
 TIMED_HITS = TableSpec(
     "timed_hits",
     (
@@ -35,7 +38,7 @@ def rebuild_timed_hits(warehouse: Warehouse, records: Records, operations: DataF
     together(
         warehouse.spark,
         lambda: load_transactions(warehouse, operations, records.known(CARDS), allow_empty=True),
-        lambda: table.replace(materialize(_timed_hits(with_client(operations, records), records))),
+        lambda: table.replace(materialize(timed_hits(with_client(operations, records), records))),
     )
 
 
@@ -44,15 +47,15 @@ def add_delivery(warehouse: Warehouse, records: Records, delivery: DataFrame) ->
 
     Only the delivery's own clients are looked at, on the days within an hour of their new operations.
     """
-    reach = max(CITY_LIMIT_SECONDS, GUESSING_LIMIT_SECONDS)
+    arrivals = with_client(delivery.select("card_num", "transaction_date"), records)
     scope, _ = together(
         warehouse.spark,
-        lambda: RefreshScope(with_client(delivery.select("card_num", "transaction_date"), records), "client_id", reach),
+        lambda: RefreshScope(arrivals, "client_id", REACH_SECONDS),
         lambda: load_transactions(warehouse, delivery, records.known(CARDS), allow_empty=True),
     )
     table = warehouse.table(TIMED_HITS)
     nearby = with_client(warehouse.records().operations.where(scope.context_days), records)
-    hits = materialize(_timed_hits(scope.context(nearby), records))
+    hits = materialize(timed_hits(scope.context(nearby), records))
     identity = ("event_type", "transaction_id", "later_transaction_id", "event_dt")
     old, new = (scope.inside(rows).select(*identity) for rows in (scope.stored(table), hits))
     changes = materialize(came_and_went(old, new, came="added", went="withdrawn"))
@@ -60,7 +63,8 @@ def add_delivery(warehouse: Warehouse, records: Records, delivery: DataFrame) ->
     return changes
 
 
-def _timed_hits(held_operations: DataFrame, records: Records) -> DataFrame:
+def timed_hits(held_operations: DataFrame, records: Records) -> DataFrame:
+    """The hits of both rules among operations with a `client_id`. Only holders and terminals are looked up."""
     visits = held_operations.select("transaction_id", "transaction_date", "client_id", "terminal_id")
     pairs = city_pairs(with_city(visits, records).drop("terminal_id"))
     attempts = with_client(last_attempts(held_operations), records)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.analytics import casework, contagion, enrichment, exposure, identities, patterns, rule_tuning, summaries
 from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.concurrency import for_each
-from cardwarden.queries.common import BUSINESS_DATE, flags, new_warehouse, verdicts
+from cardwarden.queries.common import BUSINESS_DATE, Source, flags, new_warehouse, records_of, verdicts
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.report import flag_operations
 from cardwarden.schemas import BLACKLIST, CLIENTS, TRANSACTIONS
@@ -15,14 +15,14 @@ from cardwarden.scratch import materialize
 from cardwarden.sources.deliveries import Deliveries
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Each operation with its current account, client, terminal and blacklist entry."""
-    return enrichment.with_current_records(Deliveries.from_parquet(spark, data_dir))
+    return enrichment.with_current_records(records_of(spark, source))
 
 
-def enrich_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each operation with the account, client and terminal values of its own day."""
-    return enrichment.with_records_of_the_day(Deliveries.from_parquet(spark, data_dir))
+    return enrichment.with_records_of_the_day(records_of(spark, source))
 
 
 def fraud_report_delta(
@@ -34,24 +34,24 @@ def fraud_report_delta(
     return casework.alert_changes(as_of[earlier], as_of[later])
 
 
-def fraud_cases(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_cases(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Each client's flagged operations, grouped into cases."""
-    return casework.cases(flags(spark, data_dir, report_date))
+    return casework.cases(flags(spark, source, report_date))
 
 
-def fraud_summary_totals(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_summary_totals(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Flagged operations by day, rule and city, with all subtotals."""
-    return casework.totals(flags(spark, data_dir, report_date))
+    return casework.totals(flags(spark, source, report_date))
 
 
-def top_risk_clients(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def top_risk_clients(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The ten clients to look at first on each day."""
-    return casework.riskiest_clients(flags(spark, data_dir, report_date))
+    return casework.riskiest_clients(flags(spark, source, report_date))
 
 
-def sample_hits_for_review(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def sample_hits_for_review(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """A weighted sample of flagged operations per rule and day that an auditor can draw again."""
-    return casework.audit_sample(flags(spark, data_dir, report_date))
+    return casework.audit_sample(flags(spark, source, report_date))
 
 
 def rule_precision_recall(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
@@ -59,28 +59,28 @@ def rule_precision_recall(spark: SparkSession, data_dir: str, report_date: date
     return rule_tuning.precision_and_recall(flags(spark, data_dir, report_date), verdicts(spark, data_dir))
 
 
-def rule_time_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_time_limit_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """How many hits the two timed rules would raise under other time limits."""
-    return rule_tuning.hits_by_time_limit(Deliveries.from_parquet(spark, data_dir))
+    return rule_tuning.hits_by_time_limit(records_of(spark, source))
 
 
-def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Each operation's count of recent operations, failures and spending on its card."""
-    operations = Deliveries.from_parquet(spark, data_dir).operations
+    operations = records_of(spark, source).operations
     operations = operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
     return with_recent_activity(materialize(operations)).select(
         "transaction_id", "card_num", "count_1h", "failures_20m", "spent_24h", "seconds_since_previous"
     )
 
 
-def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """What each client with a blacklisted passport has still moved since the listing."""
-    return exposure.moved_since_listing(Deliveries.from_parquet(spark, data_dir))
+    return exposure.moved_since_listing(records_of(spark, source))
 
 
-def expiry_watchlist(spark: SparkSession, data_dir: str, first_day: date = BUSINESS_DATE) -> DataFrame:
+def expiry_watchlist(spark: SparkSession, source: Source, first_day: date = BUSINESS_DATE) -> DataFrame:
     """The passports and contracts that end within thirty days, with the activity under them."""
-    return exposure.expiring_documents(Deliveries.from_parquet(spark, data_dir), first_day)
+    return exposure.expiring_documents(records_of(spark, source), first_day)
 
 
 def common_point_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.active_cards(warehouse)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated typical and extreme amounts by operation type and outcome."""
-    return summaries.amount_quantiles(Deliveries.from_parquet(spark, data_dir).operations)
+    return summaries.amount_quantiles(records_of(spark, source).operations)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +133,14 @@ def approx_blacklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.screen_against_digest(warehouse, deliveries.current(CLIENTS))
 
 
-def rapid_cash_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rapid_cash_withdrawals(spark: SparkSession, source: Source) -> DataFrame:
     """Three successful withdrawals on one card within half an hour."""
-    return patterns.rapid_withdrawals(Deliveries.from_parquet(spark, data_dir).operations)
+    return patterns.rapid_withdrawals(records_of(spark, source).operations)
 
 
-def refunds_above_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def refunds_above_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The cards that a terminal has refunded more than they paid there."""
-    return patterns.uncovered_refunds(Deliveries.from_parquet(spark, data_dir).operations)
+    return patterns.uncovered_refunds(records_of(spark, source).operations)
 
 
 def unlisted_terminal_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.errors import LoadError
 from cardwarden.queries import analysis, fraud, history, ingestion, models, quality, runs, storage, streams
+from cardwarden.queries.common import Source
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job
@@ -13,3 +16,28 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def reads_warehouses(job: Callable) -> bool:
+    """Whether the job also takes a warehouse in place of an archive folder."""
+    return Source in inspect.get_annotations(job).values()
+
+
+def date_arguments(job: Callable, days: Sequence[date]) -> dict:
+    """Give a job its dates, oldest first: all to a parameter that takes several, or else one to each."""
+    wanted = _date_parameters(job)
+    if not wanted or Sequence[date] in wanted.values():
+        return dict.fromkeys(wanted, days)
+    if len(days) != len(wanted):
+        raise LoadError(f"{job.__name__} takes {len(wanted)} dates: {', '.join(wanted)}")
+    return dict(zip(wanted, days))
+
+
+def describe(job: Callable) -> str:
+    """The job's name, a star if it reads warehouses, its dates and its purpose."""
+    heading = " ".join([job.__name__ + "*" * reads_warehouses(job), *map(str.upper, _date_parameters(job))])
+    return f"{heading}\n    {inspect.getdoc(job).splitlines()[0]}"
+
+
+def _date_parameters(job: Callable) -> dict:
+    return {name: kind for name, kind in inspect.get_annotations(job).items() if kind in (date, Sequence[date])}

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.times import day_text
+from cardwarden.records import Records
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.report import flag_operations
 from cardwarden.scratch import new_folder
@@ -15,6 +16,9 @@ from cardwarden.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a job that needs only records can read: an archive folder, or a warehouse.
+Source = str | Warehouse
+
 # The business date that jobs load and report on unless they are given another.
 BUSINESS_DATE = date(2021, 3, 1)
 
@@ -29,6 +33,10 @@ FACT_COLUMNS = ("transaction_id", "transaction_date", "amount", "card_num", "ter
 VALID_DAYS = (f"{day_text('effective_from')} AS effective_from", f"{day_text('effective_to')} AS effective_to")
 
 
+def records_of(spark: SparkSession, source: Source) -> Records:
+    return source.records() if isinstance(source, Warehouse) else Deliveries.from_parquet(spark, source)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
@@ -60,6 +68,6 @@ def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_verdicts(spark, f"{data_dir}/fraud_labels.parquet")
 
 
-def flags(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
+def flags(spark: SparkSession, source: Source, report_date: date) -> DataFrame:
     """All operations with the four rules' flags."""
-    return flag_operations(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))
+    return flag_operations(records_of(spark, source), ReportSettings(report_date))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.sql import literal
 from cardwarden.plans.timed_hits import add_delivery, rebuild_timed_hits
-from cardwarden.queries.common import BUSINESS_DATE, FIRST_RUN_END, new_warehouse
+from cardwarden.queries.common import BUSINESS_DATE, FIRST_RUN_END, Source, new_warehouse, records_of
 from cardwarden.rules.cities import city_hits, city_pairs_on_the_day
 from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.documents import bad_documents_on_the_day, document_hits, legacy_passport_hits
@@ -21,57 +21,57 @@ STANDARD_RULES = (Rule.PASSPORT, Rule.CONTRACT, Rule.AMOUNT_GUESSING)
 
 
 def fraud_report(
-    spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE, rules: Sequence[Rule] = STANDARD_RULES
+    spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Store the hits of the chosen rules as the report of a date, and return it."""
-    warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir).prepared()
-    store_report(warehouse, report_hits(deliveries, ReportSettings(report_date, tuple(rules))), report_date)
+    warehouse, records = new_warehouse(spark), records_of(spark, source).prepared()
+    store_report(warehouse, report_hits(records, ReportSettings(report_date, tuple(rules))), report_date)
     return read_reports(warehouse, report_date)
 
 
-def fraud_passport(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_passport(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The operations of clients whose passport is blacklisted or has expired."""
-    return document_hits(Deliveries.from_parquet(spark, data_dir), report_date, [Rule.PASSPORT])
+    return document_hits(records_of(spark, source), report_date, [Rule.PASSPORT])
 
 
-def fraud_contract(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_contract(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The operations on accounts whose contract has expired."""
-    return document_hits(Deliveries.from_parquet(spark, data_dir), report_date, [Rule.CONTRACT])
+    return document_hits(records_of(spark, source), report_date, [Rule.CONTRACT])
 
 
-def fraud_different_cities(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_different_cities(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The pairs of one client's operations in different cities within an hour."""
-    return city_hits(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))
+    return city_hits(records_of(spark, source), ReportSettings(report_date))
 
 
-def fraud_amount_guessing(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_amount_guessing(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Three failures with falling amounts and then a success, on one card within twenty minutes."""
-    return guessing_hits(Deliveries.from_parquet(spark, data_dir), ReportSettings(report_date))
+    return guessing_hits(records_of(spark, source), ReportSettings(report_date))
 
 
-def fraud_passport_legacy_audit(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
+def fraud_passport_legacy_audit(spark: SparkSession, source: Source, report_date: date = BUSINESS_DATE) -> DataFrame:
     """The hits of the earlier, too broad passport test, and which of them the present rule confirms."""
-    return legacy_passport_hits(Deliveries.from_parquet(spark, data_dir), report_date)
+    return legacy_passport_hits(records_of(spark, source), report_date)
 
 
-def falling_amounts_before_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def falling_amounts_before_success(spark: SparkSession, source: Source) -> DataFrame:
     """Three falling amounts before a success, whatever their results and however far apart."""
-    return falling_amounts(Deliveries.from_parquet(spark, data_dir).operations)
+    return falling_amounts(records_of(spark, source).operations)
 
 
-def amount_guessing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_guessing_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Whole amount-guessing episodes of any length, with the amount finally obtained."""
-    return guessing_episodes(Deliveries.from_parquet(spark, data_dir).operations)
+    return guessing_episodes(records_of(spark, source).operations)
 
 
-def fraud_documents_at_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_documents_at_event_date(spark: SparkSession, source: Source) -> DataFrame:
     """The operations whose passport or contract was already bad on the day they were made."""
-    return bad_documents_on_the_day(Deliveries.from_parquet(spark, data_dir))
+    return bad_documents_on_the_day(records_of(spark, source))
 
 
-def fraud_cities_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_cities_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Two-city pairs by the holders and terminal locations of the day."""
-    return city_pairs_on_the_day(Deliveries.from_parquet(spark, data_dir))
+    return city_pairs_on_the_day(records_of(spark, source))
 
 
 def fraud_mart_refresh(

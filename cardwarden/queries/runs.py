@@ -1,13 +1,15 @@
 """Whole loads, from deliveries to stored reports."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.plans.loads import LoadOptions, backfill_archive, backfill_files, load_day
+from cardwarden.plans.withdrawal import withdraw
 from cardwarden.queries.common import BUSINESS_DATE, LANDED_DATES, new_warehouse, restored_landing_zone
+from cardwarden.rules.definitions import ReportSettings
 from cardwarden.schemas import DELIVERED_TABLES
 from cardwarden.sources.deliveries import Deliveries, batch_dates
 from cardwarden.warehouse.mart import read_reports
@@ -23,9 +25,7 @@ def run_daily(spark: SparkSession, data_dir: str, business_date: date = BUSINESS
 def run_backfill(spark: SparkSession, data_dir: str, report_date: date = BUSINESS_DATE) -> DataFrame:
     """Load every delivered date of all six tables in one run, and return the stored report."""
     deliveries = Deliveries.from_parquet(spark, data_dir)
-    delivered_on = (deliveries.raw(spec).select("batch_date") for spec in DELIVERED_TABLES)
-    days = batch_dates(reduce(DataFrame.union, delivered_on))
-    return backfill_archive(new_warehouse(spark), deliveries, days, report_date)
+    return backfill_archive(new_warehouse(spark), deliveries, _delivery_dates(deliveries), report_date)
 
 
 def run_backfill_files(spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES) -> DataFrame:
@@ -50,3 +50,29 @@ def run_resume_after_stop(spark: SparkSession, data_dir: str, days: Sequence[dat
             run(day, LoadOptions(stop_after="transaction_facts"))
         run(day, LoadOptions())
     return read_reports(Warehouse(spark, location))
+
+
+def run_daily_incremental_report(spark: SparkSession, data_dir: str, days: Sequence[date] = LANDED_DATES) -> DataFrame:
+    """Backfill the history before some dates, load these in turn, and return the hits that each one adds.
+
+    All daily loads use the first date's bank extract.
+    """
+    warehouse, options = new_warehouse(spark), LoadOptions(incremental=True)
+    landing, deliveries = restored_landing_zone(spark, data_dir), Deliveries.from_parquet(spark, data_dir)
+    eve = days[0] - timedelta(1)
+    backfill_archive(warehouse, deliveries, _delivery_dates(deliveries.until(eve)), eve, options)
+    return reduce(DataFrame.union, [load_day(warehouse, landing, deliveries, day, days[0], options) for day in days])
+
+
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, withdrawn_date: date = date(2021, 2, 22), report_date: date = BUSINESS_DATE
+) -> DataFrame:
+    """Load every delivered date, take one of them back out, and return the stored rows that this changes."""
+    warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
+    backfill_archive(warehouse, deliveries, _delivery_dates(deliveries), report_date)
+    return withdraw(warehouse, deliveries, withdrawn_date, ReportSettings(report_date))
+
+
+def _delivery_dates(deliveries: Deliveries) -> list[date]:
+    delivered_on = (deliveries.raw(spec).select("batch_date") for spec in DELIVERED_TABLES)
+    return batch_dates(reduce(DataFrame.union, delivered_on))

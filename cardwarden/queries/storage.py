@@ -1,12 +1,14 @@
-"""Creating, appending to and upserting stored tables."""
+"""Creating, appending to, upserting and keeping up stored tables."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.concurrency import together
-from cardwarden.functions.sql import literal
+from cardwarden.errors import ConstraintError
+from cardwarden.functions.sql import literal, one_of
 from cardwarden.operators.upsert import collapse_updates
 from cardwarden.queries.common import (
     BUSINESS_DATE,
@@ -15,24 +17,30 @@ from cardwarden.queries.common import (
     inherited_terminal_versions,
     new_warehouse,
 )
-from cardwarden.schemas import BLACKLIST, CARDS, CLIENTS, TERMINALS, Field
+from cardwarden.schemas import BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, Field
 from cardwarden.scratch import materialize
-from cardwarden.sources.deliveries import Deliveries, batch_dates
-from cardwarden.warehouse.facts import load_blacklist, load_transactions
+from cardwarden.sources.deliveries import DELIVERY_ORDER, Deliveries, batch_dates
+from cardwarden.streaming.replay import even_groups
+from cardwarden.warehouse.facts import fact_tables, load_and_balance, load_blacklist, load_transactions
 from cardwarden.warehouse.keyed_tables import KeyedTable
 from cardwarden.warehouse.layout import DIMENSIONS, FACT_BLACKLIST, FACT_TRANSACTIONS, STAGING
+from cardwarden.warehouse.mending import RECOVERED, reprocess_transactions
 from cardwarden.warehouse.parking import park_and_release, parking_log
-from cardwarden.warehouse.quarantine import quarantine_invalid
+from cardwarden.warehouse.quarantine import append_or_set_aside, quarantine_invalid
+from cardwarden.warehouse.table_constraints import NOT_ALLOWED
+from cardwarden.warehouse.tables import TableSpec
+from cardwarden.warehouse.upkeep import TARGET_FILE_BYTES, keep_up
 
 
 def create_and_clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the tables, create them again, clear staging, and count rows before and after that."""
     warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
+    terminals = warehouse.table(DIMENSIONS[TERMINALS].table)
     warehouse.create_tables()
     together(
         spark,
         *(partial(warehouse.table(table).replace, deliveries.kept(spec)) for spec, table in STAGING.items()),
-        partial(warehouse.table(DIMENSIONS[TERMINALS].table).append, inherited_terminal_versions(spark, data_dir)),
+        partial(terminals.append_unchecked, inherited_terminal_versions(spark, data_dir)),
     )
     warehouse.create_tables()
     before = materialize(warehouse.row_counts()).toDF("table_name", "rows_before")
@@ -98,3 +106,63 @@ def upsert_client_documents(
     table.upsert(deliveries.on([stored_extract]).kept(CLIENTS), documents)
     outcomes = table.upsert(deliveries.on([new_extract]).kept(CLIENTS), documents)
     return table.read().join(outcomes, table.keys)
+
+
+def append_with_constraints(
+    spark: SparkSession, data_dir: str, versions_from: date = date(2020, 9, 1), lists_after: date = date(2021, 2, 15)
+) -> DataFrame:
+    """Offer newer terminal versions and blacklist entries to tables that inherit the older, and tell each row's fate.
+
+    A batch is offered whole first. If that is refused, its sound rows are stored and the others set aside.
+    """
+    warehouse = new_warehouse(spark)
+
+    def offer(spec: TableSpec, rows: DataFrame, is_offered: str, order: Sequence[str]) -> DataFrame:
+        inherited, offered = rows.where(f"({is_offered}) IS NOT TRUE"), rows.where(is_offered)
+        warehouse.table(spec).create(inherited)
+        try:
+            warehouse.table(spec).append(offered)
+            refused, status = False, "'stored'"
+        except ConstraintError:
+            offered = append_or_set_aside(warehouse, spec, offered, order)
+            refused, status = True, f"coalesce(replace(violation.kind, '{NOT_ALLOWED}', 'bad_flag'), 'stored')"
+        row = (f"'{spec.name}' AS table_name", f"string({order[-1]}) AS row_key", f"{refused} AS batch_refused")
+        return inherited.selectExpr(*row, "'inherited' AS status").union(offered.selectExpr(*row, status))
+
+    versions, entries = inherited_terminal_versions(spark, data_dir), Deliveries.from_parquet(spark, data_dir)
+    entries = entries.valid(BLACKLIST).withColumnRenamed("entry_date", "blacklist_date")
+    new_version, new_entry = f"effective_from >= {literal(versions_from)}", f"batch_date > {literal(lists_after)}"
+    of_versions, of_entries = together(
+        spark,
+        lambda: offer(DIMENSIONS[TERMINALS].table, versions, new_version, ["version_id"]),
+        lambda: offer(FACT_BLACKLIST, entries, new_entry, DELIVERY_ORDER),
+    )
+    return of_versions.union(of_entries)
+
+
+def archive_and_compact_facts(
+    spark: SparkSession,
+    data_dir: str,
+    first_live_day: date = date(2021, 2, 22),
+    upkeep_date: date = date(2021, 2, 24),
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Load facts in three runs, archive the old days and compact, offer all dates again, and return both tables."""
+    warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
+    operations, cards = materialize(deliveries.operations), deliveries.known(CARDS)
+    for days in even_groups(batch_dates(deliveries.until(upkeep_date).raw(TRANSACTIONS)), 3):
+        load_transactions(warehouse, operations.where(one_of("batch_date", days)), cards, allow_empty=True)
+    keep_up(warehouse, first_live_day, target_file_bytes)
+    load_transactions(warehouse, operations, cards)
+    live, archive = (table.read().select(*FACT_COLUMNS) for table in fact_tables(warehouse))
+    return live.selectExpr("*", "'live' AS stored_in").union(archive.selectExpr("*", "'archive'"))
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the facts, mend the transactions that were quarantined, and tell which of them are recovered."""
+    warehouse, deliveries = new_warehouse(spark), Deliveries.from_parquet(spark, data_dir)
+    quarantine_invalid(warehouse, deliveries.raw(TRANSACTIONS), TRANSACTIONS)
+    load_and_balance(warehouse, deliveries.first(TRANSACTIONS), deliveries.known(CARDS))
+    stored = (f"IF(status = '{RECOVERED}', {column}, NULL) AS {column}" for column in FACT_COLUMNS[1:4])
+    judged = reprocess_transactions(warehouse, deliveries.known(CARDS))
+    return judged.selectExpr("row_id", "transaction_id", "status", *stored)

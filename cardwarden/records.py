@@ -1,16 +1,18 @@
 """The view of the bank that fraud rules and analyses work on."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from copy import copy
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.concurrency import for_each
+from cardwarden.concurrency import for_each, together
 from cardwarden.operators.lookup import lookup
+from cardwarden.operators.timelines import follow, timeline
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, DeliverySpec
-from cardwarden.scratch import spill
+from cardwarden.scratch import materialize, spill
 
 CLIENT_DETAILS = ("last_name", "first_name", "patronymic", "passport_num", "passport_valid_to", "phone")
 
@@ -22,7 +24,7 @@ _HOLDER_COLUMNS = {
 
 
 class Records(ABC):
-    """Operations, the blacklist and the current state of each card, account, client and terminal.
+    """Operations, the blacklist, and the present and past of each card, account, client and terminal.
 
     `Deliveries` derives them from raw deliveries and `StoredRecords` reads them from a warehouse, so
     the same rule runs on either.
@@ -42,6 +44,21 @@ class Records(ABC):
         changed.operations = operations
         return changed
 
+    def latest(self) -> Self:
+        """The records as they stand now. What the result works out is not kept in these."""
+        return copy(self)
+
+    def with_fixed_holders(self) -> Self:
+        """These records with the holders worked out now, for a stream that would else do so on each arrival."""
+        fixed = copy(self)
+        fixed.holders = self.holders
+        return fixed
+
+    @property
+    def traffic(self) -> DataFrame:
+        """`card_num` and `terminal_id` of about all operations, by a plain scan, from which joins learn hot keys."""
+        return self.operations.select("card_num", "terminal_id")
+
     @abstractmethod
     def _all_operations(self) -> DataFrame:
         """The operations of this source."""
@@ -59,6 +76,10 @@ class Records(ABC):
     def known(self, spec: DeliverySpec) -> DataFrame:
         """The keys of a table, perhaps repeated. Cheaper than `current`."""
 
+    @abstractmethod
+    def snapshots(self, spec: DeliverySpec) -> DataFrame:
+        """The values of each key of a table from each `batch_date` on, with one row per key and date."""
+
     @cached_property
     def holders(self) -> DataFrame:
         """Each card with its current account and client. A card with a broken link has no row."""
@@ -70,3 +91,23 @@ class Records(ABC):
     def terminals(self) -> DataFrame:
         """Where each terminal stands now."""
         return self.current(TERMINALS).selectExpr(*TERMINALS.columns)
+
+    def timeline(self, spec: DeliverySpec, columns: Sequence[str]) -> DataFrame:
+        """The values that each key of a table had on every day."""
+        return timeline(self.snapshots(spec), spec.key, columns)
+
+    def account_timeline(self, account_columns: Sequence[str] = ()) -> DataFrame:
+        """Each card's `account_id` and that account's `client_id` and chosen columns on every day."""
+        accounts = self.timeline(ACCOUNTS, ["client_id", *account_columns])
+        return follow(self.timeline(CARDS, ["account_id"]), accounts, "account_id")
+
+    def holder_timeline(self, account_columns: Sequence[str] = (), client_columns: Sequence[str] = ()) -> DataFrame:
+        """`account_timeline` with the client's chosen columns, and `has_holder` once the client exists."""
+        clients = self.snapshots(CLIENTS).selectExpr("*", "true AS has_holder")
+        details = timeline(clients, "client_id", ["has_holder", *client_columns])
+        return follow(self.account_timeline(account_columns), details, "client_id")
+
+    def prepared(self) -> Self:
+        """These records with operations and holders worked out now, for a job that reads them repeatedly."""
+        operations, _ = together(self.spark, lambda: materialize(self.operations), lambda: self.holders)
+        return self.with_operations(operations)

@@ -8,17 +8,16 @@ from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import CLIENTS, TERMINALS
-from cardwarden.sources.deliveries import Deliveries
 
 
-def with_client(operations: DataFrame, records: Records) -> DataFrame:
+def with_client(operations: DataFrame, records: Records, like: DataFrame | None = None) -> DataFrame:
     """Add the holder's `client_id`, dropping operations that have no holder."""
-    return lookup(operations, records.holders.select("card_num", "client_id"), ["card_num"])
+    return lookup(operations, records.holders.select("card_num", "client_id"), ["card_num"], like=like)
 
 
-def with_city(operations: DataFrame, records: Records, how: str = "inner") -> DataFrame:
+def with_city(operations: DataFrame, records: Records, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
     """Add the current `terminal_city`. With 'left', operations at unknown terminals stay."""
-    return lookup(operations, records.terminals.select("terminal_id", "terminal_city"), ["terminal_id"], how)
+    return lookup(operations, records.terminals.select("terminal_id", "terminal_city"), ["terminal_id"], how, like)
 
 
 def city_pairs(visits: DataFrame, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
@@ -32,25 +31,25 @@ def city_hits(records: Records, settings: ReportSettings) -> DataFrame:
     Names and addresses are joined to the few pairs and not carried through the search.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num", "terminal_id")
-    visits = with_city(with_client(operations, records).drop("card_num"), records)
-    pairs = city_pairs(visits, settings.city_limit_seconds)
+    held = with_client(operations, records, like=records.traffic).drop("card_num")
+    found = pairs = city_pairs(with_city(held, records, like=records.traffic), settings.city_limit_seconds)
     addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
     terminals = records.terminals.select("terminal_id", "terminal_address")
     for terminal, address in addresses.items():
-        pairs = lookup(pairs, terminals.toDF(terminal, address), [terminal])
-    pairs = lookup(pairs, records.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS), ["client_id"])
+        pairs = lookup(pairs, terminals.toDF(terminal, address), [terminal], like=found)
+    pairs = lookup(pairs, records.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS), ["client_id"], like=found)
     return as_hits(pairs, Rule.DIFFERENT_CITIES.label, settings.report_date, *addresses.values())
 
 
-def city_pairs_on_the_day(deliveries: Deliveries, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
+def city_pairs_on_the_day(records: Records, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
     """Pairs by who held the card and where the terminal stood on the day, so later moves raise no alarm."""
-    operations = deliveries.operations.selectExpr(
+    operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", "card_num", "terminal_id"
     )
-    holders = deliveries.holder_timeline().where("has_holder").select("card_num", "client_id", "since", "until")
-    places = deliveries.timeline(TERMINALS, ["terminal_city"]).where("terminal_city IS NOT NULL")
+    holders = records.holder_timeline().where("has_holder").select("card_num", "client_id", "since", "until")
+    places = records.timeline(TERMINALS, ["terminal_city"]).where("terminal_city IS NOT NULL")
     held = values_on(operations, holders, "card_num", "transaction_day", "inner")
-    visits = values_on(held, places, "terminal_id", "transaction_day", "inner")
+    visits = values_on(held, places, "terminal_id", "transaction_day", "inner", like=operations)
     return city_pairs(visits.drop("card_num", "terminal_id", "transaction_day"), limit_seconds).selectExpr(
         "transaction_id",
         "later_transaction_id",

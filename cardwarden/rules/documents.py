@@ -11,7 +11,6 @@ from cardwarden.operators.lookup import lookup
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import Records
 from cardwarden.rules.definitions import Rule, as_hits
-from cardwarden.sources.deliveries import Deliveries
 
 DOCUMENT_RULES = (Rule.PASSPORT, Rule.CONTRACT)
 
@@ -33,6 +32,12 @@ def with_blacklist_date(people: DataFrame, blacklist: DataFrame, how: str = "lef
     return lookup(people, blacklist.selectExpr("passport AS passport_num", "blacklist_date"), ["passport_num"], how)
 
 
+def judged_papers(records: Records, report_date: date) -> DataFrame:
+    """Each card's `client_id`, and one boolean per document rule, named `Rule.flag`."""
+    flags = (f"{breaks(rule, report_date)} AS {rule.flag}" for rule in DOCUMENT_RULES)
+    return with_blacklist_date(records.holders, records.blacklist).selectExpr("card_num", "client_id", *flags)
+
+
 def barred_cards(records: Records, report_date: date, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
     """Each card with its holder, once for the `event_type` of each document rule that the holder breaks."""
     holders = with_blacklist_date(records.holders, records.blacklist) if Rule.PASSPORT in rules else records.holders
@@ -45,7 +50,7 @@ def document_hits(records: Records, report_date: date, rules: Sequence[Rule] = D
     The verdict is reached per card, so both rules together cost one selective join of the operations.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num")
-    barred = lookup(operations, barred_cards(records, report_date, rules), ["card_num"])
+    barred = lookup(operations, barred_cards(records, report_date, rules), ["card_num"], like=records.traffic)
     return as_hits(barred, "event_type", report_date)
 
 
@@ -60,18 +65,18 @@ def legacy_passport_hits(records: Records, report_date: date) -> DataFrame:
         .selectExpr("card_num", "passport_num AS passport", f"{breaks(Rule.PASSPORT, report_date)} AS confirmed")
     )
     operations = records.operations.selectExpr("transaction_id", "transaction_date AS event_dt", "card_num")
-    return lookup(operations, suspects, ["card_num"]).drop("card_num")
+    return lookup(operations, suspects, ["card_num"], like=records.traffic).drop("card_num")
 
 
-def bad_documents_on_the_day(deliveries: Deliveries) -> DataFrame:
+def bad_documents_on_the_day(records: Records) -> DataFrame:
     """Operations whose papers were already bad when they were made, by the records of that day.
 
     Unlike `document_hits`, a row never changes through a later expiry, renewal or change of owner.
     """
-    papers = deliveries.holder_timeline(["valid_to"], ["passport_num", "passport_valid_to"]).where("has_holder")
-    operations = deliveries.operations.selectExpr("transaction_id", "transaction_date", "transaction_day", "card_num")
+    papers = records.holder_timeline(["valid_to"], ["passport_num", "passport_valid_to"]).where("has_holder")
+    operations = records.operations.selectExpr("transaction_id", "transaction_date", "transaction_day", "card_num")
     return (
-        values_on(operations, with_blacklist_date(papers, deliveries.blacklist), "card_num", "transaction_day", "inner")
+        values_on(operations, with_blacklist_date(papers, records.blacklist), "card_num", "transaction_day", "inner")
         .selectExpr(
             "transaction_id",
             "transaction_date AS event_dt",

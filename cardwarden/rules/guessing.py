@@ -22,6 +22,11 @@ _THEN_SUCCEEDS = f"lead(is_success) {_IN_ORDER}"
 _FAILS_THRICE = f"NOT (is_success OR lag(is_success) {_IN_ORDER} OR lag(is_success, 2) {_IN_ORDER})"
 
 
+def guessing_lanes(operations: DataFrame) -> DataFrame:
+    """Lanes in which an operation sees the two before it and the one after it, whatever the time limit."""
+    return neighbour_lanes(operations, _CARD, _ORDER, back=2, ahead=1)
+
+
 def mark_last_attempts(
     operations: DataFrame, limit_seconds: int = GUESSING_LIMIT_SECONDS, require_failed: bool = True
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def mark_last_attempts(
     attempts = _as_attempts(operations)
     duration = f"lead(second) {_IN_ORDER} - lag(second, 2) {_IN_ORDER}"
     pattern = f"{_FAILS_THRICE if require_failed else 'true'} AND {_FALLS_TWICE} AND {_THEN_SUCCEEDS}"
-    marked = time_lanes(attempts, _CARD, "second", back=limit_seconds, ahead=limit_seconds).selectExpr(
+    marked = guessing_lanes(attempts).selectExpr(
         "*",
         f"{pattern} AND {duration} <= {limit_seconds} AS _is_hit",
         f"{duration} AS _duration",
@@ -58,13 +63,14 @@ def last_attempts(
 def guessing_hits(records: Records, settings: ReportSettings) -> DataFrame:
     """One hit per pattern on a card with a holder, dated at the last failure."""
     attempts = last_attempts(records.operations, settings.guessing_limit_seconds, settings.require_failed)
-    return as_hits(lookup(attempts, records.holders, _CARD), Rule.AMOUNT_GUESSING.label, settings.report_date)
+    held = lookup(attempts, records.holders, _CARD, like=records.traffic)
+    return as_hits(held, Rule.AMOUNT_GUESSING.label, settings.report_date)
 
 
 def falling_amounts(operations: DataFrame) -> DataFrame:
     """The looser pattern: the last of three falling amounts before a success, with any results and no time limit."""
     attempts = _as_attempts(operations.selectExpr(*_ATTEMPT)).drop("second")
-    compared = neighbour_lanes(attempts, _CARD, _ORDER, back=2, ahead=1).selectExpr(
+    compared = guessing_lanes(attempts).selectExpr(
         "*",
         f"lag(amount) {_IN_ORDER} AS previous_amount",
         f"lag(amount, 2) {_IN_ORDER} AS second_previous_amount",

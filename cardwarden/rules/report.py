@@ -14,7 +14,7 @@ from cardwarden.operators.pairs import count_unlike_partners
 from cardwarden.records import Records
 from cardwarden.rules.cities import city_hits, with_city
 from cardwarden.rules.definitions import ReportSettings, Rule
-from cardwarden.rules.documents import DOCUMENT_RULES, breaks, document_hits, with_blacklist_date
+from cardwarden.rules.documents import DOCUMENT_RULES, document_hits, judged_papers
 from cardwarden.rules.guessing import guessing_hits, mark_last_attempts
 
 ANY_FLAG = f"({' OR '.join(rule.flag for rule in Rule)})"
@@ -44,11 +44,9 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
     operations = _needed_for(settings, records).operations.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", "amount", "card_num", "terminal_id", "oper_result"
     )
-    papers = with_blacklist_date(records.holders, records.blacklist).selectExpr(
-        "card_num", "client_id", *(f"{breaks(rule, settings.report_date)} AS {rule.flag}" for rule in DOCUMENT_RULES)
-    )
     marked = mark_last_attempts(operations, settings.guessing_limit_seconds, settings.require_failed)
-    visits = with_city(lookup(marked, papers, ["card_num"], "left"), records, "left")
+    held = lookup(marked, judged_papers(records, settings.report_date), ["card_num"], "left", records.traffic)
+    visits = with_city(held, records, "left", records.traffic)
     limits = [settings.city_limit_seconds]
     counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)
     tests = {

@@ -11,7 +11,8 @@ class Field:
     """A column and what the warehouse demands of it.
 
     `default` is SQL for the value of a column that a batch omits. `generated` is SQL over the row's
-    other columns that is evaluated on every write.
+    other columns that is evaluated on every write. `allowed` and `unique` are checked when rows are
+    appended to a stored table.
     """
 
     name: str
@@ -23,6 +24,8 @@ class Field:
     delivered_type: str | None = None
     default: str | None = None
     generated: str | None = None
+    allowed: tuple = ()
+    unique: bool = False
 
     @property
     def source(self) -> str:

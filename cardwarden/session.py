@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites costs a dozen JVM calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Up to this many paths, such as a date's files or a table's days, are listed without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A daily load generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -5,17 +5,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.concurrency import together
 from cardwarden.dates import DateLike, as_date
 from cardwarden.functions.sql import literal, named, one_of
 from cardwarden.functions.times import day_of
 from cardwarden.operators.constraints import valid_rows
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.guards import require_columns
-from cardwarden.operators.timelines import follow, timeline
 from cardwarden.records import Records
-from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TRANSACTIONS, DeliverySpec
-from cardwarden.scratch import materialize
+from cardwarden.schemas import BLACKLIST, TRANSACTIONS, DeliverySpec
 
 DELIVERY_ORDER = ("batch_date", "row_id")
 
@@ -53,6 +50,10 @@ class Deliveries(Records):
         """Only what had been delivered by the end of `day`."""
         return self._where(f"batch_date <= {literal(as_date(day))}")
 
+    def without(self, day: DateLike) -> "Deliveries":
+        """All but what was delivered on `day`."""
+        return self._where(f"batch_date <> {literal(as_date(day))}")
+
     def _where(self, condition: str) -> "Deliveries":
         return Deliveries(self.spark, lambda spec: self._read(spec).where(condition))
 
@@ -90,25 +91,12 @@ class Deliveries(Records):
     def blacklist(self) -> DataFrame:
         return self.first(BLACKLIST).selectExpr("passport", "entry_date AS blacklist_date")
 
-    def timeline(self, spec: DeliverySpec, columns: Sequence[str]) -> DataFrame:
-        """The values that each key of a table had on every day."""
-        return timeline(self.kept(spec), spec.key, columns)
-
-    def account_timeline(self, account_columns: Sequence[str] = ()) -> DataFrame:
-        """Each card's `account_id` and that account's `client_id` and chosen columns on every day."""
-        accounts = self.timeline(ACCOUNTS, ["client_id", *account_columns])
-        return follow(self.timeline(CARDS, ["account_id"]), accounts, "account_id")
-
-    def holder_timeline(self, account_columns: Sequence[str] = (), client_columns: Sequence[str] = ()) -> DataFrame:
-        """`account_timeline` with the client's chosen columns, and `has_holder` once the client exists."""
-        clients = self.kept(CLIENTS).selectExpr("*", "true AS has_holder")
-        details = timeline(clients, "client_id", ["has_holder", *client_columns])
-        return follow(self.account_timeline(account_columns), details, "client_id")
-
-    def prepared(self) -> "Deliveries":
-        """These deliveries with operations and holders worked out now, for a job that reads them repeatedly."""
-        operations, _ = together(self.spark, lambda: materialize(self.operations), lambda: self.holders)
-        return self.with_operations(operations)
+    @property
+    def traffic(self) -> DataFrame:
+        return self.raw(TRANSACTIONS).selectExpr("card_num", "terminal AS terminal_id")
+
+    def snapshots(self, spec: DeliverySpec) -> DataFrame:
+        return self.kept(spec)
 
 
 def batch_dates(rows: DataFrame) -> list:

@@ -30,8 +30,8 @@ class FeedContent(NamedTuple):
     """What was read from a feed's files.
 
     `rows` has the delivered columns of the readable files, with `object_key`, `batch_date` and
-    `row_id`, the number of the line or sheet row. `files` has the key and date of each file that has
-    bytes, and its `problem`, null if it is readable.
+    `row_id`, the number of the line or sheet row. `files` has the key and date of each file, and its
+    `problem`, null if it is readable.
     """
 
     rows: DataFrame
@@ -81,10 +81,9 @@ class FeedNaming:
         """SQL for whether an object lies where feed files do."""
         return f"size(split({object_key}, '/')) = {2 if self.per_branch else 1}"
 
-    def glob(self, feed: str, days: Iterable[date] | None = None) -> str:
-        """A pattern that matches at least the feed's file names of these dates, or of all dates."""
-        names = [self.file_name(feed, day) for day in days or ()] or [self.templates[feed].replace("{date}", "*")]
-        return "{" + ",".join(re.sub(r"[^\w.*-]", "*", name) for name in names) + "}"
+    def glob(self, feed: str) -> str:
+        """A pattern that matches at least the feed's file names of all dates."""
+        return re.sub(r"[^\w.*-]", "*", self.templates[feed].replace("{date}", "*"))
 
     def expected_files(self, objects: DataFrame, days: Iterable[date]) -> DataFrame:
         """`folder`, `feed`, `batch_date` and `object_key` of each file that the folders of `objects` owe."""

@@ -1,9 +1,8 @@
 """The landing zone: a folder or bucket into which feed files arrive."""
 
-import threading
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden import folders
-from cardwarden.functions.sql import one_of
+from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
 from cardwarden.sources import object_export, text_files
 from cardwarden.sources.feeds import FEEDS, FeedContent, FeedNaming
@@ -20,7 +19,8 @@ from cardwarden.sources.workbooks import parse_workbooks
 # The exporter travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(object_export)
 
-_LINE_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LINE = ("_metadata.file_path", "_metadata.file_block_start AS split_start", "value")
 
 
 def read_object_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -39,83 +39,84 @@ def lay_out(objects: DataFrame, root: str) -> None:
 
 
 class LandingZone:
-    """The files below `root`, as they are when first listed. An object's key is its path from there."""
+    """The files below `root`. An object's key is its path from there.
 
-    def __init__(self, spark: SparkSession, root: str, naming: FeedNaming | None = None):
+    With `by_header`, the columns of a text file are found by their names, in any order and among others.
+    Whatever is asked about given dates probes their file names in each branch's folder and lists none,
+    so it costs the same however many dates the zone holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, naming: FeedNaming | None = None, by_header: bool = False):
         self.spark = spark
         self.root = folders.qualified(spark, root).rstrip("/")
         self.naming = naming or FeedNaming()
-        self._listing = None
-        self._listing_lock = threading.Lock()
+        self.by_header = by_header
 
     def read(self, feed: str, days: Sequence[date] | None = None) -> FeedContent:
         """Read a feed's files of the given dates, or of all dates."""
         if self.naming.templates[feed].endswith(".xlsx"):
-            workbooks = self._objects.select("_metadata.file_path", "content")
-            return parse_workbooks(self._identify(workbooks, feed, days), FEEDS[feed])
-        return self.parse_lines(self._scan_lines(self.spark.read, feed, days), feed, days)
+            scan = self._scan(self.spark.read.format("binaryFile").schema(_WHOLE_FILES), feed, days)
+            workbooks = scan.select("_metadata.file_path", "content")
+            content = parse_workbooks(self._identify(workbooks, feed), FEEDS[feed])
+        else:
+            scan = self._scan(_as_lines(self.spark.read), feed, days)
+            content = self.parse_lines(scan.selectExpr(*_LINE), feed)
+        listed = self._identify(folders.listed_files(scan).toDF("file_path"), feed).drop("file_path")
+        read = content.files.selectExpr("object_key", "problem", "true AS is_read")
+        problem = "IF(is_read, problem, 'is empty') AS problem"
+        return FeedContent(content.rows, listed.join(read, "object_key", "left").selectExpr(*listed.columns, problem))
 
     def watch_lines(self, feed: str) -> DataFrame:
         """A stream of the lines of a text feed's new files. Each micro-batch suits `parse_lines`."""
-        return self._scan_lines(self.spark.readStream, feed, None)
+        reader = _as_lines(self.spark.readStream).options(**folders.FILES_OF_ANY_AGE)
+        return self._scan(reader, feed, None).selectExpr(*_LINE)
 
-    def parse_lines(self, scan: DataFrame, feed: str, days: Sequence[date] | None = None) -> FeedContent:
-        """The content of a text feed's files, from their scanned lines."""
-        return text_files.parse_lines(scan, FEEDS[feed], lambda splits: self._identify(splits, feed, days))
+    def parse_lines(self, scan: DataFrame, feed: str) -> FeedContent:
+        """The content of a text feed's files, from their scanned lines. Empty files have none and do not show."""
+        return text_files.parse_lines(scan, FEEDS[feed], lambda splits: self._identify(splits, feed), self.by_header)
 
     def unreadable(self, feed: str, content: FeedContent) -> DataFrame:
         """`feed`, `batch_date`, `object_key` and `problem` of the files that `read(feed)` had to leave out."""
-        batch_date = self.naming.date_in_key(feed, "object_key")
-        dated = self.keys.selectExpr(f"'{feed}' AS feed", f"{batch_date} AS batch_date", "object_key")
-        return self.faults(dated.where("batch_date IS NOT NULL"), content.files)
+        faulty = content.files.where("problem IS NOT NULL")
+        return spill(faulty.selectExpr(f"'{feed}' AS feed", "batch_date", "object_key", "problem"))
+
+    def owed(self, days: Sequence[date]) -> DataFrame:
+        """`folder`, `feed`, `batch_date` and `object_key` of each file that the branches owe for these dates."""
+        uris = [f"{uri}/" for uri in folders.subfolder_uris(self.spark, self.root)] if self.naming.per_branch else []
+        branches = self.spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
+        return self.naming.expected_files(self._with_key(branches, "path"), days)
 
     def faults(self, expected: DataFrame, files: DataFrame) -> DataFrame:
-        """The `expected` objects that are missing, empty or unreadable, given the `files` that were read."""
-        problem = "CASE WHEN is_listed IS NULL THEN 'is missing' WHEN is_read IS NULL THEN 'is empty' ELSE problem END"
+        """The `expected` objects that are missing, empty or unreadable, given the `files` that `read` found."""
         return spill(
-            expected.join(self.keys.selectExpr("object_key", "true AS is_listed"), "object_key", "left")
-            .join(files.selectExpr("object_key", "problem", "true AS is_read"), "object_key", "left")
-            .selectExpr(*expected.columns, f"{problem} AS problem")
+            expected.join(files.selectExpr("object_key", "problem", "true AS is_found"), "object_key", "left")
+            .selectExpr(*expected.columns, "IF(is_found, problem, 'is missing') AS problem")
             .where("problem IS NOT NULL")
         )
 
     def inventory(self) -> DataFrame:
         """`object_key`, `size_bytes` and `uploaded_at` of every object. Empty ones have no upload time."""
-        sizes = self._objects.selectExpr(
-            f"{self._object_key('_metadata.file_path')} AS object_key",
-            "length",
-            "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
-        )
-        return self.keys.join(sizes, "object_key", "left").selectExpr(
-            "object_key", "coalesce(length, 0) AS size_bytes", "uploaded_at"
+        objects = self.spark.read.load(folders.verbatim(self.root), "binaryFile", recursiveFileLookup=True)
+        sizes = self._with_key(objects.select("_metadata.file_path", "length", "modificationTime"), "file_path")
+        described = self._with_key(folders.listed_files(objects), "path").join(sizes, "object_key", "left")
+        return described.selectExpr(
+            "object_key", "coalesce(length, 0) AS size_bytes", "CAST(modificationTime AS timestamp_ntz) AS uploaded_at"
         )
 
-    @cached_property
-    def keys(self) -> DataFrame:
-        """Every `object_key`. Scans skip empty files, so the names come from Spark's own file listing."""
-        paths = pa.table({"path": pa.array(self._objects.inputFiles(), pa.string())})
-        return self.spark.createDataFrame(paths).selectExpr(f"{self._object_key('path')} AS object_key")
-
-    @property
-    def _objects(self) -> DataFrame:
-        """One listing, shared by the threads that read the feeds."""
-        with self._listing_lock:
-            if self._listing is None:
-                self._listing = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-            return self._listing
-
-    def _scan_lines(self, reader: DataFrameReader | DataStreamReader, feed: str, days: Sequence | None) -> DataFrame:
-        names = self.naming.glob(feed, days)
-        lines = reader.schema("value string").text(self.root, pathGlobFilter=names, **_LINE_OPTIONS)
-        return lines.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value")
-
-    def _identify(self, files: DataFrame, feed: str, days: Sequence[date] | None) -> DataFrame:
-        """Keep the feed's files by `file_path`, with their keys and dates. On a scan this prunes the listing."""
+    def _scan(self, reader: DataFrameReader | DataStreamReader, feed: str, days: Sequence[date] | None) -> DataFrame:
+        root = folders.verbatim(self.root)
+        reader = reader.option("recursiveFileLookup", True)
+        if days is None:
+            return reader.load(root, pathGlobFilter=self.naming.glob(feed))
+        folder = f"{root}/[^_.]*" if self.naming.per_branch else root
+        patterns = (f"{folder}/{folders.verbatim(self.naming.file_name(feed, day))}" for day in days)
+        return reader.load([pattern for pattern in patterns if folders.has_match(self.spark, pattern)])
+
+    def _identify(self, files: DataFrame, feed: str) -> DataFrame:
+        """Keep the feed's files by `file_path`, with their keys and dates."""
         batch_date = self.naming.date_in_key(feed, self._relative("file_path"))
-        wanted = f"{batch_date} IS NOT NULL" if days is None else one_of(batch_date, days)
-        return files.where(wanted).selectExpr(
-            "*", f"{self._object_key('file_path')} AS object_key", f"{batch_date} AS batch_date"
-        )
+        keyed = self._with_key(files.where(f"{batch_date} IS NOT NULL"), "file_path")
+        return keyed.selectExpr("*", f"{batch_date} AS batch_date")
 
     def _relative(self, uri: str) -> str:
         """The path below the root. Spark spells URIs in several ways, so the root's levels are counted off."""
@@ -124,8 +125,21 @@ class LandingZone:
         encoded = f"regexp_replace({uri}, '^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/', '')"
         return f"url_decode(replace({encoded}, '+', '%2B'))"
 
-    def _object_key(self, uri: str) -> str:
-        """The relative path, with the names restored that `lay_out` had to escape."""
+    def _with_key(self, rows: DataFrame, uri: str) -> DataFrame:
+        """Add `object_key`: the relative path, with the names restored that `lay_out` had to escape or shorten."""
         is_escaped = f"name RLIKE '^{object_export.ESCAPE_MARK}(?:[0-9a-f]{{2}})*+$'"
-        restored = f"name -> IF({is_escaped}, string(unhex(substr(name, 2))), name)"
-        return f"array_join(transform(split({self._relative(uri)}, '/'), {restored}), '/')"
+        restored = f"IF({is_escaped}, string(unhex(substr(name, 2))), name)"
+        names, placed = f"split({self._relative(uri)}, '/')", rows
+        if folders.exists(self.spark, register := f"{self.root}/{object_export.LONG_NAMES}"):
+            entries = self.spark.read.load(f"{folders.verbatim(register)}/{object_export.ESCAPE_MARK}*", "binaryFile")
+            for level in (0, 1):
+                long_names = entries.selectExpr("_metadata.file_name AS stand_in", f"string(content) AS name_{level}")
+                wanted = placed.selectExpr("*", f"get({names}, {level}) AS stand_in")
+                placed = lookup(wanted, long_names, ["stand_in"], "left").drop("stand_in")
+            restored = f"coalesce(get(array(name_0, name_1), level), {restored})"
+        key = f"array_join(transform({names}, (name, level) -> {restored}), '/')"
+        return placed.selectExpr(*rows.columns, f"{key} AS object_key")
+
+
+def _as_lines(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.format("text").schema("value string").option("lineSep", "\n")

@@ -12,11 +12,15 @@ from pyarrow import fs
 # plainly safe is stored as this mark followed by its UTF-8 bytes in hexadecimal.
 ESCAPE_MARK = "~"
 
-MAX_NAME_LENGTH = 255
+# A name that would be longer is stored as two marks and its digest. A file of that name in the
+# folder `LONG_NAMES` holds the true one.
+MAX_NAME_LENGTH = 240
+LONG_NAMES = "_long_names"
 
 
 def safe_name(name: str) -> str:
-    return name if re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name) else ESCAPE_MARK + name.encode().hex()
+    escaped = name if re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", name) else ESCAPE_MARK + name.encode().hex()
+    return escaped if len(escaped) <= MAX_NAME_LENGTH else 2 * ESCAPE_MARK + hashlib.sha256(name.encode()).hexdigest()
 
 
 def write_objects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -25,15 +29,19 @@ def write_objects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         system, base = fs.LocalFileSystem(), root.removeprefix("file:")
     else:
         system, base = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+
+    def write(folder: str, name: str, content: bytes) -> None:
+        system.create_dir(f"{base}/{folder}")
+        unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
+        system.move(unfinished, f"{base}/{folder}/{name}")
+
     for batch in batches:
         for key, content in zip(batch["object_key"], batch["file_bytes"]):
-            folder, name = map(safe_name, key.as_py().split("/", 1))
-            if len(name) > MAX_NAME_LENGTH:
-                # Only a stray object can be named like that, and it must not stop the others.
-                name = hashlib.sha256(name.encode()).hexdigest()
-            system.create_dir(f"{base}/{folder}")
-            unfinished = f"{base}/{folder}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_py())
-            system.move(unfinished, f"{base}/{folder}/{name}")
+            names = key.as_py().split("/", 1)
+            for name in names:
+                if safe_name(name).startswith(2 * ESCAPE_MARK):
+                    write(LONG_NAMES, safe_name(name), name.encode())
+            write(*map(safe_name, names), content.as_py())
         yield batch.select(["object_key"])

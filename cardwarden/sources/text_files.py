@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import named, over
+from cardwarden.functions.sql import literal, named, over
 from cardwarden.operators.evaluation import with_computed_once
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import DeliverySpec
@@ -19,17 +19,25 @@ from cardwarden.sources.feeds import FeedContent
 # Text in double quotes, inside which a quote is doubled, or else anything up to a semicolon.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^;]*+)'
 
+# The fields of the line `raw_text`, still quoted; null if its quotes are broken.
+_FIELDS = rf"""CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ';', -1)
+                    WHEN raw_text RLIKE r'\A{_FIELD}(?:;{_FIELD})*+\z'
+                    THEN regexp_extract_all(concat(raw_text, ';'), r'({_FIELD});', 1) END"""
+
 _SPLIT = ["file_path", "split_start"]
 
 
-def parse_lines(scan: DataFrame, spec: DeliverySpec, identify: Callable[[DataFrame], DataFrame]) -> FeedContent:
+def parse_lines(
+    scan: DataFrame, spec: DeliverySpec, identify: Callable[[DataFrame], DataFrame], by_header: bool = False
+) -> FeedContent:
     """Turn scanned lines into rows with the spec's columns as text, and the line itself as `raw_text`.
 
     `scan` has `file_path`, `split_start` and `value`, still in the order of the files. `identify` adds
     `object_key` and `batch_date` to a path or drops it, and is applied per split rather than per line.
 
     A line with broken quotes or a wrong number of fields has nulls throughout and a `problem`. A file is
-    unreadable unless it is UTF-8 and starts with the declared header.
+    unreadable unless it is UTF-8 and starts with the declared header or, if `by_header`, with one that
+    names all declared columns. A name that it holds twice means the first such column.
     """
     header = ";".join(f'(?:{column}|"{column}")' for column in spec.source_columns)
     # Places depend on how the scan was split, so they are fixed once for both readers below.
@@ -41,10 +49,15 @@ def parse_lines(scan: DataFrame, spec: DeliverySpec, identify: Callable[[DataFra
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_text",
         )
     )
-    splits = spill(identify(_describe_splits(lines, rf"raw_text RLIKE r'\A\x{{FEFF}}?{header}\z'")))
+    if by_header:
+        splits = _with_layouts(spill(identify(_describe_splits(lines, "true"))), lines, spec.source_columns)
+    else:
+        splits = identify(_describe_splits(lines, rf"raw_text RLIKE r'\A\x{{FEFF}}?{header}\z'"))
+    splits = spill(splits)
+    layout = ("width", "positions") if by_header else _declared_layout(spec)
     numbered = (
         lookup(lines, splits.where("problem IS NULL"), _SPLIT)
-        .selectExpr("object_key", "batch_date", "place + line_offset AS row_id", "raw_text")
+        .selectExpr("object_key", "batch_date", "place + line_offset AS row_id", "raw_text", *layout)
         .where("row_id > 1 AND raw_text <> ''")
     )
     files = splits.where("split_start = 0").select("object_key", "batch_date", "problem")
@@ -74,17 +87,39 @@ def _describe_splits(lines: DataFrame, is_header: str) -> DataFrame:
     )
 
 
+def _declared_layout(spec: DeliverySpec) -> tuple[str, str]:
+    width = len(spec.fields)
+    return f"{width} AS width", f"array({', '.join(map(str, range(width)))}) AS positions"
+
+
+def _with_layouts(splits: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Add what each file's header says: its `width` and the `positions` of the columns. A lack is a `problem`."""
+    firsts = splits.where("split_start = 0").selectExpr("1 - line_offset AS place")
+    headers = lookup(lines, firsts, ["place"], "left_semi").selectExpr(
+        "file_path", r"regexp_replace(raw_text, r'\A\x{FEFF}', '') AS raw_text"
+    )
+    wanted = f"array({', '.join(map(literal, columns))})"
+    layouts = headers.selectExpr("file_path", f"transform({_FIELDS}, name -> {_unquoted('name')}) AS names").selectExpr(
+        "file_path",
+        "size(names) AS width",
+        f"transform({wanted}, name -> array_position(names, name) - 1) AS positions",
+        f"nullif(array_join(array_except({wanted}, coalesce(names, array())), ', '), '') AS lacking",
+    )
+    problem = "coalesce(problem, concat('lacks the column ', lacking)) AS problem"
+    return splits.join(layouts, "file_path").selectExpr("* EXCEPT (problem, lacking)", problem)
+
+
 def _split_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
-    fields = rf"""CASE WHEN NOT contains(raw_text, '"') THEN split(raw_text, ';', -1)
-                       WHEN raw_text RLIKE r'\A{_FIELD}(?:;{_FIELD}){{{len(columns) - 1}}}\z'
-                       THEN regexp_extract_all(concat(raw_text, ';'), r'({_FIELD});', 1) END"""
-    problem = f"IF(size(fields) = {len(columns)}, NULL, 'does not split into {len(columns)} fields')"
-
-    def unquoted(text: str) -> str:
-        return f"""CASE WHEN problem IS NOT NULL OR {text} IN ('', '""') THEN NULL
-                        WHEN startswith({text}, '"') THEN replace(substr({text}, 2, length({text}) - 2), '""', '"')
-                        ELSE {text} END"""
-
-    split = with_computed_once(lines, fields=fields).selectExpr("*", f"{problem} AS problem")
-    values = {column: unquoted(f"fields[{index}]") for index, column in enumerate(columns)}
-    return with_computed_once(split, **values).drop("fields")
+    problem = "IF(size(fields) = width, NULL, concat('does not split into ', width, ' fields'))"
+    split = with_computed_once(lines, fields=_FIELDS).selectExpr("*", f"{problem} AS problem")
+    values = {
+        column: f"IF(problem IS NULL, {_unquoted(f'fields[positions[{index}]]')}, NULL)"
+        for index, column in enumerate(columns)
+    }
+    return with_computed_once(split, **values).drop("fields", "width", "positions")
+
+
+def _unquoted(field: str) -> str:
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                    WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+                    ELSE {field} END"""

@@ -1,9 +1,11 @@
-"""The fraud rules on live feeds. Holders and terminals are fixed for as long as a job runs."""
+"""The fraud rules on live feeds. Each arrival is judged by the records as they stand then."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cardwarden.dates import as_date
+from cardwarden.functions.sql import literal
 from cardwarden.operators.lookup import lookup
 from cardwarden.records import Records
 from cardwarden.rules.cities import city_pairs, with_city, with_client
@@ -51,21 +53,24 @@ LOOKBACK_ALERTS = by_arrival("lookback_alerts", _TRANSACTION_ID, _EVENT_DT, Fiel
 
 
 class DocumentAlerts(TransactionJob):
-    """Raises the passport and contract rules on each operation as it arrives."""
+    """Raises the passport and contract rules on each operation as it arrives.
+
+    Documents are judged as of `report_date` or, without one, as of the day of each arrival.
+    """
 
     name = "document_alerts"
 
-    def __init__(self, warehouse: Warehouse, records: Records, report_date: date):
+    def __init__(self, warehouse: Warehouse, records: Records, report_date: date | None = None):
         super().__init__(warehouse)
-        self.barred = spill(
-            barred_cards(records, report_date).selectExpr(
-                "card_num", "event_type", "client_id", "passport_num AS passport", "phone"
-            )
-        )
+        self.records = records
+        self.report_date = report_date
 
     def consume(self, admitted: Admitted) -> None:
+        barred = barred_cards(self.records.latest(), as_date(self.report_date)).selectExpr(
+            "card_num", "event_type", "client_id", "passport_num AS passport", "phone"
+        )
         operations = admitted.operations.selectExpr("transaction_id", "transaction_date AS event_dt", "card_num")
-        self._store(DOCUMENT_ALERTS, lookup(operations, self.barred, ["card_num"]), admitted.arrival)
+        self._store(DOCUMENT_ALERTS, lookup(operations, barred, ["card_num"]), admitted.arrival)
 
     def result(self) -> DataFrame:
         return self._stored(DOCUMENT_ALERTS)
@@ -81,12 +86,13 @@ class CityAlerts(TransactionJob):
         self.records = records
 
     def consume(self, admitted: Admitted) -> None:
-        scope = RefreshScope(with_client(admitted.operations, self.records), "client_id", CITY_LIMIT_SECONDS)
+        records = self.records.latest()
+        scope = RefreshScope(with_client(admitted.operations, records), "client_id", CITY_LIMIT_SECONDS)
         known = self.ledger.read().where(scope.context_days)
         known = known.select("transaction_id", "transaction_date", "card_num", "terminal_id", "arrival")
-        nearby = scope.inside(with_client(known, self.records), "transaction_date")
+        nearby = scope.inside(with_client(known, records), "transaction_date")
         alerts = (
-            city_pairs(with_city(nearby, self.records).drop("card_num", "terminal_id"))
+            city_pairs(with_city(nearby, records).drop("card_num", "terminal_id"))
             .where(f"greatest(arrival, later_arrival) = {admitted.arrival}")
             .withColumnRenamed("transaction_date", "event_dt")
             .withColumnsRenamed({"terminal_city": "source_city", "later_terminal_city": "destination_city"})
@@ -126,14 +132,19 @@ class BlacklistLookback(StreamJob):
         entries = first.selectExpr("passport", "entry_date AS blacklist_date", "batch_date AS raised_on")
         earlier = listed.read().where(f"arrival < {arrival}")
         self._store(LISTED_PASSPORTS, entries.join(earlier, "passport", "left_anti"), arrival)
-
-        holders = self.records.holders.selectExpr("card_num", "client_id", "passport_num AS passport")
-        cards = lookup(holders, listed.read().where(f"arrival = {arrival}"), ["passport"])
-        operations = self.records.operations.selectExpr(
-            "transaction_id", "transaction_date AS event_dt", "transaction_day", "card_num"
-        )
-        alerts = lookup(operations, cards, ["card_num"]).where("transaction_day >= blacklist_date")
-        self._store(LOOKBACK_ALERTS, alerts, arrival)
+        new_entries = listed.read().where(f"arrival = {arrival}")
+        self._store(LOOKBACK_ALERTS, operations_since_listing(self.records.latest(), new_entries), arrival)
 
     def result(self) -> DataFrame:
         return self._stored(LOOKBACK_ALERTS)
+
+
+def operations_since_listing(records: Records, entries: DataFrame) -> DataFrame:
+    """The operations of each entry's holders from its `blacklist_date` on. Days before the earliest are not read."""
+    holders = records.holders.selectExpr("card_num", "client_id", "passport_num AS passport")
+    cards = spill(lookup(holders, entries, ["passport"]))
+    first_day = cards.selectExpr("min(blacklist_date)").first()[0] or date.max
+    operations = records.operations.where(f"transaction_day >= {literal(first_day)}").selectExpr(
+        "transaction_id", "transaction_date AS event_dt", "transaction_day", "card_num"
+    )
+    return lookup(operations, cards, ["card_num"]).where("transaction_day >= blacklist_date")

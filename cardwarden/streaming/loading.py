@@ -6,29 +6,36 @@ from cardwarden.concurrency import together
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.records import Records
 from cardwarden.schemas import CARDS, TRANSACTIONS, DeliverySpec
-from cardwarden.scratch import materialize
+from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
-from cardwarden.warehouse.facts import load_transactions, not_yet_stored, with_known_card
-from cardwarden.warehouse.layout import DIMENSIONS, FACT_TRANSACTIONS, REJECT_FIELDS
+from cardwarden.warehouse.facts import fact_tables, load_transactions, mark_known_cards, not_yet_stored
+from cardwarden.warehouse.layout import DIMENSIONS, FACT_TRANSACTIONS, OPERATION_FIELDS, REJECT_FIELDS
 from cardwarden.warehouse.quarantine import as_rejects
-from cardwarden.warehouse.screening import conform_keeping_original
+from cardwarden.warehouse.screening import INVALID, UNKNOWN_CARD, conform_keeping_original
 from cardwarden.warehouse.store import Warehouse
 
 
 class FactLoad(TransactionJob):
-    """Appends the admitted operations whose card is known by then to the fact table."""
+    """Appends the admitted operations whose card is known by then to the fact table, and keeps the others apart."""
 
     name = "fact_load"
+    strangers = by_arrival("fact_load_unknown_cards", *OPERATION_FIELDS)
 
     def __init__(self, warehouse: Warehouse, records: Records):
         super().__init__(warehouse)
         self.records = records
 
     def consume(self, admitted: Admitted) -> None:
-        load_transactions(self.warehouse, admitted.operations, self.records.known(CARDS), allow_empty=True)
+        cards = self.records.latest().known(CARDS)
+        strangers = mark_known_cards(admitted.operations, cards).where("NOT is_known")
+        together(
+            self.warehouse.spark,
+            lambda: load_transactions(self.warehouse, admitted.operations, cards, allow_empty=True),
+            lambda: self._store(self.strangers, strangers, admitted.arrival),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.records().operations
@@ -37,7 +44,8 @@ class FactLoad(TransactionJob):
 class FileIngest(StreamJob):
     """Loads a landing zone's new transaction files into the fact table, however late their rows are.
 
-    Among the valid lines with a known card, the first of an id wins: by file date, key and line.
+    Among the valid lines with a known card, the first of an id wins: by file date, key and line. Lines
+    that are invalid or name an unknown card are set aside with that reason.
     """
 
     name = "file_ingest"
@@ -55,21 +63,23 @@ class FileIngest(StreamJob):
 
     def process(self, rows: DataFrame, arrival: int) -> None:
         content = self.landing.parse_lines(rows, self.feed)
-        lines = materialize(conform_keeping_original(content.rows, TRANSACTIONS))
+        cards = self.records.latest().known(CARDS)
+        lines = spill(mark_known_cards(conform_keeping_original(content.rows, TRANSACTIONS), cards))
         unreadable = content.files.where("problem IS NOT NULL").selectExpr(
             "batch_date", "object_key", "0L AS row_id", "'unreadable_file' AS reason", "problem AS faults"
         )
-        invalid = as_rejects(lines.where("NOT is_valid"), TRANSACTIONS)
+        reason = f"IF(is_valid, '{UNKNOWN_CARD}', '{INVALID}')"
+        refused = as_rejects(lines.where("NOT (is_valid AND is_known)"), TRANSACTIONS, reason)
         together(
             self.warehouse.spark,
-            lambda: self._store(self.rejects, invalid.unionByName(unreadable, allowMissingColumns=True), arrival),
-            lambda: self._append(lines.where("is_valid")),
+            lambda: self._store(self.rejects, refused.unionByName(unreadable, allowMissingColumns=True), arrival),
+            lambda: self._append(lines.where("is_valid AND is_known")),
         )
 
     def _append(self, lines: DataFrame) -> None:
-        facts = self.warehouse.table(FACT_TRANSACTIONS)
-        wanted = with_known_card(not_yet_stored(lines, facts), self.records.known(CARDS))
-        facts.append(first_per_key(wanted, [TRANSACTIONS.key], ["batch_date", "object_key", "row_id"]))
+        new = not_yet_stored(lines, *fact_tables(self.warehouse))
+        first = first_per_key(new, [TRANSACTIONS.key], ["batch_date", "object_key", "row_id"])
+        self.warehouse.table(FACT_TRANSACTIONS).append(first)
 
     def result(self) -> DataFrame:
         return self.warehouse.records().operations

@@ -45,10 +45,14 @@ class Dimension:
         History does not record the snapshots that merely confirmed a version, so the late keys are
         rebuilt from `archive`, which holds all the other snapshots that were ever applied.
         """
-        late_keys = spill(late.select(*self.keys).distinct())
-        snapshots = self._versioned_part(lookup(archive, late_keys, self.keys, "left_semi").unionByName(late))
-        new = materialize(build_versions(snapshots, self.keys, self.tracked))
-        old = lookup(self.versions(), late_keys, self.keys, "left_semi")
+        return self.rebuild(late, archive.unionByName(late))
+
+    def rebuild(self, chosen: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """Give the keys of `chosen` the history that `snapshots` describe, and return how it changed."""
+        keys = spill(chosen.select(*self.keys).distinct())
+        own_snapshots = self._versioned_part(lookup(snapshots, keys, self.keys, "left_semi"))
+        new = materialize(build_versions(own_snapshots, self.keys, self.tracked))
+        old = lookup(self.versions(), keys, self.keys, "left_semi")
         differences = spill(compare_histories(old, new, self.keys))
 
         identity = [*self.keys, "effective_from"]

@@ -1,16 +1,40 @@
 """Append-only fact tables in which the first write of a key wins, so that any load can be repeated."""
 
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from cardwarden.concurrency import together
+from cardwarden.functions.sql import literal, named
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.guards import require_rows
 from cardwarden.operators.lookup import lookup
-from cardwarden.scratch import materialize
+from cardwarden.schemas import TRANSACTIONS
+from cardwarden.scratch import materialize, spill
 from cardwarden.sources.deliveries import DELIVERY_ORDER
-from cardwarden.warehouse.layout import FACT_BLACKLIST, FACT_TRANSACTIONS
+from cardwarden.warehouse.layout import FACT_ARCHIVE, FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE
+from cardwarden.warehouse.quarantine import as_rejects
+from cardwarden.warehouse.screening import UNKNOWN_CARD
 from cardwarden.warehouse.store import Warehouse
 from cardwarden.warehouse.tables import Table
 
+# The search for stored ids is pushed down to Parquet as at most this many ranges.
+MAX_ID_RANGES = 48
+
+# Ids that are closer than this share a range anyway: a page of Parquet holds many more.
+_SMALLEST_GAP = 1000
+
+
+class Balance(NamedTuple):
+    """What became of the staged transactions. The last three add up to the first."""
+
+    staged: int
+    repeated: int
+    unknown_card: int
+    loaded: int
+
 
 def load_transactions(warehouse: Warehouse, operations: DataFrame, cards: DataFrame, allow_empty: bool = False) -> None:
     """Append the operations, one per id, whose card is among `cards` and whose id is not stored yet.
@@ -18,10 +42,33 @@ def load_transactions(warehouse: Warehouse, operations: DataFrame, cards: DataFr
     An empty input usually means that an earlier step failed, so it is refused unless `allow_empty`.
     """
     if not allow_empty:
-        require_rows(operations, "staged transactions")
-        require_rows(cards, "cards")
-    table = warehouse.table(FACT_TRANSACTIONS)
-    table.append(with_known_card(not_yet_stored(operations, table), cards))
+        require_input(operations, cards)
+    new = not_yet_stored(operations, *fact_tables(warehouse))
+    warehouse.table(FACT_TRANSACTIONS).append(with_known_card(new, cards, like=operations))
+
+
+def load_and_balance(warehouse: Warehouse, staged: DataFrame, cards: DataFrame, order: Sequence[str] = ()) -> Balance:
+    """Append the new transactions of known cards, quarantine the other new ones, and account for every row.
+
+    If an id can be staged twice, `order` says which row counts; it may name `is_known`, the card's state.
+    """
+    new = mark_known_cards(not_yet_stored(staged, *fact_tables(warehouse)), cards, like=staged)
+    new = spill(first_per_key(new, [TRANSACTIONS.key], order) if order else new)
+    strangers = as_rejects(new.where("NOT is_known"), TRANSACTIONS, literal(UNKNOWN_CARD))
+    total, (unknown, loaded), *_ = together(
+        warehouse.spark,
+        staged.count,
+        new.selectExpr("count_if(NOT is_known)", "count_if(is_known)").first,
+        lambda: warehouse.table(FACT_TRANSACTIONS).append(new.where("is_known")),
+        lambda: warehouse.table(QUARANTINE).append(strangers),
+    )
+    return Balance(total, total - unknown - loaded, unknown, loaded)
+
+
+def require_input(transactions: DataFrame, cards: DataFrame) -> None:
+    """Fail unless there are both transactions and cards."""
+    require_rows(transactions, "staged transactions")
+    require_rows(cards, "cards")
 
 
 def load_blacklist(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -30,25 +77,60 @@ def load_blacklist(warehouse: Warehouse, entries: DataFrame) -> None:
     first = first_per_key(entries, ["passport"], DELIVERY_ORDER).selectExpr("passport", "entry_date AS blacklist_date")
     absent = materialize(first.join(table.read(), "passport", "left_anti"))
     if not absent.isEmpty():
-        table.append(absent)
+        table.append_unchecked(absent)
+
+
+def fact_tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    """The live transactions and the archived ones."""
+    return warehouse.table(FACT_TRANSACTIONS), warehouse.table(FACT_ARCHIVE)
 
 
-def with_known_card(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+def with_known_card(transactions: DataFrame, cards: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The transactions whose card is among `cards`. Several rows of a card multiply nothing."""
-    return lookup(transactions, cards.select("card_num").distinct(), ["card_num"], "left_semi")
+    return lookup(transactions, cards.select("card_num").distinct(), ["card_num"], "left_semi", like)
+
+
+def mark_known_cards(transactions: DataFrame, cards: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add `is_known`: whether the card is among `cards`."""
+    known = cards.selectExpr("card_num", "true AS is_known").distinct()
+    return lookup(transactions, known, ["card_num"], "left", like).fillna(False, ["is_known"])
+
+
+def not_yet_stored(transactions: DataFrame, *tables: Table, like: DataFrame | None = None) -> DataFrame:
+    """The transactions whose id all these tables lack. `like` is a cheaper table that holds all their ids."""
+    stored = stored_ids_near(transactions if like is None else like, *tables)
+    return transactions.join(stored, "transaction_id", "left_anti")
+
+
+def stored_ids_near(transactions: DataFrame, *tables: Table) -> DataFrame:
+    """Every stored `transaction_id` that one of the transactions has, and few others.
+
+    A resend may carry another time, so all days are searched. Ids follow time roughly, though, and files
+    are sorted by them. A few narrow ranges around the new ids therefore let Parquet skip the other row
+    groups and pages, and a stray old id costs one page rather than all history since.
+    """
+    existing = [table.read().select("transaction_id") for table in tables if table.exists()]
+    stored = reduce(DataFrame.union, existing, transactions.select("transaction_id").limit(0))
+    if not existing or stored.isEmpty():
+        return stored.limit(0)
+    ranges = (f"transaction_id BETWEEN {lowest}L AND {highest}L" for lowest, highest in _id_ranges(transactions))
+    return stored.where(" OR ".join(ranges) or "false")
 
 
-def not_yet_stored(transactions: DataFrame, table: Table, id_range: tuple[int, int] | None = None) -> DataFrame:
-    """The transactions whose id the table lacks.
+def _id_ranges(transactions: DataFrame) -> list[tuple[int, int]]:
+    """Ranges that cover all ids and leave out the widest gaps between them.
 
-    A resend may carry another time, so all days are searched. Ids follow time roughly, though, so the
-    range of the new ids lets Parquet skip nearly all older row groups.
+    Ids are gathered in bands that widen with their distance from the median, so there are at most a few
+    thousand bands, and one absurd id does not blur the others.
     """
-    stored = table.read().select("transaction_id")
-    if stored.isEmpty():
-        return transactions
-    lowest, highest = id_range or transactions.selectExpr("min(transaction_id)", "max(transaction_id)").first()
-    if lowest is None:
-        return transactions
-    nearby = stored.where(f"transaction_id BETWEEN {lowest} AND {highest}")
-    return transactions.join(nearby, "transaction_id", "left_anti")
+    ids = transactions.select("transaction_id").where("transaction_id IS NOT NULL")
+    median = ids.selectExpr("percentile_approx(transaction_id, 0.5, 100)").first()[0]
+    if median is None:
+        return []
+    distance = f"(transaction_id - {median}BD)"
+    bands = ids.groupBy(*named(band=f"sign({distance}) * floor(32 * log2(abs({distance}) + 1))"))
+    bands = bands.agg(*named(lowest="min(transaction_id)", highest="max(transaction_id)")).collect()
+    spans = sorted((band.lowest, band.highest) for band in bands)
+    gaps = sorted((spans[place][0] - spans[place - 1][1], place) for place in range(1, len(spans)))
+    cuts = [0, *sorted(place for gap, place in gaps[1 - MAX_ID_RANGES :] if gap > _SMALLEST_GAP), len(spans)]
+    return [(spans[first][0], spans[end - 1][1]) for first, end in zip(cuts, cuts[1:])]

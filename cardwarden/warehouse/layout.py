@@ -29,7 +29,7 @@ LINEAGE = (BATCH_DATE, Field("object_key"), Field("row_id", "bigint", required=T
 VALIDITY = (
     Field("effective_from", "timestamp_ntz", default=LOAD_TIME),
     Field("effective_to", "timestamp_ntz", default=literal(OPEN_END)),
-    Field("deleted_flg", "int", default="0"),
+    Field("deleted_flg", "int", default="0", allowed=(0, 1)),
 )
 
 # A dimension is divided into its open versions and one partition per month of closing. Rules read
@@ -113,12 +113,14 @@ FACT_TRANSACTIONS = TableSpec(
     cluster_by="transaction_id",
 )
 
+FACT_ARCHIVE = replace(FACT_TRANSACTIONS, name="fact_transactions_archive")
+
 FACT_BLACKLIST = TableSpec(
     "fact_passport_blacklist",
     (
         Field("entry_id", generated=surrogate_key("'passport'", "passport")),
         Field("blacklist_date", "date", required=True),
-        BLACKLIST.field("passport"),
+        replace(BLACKLIST.field("passport"), unique=True),
     ),
 )
 
@@ -152,7 +154,8 @@ CORE_TABLES = (
     FRAUD_REPORT,
 )
 
-REJECT_FIELDS = (*LINEAGE, Field("reason", required=True), Field("faults"), Field("raw_text"))
+# `raw_text` is the line as delivered, where there was one. `raw_values` is JSON of the delivered columns.
+REJECT_FIELDS = (*LINEAGE, Field("reason", required=True), Field("faults"), Field("raw_text"), Field("raw_values"))
 
 QUARANTINE = TableSpec(
     "quarantine", (*REJECT_FIELDS, Field("source_table", required=True)), partition_by=("source_table", "batch_date")
@@ -163,3 +166,25 @@ FILE_FAULTS = TableSpec(
     (Field("feed", required=True), Field("object_key", required=True), Field("problem", required=True), BATCH_DATE),
     partition_by=("batch_date",),
 )
+
+# Rows that a stored table has refused, as JSON, with the constraint that they break.
+VIOLATIONS = TableSpec(
+    "constraint_violations",
+    (Field("column_name"), Field("kind"), Field("raw_values"), Field("table_name", required=True)),
+    partition_by=("table_name",),
+)
+
+# One row per load that has ended. Counts that a failed load did not reach are null.
+LOAD_LOG = TableSpec(
+    "load_log",
+    (
+        Field("loaded_at", "timestamp_ntz", default=LOAD_TIME),
+        Field("report_dt", "date"),
+        Field("outcome"),
+        *(Field(f"transactions_{fate}", "bigint") for fate in ("staged", "repeated", "unknown_card", "loaded")),
+    ),
+)
+
+ADDED_HITS = replace(FRAUD_REPORT, name="rep_fraud_added")
+
+SIDE_TABLES = (QUARANTINE, FILE_FAULTS, VIOLATIONS, LOAD_LOG, ADDED_HITS, FACT_ARCHIVE)

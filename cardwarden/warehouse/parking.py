@@ -1,4 +1,4 @@
-"""A second chance for transactions that arrive before their card, which the fact load would drop."""
+"""A second chance for transactions that arrive before their card, which a load would quarantine."""
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +8,7 @@ from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import Field
 from cardwarden.scratch import spill
-from cardwarden.warehouse.facts import not_yet_stored
+from cardwarden.warehouse.facts import fact_tables, not_yet_stored
 from cardwarden.warehouse.layout import BATCH_DATE, FACT_TRANSACTIONS, OPERATION_FIELDS
 from cardwarden.warehouse.store import Warehouse
 from cardwarden.warehouse.tables import TableSpec
@@ -34,7 +34,7 @@ def park_and_release(warehouse: Warehouse, operations: DataFrame, cards: DataFra
     released = parked.where("released_on IS NOT NULL")
     together(
         warehouse.spark,
-        lambda: facts.append(not_yet_stored(released, facts)),
+        lambda: facts.append(not_yet_stored(released, *fact_tables(warehouse))),
         lambda: releases.append(not_yet_stored(released, releases)),
     )
     held.replace(parked.where("released_on IS NULL"))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import literal, struct
 from cardwarden.schemas import DeliverySpec
-from cardwarden.warehouse.layout import FILE_FAULTS, QUARANTINE
+from cardwarden.scratch import spill
+from cardwarden.warehouse.layout import FILE_FAULTS, QUARANTINE, VIOLATIONS
 from cardwarden.warehouse.screening import INVALID, conform_keeping_original
 from cardwarden.warehouse.store import Warehouse
+from cardwarden.warehouse.table_constraints import with_violation
+from cardwarden.warehouse.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -18,16 +21,35 @@ _FAULTS_IN_LOG = 20
 
 
 def as_rejects(rows: DataFrame, spec: DeliverySpec, reason: str = literal(INVALID)) -> DataFrame:
-    """Rows from `conform_keeping_original` in the shape of a quarantine table; `reason` is SQL."""
+    """Rows from `conform_keeping_original`, or staged ones, in the shape of a quarantine table; `reason` is SQL."""
+
+    def if_present(column: str) -> str:
+        return column if column in rows.columns else f"string(NULL) AS {column}"
+
+    values = f"to_json({struct(f'string({field.name}) AS {field.source}' for field in spec.fields)})"
     return rows.selectExpr(
         f"'{spec.name}' AS source_table",
         "batch_date",
-        "object_key" if "object_key" in rows.columns else "string(NULL) AS object_key",
         "row_id",
         f"{reason} AS reason",
-        "faults",
-        f"coalesce(raw_text, string({struct(spec.columns)})) AS raw_text",
+        *map(if_present, ("object_key", "faults", "raw_text")),
+        f"coalesce({'to_json(raw_values)' if 'raw_values' in rows.columns else 'NULL'}, {values}) AS raw_values",
+    )
+
+
+def append_or_set_aside(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append the rows that meet a table's constraints, and keep the others apart with the one they break.
+
+    Returns all rows with their `violation`, which is null for those that were stored.
+    """
+    table = warehouse.table(spec)
+    judged = spill(with_violation(spill(rows), table.read(), spec.fields, order))
+    refused = judged.where("violation IS NOT NULL").selectExpr(
+        f"'{table.spec.name}' AS table_name", "violation.*", f"to_json({struct(rows.columns)}) AS raw_values"
     )
+    warehouse.table(VIOLATIONS).append(refused)
+    table.append_unchecked(judged.where("violation IS NULL"))
+    return judged
 
 
 def quarantine_invalid(warehouse: Warehouse, raw: DataFrame, spec: DeliverySpec) -> None:

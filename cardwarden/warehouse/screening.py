@@ -14,6 +14,7 @@ INVALID = "invalid"
 DUPLICATE_KEY = "duplicate_key"
 DUPLICATE_PASSPORT = "duplicate_passport"
 UNKNOWN_ACCOUNT = "unknown_account"
+UNKNOWN_CARD = "unknown_card"
 
 IS_STAGED = f"status = '{STAGED}'"
 
@@ -27,14 +28,15 @@ def screen(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
 
 
 def conform_keeping_original(raw: DataFrame, spec: DeliverySpec) -> DataFrame:
-    """`conform`, with the `raw_text` of each invalid row, whose unreadable values would else be lost."""
+    """`conform`, with the `raw_text` and `raw_values` of each invalid row, which would else be lost."""
     require_columns(raw, spec.source_columns, spec.name)
     if "raw_text" not in raw.columns:
-        raw = raw.selectExpr("*", f"{struct(spec.source_columns)} AS raw_text", "NULL AS problem")
-    return conform(raw, spec).selectExpr(
-        "* EXCEPT (raw_text, problem, faults)",
+        raw = raw.selectExpr("*", "string(NULL) AS raw_text", "NULL AS problem")
+    return conform(raw.selectExpr("*", f"{struct(spec.source_columns)} AS raw_values"), spec).selectExpr(
+        "* EXCEPT (raw_text, raw_values, problem, faults)",
         "coalesce(problem, faults) AS faults",
-        "IF(is_valid, NULL, string(raw_text)) AS raw_text",
+        "IF(is_valid, NULL, raw_text) AS raw_text",
+        "IF(is_valid, NULL, raw_values) AS raw_values",
     )
 
 

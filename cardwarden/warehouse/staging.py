@@ -45,7 +45,7 @@ class Staging:
         """
         with self._emptied_on_failure(FEED_TABLES):
             contents = for_each(self.warehouse.spark, FEEDS, lambda feed: landing.read(feed, self.days))
-            expected = landing.naming.expected_files(landing.keys, self.days)
+            expected = landing.owed(self.days)
             faults = landing.faults(expected, reduce(DataFrame.union, (read.files for read in contents.values())))
             if self.strict and (fault := faults.first()):
                 raise FeedError(f"The {fault.feed} file {landing.root}/{fault.object_key} {fault.problem}")

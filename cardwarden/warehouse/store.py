@@ -1,12 +1,15 @@
 """A warehouse at a location, and its content as the rules see it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.concurrency import for_each
+from cardwarden.functions.times import day_of
+from cardwarden.operators.dedupe import first_per_key
 from cardwarden.records import Records
 from cardwarden.schemas import DELIVERED_TABLES, DeliverySpec
 from cardwarden.warehouse.dimensions import Dimension
@@ -15,8 +18,7 @@ from cardwarden.warehouse.layout import (
     DIMENSIONS,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
-    FILE_FAULTS,
-    QUARANTINE,
+    SIDE_TABLES,
     STAGING,
     DimensionSpec,
 )
@@ -24,15 +26,34 @@ from cardwarden.warehouse.tables import Table, TableSpec, fields_of
 
 
 class Warehouse:
-    """The tables below `location`. One instance serves one run, and gives all its writes one load time."""
-
-    def __init__(self, spark: SparkSession, location: str, load_time: datetime | None = None):
+    """The tables below `location`. One instance serves one run, and gives all its writes one load time.
+
+    The staging tables may have a location of their own, and `table_names` stores tables under other names.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        load_time: datetime | None = None,
+        staging_location: str | None = None,
+        table_names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.load_time = load_time or datetime.now()
+        self.staging_location = (staging_location or location).rstrip("/")
+        usual = {spec.name: spec.name for spec in (*CORE_TABLES, *SIDE_TABLES)}
+        self.table_names = {**usual, **(table_names or {})}
+        if unknown := self.table_names.keys() - usual:
+            raise ValueError(f"The warehouse has no table {', '.join(sorted(unknown))}")
+        if len(set(self.table_names.values())) < len(usual):
+            raise ValueError("Two tables cannot have the same name")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.location, spec, self.load_time)
+        location = self.staging_location if spec in STAGING.values() else self.location
+        name = self.table_names.get(spec.name, spec.name)
+        return Table(self.spark, location, replace(spec, name=name), self.load_time)
 
     def dimension(self, spec: DimensionSpec) -> Dimension:
         return Dimension(self.table(spec.table), spec)
@@ -61,8 +82,8 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the tables and side tables, as they are now, available to `spark.sql` by name."""
-        for spec in (*CORE_TABLES, QUARANTINE, FILE_FAULTS):
-            self.table(spec).read().createOrReplaceTempView(spec.name)
+        for spec in (*CORE_TABLES, *SIDE_TABLES):
+            self.table(spec).read().createOrReplaceTempView(self.table_names[spec.name])
 
     def row_counts(self) -> DataFrame:
         """`table_name` and `row_count` of each of the thirteen tables."""
@@ -74,12 +95,15 @@ class Warehouse:
 
 
 class StoredRecords(Records):
-    """The stored facts and open dimension versions. Take a new instance after a load."""
+    """The stored facts and dimension versions. Take the `latest` after a load."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark)
         self._warehouse = warehouse
 
+    def latest(self) -> "StoredRecords":
+        return StoredRecords(self._warehouse)
+
     def _all_operations(self) -> DataFrame:
         return self._warehouse.table(FACT_TRANSACTIONS).read().drop("fact_id")
 
@@ -92,3 +116,9 @@ class StoredRecords(Records):
 
     def known(self, spec: DeliverySpec) -> DataFrame:
         return self._warehouse.dimension(DIMENSIONS[spec]).open_versions().select(spec.key)
+
+    def snapshots(self, spec: DeliverySpec) -> DataFrame:
+        """A version counts from the day on which it starts; of several that start on one day, the last."""
+        versions = self._warehouse.dimension(DIMENSIONS[spec]).versions().where("effective_from IS NOT NULL")
+        dated = versions.selectExpr("*", f"{day_of('effective_from')} AS batch_date")
+        return first_per_key(dated, [spec.key, "batch_date"], ["effective_from DESC", "version_id DESC"])

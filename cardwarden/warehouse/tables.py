@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from cardwarden import folders
 from cardwarden.concurrency import for_each
-from cardwarden.errors import ForeignFolderError, UnfinishedWriteError
+from cardwarden.errors import ConstraintError, ForeignFolderError, UnfinishedWriteError
 from cardwarden.functions.sql import literal
 from cardwarden.operators.guards import require_columns
 from cardwarden.schemas import LOAD_TIME, Field
+from cardwarden.scratch import spill
+from cardwarden.warehouse.table_constraints import with_violation
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. `cluster_by` is SQL by whose ranges a large partition is divided into files."""
+    """A stored table. `cluster_by` is SQL by whose ranges a large partition is divided into sorted files."""
 
     name: str
     fields: tuple[Field, ...]
@@ -68,14 +70,14 @@ class Table:
         return any(folders.entries(self.spark, self.path))
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or with `rows`. An existing table is left alone."""
+        """Create the table, empty or with inherited `rows`, defects and all. An existing table is left alone."""
         if self.exists():
             return
         if rows is None:
             # An empty file carries the schema for other readers of the folder.
             self._write_empty(self._partition_path([_NULL_PARTITION] * len(self.spec.partition_by)), "append")
         else:
-            self.append(rows)
+            self.append_unchecked(rows)
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been created."""
@@ -90,10 +92,20 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as they are written."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(self.path)
+        return self.spark.readStream.schema(self.spec.schema).options(**folders.FILES_OF_ANY_AGE).parquet(self.path)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows. `regroup` shuffles them into few, well-sized files per partition."""
+        """Add all rows, or none if one breaks a constraint. `regroup` makes few, well-sized files per partition."""
+        if any(field.allowed or field.unique for field in self.spec.fields):
+            rows = spill(rows.selectExpr("*", "monotonically_increasing_id() AS _place"))
+            judged = with_violation(rows, self.read(), self.spec.fields, ["_place"])
+            if row := judged.where("violation IS NOT NULL").first():
+                column, kind = row.violation
+                raise ConstraintError(f"{self.spec.name}.{column}: {row[column]!r} is {kind.replace('_', ' ')}")
+        self.append_unchecked(rows, regroup)
+
+    def append_unchecked(self, rows: DataFrame, regroup: bool = True) -> None:
+        """`append` for rows that are inherited, or known to hold only allowed and unique values."""
         self._writer(rows, regroup).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -116,6 +128,11 @@ class Table:
         """Remove all rows and keep the columns."""
         self._empty(self._stored_partitions())
 
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each file, by the value of the last partition column."""
+        paths = {path.rpartition("=")[2]: path for path in self._stored_partitions()}
+        return {value: folders.file_sizes(self.spark, paths[value]) for value in paths.keys() - {_NULL_PARTITION}}
+
     def _overwrite(self, rows: DataFrame, paths: Sequence[str], regroup: bool) -> None:
         old_files = {path: next(folders.entries(self.spark, path), None) for path in paths}
         self._writer(rows, regroup).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -140,6 +157,8 @@ class Table:
         if regroup and self.spec.partition_by:
             shaped = self._regrouped(shaped)
         checked = shaped.selectExpr(*map(self._checked, self.spec.fields))
+        if self.spec.cluster_by:
+            checked = checked.sortWithinPartitions(*self.spec.partition_by, F.expr(self.spec.cluster_by))
         return checked.write.partitionBy(*self.spec.partition_by).options(**_commit_options())
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:

@@ -82,6 +82,20 @@ def terminal(terminal_id="t1", city="A", **more) -> dict:
     return dict(terminal_id=terminal_id, terminal_type="POS", terminal_city=city, terminal_address=address, **more)
 
 
+def bank_of(spark, tables: dict) -> Deliveries:
+    """Deliveries with these rows by table. The other tables are empty."""
+    return Deliveries(spark, lambda spec: delivered(spark, spec, tables.get(spec, ())))
+
+
+def one_card_each(clients: list[dict]) -> dict:
+    """Rows by table in which the client k0 has the account a0 with the card c0, and so on."""
+    return {
+        CLIENTS: [{"client_id": f"k{number}", **client} for number, client in enumerate(clients)],
+        ACCOUNTS: [{"account": f"a{number}", "client": f"k{number}"} for number in range(len(clients))],
+        CARDS: [{"card_num": f"c{number}", "account": f"a{number}"} for number in range(len(clients))],
+    }
+
+
 def small_bank(spark, lines=(), client=None, account=None, blacklist=(), terminals=None) -> Deliveries:
     """One client with the cards c1 and c2 on one account, and terminals t1 in city A and t2 in city B."""
     person = dict(client_id="k1", last_name="Last", first_name="First", patronymic="Middle", passport_num="p1")
@@ -93,7 +107,7 @@ def small_bank(spark, lines=(), client=None, account=None, blacklist=(), termina
         TERMINALS: terminals or [terminal("t1", "A"), terminal("t2", "B")],
         BLACKLIST: [{"entry_date": DAY, "passport": passport} for passport in blacklist],
     }
-    return Deliveries(spark, lambda spec: delivered(spark, spec, tables[spec]))
+    return bank_of(spark, tables)
 
 
 def text_file(*lines: dict | str) -> bytes:

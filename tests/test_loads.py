@@ -4,12 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardwarden.cli import main
-from cardwarden.plans.loads import backfill_archive
+from cardwarden.plans.loads import backfill_archive, load_day
 from cardwarden.rules.definitions import Rule
 from cardwarden.schemas import CARDS, DELIVERED_TABLES, TERMINALS, TRANSACTIONS
 from cardwarden.sources.database import BANK_TABLE_NAMES
-from cardwarden.warehouse.layout import CORE_TABLES, FRAUD_REPORT, STAGING
+from cardwarden.sources.deliveries import Deliveries
+from cardwarden.sources.landing import LandingZone
+from cardwarden.warehouse.layout import CORE_TABLES, FRAUD_REPORT, LOAD_LOG, QUARANTINE, STAGING
 from cardwarden.warehouse.mart import read_reports
+from cardwarden.warehouse.store import Warehouse
 from tests.support import DAY, bag, data_files, day, land, line, small_bank, terminal, values
 
 
@@ -87,3 +90,48 @@ def test_check_fails_when_a_file_is_owed(spark, landing):
 def test_a_ready_made_job_runs_by_name(archive, tmp_path):
     assert main(["run", "fraud_passport", "--data", archive, "--output", str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out")["transaction_id"].to_pylist() == [7]
+
+
+def test_a_ready_made_job_takes_its_dates_from_the_command_line(archive, tmp_path):
+    assert main(["run", "fraud_passport", "--data", archive, "--dates", "2030-01-02", "--output", f"{tmp_path}/a"]) == 0
+    assert list(map(str, pq.read_table(tmp_path / "a")["report_dt"])) == ["2030-01-02"]
+    assert main(["run", "fraud_report_delta", "--data", archive, "--dates", "2030-01-02"]) == 1
+
+
+def test_point_in_time_rules_run_from_stored_versions(spark, warehouse, tmp_path):
+    moves = [terminal("t1", "A"), terminal("t2", "B"), terminal("t2", "A", batch_date=day(1))]
+    lines = [line(1), line(2, 60, terminal="t2"), line(3, 86400), line(4, 86460, terminal="t2")]
+    assert backfill_archive(warehouse, small_bank(spark, lines, terminals=moves), [DAY, day(1)]).isEmpty()
+    there = ["--warehouse", warehouse.location, "--output", str(tmp_path / "out")]
+    assert main(["run", "check_not_null", *there]) == 1
+    assert main(["run", "fraud_cities_point_in_time", *there]) == 0
+    assert bag(pq.read_table(tmp_path / "out")) == bag([(1, 2, "k1", "A", "B", 60)])
+
+
+def test_every_staged_row_is_accounted_for_and_a_load_without_cards_fails(spark, archive, tmp_path):
+    land(tmp_path / "in", DAY, [line(1), line(2, card="?")], [terminal()])
+    land(tmp_path / "in", day(1), [line(1, card="?"), line(2), line(3), line(4, card="?")], [terminal()])
+    location, staging = str(tmp_path / "warehouse"), str(tmp_path / "staging")
+    warehouse = Warehouse(spark, location, None, staging, {"fact_transactions": "payments"})
+    load = ["load", "--warehouse", location, "--staging", staging, "--table-name", "fact_transactions", "payments"]
+    load += ["--landing", str(tmp_path / "in"), "--flat", "--by-header", "--bank-archive", archive]
+
+    assert main([*load, "--dates", str(day(1))]) == 1
+    assert bag(warehouse.row_counts().where("row_count > 0")) == bag([("dim_terminals", 1)])
+    for business_date in (DAY, day(1)):
+        assert main([*load, "--rules", "contract", "--dates", str(business_date)]) == 0
+    assert bag(warehouse.table(LOAD_LOG).read().drop("loaded_at")) == bag(
+        [(day(1), "empty_input", 4, None, None, None), (DAY, "loaded", 2, 0, 1, 1), (day(1), "loaded", 4, 1, 1, 2)]
+    )
+    assert bag(warehouse.table(QUARANTINE).read(), "batch_date", "row_id", "reason") == bag(
+        [(DAY, 3, "unknown_card"), (day(1), 5, "unknown_card")]
+    )
+    assert spark.read.parquet(f"{location}/payments").count() == 3 and (tmp_path / "staging" / "stg_cards").exists()
+
+
+def test_a_failed_bank_stage_leaves_all_six_staging_tables_empty(spark, warehouse, tmp_path):
+    land(tmp_path / "in" / "north", lines=[line(1)], terminals=[terminal()], passports=["p1"])
+    with pytest.raises(KeyError):
+        load_day(warehouse, LandingZone(spark, str(tmp_path / "in")), Deliveries(spark, {}.__getitem__), DAY)
+    assert set(values(warehouse.row_counts(), "row_count")) == {0}
+    assert bag(warehouse.table(LOAD_LOG).read(), "outcome", "transactions_staged") == bag([("staging_failed", 1)])

@@ -3,17 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardwarden import scratch
+from cardwarden.operators.timelines import values_on
+from cardwarden.queries.catalog import JOBS
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.documents import document_hits
-from cardwarden.rules.guessing import falling_amounts, guessing_episodes
+from cardwarden.rules.guessing import falling_amounts, guessing_episodes, guessing_lanes, mark_last_attempts
 from cardwarden.rules.report import flag_operations, report_hits
-from cardwarden.schemas import BLACKLIST, CARDS, TRANSACTIONS
+from cardwarden.schemas import BLACKLIST, CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.sources.deliveries import Deliveries
-from cardwarden.warehouse.facts import load_blacklist, load_transactions, not_yet_stored
+from cardwarden.streaming.alerts import operations_since_listing
+from cardwarden.warehouse.facts import load_blacklist, load_transactions, not_yet_stored, stored_ids_near
 from cardwarden.warehouse.layout import DIMENSIONS, FACT_TRANSACTIONS
 from cardwarden.warehouse.store import Warehouse
-from tests.support import DAY, line, small_bank
+from tests.support import DAY, bag, day, frame, line, small_bank, terminal, values
 
 
 def plan_of(rows) -> str:
@@ -63,6 +68,66 @@ def test_the_search_for_stored_ids_is_pushed_down_as_a_range(spark, loaded):
     assert "GreaterThanOrEqual(transaction_id,70), LessThanOrEqual(transaction_id,90)" in plan
 
 
+def test_a_few_very_old_ids_reopen_only_their_own_days(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse, bank = Warehouse(session, str(tmp_path)), small_bank(session, [line(0)])
+    history = bank.operations.drop("transaction_id").selectExpr("*", "explode(sequence(0L, 59999)) AS transaction_id")
+    thirty_days = F.expr("transaction_date + make_dt_interval(transaction_id div 2000)")
+    load_transactions(warehouse, history.withColumn("transaction_date", thirty_days), bank.known(CARDS))
+    ids = [-(2**63), 5, 20_001, *range(59_990, 62_000)]
+    batch = frame(session, "transaction_id bigint", zip(ids))
+
+    nearby = stored_ids_near(batch, warehouse.table(FACT_TRANSACTIONS))
+    assert {row[0] for row in nearby.collect()} >= {5, 20_001, *range(59_990, 60_000)}
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3 * 2000
+
+
+@pytest.mark.parametrize("name", ["enrich_transactions", "fraud_different_cities", "learn_amount_baselines"])
+def test_large_joins_write_the_facts_to_scratch_at_most_once(spark, data_dirs, monkeypatch, name):
+    session, copies = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def counted(write):
+        def write_and_count(rows, *arguments):
+            written = write(rows, *arguments)
+            if rows.sparkSession is session and "transaction_id" in rows.schema.simpleString():
+                copies.append(written.count())
+            return written
+
+        return write_and_count
+
+    frame_type = type(session.range(0))
+    monkeypatch.setattr(scratch, "_write", counted(scratch._write))
+    monkeypatch.setattr(frame_type, "checkpoint", counted(frame_type.checkpoint))
+    assert "_salt" in plan_of(JOBS[name](session, data_dirs["sample"]))
+    facts = Deliveries.from_parquet(session, data_dirs["sample"]).operations.count()
+    assert sum(rows > facts / 2 for rows in copies) <= 1
+
+
+def test_guessing_lanes_do_not_depend_on_the_time_limit(spark):
+    busy = small_bank(spark, [line(number, 10 * number) for number in range(1500)]).operations
+    assert max(values(guessing_lanes(busy).groupBy("lane").count(), "count")) == 25 * 6
+    for limit in (60, 7200):
+        assert re.search(r"div 600\) AS _slice", plan_of(mark_last_attempts(busy, limit)))
+
+
+def test_a_fact_meets_few_versions_of_a_terminal_that_moves_daily(spark):
+    moves = [terminal(city=f"city {offset}", batch_date=day(offset)) for offset in range(40)]
+    bank = small_bank(spark, [line(offset, offset * 86400) for offset in range(-1, 42)], terminals=moves)
+    placed = values_on(bank.operations, bank.timeline(TERMINALS, ["terminal_city"]), "terminal_id", "transaction_day")
+    expected = [(offset, None if offset < 0 else f"city {min(offset, 39)}") for offset in range(-1, 42)]
+    assert bag(placed, "transaction_id", "terminal_city") == bag(expected)
+    assert re.search(r"Left keys \[2\]: \[terminal_id#\d+, _era", plan_of(placed))
+
+
+def test_the_lookback_reads_no_day_before_the_earliest_listing(spark, loaded):
+    entries = frame(spark, "passport string, blacklist_date date", [("p1", day(-3)), ("nobody's", day(-900))])
+    plan = plan_of(operations_since_listing(loaded.records(), entries))
+    assert re.search(r"PartitionFilters: .*transaction_day#\d+ >= 2021-02-26", plan)
+
+
 def test_a_date_cut_reaches_the_scan_and_text_is_parsed_once(spark, data_dirs):
     plan = plan_of(Deliveries.from_parquet(spark, data_dirs["sample"]).until(DAY).valid(TRANSACTIONS))
     assert "LessThanOrEqual(batch_date,2021-03-01)" in plan

@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from cardwarden.concurrency import together
-from cardwarden.scratch import shared_folder, spill
+from cardwarden.scratch import passing_spills, shared_folder, spill
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -21,3 +22,10 @@ def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_only_the_spills_of_a_block_are_removed_with_it(spark):
+    lasting = spill(spark.range(3))
+    with passing_spills(spark):
+        (passing,) = together(spark, lambda: spill(lasting))
+    assert lasting.count() == 3 and not any(Path.from_uri(path).exists() for path in passing.inputFiles())

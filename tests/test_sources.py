@@ -1,15 +1,18 @@
 from datetime import date, datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
+from cardwarden import folders
 from cardwarden.errors import FeedError, MissingColumnsError
 from cardwarden.schemas import ACCOUNTS, TERMINALS
 from cardwarden.sources.database import slice_conditions
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import DEFAULT_TEMPLATES, FeedNaming, apply_transforms
-from cardwarden.sources.landing import LandingZone
+from cardwarden.sources.landing import LandingZone, lay_out
 from cardwarden.sources.xlsx import read_sheet
-from tests.support import DAY, bag, delivered, frame, line, pack_workbook, text_file, values, workbook
+from tests.support import DAY, bag, day, delivered, frame, land, line, pack_workbook, text_file, values, workbook
 
 
 @pytest.fixture
@@ -62,9 +65,48 @@ def test_each_unreadable_workbook_is_reported_by_path(landing, branch):
 def test_workbooks_of_other_dates_are_not_opened(landing, branch):
     for number in (1, 2):
         (branch / f"terminals_0{number}032021.xlsx").write_bytes(workbook([TERMINALS.columns, [f"t{number}"]]))
-    assert landing.keys.count() == 2
-    (branch / "terminals_02032021.xlsx").unlink()
-    assert values(landing.read("terminals", [DAY]).rows, "terminal_id") == ["t1"]
+    content = landing.read("terminals", [DAY])
+    assert values(content.rows, "terminal_id") == ["t1"]
+    assert values(content.files, "object_key") == ["north/terminals_01032021.xlsx"]
+
+
+def test_one_date_is_probed_without_listing_a_hundred_others(landing, branch, monkeypatch):
+    for offset in range(-100, 1):
+        land(branch, day(offset), [line(offset)], leave_out="" if offset else "terminals")
+    (branch / "passport_blacklist_01032021.xlsx").write_bytes(b"")
+    listed, list_files = [], folders.listed_files
+    monkeypatch.setattr(folders, "listed_files", lambda scan: listed.extend(scan.inputFiles()) or list_files(scan))
+    files = reduce(DataFrame.union, (landing.read(feed, [DAY]).files for feed in DEFAULT_TEMPLATES))
+    faults = landing.faults(landing.owed([DAY]), files)
+    assert bag(faults, "feed", "problem") == bag([("terminals", "is missing"), ("passport_blacklist", "is empty")])
+    assert len(listed) == 2
+
+
+def test_overlong_names_stop_no_reader_and_keep_their_keys(spark, tmp_path):
+    long = "ж" * 200
+    objects = {f"{long}/transactions_01032021.txt": text_file(line(1)), f"{long}я/{long}": b"x", f"b/{long * 20}": b""}
+    lay_out(frame(spark, "object_key string, file_bytes binary", objects.items()), str(tmp_path / "[in]"))
+    landing = LandingZone(spark, str(tmp_path / "[in]"))
+    assert values(landing.inventory(), "object_key") == sorted(objects)
+    assert set(values(landing.owed([DAY]), "folder")) == {"b/", f"{long}/", f"{long}я/"}
+    for days in (None, [DAY]):
+        assert values(landing.read("transactions", days).rows, "object_key") == [f"{long}/transactions_01032021.txt"]
+
+
+def test_columns_can_be_found_by_their_header(spark, branch):
+    files = {
+        1: '\ufeffterminal;note;oper_result;oper_type;card_num;"amount";transaction_date;transaction_id\n'
+        't;"a;b";r;p;c;5;d;1\nt;r;p;c;5;d;2',
+        2: "transaction_id;transaction_date;Amount;card_num;oper_type;oper_result;terminal\n3;d;5;c;p;r;t",
+        3: text_file("4;d;6;c;p;r;t").decode(),
+    }
+    for number, content in files.items():
+        (branch / f"transactions_0{number}032021.txt").write_text(content, "utf-8")
+    content = LandingZone(spark, str(branch.parent), by_header=True).read("transactions")
+    assert bag(content.rows, "transaction_id", "amount", "terminal", "problem") == bag(
+        [("1", "5", "t", None), (None, None, None, "does not split into 8 fields"), ("4", "6", "t", None)]
+    )
+    assert values(content.files, "problem") == [None, None, "lacks the column amount"]
 
 
 def test_cells_may_omit_their_address_and_escape_characters():
