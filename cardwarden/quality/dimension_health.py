@@ -75,5 +75,5 @@ def repair_dimension(warehouse: Warehouse, spec: DimensionSpec) -> None:
     stored = dimension.versions()
     repaired = spill(repaired_versions(stored, spec.keys, spec.tracked))
     accounted_for = repaired.select("version_id").union(removed.read().select("version_id"))
-    removed.append(stored.join(accounted_for, "version_id", "left_anti"))
+    removed.append_unchecked(stored.join(accounted_for, "version_id", "left_anti"))
     dimension.table.replace(repaired)
