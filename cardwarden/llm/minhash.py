@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.sql import named
 from cardwarden.llm.components import EDGES, connected_components, smallest_in_component
 from cardwarden.llm.corpus import DOCUMENT, pick
+from cardwarden.llm.sieve import build_sieve, sift
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import binary_rows, map_buckets, per_text, text_chunks
 from cardwarden.llm.tiles import into_tiles, linked_stars, tile_sides
@@ -74,13 +75,18 @@ def similarity_classes(docs: DataFrame, settings: MinHashSettings = MinHashSetti
     )
     rows = spill(signed)
     one_each = named(
-        first_id="min(document.doc_id)", document="min(document)", bytes="first(bytes)", buckets="first(buckets)"
+        first_id="min(document.doc_id)",
+        document="min(document)",
+        copies="count(*)",
+        bytes="first(bytes)",
+        buckets="first(buckets)",
     )
     texts = spill(rows.groupBy("digest").agg(*one_each).withColumn("node", F.monotonically_increasing_id()))
     linked = texts.join(smallest_in_component(texts, _linked_texts(texts, docs, settings), "first_id"), "node", "left")
-    classes = linked.selectExpr("digest", "coalesce(smallest, first_id) AS class_id")
-    classed = lookup(rows.select("document", "digest"), classes, ["digest"])
-    return classed.select("document.doc_id", "class_id", "document")
+    in_company = linked.where("copies > 1 OR smallest IS NOT NULL")
+    classes = in_company.selectExpr("digest", "coalesce(smallest, first_id) AS class_id")
+    classed = lookup(rows.select("document", "digest"), classes, ["digest"], "left")
+    return classed.selectExpr("document.doc_id", "coalesce(class_id, document.doc_id) AS class_id", "document")
 
 
 @stored
@@ -88,8 +94,10 @@ def _linked_texts(texts: DataFrame, docs: DataFrame, settings: MinHashSettings)
     """Components of the distinct texts. One comparison per member, with its bucket's pivot, settles most buckets."""
     banded = texts.selectExpr("node", "bytes", "first_id", "explode(buckets) AS bucket")
     pivot = "min_by(node, coalesce(first_id, node))"
-    shared = banded.groupBy("bucket").agg(*named(pivot=pivot, size="count(*)")).where("size > 1").drop("size")
-    members = spill(lookup(banded.drop("first_id"), shared, ["bucket"]).where("node <> pivot"))
+    shared = spill(banded.groupBy("bucket").agg(*named(pivot=pivot, size="count(*)")).where("size > 1").drop("size"))
+    # Most bands are nobody else's and never reach the join. Adaptive execution splits its crowded buckets.
+    possible, _ = sift(banded.drop("first_id"), "bucket", build_sieve(shared, "bucket"))
+    members = spill(possible.join(shared, "bucket").where("node <> pivot"))
     pairs = spill(members.select("node", "pivot").distinct())
     involved = pairs.selectExpr("explode(array(node, pivot)) AS node").distinct()
     wanted = spill(texts.select("document", "node").join(involved, "node"))
