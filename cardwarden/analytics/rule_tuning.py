@@ -42,28 +42,33 @@ def precision_and_recall(flags: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def hits_by_time_limit(records: Records, limits_in_minutes: Sequence[int] = LIMITS_IN_MINUTES) -> DataFrame:
-    """What the two timed rules would raise under each limit. One pass serves all, and no pair is formed."""
+    """What the two timed rules would raise under each limit. One pass serves all, and no pair is formed.
+
+    Partners are counted over totals per client, city and second, so a long limit does not crowd a task.
+    """
     limits = [minutes * MINUTE for minutes in limits_in_minutes]
     operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result"
     )
     held = with_client(mark_last_attempts(operations, max(limits)), records, records.traffic)
     visits = with_city(held, records, "left", records.traffic)
-    counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)
+    guesses = f"array({', '.join(f'count_if(guessing_seconds <= {limit})' for limit in limits)})"
+    moment = ("client_id", "terminal_city", "transaction_date")
+    moments = visits.groupBy(*moment).agg(*named(visits="count(*)", guesses=guesses))
+    counted = count_unlike_partners(moments, *moment, limits, weight="visits")
 
     hits = {}
-    for index, (minutes, limit) in enumerate(zip(limits_in_minutes, limits)):
-        hits[f"'{Rule.DIFFERENT_CITIES.flag}', {minutes}"] = f"partners[{index}]"
-        hits[f"'{Rule.AMOUNT_GUESSING.flag}', {minutes}"] = f"bigint(guessing_seconds <= {limit})"
-    raised = ", ".join(struct([setting, count]) for setting, count in hits.items())
+    for index, minutes in enumerate(limits_in_minutes):
+        pairs = f"visits * partners[{index}]"
+        hits[f"'{Rule.DIFFERENT_CITIES.flag}', {minutes}"] = (pairs, "visits")
+        hits[f"'{Rule.AMOUNT_GUESSING.flag}', {minutes}"] = (f"guesses[{index}]",) * 2
+    raised = ", ".join(struct([setting, f"{n} AS hits", f"{m} AS operations"]) for setting, (n, m) in hits.items())
     found = (
-        counted.where("array_max(partners) > 0 OR guessing_seconds IS NOT NULL")
-        .selectExpr(f"inline(array({raised})) AS (rule_name, limit_minutes, hits)", "client_id")
+        counted.where("array_max(partners) > 0 OR array_max(guesses) > 0")
+        .selectExpr(f"inline(array({raised})) AS (rule_name, limit_minutes, hits, operations)", "client_id")
         .where("hits > 0")
     )
     # One blank row per setting makes a setting without hits show up with zeros.
-    blanks = found.sparkSession.sql(f"VALUES {', '.join(f'({setting}, NULL, NULL)' for setting in hits)}")
-    measures = named(
-        hit_count="coalesce(sum(hits), 0)", operation_count="count(hits)", client_count="count(DISTINCT client_id)"
-    )
+    blanks = found.sparkSession.sql(f"VALUES {', '.join(f'({setting}, 0, 0, NULL)' for setting in hits)}")
+    measures = named(hit_count="sum(hits)", operation_count="sum(operations)", client_count="count(DISTINCT client_id)")
     return found.union(blanks).groupBy("rule_name", "limit_minutes").agg(*measures)

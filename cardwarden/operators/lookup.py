@@ -75,15 +75,14 @@ def _hot_keys(sample: DataFrame) -> DataFrame | None:
     """The `_shards` of each key that is larger than one shard, or None if there is no such key.
 
     A shard is a fixed share of all rows, so there are at most `SHARDS_PER_PARTITION` such keys per
-    shuffle partition, whatever the size of the data. That makes them safe to collect and broadcast.
+    shuffle partition, whatever the size of the data. That makes them safe to broadcast.
     """
-    spark = sample.sparkSession
     counts = sample.groupBy("_key_hash").count()
-    shards = shuffle_partitions(spark) * SHARDS_PER_PARTITION
+    shards = shuffle_partitions(sample.sparkSession) * SHARDS_PER_PARTITION
     per_shard = counts.selectExpr(f"greatest(sum(count) / {shards}, {MIN_SAMPLED_ROWS})").scalar()
     sized = counts.select("_key_hash", F.ceil(F.col("count") / per_shard).alias("_shards"))
-    hot_keys = sized.where("_shards > 1").toArrow()
-    return spark.createDataFrame(hot_keys) if hot_keys.num_rows else None
+    hot_keys = spill(sized.where("_shards > 1"))
+    return None if hot_keys.isEmpty() else hot_keys
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

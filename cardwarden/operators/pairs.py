@@ -89,15 +89,18 @@ def _join_cells(cells: DataFrame, rows_per_block: int) -> DataFrame:
     return dealt("earlier", "later").join(dealt("later", "earlier"), ["cell", "earlier_block", "later_block"])
 
 
-def count_unlike_partners(rows: DataFrame, key: str, label: str, time: str, limits: Sequence[int]) -> DataFrame:
+def count_unlike_partners(
+    rows: DataFrame, key: str, label: str, time: str, limits: Sequence[int], weight: str = "1"
+) -> DataFrame:
     """Add `partners`: for each limit in seconds, how many pairs of `unlike_pairs` the row would lead.
 
     No pair is formed. The count is that of all rows ahead less that of the rows ahead with the same
-    label. A row without a label has no partners and is nobody's partner.
+    label. A row without a label has no partners and is nobody's partner. Where rows have been summed up
+    per key, label and second, which bounds every lane, `weight` tells how many each stands for.
     """
 
     def ahead(keys: list[str], limit: int) -> str:
-        return range_sum(f"int({label} IS NOT NULL)", keys, "_second", 0, limit)
+        return range_sum(f"IF({label} IS NULL, 0, {weight})", keys, "_second", 0, limit)
 
     counts = (f"IF({label} IS NULL, 0, {ahead([key], limit)} - {ahead([key, label], limit)})" for limit in limits)
     laned = time_lanes(rows.selectExpr("*", f"{seconds(time)} AS _second"), [key], "_second", ahead=max(limits))
