@@ -14,6 +14,7 @@ from cardwarden.llm import identifiers, secret_scan
 from cardwarden.llm.chats import format_chats
 from cardwarden.llm.domains import DomainModel, fit_domain_model
 from cardwarden.llm.embeddings import near_duplicate_vectors
+from cardwarden.llm.minhash import similarity_classes
 from cardwarden.llm.mixing import Mixture, mixing_rates
 from cardwarden.llm.packing import assign_sequences, cut_into_pieces
 from cardwarden.llm.personal_data import find_personal_data
@@ -64,6 +65,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", *_span_summary("spans", identifiers.BASE_KINDS), discovered)
 
 
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id in each document's class of texts that share four fifths of their shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents")).drop("document")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

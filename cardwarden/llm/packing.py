@@ -1,5 +1,6 @@
 """Pack documents into as few training sequences as possible, cutting only those longer than a sequence."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -86,13 +87,18 @@ def _ranked_by_length(pieces: DataFrame, demand: np.ndarray, rank: str) -> DataF
     shard_size = demand.sum() // (_SHARDS_PER_PARTITION * shuffle_partitions(spark)) + 1
     by_length = {"length": np.arange(len(demand)), shard: demand // shard_size + 1, rank: bounds_of(demand)[:-1]}
     by_length = F.broadcast(spark.createDataFrame(pa.table(by_length)))
-    dealt = pieces.withColumn(draw, F.xxhash64("*")).join(by_length, "length")
+    content = (_quoted(column) for column, kind in pieces.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    dealt = pieces.withColumn(draw, F.xxhash64(*content)).join(by_length, "length")
     dealt = dealt.withColumn(shard, F.pmod(draw, shard))
     before = F.sum("count").over(Window.partitionBy("length").orderBy(shard)) - F.col("count")
     firsts = dealt.groupBy("length", shard).count().select("length", shard, before.alias(first))
     in_shard = F.row_number().over(Window.partitionBy("length", shard).orderBy(draw)) - 1
     ranked = dealt.join(firsts, ["length", shard]).withColumn(rank, F.col(rank) + F.col(first) + in_shard)
-    return ranked.select(*(f"`{column.replace('`', '``')}`" for column in pieces.columns), rank)
+    return ranked.select(*map(_quoted, pieces.columns), rank)
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
 
 
 def _slots(plan: Counter[Configuration]) -> np.recarray:

@@ -1,9 +1,22 @@
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
+from cardwarden.llm.__main__ import main
 from cardwarden.llm.minhash import MinHashSettings, likeness, signature, similarity_classes
-from tests.llm.support import ODD_ROWS, corpus, edited, in_order, prose, rows_of, smallest_reached, split_words
+from tests.llm.support import (
+    ODD_ROWS,
+    corpus,
+    edited,
+    in_order,
+    prose,
+    rows_of,
+    sample_dir,
+    sample_rows,
+    smallest_reached,
+    split_words,
+)
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -53,3 +66,9 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_an_empty_corpus_has_no_classes(spark):
     assert similarity_classes(corpus(spark, [])).collect() == []
+
+
+def test_the_job_on_the_sample_from_the_command_line(spark, tmp_path):
+    main(["minhash_classes", "--data", sample_dir(), "--output", str(tmp_path / "out")])
+    found = in_order(tuple(row.values()) for row in pq.read_table(tmp_path / "out").to_pylist())
+    assert found == plain_classes([(doc["doc_id"], doc["text"]) for doc in sample_rows("documents")])
