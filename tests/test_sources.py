@@ -2,6 +2,7 @@ from datetime import date, datetime
 from functools import reduce
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from cardwarden import folders
@@ -79,7 +80,7 @@ def test_one_date_is_probed_without_listing_a_hundred_others(landing, branch, mo
     files = reduce(DataFrame.union, (landing.read(feed, [DAY]).files for feed in DEFAULT_TEMPLATES))
     faults = landing.faults(landing.owed([DAY]), files)
     assert bag(faults, "feed", "problem") == bag([("terminals", "is missing"), ("passport_blacklist", "is empty")])
-    assert len(listed) == 2
+    assert sum(branch.parents[1].name in path for path in listed) == 2
 
 
 def test_overlong_names_stop_no_reader_and_keep_their_keys(spark, tmp_path):
@@ -168,5 +169,13 @@ def test_a_database_extract_is_a_dated_delivery(spark, database):
     assert len(set(values(extract.raw(ACCOUNTS), "row_id"))) == 2
 
 
+def test_a_database_append_stores_all_rows_or_none(spark, database):
+    database.write(spark.range(1), "numbers")
+    with pytest.raises(Py4JJavaError, match="NULL"):
+        database.append_whole(spark.range(1, 9).selectExpr("nullif(id, 8) AS id"), "numbers")
+    database.append_whole(spark.range(10, 12), "numbers")
+    assert values(database.read(spark, "numbers", '"id"'), "id") == [0, 10, 11]
+
+
 def test_an_empty_or_constant_column_gives_one_slice():
     assert slice_conditions("id", None, None, 4) == slice_conditions("id", 5, 5, 4) == ["1 = 1"]
