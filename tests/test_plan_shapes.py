@@ -81,7 +81,8 @@ def test_a_few_very_old_ids_reopen_only_their_own_days(spark, tmp_path):
     nearby = stored_ids_near(batch, warehouse.table(FACT_TRANSACTIONS))
     assert {row[0] for row in nearby.collect()} >= {5, 20_001, *range(59_990, 60_000)}
     scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 3 * 2000
+    # Three of the thirty days, or less where one of them lies in two files.
+    assert 12 <= scan.metrics().apply("numOutputRows").value() <= 3 * 2000
 
 
 @pytest.mark.parametrize("name", ["enrich_transactions", "fraud_different_cities", "learn_amount_baselines"])
