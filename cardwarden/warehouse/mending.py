@@ -10,7 +10,7 @@ from cardwarden.schemas import TRANSACTIONS
 from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import batch_dates
 from cardwarden.warehouse.facts import fact_tables, mark_known_cards, stored_ids_near
-from cardwarden.warehouse.layout import FACT_TRANSACTIONS, QUARANTINE
+from cardwarden.warehouse.layout import FACT_TRANSACTIONS, OPERATION_FIELDS, QUARANTINE
 from cardwarden.warehouse.screening import INVALID, UNKNOWN_CARD
 from cardwarden.warehouse.store import Warehouse
 
@@ -54,7 +54,8 @@ def reprocess_transactions(warehouse: Warehouse, cards: DataFrame) -> DataFrame:
         remaining = held.where(f"NOT {one_of('reason', _MAY_RECOVER)}").union(judged.where(stays).select("entry.*"))
         partitions = [(TRANSACTIONS.name, day) for day in days]
         quarantine.replace_partitions(remaining.where(one_of("batch_date", days)), partitions)
-    return judged.select(*_ORDER, *TRANSACTIONS.columns, "status")
+    as_stored = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in OPERATION_FIELDS)
+    return judged.selectExpr(*as_stored, "object_key", "row_id", "status")
 
 
 def _mended(entries: DataFrame) -> DataFrame:
