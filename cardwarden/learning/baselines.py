@@ -1,6 +1,7 @@
 """What amount to expect of an operation, learned without labels."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +11,13 @@ from cardwarden.records import Records
 from cardwarden.scratch import spill
 
 # The factors in the order of fitting, each with the number of operations at which a level's own
-# mean counts as much as the assumption that it makes no difference. Those with many levels come
-# last, so that their large tables are joined least often.
-FACTORS = {"oper_type": 5, "hour": 100, "terminal_id": 500, "client_id": 1, "card_num": 20}
+# mean counts as much as the assumption that it makes no difference. The factors of one group occur
+# in far fewer combinations than there are operations: where and how one pays, and who does.
+FACTOR_GROUPS = ({"oper_type": 5, "hour": 100, "terminal_id": 500}, {"client_id": 1, "card_num": 20})
 
 
 def amount_examples(records: Records) -> DataFrame:
-    """The operations with a positive amount: their `log_amount`, day and `FACTORS`."""
+    """The operations with a positive amount: their `log_amount`, day and factors."""
     positive = records.operations.where("amount > 0").selectExpr(
         "transaction_id",
         "transaction_day",
@@ -38,13 +39,22 @@ class AmountBaseline:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "AmountBaseline":
-        """Fit each factor to what the earlier ones leave unexplained, shrinking thin levels to zero."""
-        model = cls(examples.selectExpr("coalesce(avg(log_amount), 0)").first()[0], {})
-        for factor, prior_weight in FACTORS.items():
-            levels = model.predict(examples).where(f"{factor} IS NOT NULL").groupBy(factor)
-            effect = spill(levels.agg(*named(effect=f"sum(surprise) / (count(*) + {prior_weight})")))
-            model = cls(model.mean, {**model.effects, factor: effect})
-        return model
+        """Fit each factor to what the earlier ones leave unexplained, shrinking thin levels to zero.
+
+        The examples are summed up once per group of factors. Within a group, these totals carry the
+        residuals from one factor to the next.
+        """
+        mean, effects = examples.selectExpr("coalesce(avg(log_amount), 0)").first()[0], {}
+        for factors in FACTOR_GROUPS:
+            residuals = cls(mean, effects).predict(examples).groupBy(*factors)
+            totals = stored = spill(residuals.agg(*named(size="count(*)", residual="sum(surprise)")))
+            for earlier, factor in pairwise([None, *factors]):
+                if earlier:
+                    totals = lookup(totals, effects[earlier], [earlier], "left", like=stored)
+                    totals = totals.selectExpr(*factors, "size", "residual - size * coalesce(effect, 0) AS residual")
+                levels = totals.where(f"{factor} IS NOT NULL").groupBy(factor)
+                effects[factor] = spill(levels.agg(*named(effect=f"sum(residual) / (sum(size) + {factors[factor]})")))
+        return cls(mean, effects)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `expected_log_amount` and `surprise`. A level that was never seen has no effect."""

@@ -1,10 +1,13 @@
 """What the models may and may not see. Their accuracy is tested with the ready-made jobs."""
 
 import math
+import random
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from cardwarden.learning.baselines import AmountBaseline, amount_examples
+from cardwarden.learning.baselines import FACTOR_GROUPS, AmountBaseline, amount_examples
 from cardwarden.learning.fraud_score import operation_features
 from cardwarden.learning.segments import client_segments
 from cardwarden.learning.unusual_days import unusual_card_days
@@ -30,6 +33,19 @@ def test_a_baseline_falls_back_to_the_mean_for_the_unseen(spark):
     assert values(predicted, "expected_log_amount") == pytest.approx([math.log(100)])
 
 
+def test_a_baseline_fitted_on_totals_equals_one_fitted_row_by_row(spark):
+    dice, priors = random.Random(0), {name: prior for group in FACTOR_GROUPS for name, prior in group.items()}
+    rows = [(dice.uniform(0, 9), *dice.choices(["a", "b", "c", None], k=len(priors))) for _ in range(600)]
+    plain = pd.DataFrame(rows, columns=["log_amount", *priors])
+    examples = spark.createDataFrame(pa.table(plain))
+    residuals = plain.log_amount - plain.log_amount.mean()
+    for name, prior in priors.items():
+        levels = residuals.groupby(plain[name])
+        residuals -= (levels.transform("sum") / (levels.transform("count") + prior)).fillna(0)
+    surprises = values(AmountBaseline.fit(examples).predict(examples), "surprise")
+    assert sorted(surprises) == pytest.approx(sorted(residuals))
+
+
 def test_a_lone_client_is_one_segment(spark):
     assert values(client_segments(small_bank(spark, [line(number) for number in range(10)])), "segment") == [0]
 
