@@ -8,7 +8,7 @@ from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import MINUTE
 from cardwarden.operators.pairs import count_unlike_partners
 from cardwarden.records import Records
-from cardwarden.rules.cities import with_city, with_client
+from cardwarden.rules.cities import MOMENT, with_city, with_client
 from cardwarden.rules.definitions import Rule
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.rules.report import ANY_FLAG
@@ -53,9 +53,8 @@ def hits_by_time_limit(records: Records, limits_in_minutes: Sequence[int] = LIMI
     held = with_client(mark_last_attempts(operations, max(limits)), records, records.traffic)
     visits = with_city(held, records, "left", records.traffic)
     guesses = f"array({', '.join(f'count_if(guessing_seconds <= {limit})' for limit in limits)})"
-    moment = ("client_id", "terminal_city", "transaction_date")
-    moments = visits.groupBy(*moment).agg(*named(visits="count(*)", guesses=guesses))
-    counted = count_unlike_partners(moments, *moment, limits, weight="visits")
+    moments = visits.groupBy(*MOMENT).agg(*named(visits="count(*)", guesses=guesses))
+    counted = count_unlike_partners(moments, *MOMENT, limits, weight="visits")
 
     hits = {}
     for index, minutes in enumerate(limits_in_minutes):

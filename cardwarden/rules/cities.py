@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 
 from cardwarden.operators.lookup import lookup
-from cardwarden.operators.pairs import unlike_pairs
+from cardwarden.operators.pairs import count_unlike_partners, unlike_pairs
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import CLIENTS, TERMINALS
 
+# The columns that tell where a client was in one second, however many operations fell into it.
+MOMENT = ("client_id", "terminal_city", "transaction_date")
+
 
 def with_client(operations: DataFrame, records: Records, like: DataFrame | None = None) -> DataFrame:
     """Add the holder's `client_id`, dropping operations that have no holder."""
@@ -22,7 +25,15 @@ def with_city(operations: DataFrame, records: Records, how: str = "inner", like:
 
 def city_pairs(visits: DataFrame, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
     """Pair each visit with the client's visits to other cities within the limit, consecutive or not."""
-    return unlike_pairs(visits, "client_id", "terminal_city", "transaction_date", limit_seconds)
+    return unlike_pairs(visits, *MOMENT, limit_seconds)
+
+
+def moments_before_another_city(records: Records, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
+    """Each distinct `MOMENT` that leads a pair. No pair is formed, and no task grows with a client's volume."""
+    operations = records.operations.select("transaction_date", "card_num", "terminal_id")
+    visits = with_city(with_client(operations, records, like=records.traffic), records, like=records.traffic)
+    counted = count_unlike_partners(visits.select(*MOMENT).distinct(), *MOMENT, [limit_seconds])
+    return counted.where("partners[0] > 0").drop("partners")
 
 
 def city_hits(records: Records, settings: ReportSettings) -> DataFrame:

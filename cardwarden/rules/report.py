@@ -10,12 +10,12 @@ from cardwarden.functions.sql import literal
 from cardwarden.functions.times import DAY, day_of
 from cardwarden.operators.labels import once_per_label
 from cardwarden.operators.lookup import lookup
-from cardwarden.operators.pairs import count_unlike_partners
 from cardwarden.records import Records
-from cardwarden.rules.cities import city_hits, with_city
+from cardwarden.rules.cities import MOMENT, city_hits, moments_before_another_city, with_city
 from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.documents import DOCUMENT_RULES, document_hits, judged_papers
 from cardwarden.rules.guessing import guessing_hits, mark_last_attempts
+from cardwarden.scratch import spill
 
 ANY_FLAG = f"({' OR '.join(rule.flag for rule in Rule)})"
 
@@ -35,26 +35,28 @@ def report_hits(records: Records, settings: ReportSettings) -> DataFrame:
 
 
 def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
-    """Every operation with one boolean per rule, named `Rule.flag`, in a single pass.
+    """Every operation with one boolean per rule, named `Rule.flag`.
 
     A rule flags the operation that its hit describes, so only the first of a city pair. Also has
     `is_success`, and `client_id` and `terminal_city`, which are null where they are unknown. Without a
     holder nothing is flagged.
     """
-    operations = _needed_for(settings, records).operations.selectExpr(
+    records = _needed_for(settings, records)
+    operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", "amount", "card_num", "terminal_id", "oper_result"
     )
     marked = mark_last_attempts(operations, settings.guessing_limit_seconds, settings.require_failed)
     held = lookup(marked, judged_papers(records, settings.report_date), ["card_num"], "left", records.traffic)
     visits = with_city(held, records, "left", records.traffic)
-    limits = [settings.city_limit_seconds]
-    counted = count_unlike_partners(visits, "client_id", "terminal_city", "transaction_date", limits)
+    leading = spill(moments_before_another_city(records, settings.city_limit_seconds))
+    # The time is part of this key, so a busy client's rows spread without a salt.
+    judged = visits.join(leading.selectExpr("*", "true AS leads_pair"), list(MOMENT), "left")
     tests = {
         **{rule: rule.flag for rule in DOCUMENT_RULES},
-        Rule.DIFFERENT_CITIES: "partners[0] > 0",
+        Rule.DIFFERENT_CITIES: "leads_pair IS NOT NULL",
         Rule.AMOUNT_GUESSING: "guessing_seconds IS NOT NULL",
     }
-    return _covered_by(settings, counted, "transaction_date").selectExpr(
+    return _covered_by(settings, judged, "transaction_date").selectExpr(
         *(column for column in operations.columns if column != "oper_result"),
         "is_success",
         "client_id",

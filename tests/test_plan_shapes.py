@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardwarden import scratch
 from cardwarden.operators.timelines import values_on
 from cardwarden.queries.catalog import JOBS
-from cardwarden.rules.definitions import ReportSettings
+from cardwarden.rules.cities import moments_before_another_city
+from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.documents import document_hits
 from cardwarden.rules.guessing import falling_amounts, guessing_episodes, guessing_lanes, mark_last_attempts
 from cardwarden.rules.report import flag_operations, report_hits
@@ -114,6 +115,14 @@ def test_guessing_lanes_do_not_depend_on_the_time_limit(spark):
         assert re.search(r"div 600\) AS _slice", plan_of(mark_last_attempts(busy, limit)))
 
 
+def test_a_busy_second_is_one_row_in_the_lanes_that_flag_two_cities(spark):
+    bank = small_bank(spark, [*(line(number) for number in range(300)), line(300, 60, terminal="t2")])
+    assert moments_before_another_city(bank).count() == 1
+    flags = flag_operations(bank, ReportSettings(DAY))
+    assert not re.search(r"hashpartitioning\(client_id#\d+, lane", plan_of(flags))
+    assert values(flags.where(Rule.DIFFERENT_CITIES.flag), "transaction_id") == list(range(300))
+
+
 def test_a_fact_meets_few_versions_of_a_terminal_that_moves_daily(spark):
     moves = [terminal(city=f"city {offset}", batch_date=day(offset)) for offset in range(40)]
     bank = small_bank(spark, [line(offset, offset * 86400) for offset in range(-1, 42)], terminals=moves)
