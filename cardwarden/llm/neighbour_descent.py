@@ -7,6 +7,7 @@ audited against a brute-force search for a sample of nodes, and poor recall brin
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -42,6 +43,8 @@ class DescentSettings:
     - `audit_size`, `min_recall`: the nodes that are searched by brute force, and the mean share of their
       links that must be found before a settled search ends.
     - `max_rounds`: when to give up, with a warning.
+    - `wave_copies`, `min_wave_rows`: vectors are shuffled in waves of about `wave_copies` copies each, which
+      bounds the disk in use. Fewer than `min_wave_rows` rows are not worth a wave of their own.
     """
 
     threshold: float = 0.9
@@ -53,6 +56,12 @@ class DescentSettings:
     audit_size: int = 2000
     min_recall: float = 0.98
     max_rounds: int = 30
+    wave_copies: int = 3
+    min_wave_rows: int = 100_000
+
+    def waves(self, rows: int, nodes: int) -> int:
+        """In how many waves to shuffle `rows` copies of the vectors of so many `nodes`."""
+        return max(1, math.ceil(rows / max(self.wave_copies * nodes, self.min_wave_rows, 1)))
 
 
 class NeighbourGraph(NamedTuple):
@@ -97,16 +106,21 @@ def search_neighbours(nodes: DataFrame, settings: DescentSettings = DescentSetti
 
 
 def _from_projections(nodes: DataFrame, number: int, settings: DescentSettings) -> DataFrame:
+    """Offers from the leaves of random projections that no earlier seeding has used."""
+    tables, size = range(number * settings.tables, (number + 1) * settings.tables), nodes.count()
+    waves = settings.waves(len(tables) * size, size)
+    return reduce(DataFrame.union, (_search_leaves(nodes, tables[wave::waves], settings) for wave in range(waves)))
+
+
+def _search_leaves(nodes: DataFrame, tables: range, settings: DescentSettings) -> DataFrame:
     """Sorting by code, rather than grouping by it, gives even leaves however the vectors crowd together."""
-    tables = range(number * settings.tables, (number + 1) * settings.tables)
 
     def codes(vectors: pa.Array) -> pa.Array:
         return sign_codes(tables, vectors)
 
-    coded = spill(nodes.withColumn("codes", F.arrow_udf(codes, "array<bigint>")("vector")))
-    placed = coded.selectExpr("node", "vector", "posexplode(codes) AS (table, code)")
-    order = ["table", F.size("vector"), "code", F.xxhash64("node", "table", F.lit(number))]
-    rules = ListRules(settings.threshold, settings.max_neighbours, -(-3 * settings.neighbours // settings.tables))
+    placed = nodes.select("*", F.posexplode(F.arrow_udf(codes, "array<bigint>")("vector")).alias("table", "code"))
+    order = ["table", F.size("vector"), "code", F.xxhash64("node", "table", F.lit(tables.start))]
+    rules = ListRules(settings.threshold, settings.max_neighbours, math.ceil(3 * settings.neighbours / settings.tables))
     leaves = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     return spill(leaves.mapInArrow(partial(leaf_proposals, rules, settings.leaf_size), PROPOSALS))
 
@@ -122,23 +136,33 @@ def _from_neighbours(
     groups = groups.agg(*named(members="collect_set(member)", new="collect_set(IF(is_new, member, NULL))"))
     changed = groups.where("size(new) > 0")
     members = changed.selectExpr("bucket", "new", "explode(array_append(members, bucket)) AS node")
-    members = spill(members.selectExpr("bucket", "node", "array_contains(new, node) AS is_new"))
-    described = spill(nodes.join(states, "node", "left").selectExpr("node", "vector", "coalesce(floor, -2) AS floor"))
+    members = members.selectExpr("bucket", "node", "array_contains(new, node) AS is_new")
+    listed = lists.selectExpr("neighbour AS node")
+    members = spill(lookup(members, states.select("node", "floor"), ["node"], "left", listed).fillna(-2, ["floor"]))
+
     rules = ListRules(settings.threshold, settings.max_neighbours, settings.neighbours)
-    return spill(map_buckets(lookup(members, described, ["node"]), partial(local_join_proposals, rules), PROPOSALS))
+    waves, offered = settings.waves(members.count(), nodes.count()), []
+    for wave in range(waves):
+        with_vectors = lookup(members.where(f"pmod(xxhash64(bucket), {waves}) = {wave}"), nodes, ["node"])
+        offered.append(spill(map_buckets(with_vectors, partial(local_join_proposals, rules), PROPOSALS)))
+    return reduce(DataFrame.union, offered)
 
 
 def _merge(lists: DataFrame | None, offered: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Each node's best entries: `neighbour`, `cosine`, `is_new`, and the `capacity` of its list."""
+    """Each node's best entries: `neighbour`, `cosine`, `is_new`, and the `capacity` that the links so far call for.
+
+    Each task cuts a node's offers to the greatest length of a list before they meet, however many a hub gets.
+    """
     entries = offered.where("cosine IS NOT NULL").withColumn("is_new", F.lit(True))
     if lists is not None:
         entries = entries.union(lists.select(*entries.columns))
     entries = entries.groupBy("node", "neighbour").agg(*named(cosine="max(cosine)", is_new="min(is_new)"))
-    links = f"count_if(cosine >= {settings.threshold}D) {over(['node'])}"
+    best_first = over(["node"], ["cosine DESC", "neighbour"], "ROWS UNBOUNDED PRECEDING")
+    ranked = entries.selectExpr("*", f"row_number() {best_first} AS rank").where(f"rank <= {settings.max_neighbours}")
+    links = f"count_if(cosine >= {settings.threshold}D) {best_first}"
     doublings = f"greatest(0, ceil(log2(({links} + 0.5) / {settings.neighbours})))"
     capacity = f"int(least({settings.max_neighbours}, {settings.neighbours} * pow(2, {doublings}))) AS capacity"
-    ranked = entries.selectExpr("*", capacity, f"row_number() {over(['node'], ['cosine DESC', 'neighbour'])} AS rank")
-    return spill(ranked.where("rank <= capacity").drop("rank"))
+    return spill(ranked.selectExpr("*", capacity).where("rank <= capacity").drop("rank"))
 
 
 def _list_states(lists: DataFrame, settings: DescentSettings) -> DataFrame:

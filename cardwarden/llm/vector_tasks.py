@@ -16,6 +16,8 @@ PROPOSALS = "node bigint, neighbour bigint, cosine double"
 
 _PROPOSALS = pa.schema({"node": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
 
+_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _ROWS_PER_PRODUCT = 1024
 
 
@@ -44,18 +46,20 @@ def leaf_proposals(rules: ListRules, leaf_size: int, batches: Iterable[pa.Record
         for start, end in pairwise(runs.tolist()):
             leaves = -(-(end - start) // leaf_size)
             for first, last in pairwise(np.linspace(start, end, leaves + 1, dtype=int).tolist()):
-                nodes, matrix = batch["node"][first:last].to_numpy(), _matrix(batch["vector"][first:last])
-                yield _as_batch([_propose(rules, nodes, _cosines(matrix, matrix), np.full(len(nodes), -np.inf))])
+                nodes, leaf = batch["node"][first:last].to_numpy()[None], _matrix(batch["vector"][first:last])[None]
+                yield _as_batch(_propose(rules, nodes, _cosines(leaf, leaf), np.full(nodes.shape, -np.inf)))
 
 
 def local_join_proposals(rules: ListRules, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Introduce the neighbours of each node to each other, unless both were its neighbours a round ago."""
     nodes, floors, is_new = (batch[name].to_numpy(zero_copy_only=False) for name in ("node", "floor", "is_new"))
-    vectors, found = batch["vector"], []
-    for group in map(slice, bounds[:-1].tolist(), bounds[1:].tolist()):
-        matrix = _matrix(vectors[group])
-        cosines = np.where(is_new[group, None] | is_new[group], _cosines(matrix, matrix), -np.inf)
-        found.append(_propose(rules, nodes[group], cosines, floors[group]))
+    starts, found = bounds[:-1], []
+    shapes = np.column_stack([np.diff(bounds), pc.list_value_length(batch["vector"]).to_numpy()[starts]])
+    for shape in np.unique(shapes, axis=0):
+        groups = starts[(shapes == shape).all(axis=1), None] + np.arange(shape[0])
+        stack = _matrix(batch["vector"].take(groups.ravel())).reshape(-1, *shape)
+        cosines = np.where(is_new[groups[:, :, None]] | is_new[groups[:, None]], _cosines(stack, stack), -np.inf)
+        found += _propose(rules, nodes[groups], cosines, floors[groups])
     yield _as_batch(found)
 
 
@@ -85,27 +89,33 @@ def tile_link_counts(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
         yield pa.record_batch({"node": tile["node"], "links": links})
 
 
-def _propose(rules: ListRules, nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Offer each node its best partners above its floor. Links that no list has room for become ties."""
-    np.fill_diagonal(cosines, -np.inf)
-    is_linked = cosines >= rules.threshold
-    links = is_linked.sum(axis=1)
-    wanted = np.minimum(links + rules.extra, min(rules.max_neighbours, len(nodes)))
-    last_wanted = np.sort(cosines, axis=1)[np.arange(len(nodes)), -wanted]
-    is_offered = (cosines >= last_wanted[:, None]) & (cosines > floors[:, None])
-    crowded = np.flatnonzero(is_offered.sum(axis=1) > rules.max_neighbours)
-    for row in crowded:
-        is_offered[row, np.argsort(-cosines[row])[wanted[row] :]] = False
-    rows, columns = np.nonzero(is_offered)
-    found = nodes[rows], nodes[columns], cosines[rows, columns]
-    full = np.flatnonzero((links >= rules.max_neighbours) | (floors > 1))
-    if len(full) < 2:
-        return found
-    a, b = (end.to_numpy() for end in linked_stars(is_linked[np.ix_(full, full)], nodes[full], nodes[full]).columns)
-    return tuple(map(np.concatenate, zip(found, (a, b, np.full(len(a), np.nan)))))
-
-
-def _as_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _propose(rules: ListRules, nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray) -> Iterator[_Offers]:
+    """Offer each node its best partners above its floor. Links that no list has room for become ties.
+
+    The first axis of each array runs over groups of one size, which are all served at once.
+    """
+    size = nodes.shape[1]
+    room = min(rules.max_neighbours, size)
+    cosines[:, range(size), range(size)] = -np.inf
+    best = np.sort(np.partition(cosines, -room)[..., -room:])
+    links = (best >= rules.threshold).sum(axis=2)
+    wanted = np.minimum(links + rules.extra, room)
+    last_wanted = np.take_along_axis(best, -wanted[..., None], axis=2)
+    is_offered = cosines >= np.maximum(last_wanted, np.nextafter(floors, np.inf)[..., None])
+    for group, row in np.argwhere(is_offered.sum(axis=2) > room):
+        is_offered[group, row, np.argsort(-cosines[group, row])[wanted[group, row] :]] = False
+    groups, rows, columns = np.unravel_index(np.flatnonzero(is_offered), is_offered.shape)
+    yield nodes[groups, rows], nodes[groups, columns], cosines[groups, rows, columns]
+
+    is_full = (links == rules.max_neighbours) | (floors > 1)
+    for group in np.flatnonzero(is_full.sum(axis=1) > 1):
+        full = np.flatnonzero(is_full[group])
+        is_linked = cosines[group][np.ix_(full, full)] >= rules.threshold
+        a, b = (end.to_numpy() for end in linked_stars(is_linked, nodes[group, full], nodes[group, full]).columns)
+        yield a, b, np.full(len(a), np.nan)
+
+
+def _as_batch(found: Iterable[_Offers]) -> pa.RecordBatch:
     node, neighbour, cosine = map(np.concatenate, zip(*found))
     return pa.record_batch([node, neighbour, pa.array(cosine, mask=np.isnan(cosine))], schema=_PROPOSALS)
 
@@ -123,4 +133,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T / np.outer(np.sqrt(np.vecdot(left, left)), np.sqrt(np.vecdot(right, right)))
+    """Between the rows of two matrices, or of each pair of matrices in two stacks."""
+    products = left @ right.mT.copy()
+    products /= np.sqrt(np.vecdot(left, left))[..., :, None] * np.sqrt(np.vecdot(right, right))[..., None, :]
+    return products

@@ -1,9 +1,12 @@
+from itertools import count, permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cardwarden.llm.embeddings import near_duplicate_vectors
 from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
+from cardwarden.llm.vector_tasks import ListRules, local_join_proposals
 from tests.llm.support import in_order, rows_of, smallest_reached, table
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "digest": pa.string()})
@@ -23,7 +26,8 @@ def test_pairs_chains_copies_and_saturated_crowds_equal_brute_force(spark, witho
     matrix = np.concatenate([lone, lone[2:40] + 0.4 * dice.normal(size=(38, 32)), *crowds, chain, crowds[0][[0] * 50]])
     ids = dice.permutation(len(matrix)).tolist()
     vectors = spark.createDataFrame(table(VECTORS, zip(ids, matrix.tolist())))
-    result = near_duplicate_vectors(vectors, DescentSettings(neighbours=4, max_neighbours=16, leaf_size=64, tables=20))
+    small = DescentSettings(neighbours=4, max_neighbours=16, leaf_size=64, tables=20, wave_copies=5, min_wave_rows=0)
+    result = near_duplicate_vectors(vectors, small)
     is_linked = link_matrix(matrix)
     smallest = smallest_reached(ids, zip(*np.nonzero(is_linked)))
     expected = zip(ids, is_linked.sum(axis=1).tolist(), smallest, np.equal(ids, smallest).tolist(), [1.0] * len(ids))
@@ -48,6 +52,25 @@ def test_descent_finds_what_poor_seeds_miss_and_the_audit_tells_the_truth(spark)
     assert recall(rounds=0) < 0.8 and recall(rounds=10) >= 0.98
 
 
+def test_waves_hold_a_few_copies_of_a_large_table_and_all_of_a_small_one():
+    assert [DescentSettings().waves(12 * nodes, nodes) for nodes in (0, 1000, 10**6, 10**11)] == [1, 1, 4, 4]
+
+
+def test_the_local_join_serves_groups_of_mixed_sizes_and_lengths_as_if_one_by_one():
+    dice, members, bounds, expected = np.random.default_rng(2), [], [0], set()
+    for size, length in dice.integers([1, 3], [7, 5], (60, 2)).tolist():
+        matrix, floors, is_new = dice.normal(size=(size, length)), dice.uniform(-1, 1, size), dice.random(size) < 0.5
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        for a, b in permutations(range(size), 2):
+            if (is_new[a] or is_new[b]) and units[a] @ units[b] > floors[a]:
+                expected.add((bounds[-1] + a, bounds[-1] + b))
+        members += zip(count(bounds[-1]), matrix.tolist(), floors.tolist(), is_new.tolist())
+        bounds.append(len(members))
+    batch = pa.record_batch(list(map(list, zip(*members))), names=["node", "vector", "floor", "is_new"])
+    (offers,) = local_join_proposals(ListRules(0.9, 64, 8), batch, np.array(bounds))
+    assert sorted(zip(offers["node"].to_pylist(), offers["neighbour"].to_pylist())) == sorted(expected)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable, 100), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, 1e299]), (2, [1e-300, 0.0])]
