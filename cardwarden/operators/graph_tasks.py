@@ -34,14 +34,16 @@ def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def search_from_sources(members: pa.Table) -> pa.Table:
-    """Breadth-first search in whole components. Starting in sorted order makes the smallest source win."""
-    nodes, links, is_source = (members[column].to_pylist() for column in ("node", "link", "is_source"))
+    """Breadth-first search in whole components, from the nodes that have a `source` and one common `distance`.
+
+    Returns the other nodes. Starting in the order of the sources makes the smallest one win.
+    """
     links_of, nodes_of = defaultdict(list), defaultdict(list)
-    for node, link in zip(nodes, links):
+    for node, link in zip(members["node"].to_pylist(), members["link"].to_pylist()):
         links_of[node].append(link)
         nodes_of[link].append(node)
-    queue = deque(sorted({node for node, starts in zip(nodes, is_source) if starts}))
-    found = {node: {"node": node, "distance": 0, "source": node} for node in queue}
+    starts = {row["node"]: row for row in members.filter(members["source"].is_valid()).sort_by("source").to_pylist()}
+    queue, found = deque(starts), dict(starts)
     while queue:
         reached = found[queue.popleft()]
         for link in links_of[reached["node"]]:
@@ -50,4 +52,4 @@ def search_from_sources(members: pa.Table) -> pa.Table:
                     found[node] = {"node": node, "distance": reached["distance"] + 1, "source": reached["source"]}
                     queue.append(node)
     schema = pa.schema({"node": pa.string(), "distance": pa.int32(), "source": pa.string()})
-    return pa.Table.from_pylist(list(found.values()), schema)
+    return pa.Table.from_pylist([row for node, row in found.items() if node not in starts], schema)

@@ -17,6 +17,9 @@ from cardwarden.session import shuffle_partitions
 
 ROWS_PER_TASK = 250_000
 
+# A search of this many distances costs about as much as finding the components again.
+LEVELS_PER_SWEEP = 8
+
 # These helpers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
@@ -47,12 +50,30 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     """For each `node` that reaches one of the `sources`: its `distance` in links and the smallest `source` there.
 
     Components up to `rows_per_task` memberships are searched inside tasks, all in one pass however
-    long their chains. Larger ones are searched by the whole cluster, one distance at a time.
+    long their chains. Larger ones are searched by the whole cluster, one distance at a time. After each
+    `LEVELS_PER_SWEEP` distances the settled nodes are taken out and the rest is split anew, so the chains
+    that hang from a crowd go to tasks as well.
     """
-    sources = spill(sources.selectExpr("node", "true AS is_source").distinct())
+    frontier = spill(sources.selectExpr("node", "0 AS distance", "node AS source").distinct())
+    found = [frontier]
+    while not frontier.isEmpty():
+        searched, large = _search_small_components(members, frontier, rows_per_task)
+        found.append(searched)
+        if large is None:
+            break
+        *settled, frontier = _search_by_levels(large, frontier)
+        found += [*settled[1:], frontier]
+        members = spill(lookup(large, reduce(DataFrame.union, settled), ["node"], "left_anti"))
+    return reduce(DataFrame.union, found)
+
+
+def _search_small_components(
+    members: DataFrame, frontier: DataFrame, rows_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes beyond the frontier in components that fit a task, and the members of larger ones that it touches."""
     placed = with_component(members, connected_components(members, rows_per_task))
-    placed = spill(lookup(placed, sources, ["node"], "left"))
-    sizes = spill(placed.groupBy("component").agg(*named(size="count(*)", reached="max(is_source)")).where("reached"))
+    placed = spill(lookup(placed, frontier, ["node"], "left"))
+    sizes = spill(placed.groupBy("component").agg(*named(size="count(*)", starts="count(source)")).where("starts > 0"))
     rows, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
 
     def components_where(condition: str) -> DataFrame:
@@ -62,22 +83,20 @@ def nearest_sources(members: DataFrame, sources: DataFrame, rows_per_task: int =
     piece = f"pmod(xxhash64(component), {pieces}) AS piece"
     small = components_where(f"size <= {rows_per_task}").selectExpr("*", piece).groupBy("piece")
     searched = small.applyInArrow(graph_tasks.search_from_sources, "node string, distance int, source string")
-    found = [sources.selectExpr("node", "0 AS distance", "node AS source"), searched.where("distance > 0")]
-    if largest > rows_per_task:
-        found += _search_by_levels(spill(components_where(f"size > {rows_per_task}")))
-    return reduce(DataFrame.union, found)
+    if largest <= rows_per_task:
+        return searched, None
+    return searched, spill(components_where(f"size > {rows_per_task}").select("node", "link"))
 
 
-def _search_by_levels(members: DataFrame) -> list[DataFrame]:
-    """The nodes at distance 1, 2 and so on. Ties run both ways, so only two levels can be met again."""
-    levels = [members.where("is_source").selectExpr("node", "0 AS distance", "node AS source").distinct()]
-    members = members.select("node", "link")
-    while not levels[-1].isEmpty():
-        links = lookup(members, levels[-1], ["node"]).groupBy("link").agg(*named(source="min(source)"))
-        nodes = lookup(members, links, ["link"]).groupBy("node").agg(*named(source="min(source)"))
+def _search_by_levels(members: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """The frontier and the nodes at each next distance. Ties run both ways, so only two levels can be met again."""
+    levels = [frontier]
+    while len(levels) <= LEVELS_PER_SWEEP and not levels[-1].isEmpty():
+        links = lookup(members, levels[-1], ["node"]).groupBy("link", "distance").agg(*named(source="min(source)"))
+        nodes = lookup(members, links, ["link"]).groupBy("node", "distance").agg(*named(source="min(source)"))
         unseen = nodes.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        levels.append(spill(unseen.selectExpr("node", f"{len(levels)} AS distance", "source")))
-    return levels[1:]
+        levels.append(spill(unseen.selectExpr("node", "distance + 1 AS distance", "source")))
+    return levels
 
 
 def _are_stars(edges: DataFrame) -> bool:

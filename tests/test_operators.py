@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from functools import cache
+from unittest.mock import patch
 
 import pytest
 
+from cardwarden.operators import graphs
 from cardwarden.operators.bloom import build_filter, possibly_in
 from cardwarden.operators.dedupe import first_per_key, mark_repeats
 from cardwarden.operators.graphs import connected_components, nearest_sources
@@ -171,6 +173,16 @@ def test_nearest_sources_equal_brute_force(spark, memberships, rows_per_task):
     assert bag(nearest_sources(members, starts, rows_per_task)) == bag([(n, *best) for n, best in expected.items()])
 
 
+def test_a_long_chain_that_hangs_from_a_crowd_takes_one_sweep(spark):
+    crowd = [(f"c{number}", "link0") for number in range(300)]
+    chain = [(f"n{place}", f"link{place + side}") for place in range(100) for side in (0, 1)]
+    members, starts = frame(spark, "node string, link string", crowd + chain), frame(spark, "node string", [("c7",)])
+    with patch.object(graphs, "_search_by_levels", wraps=graphs._search_by_levels) as sweeps:
+        found = nearest_sources(members, starts, rows_per_task=250)
+    assert bag(found) == bag([(*reached, "c7") for reached in distances_from("c7", crowd + chain).items()])
+    assert sweeps.call_count == 1
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not (a and b):
