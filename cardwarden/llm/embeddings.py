@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import map_buckets
 from cardwarden.llm.tiles import into_tiles
-from cardwarden.llm.vector_tasks import tile_link_counts
+from cardwarden.llm.vector_tasks import directions, tile_link_counts, within_half_angle
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
 
@@ -27,7 +28,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     `n_links` counts the other rows found to reach the threshold, by their cosine in double precision.
     `component_id` is the smallest id that a row reaches through links, and `kept` marks the rows that
     have it. Equal vectors are collapsed before the search. Where lists saturate, the dense region is
-    counted exactly in tiles, so no crowd loses links and none is written out as pairs.
+    counted exactly, so no crowd loses links and none is written out as pairs. A tight crowd of near
+    copies costs only as much as it has members.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other. A row with a null id
@@ -46,7 +48,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     regions = connected_components(edges.where("a_is_full AND b_is_full"))
     listed = edges.where("a_is_full IS NULL OR b_is_full IS NULL").selectExpr("stack(2, a, b, b, a) AS (node, other)")
     listed = lookup(spill(listed), nodes.selectExpr("node AS other", "copies AS links"), ["other"])
-    links = listed.select("node", "links").union(_links_within(regions, nodes, settings))
+    links = listed.select("node", "links")
+    if not regions.isEmpty():
+        links = links.union(_links_within(region_members(regions, nodes, settings.threshold), settings))
 
     smallest = smallest_in_component(nodes, connected_components(graph.edges), "first_id")
     totals = links.groupBy("node").agg(*named(links="sum(links)"))
@@ -62,10 +66,38 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     )
 
 
-def _links_within(regions: DataFrame, nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Exact link counts among the saturated nodes of each connected region, in several rows per `node`."""
-    sizes = regions.groupBy("component").agg(*named(blocks=f"ceil(count(*) / {settings.leaf_size})"))
-    members = lookup(regions, sizes, ["component"]).withColumnRenamed("component", "crowd")
-    tiles = into_tiles(members.join(nodes.select("node", "vector", "copies"), "node"))
+def region_members(regions: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` of a region with its `vector`, its `copies`, the region as `crowd`, and whether it is `in_core`.
+
+    The core lies within half the threshold's angle of the region's mean direction, so by the triangle
+    inequality all its members link with each other.
+    """
+
+    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return within_half_angle(threshold, vectors, centres)
+
+    members = regions.selectExpr("node", "component AS crowd").join(nodes.select("node", "vector", "copies"), "node")
+    members = spill(members)
+    direction = F.arrow_udf(directions, "array<double>")("vector")
+    parts = members.select("crowd", F.posexplode(direction).alias("axis", "part"))
+    sums = parts.groupBy("crowd", "axis").agg(*named(part="sum(part)"))
+    centres = spill(sums.groupBy("crowd").agg(*named(centre="sort_array(collect_list(struct(axis, part))).part")))
+    centred = lookup(members, centres, ["crowd"])
+    return spill(centred.withColumn("in_core", F.arrow_udf(in_core, "boolean")("vector", "centre")).drop("centre"))
+
+
+def _links_within(members: DataFrame, settings: DescentSettings) -> DataFrame:
+    """Exact link counts among the members of each region, in several rows per `node`.
+
+    Links inside the core follow from its size. Only pairs with a member outside it are compared, in tiles.
+    """
+    sizes = named(
+        blocks=f"ceil(count_if(NOT in_core) / {settings.leaf_size})",
+        core_blocks=f"ceil(count_if(in_core) / {settings.leaf_size})",
+        core_copies="sum(IF(in_core, copies, 0))",
+    )
+    sized = lookup(members, spill(members.groupBy("crowd").agg(*sizes)), ["crowd"])
+    tiles = into_tiles(sized.where("blocks > 0"), "in_core", "core_blocks")
     tiles = tiles.select("bucket", "node", "vector", "copies", "is_row", "is_column")
-    return map_buckets(tiles, partial(tile_link_counts, settings.threshold), "node bigint, links bigint")
+    compared = map_buckets(tiles, partial(tile_link_counts, settings.threshold), "node bigint, links bigint")
+    return compared.union(sized.where("in_core").selectExpr("node", "core_copies - copies"))

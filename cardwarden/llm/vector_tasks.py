@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cardwarden.llm.tiles import linked_stars, tile_sides
-from cardwarden.llm.words import run_bounds
+from cardwarden.llm.words import bounds_of, run_bounds
 
 # A row with no cosine only ties two saturated nodes together; they need not be linked directly.
 PROPOSALS = "node bigint, neighbour bigint, cosine double"
@@ -20,6 +20,9 @@ _Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _ROWS_PER_PRODUCT = 1024
 
+# Far more than a cosine in double precision can be off by.
+_ROUNDING_MARGIN = 1e-9
+
 
 class ListRules(NamedTuple):
     """A node is offered its links, at most `max_neighbours`, and its `extra` nearest other vectors."""
@@ -79,6 +82,24 @@ def probe_links(
     yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
 
+def directions(vectors: pa.Array) -> pa.Array:
+    """The vectors at length 1, in double precision."""
+    bounds = bounds_of(pc.list_value_length(vectors).to_numpy())
+    values = np.empty(bounds[-1])
+    for rows, matrix in _by_dimension(vectors):
+        values[bounds[rows, None] + np.arange(matrix.shape[1])] = _units(matrix)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def within_half_angle(threshold: float, vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """Whether each vector is safely within half the threshold's angle of its centre. None is, if that is zero."""
+    least, is_within = np.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN, np.zeros(len(vectors), bool)
+    for rows, matrix in _by_dimension(vectors):
+        centre = _matrix(centres.take(rows))
+        is_within[rows] = np.vecdot(_units(matrix), centre) > least * np.linalg.norm(centre, axis=1)
+    return pa.array(is_within)
+
+
 def tile_link_counts(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each node of each tile, the `copies` of the other nodes there that it links with."""
     for tile, rows, columns in tile_sides(batch, bounds):
@@ -132,6 +153,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between the rows of two matrices, or of each pair of matrices in two stacks."""
     products = left @ right.mT.copy()

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardwarden.llm.embeddings import near_duplicate_vectors
+from cardwarden.llm.embeddings import near_duplicate_vectors, region_members
 from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
 from cardwarden.llm.vector_tasks import ListRules, local_join_proposals
 from tests.llm.support import in_order, rows_of, smallest_reached, table
@@ -34,6 +34,25 @@ def test_pairs_chains_copies_and_saturated_crowds_equal_brute_force(spark, witho
     assert rows_of(result) == in_order(expected)
 
 
+def test_crowds_that_are_all_core_or_have_a_fringe_equal_brute_force(spark):
+    dice = np.random.default_rng(3)
+    tight = np.eye(32)[0] + 0.01 * dice.normal(size=(300, 32))
+    fringed = np.eye(32)[1] + dice.uniform(0.01, 0.07, (300, 1)) * dice.normal(size=(300, 32))
+    matrix = np.concatenate([tight, fringed, tight[:20], fringed[:20]])
+    vectors = spark.createDataFrame(table(VECTORS, enumerate(matrix.tolist())))
+    result = near_duplicate_vectors(vectors, DescentSettings(leaf_size=100, tables=30))
+    assert rows_of(result, "vec_id", "n_links") == in_order(enumerate(link_matrix(matrix).sum(axis=1).tolist()))
+
+
+def test_the_core_ends_at_half_the_angle_of_the_threshold(spark):
+    half = np.arccos(0.9) / 2
+    fan = [[float(np.cos(share * half)), float(np.sin(share * half))] for share in (0, 0.999, -0.999, 1.001, -1.001)]
+    vectors = [*fan, [1e300, 0.0, 0.0], [1e-300, 0.0, 0.0], [1.0], [-1.0]]
+    nodes = spark.createDataFrame(pa.table({"node": range(9), "vector": vectors, "copies": [1] * 9}))
+    regions = spark.createDataFrame(pa.table({"node": range(9), "component": [0] * 5 + [5, 5, 7, 7]}))
+    assert rows_of(region_members(regions, nodes, 0.9).where("in_core"), "node") == [(0,), (1,), (2,), (5,), (6,)]
+
+
 def test_descent_finds_what_poor_seeds_miss_and_the_audit_tells_the_truth(spark):
     matrix = np.random.default_rng(1).normal(size=(1200, 7))
     nodes = spark.createDataFrame(pa.table({"node": np.arange(len(matrix)), "vector": matrix.tolist()}))
