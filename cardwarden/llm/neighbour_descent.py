@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.sql import named, over
+from cardwarden.llm.neighbour_lists import LISTS, merged_lists, thinned_offers
+from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import map_buckets
 from cardwarden.llm.vector_tasks import (
     PROPOSALS,
+    SATURATED,
     ListRules,
     leaf_proposals,
     local_join_proposals,
     probe_links,
     sign_codes,
 )
-from cardwarden.operators.lookup import lookup
+from cardwarden.operators.lookup import salted_join
 from cardwarden.scratch import spill
 
 log = logging.getLogger(__name__)
@@ -59,6 +62,10 @@ class DescentSettings:
     wave_copies: int = 3
     min_wave_rows: int = 100_000
 
+    @property
+    def list_rules(self) -> ListRules:
+        return ListRules(self.threshold, self.max_neighbours, self.neighbours)
+
     def waves(self, rows: int, nodes: int) -> int:
         """In how many waves to shuffle `rows` copies of the vectors of so many `nodes`."""
         return max(1, math.ceil(rows / max(self.wave_copies * nodes, self.min_wave_rows, 1)))
@@ -78,36 +85,51 @@ class NeighbourGraph(NamedTuple):
 
 def search_neighbours(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> NeighbourGraph:
     """Search a stored table of distinct `node` ids and their finite, non-zero `vector`."""
-    nodes = nodes.select("node", "vector")
+    nodes, size = nodes.select("node", "vector"), nodes.count()
     truth = _audit_truth(nodes, settings)
-    offered = [_from_projections(nodes, 0, settings)]
-    lists = _merge(None, offered[-1], settings)
-    states = _list_states(lists, settings)
-    links, recall = _audit(states, truth)
+    rounds = [_run_round(nodes, size, None, 0, True, settings)]
+    links, recall = _audit(_lists(rounds[-1]), truth)
     is_settled = False
     for number in range(1, settings.max_rounds + 1):
-        if is_settled:
-            offered.append(_from_projections(nodes, number, settings))
-        else:
-            offered.append(_from_neighbours(nodes, lists, states, number, settings))
-        lists = _merge(lists, offered[-1], settings)
-        states = _list_states(lists, settings)
-        (links, recall), before = _audit(states, truth), links
+        rounds.append(_run_round(nodes, size, _lists(rounds[-1]), number, is_settled, settings))
+        (links, recall), before = _audit(_lists(rounds[-1]), truth), links
         log.info("Round %d: the lists hold %d links, and the audited recall is %.4f", number, links, recall)
         is_settled = not is_settled and links - before <= settings.min_gain * links
         if is_settled and recall >= settings.min_recall:
             break
     else:
         log.warning("The neighbour search ended unsettled, with an audited recall of %.4f", recall)
-    found = reduce(DataFrame.union, offered).where(f"cosine IS NULL OR cosine >= {settings.threshold}D")
-    pairs = found.groupBy(*named(a="least(node, neighbour)", b="greatest(node, neighbour)"))
-    edges = spill(pairs.agg(*named(cosine="max(cosine)")))
-    return NeighbourGraph(edges, states.where(f"links >= {settings.max_neighbours}").select("node"), recall)
+    found = reduce(DataFrame.union, rounds).where("edge.a < edge.b").select("edge.*")
+    edges = spill(found.groupBy("a", "b").agg(*named(cosine="max(cosine)")))
+    return NeighbourGraph(edges, _saturated(_lists(rounds[-1])), recall)
+
+
+@stored
+def _run_round(
+    nodes: DataFrame, size: int, lists: DataFrame | None, number: int, is_seeding: bool, settings: DescentSettings
+) -> DataFrame:
+    """All that outlasts a round: a row per `node` with its new list, and a row per `edge` that was offered."""
+    if is_seeding:
+        offered = _from_projections(nodes, size, number, settings)
+    else:
+        offered = _from_neighbours(nodes, size, lists, number, settings)
+    merged = _merge(lists, 0 if is_seeding else settings.neighbours, offered, number, settings)
+    edge = "struct(least(node, neighbour) AS a, greatest(node, neighbour) AS b, cosine) AS edge"
+    edges = offered.where(f"cosine IS NULL OR cosine >= {settings.threshold}D").selectExpr(edge)
+    return merged.unionByName(edges, allowMissingColumns=True)
+
 
+def _lists(outcome: DataFrame) -> DataFrame:
+    return outcome.where("node IS NOT NULL").drop("edge")
 
-def _from_projections(nodes: DataFrame, number: int, settings: DescentSettings) -> DataFrame:
+
+def _saturated(lists: DataFrame) -> DataFrame:
+    return lists.where(f"floor = {SATURATED}D").select("node")
+
+
+def _from_projections(nodes: DataFrame, size: int, number: int, settings: DescentSettings) -> DataFrame:
     """Offers from the leaves of random projections that no earlier seeding has used."""
-    tables, size = range(number * settings.tables, (number + 1) * settings.tables), nodes.count()
+    tables = range(number * settings.tables, (number + 1) * settings.tables)
     waves = settings.waves(len(tables) * size, size)
     return reduce(DataFrame.union, (_search_leaves(nodes, tables[wave::waves], settings) for wave in range(waves)))
 
@@ -126,50 +148,54 @@ def _search_leaves(nodes: DataFrame, tables: range, settings: DescentSettings) -
 
 
 def _from_neighbours(
-    nodes: DataFrame, lists: DataFrame, states: DataFrame, number: int, settings: DescentSettings
+    nodes: DataFrame, size: int, lists: DataFrame, number: int, settings: DescentSettings
 ) -> DataFrame:
-    """The local join. The limit per direction is applied before the shuffle, so a hub costs no more than others."""
-    both_ways = "stack(2, node, neighbour, false, neighbour, node, true) AS (bucket, member, is_reverse)"
-    turn = over(["bucket", "is_reverse"], ["is_new DESC", f"xxhash64(bucket, member, {number})"])
-    drawn = lists.selectExpr(both_ways, "is_new").selectExpr("*", f"row_number() {turn} AS turn")
-    groups = drawn.where(f"turn <= {settings.neighbours}").groupBy("bucket")
-    groups = groups.agg(*named(members="collect_set(member)", new="collect_set(IF(is_new, member, NULL))"))
-    changed = groups.where("size(new) > 0")
-    members = changed.selectExpr("bucket", "new", "explode(array_append(members, bucket)) AS node")
-    members = members.selectExpr("bucket", "node", "array_contains(new, node) AS is_new")
-    listed = lists.selectExpr("neighbour AS node")
-    members = spill(lookup(members, states.select("node", "floor"), ["node"], "left", listed).fillna(-2, ["floor"]))
-
-    rules = ListRules(settings.threshold, settings.max_neighbours, settings.neighbours)
-    waves, offered = settings.waves(members.count(), nodes.count()), []
+    """The local join: offers from comparing the members of each neighbourhood with each other."""
+    groups = spill(_neighbourhoods(lists, number, settings.neighbours))
+    members = groups.selectExpr("bucket", "new", "posexplode(array_append(members, bucket)) AS (place, node)")
+    members = members.selectExpr("bucket", "node", "place < new AS is_new")
+    described = nodes.join(lists.select("node", "floor"), "node")
+    compare = partial(local_join_proposals, settings.list_rules)
+    thin_out = partial(thinned_offers, settings.max_neighbours)
+    waves, offered = settings.waves(members.count(), size), []
     for wave in range(waves):
-        with_vectors = lookup(members.where(f"pmod(xxhash64(bucket), {waves}) = {wave}"), nodes, ["node"])
-        offered.append(spill(map_buckets(with_vectors, partial(local_join_proposals, rules), PROPOSALS)))
+        with_vectors = salted_join(members.where(f"pmod(xxhash64(bucket), {waves}) = {wave}"), described, ["node"])
+        offered.append(spill(map_buckets(with_vectors, compare, PROPOSALS, thin_out)))
     return reduce(DataFrame.union, offered)
 
 
-def _merge(lists: DataFrame | None, offered: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Each node's best entries: `neighbour`, `cosine`, `is_new`, and the `capacity` that the links so far call for.
+def _neighbourhoods(lists: DataFrame, number: int, each_way: int) -> DataFrame:
+    """Each node that has a new neighbour, as `bucket`, with its `members`, of which the first `new` are new.
 
-    Each task cuts a node's offers to the greatest length of a list before they meet, however many a hub gets.
+    The limit on those that list the node is applied before the shuffle, so a hub costs no more than others.
     """
+    listing = lists.selectExpr("node AS other", "inline(entries)").selectExpr("neighbour AS node", "other", "is_new")
+    turn = over(["node"], ["is_new DESC", f"xxhash64(node, other, {number})"])
+    drawn = listing.selectExpr("*", f"row_number() {turn} AS turn").where(f"turn <= {each_way}")
+    others = named(others="collect_list(other)", new_others="collect_list(IF(is_new, other, NULL))")
+    own = f"slice(entries, 1, {each_way})"
+    both_ways = lists.join(drawn.groupBy("node").agg(*others), "node", "left").selectExpr(
+        "node AS bucket",
+        f"concat({own}.neighbour, coalesce(others, array())) AS everyone",
+        f"array_union(filter({own}, entry -> entry.is_new).neighbour, coalesce(new_others, array())) AS fresh",
+    )
+    changed = both_ways.where("size(fresh) > 0")
+    return changed.selectExpr("bucket", "array_union(fresh, everyone) AS members", "size(fresh) AS new")
+
+
+def _merge(
+    lists: DataFrame | None, introduced: int, offered: DataFrame, number: int, settings: DescentSettings
+) -> DataFrame:
+    """The lists with the best of the offers. Each one's first entries have been `introduced`, and are now old."""
     entries = offered.where("cosine IS NOT NULL").withColumn("is_new", F.lit(True))
+    saturated = offered.where("cosine IS NULL").select("node").distinct()
     if lists is not None:
-        entries = entries.union(lists.select(*entries.columns))
-    entries = entries.groupBy("node", "neighbour").agg(*named(cosine="max(cosine)", is_new="min(is_new)"))
-    best_first = over(["node"], ["cosine DESC", "neighbour"], "ROWS UNBOUNDED PRECEDING")
-    ranked = entries.selectExpr("*", f"row_number() {best_first} AS rank").where(f"rank <= {settings.max_neighbours}")
-    links = f"count_if(cosine >= {settings.threshold}D) {best_first}"
-    doublings = f"greatest(0, ceil(log2(({links} + 0.5) / {settings.neighbours})))"
-    capacity = f"int(least({settings.max_neighbours}, {settings.neighbours} * pow(2, {doublings}))) AS capacity"
-    return spill(ranked.selectExpr("*", capacity).where("rank <= capacity").drop("rank"))
-
-
-def _list_states(lists: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Each list's number of `links`, and the `floor` that an offer must beat: 2 if it is saturated."""
-    links = f"count_if(cosine >= {settings.threshold}D)"
-    floor = f"CASE WHEN {links} >= {settings.max_neighbours} THEN 2 WHEN count(*) = max(capacity) THEN min(cosine) END"
-    return spill(lists.groupBy("node").agg(*named(links=links, floor=floor)))
+        listed = lists.selectExpr("node", "posexplode(entries) AS (place, entry)")
+        listed = listed.selectExpr("node", "entry.neighbour", "entry.cosine", f"entry.is_new AND place >= {introduced}")
+        entries, saturated = entries.union(listed), saturated.union(_saturated(lists))
+    marks = saturated.selectExpr("node", "node AS neighbour", f"{SATURATED}D", "false")
+    in_order = entries.union(marks).repartition("node").sortWithinPartitions("node")
+    return in_order.mapInArrow(partial(merged_lists, settings.list_rules, number), LISTS)
 
 
 def _audit_truth(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -180,8 +206,8 @@ def _audit_truth(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
     return spill(counts.groupBy("node").agg(*named(expected=f"least(sum(links), {settings.max_neighbours})")))
 
 
-def _audit(states: DataFrame, truth: DataFrame) -> tuple[int, float]:
+def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
     """The links in all lists, and the mean share of its links that an audited node has found."""
-    audited = states.join(F.broadcast(truth), "node", "left")
+    audited = lists.join(F.broadcast(truth), "node", "left")
     links, found = audited.selectExpr("coalesce(sum(links), 0)", "coalesce(sum(links / expected), 0)").first()
     return links, min(found / size, 1.0) if (size := truth.count()) else 1.0

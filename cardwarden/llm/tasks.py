@@ -48,11 +48,15 @@ def gathered(batches: Iterable[pa.RecordBatch], size_in_bytes: int) -> Iterator[
 
 
 def map_buckets(
-    rows: DataFrame, function: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
+    schema: str,
+    combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Call `function` with batches that hold whole values of the integer `bucket`, and the bounds of these.
 
     Unlike a grouped map this makes one call for thousands of small buckets. The caller bounds their size.
+    All results of a task pass through `combine`.
     """
 
     def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +70,8 @@ def map_buckets(
         for batch in unfinished:
             yield from function(batch, np.array([0, len(batch)]))
 
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(whole_buckets, schema)
+    in_order = rows.repartition("bucket").sortWithinPartitions("bucket")
+    return in_order.mapInArrow(lambda batches: combine(whole_buckets(batches)), schema)
 
 
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardwarden.llm.tiles import linked_stars, tile_sides
+from cardwarden.llm.tiles import tile_sides
 from cardwarden.llm.words import bounds_of, run_bounds
 
-# A row with no cosine only ties two saturated nodes together; they need not be linked directly.
+# A row with no cosine is a tie: its node is saturated and reaches the other, perhaps itself, through such nodes.
 PROPOSALS = "node bigint, neighbour bigint, cosine double"
 
+# The floor of a list that takes no more offers, as no cosine reaches it.
+SATURATED = 2.0
+
 _PROPOSALS = pa.schema({"node": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
 
 _Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -45,12 +48,12 @@ def sign_codes(tables: range, vectors: pa.Array) -> pa.Array:
 def leaf_proposals(rules: ListRules, leaf_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut vectors that are sorted by `table` and code into leaves of even size, and search each leaf."""
     for batch in batches:
-        runs = run_bounds(batch["table"].to_numpy(), pc.list_value_length(batch["vector"]).to_numpy())
+        runs, found = run_bounds(batch["table"].to_numpy(), pc.list_value_length(batch["vector"]).to_numpy()), []
         for start, end in pairwise(runs.tolist()):
             leaves = -(-(end - start) // leaf_size)
             for first, last in pairwise(np.linspace(start, end, leaves + 1, dtype=int).tolist()):
-                nodes, leaf = batch["node"][first:last].to_numpy()[None], _matrix(batch["vector"][first:last])[None]
-                yield _as_batch(_propose(rules, nodes, _cosines(leaf, leaf), np.full(nodes.shape, -np.inf)))
+                found += _search_leaf(rules, batch["node"][first:last].to_numpy(), _matrix(batch["vector"][first:last]))
+        yield _as_batch(found)
 
 
 def local_join_proposals(rules: ListRules, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -77,8 +80,9 @@ def probe_links(
             for columns, matrix in _by_dimension(block["vector"]):
                 if matrix.shape[1] in queries:
                     rows, asked = queries[matrix.shape[1]]
-                    is_other = nodes[rows, None] != block["node"].to_numpy()[columns]
-                    links[rows] += ((_cosines(asked, matrix) >= threshold) & is_other).sum(axis=1)
+                    near = _may_link(threshold, _rough_cosines(asked, matrix), matrix.shape[1])
+                    is_other = nodes[rows[near], None] != block["node"].to_numpy()[columns]
+                    links[rows[near]] += ((_cosines(asked[near], matrix) >= threshold) & is_other).sum(axis=1)
     yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
 
 
@@ -110,17 +114,34 @@ def tile_link_counts(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray
         yield pa.record_batch({"node": tile["node"], "links": links})
 
 
+def _search_leaf(rules: ListRules, nodes: np.ndarray, matrix: np.ndarray) -> Iterator[_Offers]:
+    """Single precision ranks the partners that are surely no links. The others are compared in double precision."""
+    rough, rows = _rough_cosines(matrix, matrix), np.arange(len(nodes))
+    rough[rows, rows] = -np.inf
+    near = _may_link(rules.threshold, rough, matrix.shape[1])
+    if len(near):
+        stack = matrix[None, near]
+        yield from _propose(rules, nodes[None, near], _cosines(stack, stack), np.full((1, len(near)), -np.inf))
+        rough[np.ix_(near, near)] = -np.inf
+    for _ in range(rules.extra):
+        nearest = rough.argmax(axis=1)
+        cosines, rough[rows, nearest] = rough[rows, nearest].astype(np.float64), -np.inf
+        is_offered = cosines > -np.inf
+        yield nodes[is_offered], nodes[nearest[is_offered]], cosines[is_offered]
+
+
 def _propose(rules: ListRules, nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray) -> Iterator[_Offers]:
-    """Offer each node its best partners above its floor. Links that no list has room for become ties.
+    """Offer each node its best partners above its floor. A saturated node gets a tie in place of its links.
 
     The first axis of each array runs over groups of one size, which are all served at once.
     """
     size = nodes.shape[1]
     room = min(rules.max_neighbours, size)
     cosines[:, range(size), range(size)] = -np.inf
-    best = np.sort(np.partition(cosines, -room)[..., -room:])
+    best = np.sort(np.partition(cosines, -room)[..., -room:] if room < size else cosines)
     links = (best >= rules.threshold).sum(axis=2)
-    wanted = np.minimum(links + rules.extra, room)
+    is_full = (links == rules.max_neighbours) | (floors == SATURATED)
+    wanted = np.minimum(np.where(is_full, 0, links) + rules.extra, room)
     last_wanted = np.take_along_axis(best, -wanted[..., None], axis=2)
     is_offered = cosines >= np.maximum(last_wanted, np.nextafter(floors, np.inf)[..., None])
     for group, row in np.argwhere(is_offered.sum(axis=2) > room):
@@ -128,12 +149,23 @@ def _propose(rules: ListRules, nodes: np.ndarray, cosines: np.ndarray, floors: n
     groups, rows, columns = np.unravel_index(np.flatnonzero(is_offered), is_offered.shape)
     yield nodes[groups, rows], nodes[groups, columns], cosines[groups, rows, columns]
 
-    is_full = (links == rules.max_neighbours) | (floors > 1)
-    for group in np.flatnonzero(is_full.sum(axis=1) > 1):
-        full = np.flatnonzero(is_full[group])
-        is_linked = cosines[group][np.ix_(full, full)] >= rules.threshold
-        a, b = (end.to_numpy() for end in linked_stars(is_linked, nodes[group, full], nodes[group, full]).columns)
-        yield a, b, np.full(len(a), np.nan)
+    groups, rows = np.nonzero(is_full)
+    if len(groups):
+        is_tied = (cosines >= rules.threshold) & is_full[:, :, None] & is_full[:, None]
+        roots = _first_reached(is_tied | is_tied.mT, is_full)
+        yield nodes[groups, rows], nodes[groups, roots[groups, rows]], np.full(len(groups), np.nan)
+
+
+def _first_reached(is_tied: np.ndarray, is_member: np.ndarray) -> np.ndarray:
+    """For each member of each group, the first one that it reaches. All groups are searched breadth first at once."""
+    roots, is_open = np.zeros(is_member.shape, int), is_member.copy()
+    while is_open.any():
+        first = is_open.argmax(axis=1, keepdims=True)
+        reached = is_open & (np.arange(is_open.shape[1]) == first)
+        while reached.any():
+            roots, is_open = np.where(reached, first, roots), is_open & ~reached
+            reached = is_open & (is_tied & reached[:, None]).any(axis=2)
+    return roots
 
 
 def _as_batch(found: Iterable[_Offers]) -> pa.RecordBatch:
@@ -157,6 +189,15 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]
 
 
+def _rough_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _units(left).astype(np.float32) @ _units(right).astype(np.float32).T
+
+
+def _may_link(threshold: float, rough_cosines: np.ndarray, dimension: int) -> np.ndarray:
+    """The rows that come closer to the threshold than twice the worst rounding error of single precision."""
+    return np.flatnonzero(rough_cosines.max(axis=1) >= threshold - (dimension + 4) * np.finfo(np.float32).eps)
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between the rows of two matrices, or of each pair of matrices in two stacks."""
     products = left @ right.mT.copy()

@@ -6,7 +6,8 @@ import pytest
 
 from cardwarden.llm.embeddings import near_duplicate_vectors, region_members
 from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
-from cardwarden.llm.vector_tasks import ListRules, local_join_proposals
+from cardwarden.llm.neighbour_lists import merged_lists, thinned_offers
+from cardwarden.llm.vector_tasks import SATURATED, ListRules, leaf_proposals, local_join_proposals
 from tests.llm.support import in_order, rows_of, smallest_reached, table
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "digest": pa.string()})
@@ -90,6 +91,35 @@ def test_the_local_join_serves_groups_of_mixed_sizes_and_lengths_as_if_one_by_on
     assert sorted(zip(offers["node"].to_pylist(), offers["neighbour"].to_pylist())) == sorted(expected)
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 4, 100])
+def test_lists_double_while_full_of_links_and_keep_old_entries_old(rows_per_batch):
+    rows = [(1, 7, 0.3, True), (1, 8, 0.5, True), (1, 8, 0.5, False), (1, 9, 0.4, True), (2, 7, 0.1, True)]
+    rows += [(3, 7, 0.95, False), (3, 8, 0.9, False), *((3, other, other / 100, False) for other in (10, 20, 30))]
+    rows += [(4, 7, 0.99, True), (4, 4, SATURATED, False), *((5, other, 0.95, True) for other in range(10, 40))]
+    entries = pa.table(list(map(list, zip(*rows))), names=["node", "neighbour", "cosine", "is_new"])
+    lists = pa.Table.from_batches(merged_lists(ListRules(0.9, 8, 2), 0, entries.to_batches(rows_per_batch))).to_pydict()
+    assert (lists["node"], lists["links"]) == ([1, 2, 3, 4, 5], [0, 0, 2, 8, 8])
+    assert lists["floor"] == [0.4, -np.inf, 0.2, SATURATED, SATURATED]
+    assert list(map(len, lists["entries"])) == [2, 1, 4, 1, 8]
+    assert [(entry["neighbour"], entry["is_new"]) for entry in lists["entries"][0]] == [(9, True), (8, False)]
+
+
+def test_a_task_sends_a_hub_only_its_best_offers_but_every_tie():
+    offers = pa.table({"node": [1] * 102, "neighbour": range(102), "cosine": [*np.linspace(0, 1, 100), None, None]})
+    kept = pa.Table.from_batches(thinned_offers(3, offers.to_batches(7)))
+    assert sorted(kept["neighbour"].to_pylist()) == [97, 98, 99, 100, 101]
+
+
+def test_a_leaf_tells_links_from_misses_that_single_precision_cannot():
+    axes = np.linalg.qr(np.random.default_rng(4).normal(size=(200, 200)))[0]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (100, 1))
+    matrix = np.concatenate([axes[:100], cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]])
+    leaf = pa.record_batch({"node": range(200), "vector": matrix.tolist(), "table": [0] * 200})
+    (offers,) = leaf_proposals(ListRules(0.9, 64, 2), 1024, [leaf])
+    links = [(offer["node"], offer["neighbour"]) for offer in offers.to_pylist() if offer["cosine"] >= 0.9]
+    assert sorted(links) == [(node, (node + 100) % 200) for node in range(0, 200, 2)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable, 100), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, 1e299]), (2, [1e-300, 0.0])]
