@@ -156,7 +156,7 @@ def _from_neighbours(
     members = members.selectExpr("bucket", "node", "place < new AS is_new")
     described = nodes.join(lists.select("node", "floor"), "node")
     compare = partial(local_join_proposals, settings.list_rules)
-    thin_out = partial(thinned_offers, settings.max_neighbours)
+    thin_out = partial(thinned_offers, settings.list_rules)
     waves, offered = settings.waves(members.count(), size), []
     for wave in range(waves):
         with_vectors = salted_join(members.where(f"pmod(xxhash64(bucket), {waves}) = {wave}"), described, ["node"])

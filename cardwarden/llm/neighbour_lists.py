@@ -14,11 +14,20 @@ LISTS = "node bigint, links bigint, floor double, entries array<struct<neighbour
 _OFFER_BYTES_AT_ONCE = 1 << 24
 
 
-def thinned_offers(room: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the offers of a task to the `room` best per node, so that a hub gets few from each. Ties all stay."""
+def thinned_offers(rules: ListRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the offers of a task to one list per node, so that a hub gets few from each.
+
+    No connection is lost: ties all stay, and the links of a node that fills its list become ties too.
+    """
     for batch in gathered(batches, _OFFER_BYTES_AT_ONCE):
-        yield batch.filter(batch["cosine"].is_null())
-        yield _best(batch.drop_null(), room)
+        best = _best(batch.drop_null(), rules.max_neighbours)
+        linked = best["node"].to_numpy()[best["cosine"].to_numpy() >= rules.threshold]
+        nodes, links = np.unique(linked, return_counts=True)
+        is_full = np.isin(batch["node"].to_numpy(), nodes[links == rules.max_neighbours])
+        cosines = batch["cosine"].to_numpy(zero_copy_only=False)
+        ties = batch.filter(np.isnan(cosines) | is_full & (cosines >= rules.threshold))
+        yield best
+        yield ties.drop_columns("cosine").append_column("cosine", pa.nulls(len(ties), pa.float64()))
 
 
 def merged_lists(rules: ListRules, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,10 +104,12 @@ def test_lists_double_while_full_of_links_and_keep_old_entries_old(rows_per_batc
     assert [(entry["neighbour"], entry["is_new"]) for entry in lists["entries"][0]] == [(9, True), (8, False)]
 
 
-def test_a_task_sends_a_hub_only_its_best_offers_but_every_tie():
-    offers = pa.table({"node": [1] * 102, "neighbour": range(102), "cosine": [*np.linspace(0, 1, 100), None, None]})
-    kept = pa.Table.from_batches(thinned_offers(3, offers.to_batches(7)))
-    assert sorted(kept["neighbour"].to_pylist()) == [97, 98, 99, 100, 101]
+def test_a_task_sends_a_hub_only_its_best_offers_and_loses_no_connection():
+    cosines = [*np.arange(100) / 100, None, None, 0.1, 0.2, 0.3, 0.95]
+    offers = pa.table({"node": [1] * 102 + [2] * 4, "neighbour": range(106), "cosine": cosines})
+    kept = pa.Table.from_batches(thinned_offers(ListRules(0.9, 3, 1), offers.to_batches(7)))
+    assert sorted(kept.drop_null()["neighbour"].to_pylist()) == [97, 98, 99, 103, 104, 105]
+    assert sorted(kept.filter(kept["cosine"].is_null())["neighbour"].to_pylist()) == list(range(90, 102))
 
 
 def test_a_leaf_tells_links_from_misses_that_single_precision_cannot():
