@@ -4,6 +4,7 @@ Every node keeps a list of its nearest known vectors. Lists start from the leave
 and improve as each node's neighbours, in both directions, are compared with each other. A list that is
 full of links doubles, up to a limit at which the node is *saturated*. After each round the lists are
 audited against a brute-force search for a sample of nodes, and poor recall brings in new projections.
+Gain and recall leave out saturated nodes, as one crowd of them would drown out all ordinary links.
 """
 
 import logging
@@ -34,6 +35,9 @@ from cardwarden.scratch import spill
 
 log = logging.getLogger(__name__)
 
+# Bounds the probes that a task holds at once, not those that are drawn in all.
+_DRAWS_PER_SCAN = 4
+
 
 @dataclass(frozen=True)
 class DescentSettings:
@@ -42,9 +46,10 @@ class DescentSettings:
     - `neighbours`, `max_neighbours`: the first and the greatest length of a list. A round looks at up to
       `neighbours` entries of each node in each direction, new ones first.
     - `tables`, `leaf_size`: each seeding compares a vector with about `leaf_size` others, `tables` times.
-    - `min_gain`: the search has settled when a round adds less than this share to the links.
-    - `audit_size`, `min_recall`: the nodes that are searched by brute force, and the mean share of their
-      links that must be found before a settled search ends.
+    - `min_gain`: the search has settled when a round adds less than this share to the links of unsaturated nodes.
+    - `audit_size`, `min_audited`: nodes are searched by brute force in draws of about `audit_size`, until
+      `min_audited` of them have links but too few to saturate, or none is left. Rare links take more draws.
+    - `min_recall`: the mean share of their links that unsaturated nodes must have before a settled search ends.
     - `max_rounds`: when to give up, with a warning.
     - `wave_copies`, `min_wave_rows`: vectors are shuffled in waves of about `wave_copies` copies each, which
       bounds the disk in use. Fewer than `min_wave_rows` rows are not worth a wave of their own.
@@ -61,6 +66,7 @@ class DescentSettings:
     max_rounds: int = 30
     wave_copies: int = 3
     min_wave_rows: int = 100_000
+    min_audited: int = 200
 
     @property
     def list_rules(self) -> ListRules:
@@ -86,15 +92,15 @@ class NeighbourGraph(NamedTuple):
 def search_neighbours(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> NeighbourGraph:
     """Search a stored table of distinct `node` ids and their finite, non-zero `vector`."""
     nodes, size = nodes.select("node", "vector"), nodes.count()
-    truth = _audit_truth(nodes, settings)
+    truth = _audit_truth(nodes, size, settings)
     rounds = [_run_round(nodes, size, None, 0, True, settings)]
-    links, recall = _audit(_lists(rounds[-1]), truth)
+    recall = _recall(_lists(rounds[-1]), truth)
     is_settled = False
     for number in range(1, settings.max_rounds + 1):
         rounds.append(_run_round(nodes, size, _lists(rounds[-1]), number, is_settled, settings))
-        (links, recall), before = _audit(_lists(rounds[-1]), truth), links
-        log.info("Round %d: the lists hold %d links, and the audited recall is %.4f", number, links, recall)
-        is_settled = not is_settled and links - before <= settings.min_gain * links
+        gain, recall = _gain(_lists(rounds[-1]), _lists(rounds[-2])), _recall(_lists(rounds[-1]), truth)
+        log.info("Round %d: the gain in links is %.4f, and the audited recall is %.4f", number, gain, recall)
+        is_settled = not is_settled and gain <= settings.min_gain
         if is_settled and recall >= settings.min_recall:
             break
     else:
@@ -198,16 +204,32 @@ def _merge(
     return in_order.mapInArrow(partial(merged_lists, settings.list_rules, number), LISTS)
 
 
-def _audit_truth(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """For those of `audit_size` nodes that have links, how many their lists are `expected` to hold."""
-    probes = nodes.orderBy(F.xxhash64("vector")).limit(settings.audit_size).toArrow().combine_chunks()
-    probes = pa.record_batch([column.combine_chunks() for column in probes.columns], probes.column_names)
-    counts = nodes.mapInArrow(partial(probe_links, settings.threshold, probes), "node bigint, links bigint")
-    return spill(counts.groupBy("node").agg(*named(expected=f"least(sum(links), {settings.max_neighbours})")))
-
-
-def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
-    """The links in all lists, and the mean share of its links that an audited node has found."""
-    audited = lists.join(F.broadcast(truth), "node", "left")
-    links, found = audited.selectExpr("coalesce(sum(links), 0)", "coalesce(sum(links / expected), 0)").first()
-    return links, min(found / size, 1.0) if (size := truth.count()) else 1.0
+@stored
+def _audit_truth(nodes: DataFrame, size: int, settings: DescentSettings) -> DataFrame:
+    """Each probed `node` that has links, and how many are `expected`."""
+    draws = max(1, math.ceil(size / settings.audit_size))
+    drawn, audited, found = 0, 0, []
+    while drawn < draws and audited < max(settings.min_audited, 1):
+        first, drawn = drawn, drawn + min(max(drawn, 1), _DRAWS_PER_SCAN)
+        probes = nodes.where(f"pmod(xxhash64(vector), {draws}) BETWEEN {first} AND {drawn - 1}").toArrow()
+        probes = pa.record_batch([column.combine_chunks() for column in probes.columns], probes.column_names)
+        counts = nodes.mapInArrow(partial(probe_links, settings.threshold, probes), "node bigint, links bigint")
+        found.append(spill(counts.groupBy("node").agg(*named(expected="sum(links)"))))
+        audited += found[-1].where(f"expected < {settings.max_neighbours}").count()
+    return reduce(DataFrame.union, found)
+
+
+def _gain(lists: DataFrame, earlier: DataFrame) -> float:
+    """The share of the links of unsaturated nodes that these same nodes did not have `earlier`."""
+    both = lists.where(f"floor <> {SATURATED}D").join(earlier.selectExpr("node", "links AS before"), "node", "left")
+    links, before = both.selectExpr("coalesce(sum(links), 0)", "coalesce(sum(before), 0)").first()
+    return (links - before) / max(links, 1)
+
+
+def _recall(lists: DataFrame, truth: DataFrame) -> float:
+    """The mean share of its links that an audited, unsaturated node has found.
+
+    There is no such node only once every node has been probed, which proves that these lists lack nothing.
+    """
+    audited = truth.join(lists, "node", "left").where(f"floor IS DISTINCT FROM {SATURATED}D")
+    return audited.selectExpr("coalesce(avg(least(coalesce(links, 0) / expected, 1D)), 1D)").first()[0]

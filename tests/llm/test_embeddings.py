@@ -18,6 +18,12 @@ def link_matrix(matrix: np.ndarray) -> np.ndarray:
     return (units @ units.T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
 
 
+def lone_vectors_and_pairs(lone: int, pairs: int) -> np.ndarray:
+    dice = np.random.default_rng(5)
+    matrix = dice.normal(size=(lone + pairs, 64))
+    return np.concatenate([matrix, matrix[:pairs] + 0.35 * dice.normal(size=(pairs, 64))])
+
+
 def test_pairs_chains_copies_and_saturated_crowds_equal_brute_force(spark, without_broadcasts):
     dice = np.random.default_rng(0)
     lone = dice.normal(size=(200, 32))
@@ -72,6 +78,21 @@ def test_descent_finds_what_poor_seeds_miss_and_the_audit_tells_the_truth(spark)
     assert recall(rounds=0) < 0.8 and recall(rounds=10) >= 0.98
 
 
+def test_a_crowd_does_not_end_the_search_for_ordinary_pairs(spark):
+    crowd = np.eye(64)[0] + 0.001 * np.random.default_rng(6).normal(size=(1500, 64))
+    matrix = np.concatenate([lone_vectors_and_pairs(3000, 12), crowd])
+    vectors = spark.createDataFrame(table(VECTORS, enumerate(matrix.tolist())))
+    result = near_duplicate_vectors(vectors, DescentSettings(tables=3, leaf_size=128))
+    assert rows_of(result, "vec_id", "n_links") == in_order(enumerate(link_matrix(matrix).sum(axis=1).tolist()))
+
+
+def test_the_audit_draws_probes_until_it_has_seen_rare_links(spark):
+    matrix = lone_vectors_and_pairs(600, 3)
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(len(matrix)), "vector": matrix.tolist()}))
+    graph = search_neighbours(nodes, DescentSettings(tables=1, leaf_size=2, audit_size=40, max_rounds=0))
+    assert graph.recall == pytest.approx(graph.edges.count() / 3) and graph.recall < 1
+
+
 def test_waves_hold_a_few_copies_of_a_large_table_and_all_of_a_small_one():
     assert [DescentSettings().waves(12 * nodes, nodes) for nodes in (0, 1000, 10**6, 10**11)] == [1, 1, 4, 4]
 
