@@ -1,5 +1,6 @@
 """Groups of near-duplicate embeddings."""
 
+import logging
 from functools import partial
 
 import pyarrow as pa
@@ -7,15 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.sql import named
-from cardwarden.llm.components import connected_components, smallest_in_component
+from cardwarden.llm.components import EDGES, connected_components, smallest_in_component
 from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import map_buckets
 from cardwarden.llm.tiles import into_tiles
-from cardwarden.llm.vector_tasks import directions, tile_link_counts, within_half_angle
+from cardwarden.llm.vector_tasks import (
+    angles_to,
+    directions,
+    link_angle,
+    tile_close_regions,
+    tile_link_counts,
+    within_half_angle,
+)
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
 
+log = logging.getLogger(__name__)
+
 _IS_USABLE = (
     "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false)) AND exists(embedding, x -> x <> 0)"
 )
@@ -27,9 +37,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
 
     `n_links` counts the other rows found to reach the threshold, by their cosine in double precision.
     `component_id` is the smallest id that a row reaches through links, and `kept` marks the rows that
-    have it. Equal vectors are collapsed before the search. Where lists saturate, the dense region is
-    counted exactly, so no crowd loses links and none is written out as pairs. A tight crowd of near
-    copies costs only as much as it has members.
+    have it. Equal vectors are collapsed before the search. Where lists saturate, the links within and
+    between dense regions are counted exactly, and none is written out as a pair. A tight crowd of near
+    copies costs only as much as it has members. `audited_recall` holds `n_links` against brute force for
+    a sample: it is the mean share found by unsaturated nodes or by saturated ones, whichever is lower.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other. A row with a null id
@@ -45,15 +56,23 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
     saturated = spill(graph.saturated.withColumn("is_full", F.lit(True)))
     edges = lookup(graph.edges, saturated.toDF("a", "a_is_full"), ["a"], "left")
     edges = lookup(edges, saturated.toDF("b", "b_is_full"), ["b"], "left", like=graph.edges)
-    regions = connected_components(edges.where("a_is_full AND b_is_full"))
+    loops = saturated.selectExpr("node AS a", "node AS b")
+    regions = connected_components(edges.where("a_is_full AND b_is_full").select("a", "b").union(loops))
     listed = edges.where("a_is_full IS NULL OR b_is_full IS NULL").selectExpr("stack(2, a, b, b, a) AS (node, other)")
     listed = lookup(spill(listed), nodes.selectExpr("node AS other", "copies AS links"), ["other"])
-    links = listed.select("node", "links")
+    links, connections = listed.select("node", "links"), graph.edges.select("a", "b")
     if not regions.isEmpty():
-        links = links.union(_links_within(region_members(regions, nodes, settings.threshold), settings))
-
-    smallest = smallest_in_component(nodes, connected_components(graph.edges), "first_id")
-    totals = links.groupBy("node").agg(*named(links="sum(links)"))
+        members = region_members(regions, nodes, settings.threshold)
+        links = links.union(_links_within(members, settings))
+        if (between := _links_between(members, settings)) is not None:
+            links = links.union(between.select("node", "links"))
+            connections = connections.union(between.select("a", "b").distinct())
+
+    smallest = smallest_in_component(nodes, connected_components(connections), "first_id")
+    totals = spill(links.groupBy("node").agg(*named(links="sum(links)")))
+    recall = _audited_recall(totals, graph.truth, saturated)
+    if recall < settings.min_recall:
+        log.warning("The counts of links have an audited recall of only %.4f", recall)
     described = nodes.join(totals, "node", "left").join(smallest, "node", "left").selectExpr(
         "digest", "coalesce(links, 0) + copies - 1 AS links", "coalesce(smallest, first_id) AS smallest"
     )
@@ -62,7 +81,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: DescentSettings = De
         "coalesce(links, 0) AS n_links",
         "coalesce(smallest, vec_id) AS component_id",
         "coalesce(vec_id = coalesce(smallest, vec_id), false) AS kept",
-        f"{graph.recall:.6f}D AS audited_recall",
+        f"{recall:.6f}D AS audited_recall",
     )
 
 
@@ -70,7 +89,8 @@ def region_members(regions: DataFrame, nodes: DataFrame, threshold: float) -> Da
     """Each `node` of a region with its `vector`, its `copies`, the region as `crowd`, and whether it is `in_core`.
 
     The core lies within half the threshold's angle of the region's mean direction, so by the triangle
-    inequality all its members link with each other.
+    inequality all its members link with each other. Every member has its `angle` to that direction, and the
+    one that names the region holds the `centre` itself.
     """
 
     def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
@@ -83,7 +103,9 @@ def region_members(regions: DataFrame, nodes: DataFrame, threshold: float) -> Da
     sums = parts.groupBy("crowd", "axis").agg(*named(part="sum(part)"))
     centres = spill(sums.groupBy("crowd").agg(*named(centre="sort_array(collect_list(struct(axis, part))).part")))
     centred = lookup(members, centres, ["crowd"])
-    return spill(centred.withColumn("in_core", F.arrow_udf(in_core, "boolean")("vector", "centre")).drop("centre"))
+    centred = centred.withColumn("in_core", F.arrow_udf(in_core, "boolean")("vector", "centre"))
+    centred = centred.withColumn("angle", F.arrow_udf(angles_to, "double")("vector", "centre"))
+    return spill(centred.withColumn("centre", F.expr("IF(node = crowd, centre, NULL)")))
 
 
 def _links_within(members: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -98,6 +120,51 @@ def _links_within(members: DataFrame, settings: DescentSettings) -> DataFrame:
     )
     sized = lookup(members, spill(members.groupBy("crowd").agg(*sizes)), ["crowd"])
     tiles = into_tiles(sized.where("blocks > 0"), "in_core", "core_blocks")
-    tiles = tiles.select("bucket", "node", "vector", "copies", "is_row", "is_column")
-    compared = map_buckets(tiles, partial(tile_link_counts, settings.threshold), "node bigint, links bigint")
+    compared = _compare(tiles, settings.threshold).select("node", "links")
     return compared.union(sized.where("in_core").selectExpr("node", "core_copies - copies"))
+
+
+def _links_between(members: DataFrame, settings: DescentSettings) -> DataFrame | None:
+    """Exact link counts between regions `a` and `b`, in several rows per `node`. None if all are too far apart.
+
+    The triangle inequality rules out pairs of regions, and then members that cannot reach the other region.
+    All others are compared in tiles, with one region as the rows and the other as the columns.
+    """
+    extent = named(centre="first(centre, true)", radius="max(angle)")
+    extents = spill(members.groupBy("crowd").agg(*extent).toDF("partner", "centre", "radius"))
+    close = spill(_close_regions(extents, settings))
+    if close.isEmpty():
+        return None
+    partners = spill(close.selectExpr("stack(2, a, b, b, a) AS (crowd, partner)"))
+    facing = members.select("crowd", "node", "vector", "copies")
+    facing = lookup(facing, lookup(partners, extents, ["partner"]), ["crowd"])
+    gap = F.arrow_udf(angles_to, "double")("vector", "centre") - F.col("radius")
+    facing = spill(facing.where(gap <= link_angle(settings.threshold)).drop("centre", "radius"))
+
+    pair = ["crowd", "partner"]
+    sizes = spill(facing.groupBy(*pair).agg(*named(blocks=f"ceil(count(*) / {settings.leaf_size})")))
+    sized = lookup(lookup(facing, sizes, pair), sizes.toDF("partner", "crowd", "other_blocks"), pair, like=facing)
+    others = "explode(sequence(0L, other_blocks - 1)) AS other"
+    placed = sized.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", others, "crowd < partner AS is_row")
+    tile = "IF(is_row, xxhash64(crowd, partner, block, other), xxhash64(partner, crowd, other, block)) AS bucket"
+    return spill(_compare(placed.selectExpr("*", tile, "NOT is_row AS is_column"), settings.threshold))
+
+
+def _close_regions(extents: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The pairs of regions, `a` and `b`, that may have a link. All centres of one length meet in tiles."""
+    centres = extents.selectExpr("partner AS node", "centre", "radius", "size(centre) AS crowd")
+    sizes = centres.groupBy("crowd").agg(*named(blocks=f"ceil(count(*) / {settings.leaf_size})"))
+    tiles = into_tiles(lookup(centres, sizes, ["crowd"]))
+    return map_buckets(tiles, partial(tile_close_regions, settings.threshold), EDGES)
+
+
+def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+    tiles = tiles.select("bucket", "crowd", "node", "vector", "copies", "is_row", "is_column")
+    return map_buckets(tiles, partial(tile_link_counts, threshold), f"node bigint, links bigint, {EDGES}")
+
+
+def _audited_recall(totals: DataFrame, truth: DataFrame, saturated: DataFrame) -> float:
+    """The lower mean share of links found. The `truth` is empty only if a probe of every node has shown no link."""
+    audited = truth.join(totals, "node", "left").join(saturated, "node", "left")
+    means = audited.groupBy("is_full").agg(*named(recall="avg(coalesce(links, 0) / expected_copies)"))
+    return min((row.recall for row in means.collect()), default=1.0)

@@ -22,6 +22,7 @@ from cardwarden.llm.neighbour_lists import LISTS, merged_lists, thinned_offers
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import map_buckets
 from cardwarden.llm.vector_tasks import (
+    PROBED,
     PROPOSALS,
     SATURATED,
     ListRules,
@@ -81,18 +82,22 @@ class NeighbourGraph(NamedTuple):
     """What a search found.
 
     `edges` has `a` < `b` and their `cosine` for each link. Links between two `saturated` nodes may be
-    missing, but edges with a null cosine then connect the same nodes. `recall` is the audit's last result.
+    missing; where the search met them, edges with a null cosine connect the same nodes. `recall` is the
+    audit's last result for the other nodes. `truth` has all `expected` links of each probed `node` that
+    has any, and the `expected_copies` at their other ends.
     """
 
     edges: DataFrame
     saturated: DataFrame
     recall: float
+    truth: DataFrame
 
 
 def search_neighbours(nodes: DataFrame, settings: DescentSettings = DescentSettings()) -> NeighbourGraph:
-    """Search a stored table of distinct `node` ids and their finite, non-zero `vector`."""
+    """Search a stored table of distinct `node` ids and their finite, non-zero `vector`, perhaps with `copies`."""
+    counted = nodes.selectExpr("node", "vector", "copies" if "copies" in nodes.columns else "1L AS copies")
     nodes, size = nodes.select("node", "vector"), nodes.count()
-    truth = _audit_truth(nodes, size, settings)
+    truth = _audit_truth(counted, size, settings)
     rounds = [_run_round(nodes, size, None, 0, True, settings)]
     recall = _recall(_lists(rounds[-1]), truth)
     is_settled = False
@@ -107,7 +112,7 @@ def search_neighbours(nodes: DataFrame, settings: DescentSettings = DescentSetti
         log.warning("The neighbour search ended unsettled, with an audited recall of %.4f", recall)
     found = reduce(DataFrame.union, rounds).where("edge.a < edge.b").select("edge.*")
     edges = spill(found.groupBy("a", "b").agg(*named(cosine="max(cosine)")))
-    return NeighbourGraph(edges, _saturated(_lists(rounds[-1])), recall)
+    return NeighbourGraph(edges, _saturated(_lists(rounds[-1])), recall, truth)
 
 
 @stored
@@ -206,15 +211,16 @@ def _merge(
 
 @stored
 def _audit_truth(nodes: DataFrame, size: int, settings: DescentSettings) -> DataFrame:
-    """Each probed `node` that has links, and how many are `expected`."""
+    """Each probed `node` that has links, how many are `expected`, and the `expected_copies` at their other ends."""
     draws = max(1, math.ceil(size / settings.audit_size))
+    sums = named(expected="sum(links)", expected_copies="sum(copies)")
     drawn, audited, found = 0, 0, []
     while drawn < draws and audited < max(settings.min_audited, 1):
         first, drawn = drawn, drawn + min(max(drawn, 1), _DRAWS_PER_SCAN)
         probes = nodes.where(f"pmod(xxhash64(vector), {draws}) BETWEEN {first} AND {drawn - 1}").toArrow()
         probes = pa.record_batch([column.combine_chunks() for column in probes.columns], probes.column_names)
-        counts = nodes.mapInArrow(partial(probe_links, settings.threshold, probes), "node bigint, links bigint")
-        found.append(spill(counts.groupBy("node").agg(*named(expected="sum(links)"))))
+        counts = nodes.mapInArrow(partial(probe_links, settings.threshold, probes), PROBED)
+        found.append(spill(counts.groupBy("node").agg(*sums)))
         audited += found[-1].where(f"expected < {settings.max_neighbours}").count()
     return reduce(DataFrame.union, found)
 

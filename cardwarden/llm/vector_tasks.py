@@ -14,6 +14,8 @@ from cardwarden.llm.words import bounds_of, run_bounds
 # A row with no cosine is a tie: its node is saturated and reaches the other, perhaps itself, through such nodes.
 PROPOSALS = "node bigint, neighbour bigint, cosine double"
 
+PROBED = "node bigint, links bigint, copies bigint"
+
 # The floor of a list that takes no more offers, as no cosine reaches it.
 SATURATED = 2.0
 
@@ -26,6 +28,9 @@ _ROWS_PER_PRODUCT = 1024
 # Far more than a cosine in double precision can be off by.
 _ROUNDING_MARGIN = 1e-9
 
+# Likewise for a sum of angles, whose error near zero is the square root of their cosines'.
+_ANGLE_MARGIN = 1e-4
+
 
 class ListRules(NamedTuple):
     """A node is offered its links, at most `max_neighbours`, and its `extra` nearest other vectors."""
@@ -72,8 +77,8 @@ def local_join_proposals(rules: ListRules, batch: pa.RecordBatch, bounds: np.nda
 def probe_links(
     threshold: float, probes: pa.RecordBatch, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """By brute force, how many other nodes of the batches each probe links with."""
-    nodes, links = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
+    """By brute force, how many other nodes of the batches each probe links with, and their `copies`."""
+    nodes, (links, copies) = probes["node"].to_numpy(), np.zeros((2, len(probes)), np.int64)
     queries = {matrix.shape[1]: (rows, matrix) for rows, matrix in _by_dimension(probes["vector"])}
     for batch in batches:
         for block in (batch.slice(start, _ROWS_PER_PRODUCT) for start in range(0, len(batch), _ROWS_PER_PRODUCT)):
@@ -82,8 +87,10 @@ def probe_links(
                     rows, asked = queries[matrix.shape[1]]
                     near = _may_link(threshold, _rough_cosines(asked, matrix), matrix.shape[1])
                     is_other = nodes[rows[near], None] != block["node"].to_numpy()[columns]
-                    links[rows[near]] += ((_cosines(asked[near], matrix) >= threshold) & is_other).sum(axis=1)
-    yield pa.record_batch({"node": nodes[links > 0], "links": links[links > 0]})
+                    is_linked = (_cosines(asked[near], matrix) >= threshold) & is_other
+                    links[rows[near]] += is_linked.sum(axis=1)
+                    copies[rows[near]] += is_linked @ block["copies"].to_numpy()[columns]
+    yield pa.record_batch({"node": nodes, "links": links, "copies": copies}).filter(links > 0)
 
 
 def directions(vectors: pa.Array) -> pa.Array:
@@ -104,14 +111,41 @@ def within_half_angle(threshold: float, vectors: pa.Array, centres: pa.Array) ->
     return pa.array(is_within)
 
 
+def angles_to(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """The angle between each vector and its centre."""
+    angles = np.zeros(len(vectors))
+    for rows, matrix in _by_dimension(vectors):
+        angles[rows] = _angles(np.vecdot(_units(matrix), _centre_units(centres.take(rows))))
+    return pa.array(angles)
+
+
+def link_angle(threshold: float) -> float:
+    """An angle that no link exceeds, whatever the rounding."""
+    return float(_angles(threshold)) + _ANGLE_MARGIN
+
+
+def tile_close_regions(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each pair of regions in a tile whose `centre` and `radius` leave room for a link, once."""
+    for tile, rows, columns in tile_sides(batch, bounds):
+        nodes, radii, centres = tile["node"].to_numpy(), tile["radius"].to_numpy(), _centre_units(tile["centre"])
+        gaps = _angles(centres[rows] @ centres[columns].T) - radii[rows, None] - radii[columns]
+        is_close = gaps <= link_angle(threshold)
+        a, b = np.nonzero(np.triu(is_close, 1) if np.array_equal(rows, columns) else is_close)
+        yield pa.record_batch({"a": nodes[rows[a]], "b": nodes[columns[b]]})
+
+
 def tile_link_counts(threshold: float, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each node of each tile, the `copies` of the other nodes there that it links with."""
+    """For each node of each tile, the `copies` of the other nodes there that it links with.
+
+    `a` and `b` are the `crowd` of the tile's rows and that of its columns.
+    """
     for tile, rows, columns in tile_sides(batch, bounds):
         matrix, copies = _matrix(tile["vector"]), tile["copies"].to_numpy()
         is_linked = (_cosines(matrix[rows], matrix[columns]) >= threshold) & (rows[:, None] != columns)
         links = np.zeros(len(tile), np.int64)
         links[rows], links[columns] = is_linked @ copies[columns], copies[rows] @ is_linked
-        yield pa.record_batch({"node": tile["node"], "links": links})
+        a, b = (pa.repeat(tile["crowd"][side[0]], len(tile)) for side in (rows, columns))
+        yield pa.record_batch({"node": tile["node"], "links": links, "a": a, "b": b}).filter(links > 0)
 
 
 def _search_leaf(rules: ListRules, nodes: np.ndarray, matrix: np.ndarray) -> Iterator[_Offers]:
@@ -189,6 +223,17 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.vecdot(matrix, matrix))[:, None]
 
 
+def _centre_units(centres: pa.Array) -> np.ndarray:
+    """The triangle inequality holds around any direction, so the first axis stands in for a centre of zero."""
+    matrix = _matrix(centres)
+    matrix[~matrix.any(axis=1), 0] = 1
+    return _units(matrix)
+
+
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _rough_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _units(left).astype(np.float32) @ _units(right).astype(np.float32).T
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardwarden.llm import embeddings
 from cardwarden.llm.embeddings import near_duplicate_vectors, region_members
 from cardwarden.llm.neighbour_descent import DescentSettings, search_neighbours
 from cardwarden.llm.neighbour_lists import merged_lists, thinned_offers
@@ -51,6 +52,29 @@ def test_crowds_that_are_all_core_or_have_a_fringe_equal_brute_force(spark):
     assert rows_of(result, "vec_id", "n_links") == in_order(enumerate(link_matrix(matrix).sum(axis=1).tolist()))
 
 
+def test_regions_that_the_search_never_brought_together_are_linked_and_audited(spark, monkeypatch):
+    dice, sizes = np.random.default_rng(7), [80, 80, 80, 1, 80]
+    region = np.repeat(range(5), sizes)
+    angles = np.cumsum(np.arccos([1, 0.91, 0.9, 0.91, 0.89]))[region, None]
+    matrix = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1] + 0.002 * dice.normal(size=(321, 32))
+    region_of = dict(zip(map(tuple, matrix.tolist()), region.tolist()))
+
+    def search_within_regions(nodes, settings):
+        first = {}
+        ties = [(first.setdefault(region_of[tuple(row.vector)], row.node), row.node) for row in nodes.collect()]
+        edges = spark.createDataFrame(pa.table(list(zip(*ties)), names=["a", "b"])).where("a <> b")
+        return search_neighbours(nodes, settings)._replace(edges=edges, saturated=nodes.select("node"))
+
+    monkeypatch.setattr(embeddings, "search_neighbours", search_within_regions)
+    matrix = np.concatenate([matrix, matrix[70:90]])
+    vectors = spark.createDataFrame(table(VECTORS, enumerate(matrix.tolist())))
+    result = near_duplicate_vectors(vectors, DescentSettings(tables=1, leaf_size=30, max_rounds=0))
+    is_linked, ids = link_matrix(matrix), list(range(len(matrix)))
+    smallest = smallest_reached(ids, zip(*np.nonzero(is_linked)))
+    expected = zip(ids, is_linked.sum(axis=1).tolist(), smallest, [1.0] * len(ids))
+    assert rows_of(result.drop("kept")) == in_order(expected)
+
+
 def test_the_core_ends_at_half_the_angle_of_the_threshold(spark):
     half = np.arccos(0.9) / 2
     fan = [[float(np.cos(share * half)), float(np.sin(share * half))] for share in (0, 0.999, -0.999, 1.001, -1.001)]
