@@ -39,7 +39,7 @@ _FORMS = {
 
 BASE_KINDS = tuple(_FORMS)
 
-# Every identifier holds one of these marks, and ordinary words hold none.
+# Every identifier of known form holds one of these marks, and ordinary words hold none.
 MARK = r"[0-9@_]|[\[(]at[\])]"
 
 _MIN_CANDIDATE, _MAX_CANDIDATE = 5, 64
@@ -48,6 +48,9 @@ _TOKEN_HEAD = re.compile(f"{_IN_TOKEN}*")
 _TOKEN_TAIL = re.compile(rf"(?:{MARK})(?:{_IN_TOKEN}|(?<=[0-9)])\x20(?=\(?[0-9]))*+")
 _TOKEN_CORE = re.compile(r"(?:[@+]|\((?=[0-9]+\)))?[^\W_](?:.*[^\W_])?")
 
+# A token of any shape and length, without the punctuation around it.
+TOKEN = re.compile(rf"[@+]?[^\W_](?:{_IN_TOKEN}*[^\W_])?")
+
 _CONTEXT_CHARACTERS = 80
 _BLANKS = re.compile(r"\s+", re.ASCII)
 _LABEL = re.compile(r"[^\W\d]+[:=]")
@@ -79,6 +82,13 @@ def unknown_forms(text: str, known: Iterable[Span]) -> Iterator[Span]:
             yield Span(None, *core.span())
 
 
+def plain_tokens(text: str) -> Iterator[Span]:
+    """All tokens outside the known and unknown forms. Only its context can tell that one of them is a name."""
+    known = known_forms(text)
+    masked = replace_spans(text, [*known, *unknown_forms(text, known)], lambda span: "|" * (span.end - span.start))
+    return (Span(None, *token.span()) for token in TOKEN.finditer(text) if masked.startswith(token[0], token.start()))
+
+
 def contexts(text: str, span: Span) -> list[tuple[str, str]]:
     """The phrases next to a span, each with its side: one and two words `before` it, and two words `after` it.
 

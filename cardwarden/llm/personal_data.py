@@ -3,11 +3,15 @@
 Identifiers of known form are the *seeds*. The words around them are *patterns*, and whatever stands
 next to a pattern is one of its *instances*. A pattern whose instances are mostly personal data makes
 its other instances personal data too, and these vouch for further patterns.
+
+Tokens that look like identifiers are instances from the start. Any other, *plain* token, such as a name,
+is judged once it stands next to a trusted pattern, and counts as an instance if it is accepted.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,17 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.sql import literal, named
 from cardwarden.llm.corpus import DOCUMENT, attach
-from cardwarden.llm.identifiers import BASE_KINDS, MARK, Span, contexts, known_forms, replace_spans, unknown_forms
+from cardwarden.llm.identifiers import (
+    BASE_KINDS,
+    MARK,
+    TOKEN,
+    Span,
+    contexts,
+    known_forms,
+    plain_tokens,
+    replace_spans,
+    unknown_forms,
+)
 from cardwarden.llm.sieve import build_sieve, may_hold, sieve_cells, unused_name
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import per_text, text_chunks
@@ -31,6 +45,9 @@ _MENTIONS = (
     "patterns array<struct<side:string,phrase:string>>"
 )
 
+# Spans in a chunk of texts, each with its row and text.
+_Found = Iterator[tuple[int, str, Span]]
+
 
 @dataclass(frozen=True)
 class BootstrapSettings:
@@ -75,7 +92,7 @@ def redact_personal_data(docs: DataFrame, settings: BootstrapSettings = Bootstra
 
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Each seed, and each token that might be an identifier (its `kind` is null), with its `patterns`."""
-    return docs.selectExpr(f"{DOCUMENT} AS document", "text").mapInArrow(_mentions, _MENTIONS)
+    return _search(docs, _marked_tokens)
 
 
 @stored
@@ -83,18 +100,23 @@ def discover_identifiers(
     mentions: DataFrame, docs: DataFrame, settings: BootstrapSettings = BootstrapSettings()
 ) -> DataFrame:
     """Each `instance` that the seeds lead to: its `kind`, `score`, the `round` and the best `pattern` that found it."""
-    sightings = mentions.selectExpr("instance", "explode(patterns) AS pattern")
-    graph = spill(sightings.groupBy("pattern", "instance").agg(*named(mentions="count(*)")))
-    edges = spill(lookup(graph.drop("mentions"), _selective_patterns(graph, docs, settings), ["pattern"]))
+    graph = _graph(mentions)
+    edges = _selective_edges(graph, docs, settings)
     seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(*named(kind="min(kind)"))
     no_pattern = "CAST(NULL AS struct<side:string,phrase:string>) AS pattern"
     accepted = seeds.selectExpr("instance", "kind", "1D AS score", "0 AS round", no_pattern)
     if edges.isEmpty():
         return accepted.limit(0)
     accepted = spill(accepted)
-    degrees = spill(graph.groupBy("instance").agg(*named(degree="count(*)")))
     for number in range(1, settings.rounds + 1):
-        vouched = lookup(edges, spill(_trusted_patterns(edges, accepted, settings)), ["pattern"])
+        trusted = spill(_trusted_patterns(edges, accepted, settings))
+        if trusted.isEmpty():
+            break
+        candidates = _plain_candidates(docs, _cues(trusted, edges, accepted, settings))
+        candidates = spill(candidates.join(accepted, "instance", "left_anti"))
+        plain = spill(_graph(_plain_mentions(docs, candidates)).join(graph, ["pattern", "instance"], "left_anti"))
+        degrees = graph.unionByName(plain).groupBy("instance").agg(*named(degree="count(*)"))
+        vouched = lookup(edges.drop("instances").unionByName(plain.drop("mentions")), trusted, ["pattern"])
         best = "max(struct(confidence AS score, kind, pattern))"
         scored = vouched.groupBy("instance").agg(*named(best=best, trusted="count(*)"))
         unseen = scored.join(accepted, "instance", "left_anti").join(degrees, "instance")
@@ -103,9 +125,54 @@ def discover_identifiers(
         if found.isEmpty():
             break
         accepted = accepted.unionByName(found)
+        admitted = spill(lookup(plain, found.select("instance"), ["instance"], "left_semi"))
+        if not admitted.isEmpty():
+            graph = graph.unionByName(admitted)
+            edges = _selective_edges(graph, docs, settings)
     return accepted.where("round > 0")
 
 
+def _graph(mentions: DataFrame) -> DataFrame:
+    sightings = mentions.selectExpr("instance", "explode(patterns) AS pattern")
+    return spill(sightings.groupBy("pattern", "instance").agg(*named(mentions="count(*)")))
+
+
+def _cues(trusted: DataFrame, edges: DataFrame, accepted: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    """Each trusted `pattern` that has support of its own, as a plain token has nothing else to speak for it.
+
+    If "on" owes its support to "me on", the word after any other "on" is no name.
+    """
+    backing = lookup(edges, trusted.select("pattern"), ["pattern"]).join(accepted, "instance", "left_semi")
+    longer = backing.where("pattern.side = 'before' AND contains(pattern.phrase, ' ')")
+    last_word = "struct(pattern.side, substring_index(pattern.phrase, ' ', -1) AS phrase) AS pattern"
+    own = backing.join(longer.selectExpr(last_word, "instance"), ["pattern", "instance"], "left_anti")
+    return spill(own.groupBy("pattern").count().where(f"count >= {settings.min_support}").select("pattern"))
+
+
+def _plain_candidates(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The `instance` of each plain token that stands next to a trusted pattern in any text."""
+    phrases = spill(trusted.select(per_text(_phrase_hashes, "bigint")("pattern.phrase").alias("phrase")))
+    has_labels = not trusted.where("pattern.phrase RLIKE '[:=]$'").isEmpty()
+    search = partial(_next_to_phrases, sieve_cells(build_sieve(phrases, "phrase")), has_labels)
+    sightings = _graph(_search(docs, search))
+    return lookup(sightings, trusted.select("pattern"), ["pattern"], "left_semi").select("instance").distinct()
+
+
+def _plain_mentions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every mention of a wanted `instance` as a plain token."""
+    search = partial(_among_instances, sieve_cells(build_sieve(wanted, "instance")))
+    found = spill(_search(docs.limit(0) if wanted.isEmpty() else docs, search))
+    return lookup(found, wanted.select("instance"), ["instance"], "left_semi")
+
+
+def _search(docs: DataFrame, search: Callable[[pa.Array], _Found]) -> DataFrame:
+    return docs.selectExpr(f"{DOCUMENT} AS document", "text").mapInArrow(partial(_mentions, search), _MENTIONS)
+
+
+def _selective_edges(graph: DataFrame, docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    return spill(lookup(graph.drop("mentions"), _selective_patterns(graph, docs, settings), ["pattern"]))
+
+
 def _selective_patterns(graph: DataFrame, docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """The number of `instances` of each pattern that has enough of them and is seldom used for anything else."""
     sizes = graph.groupBy("pattern").agg(*named(instances="count(*)", mentions="sum(mentions)"))
@@ -132,7 +199,10 @@ def _spans_by_document(docs: DataFrame, settings: BootstrapSettings) -> DataFram
     mentions = spill(find_mentions(docs))
     place = ("document", "start", "end")
     discovered = discover_identifiers(mentions, docs, settings).select("instance", "kind", "score")
-    added = lookup(mentions.where("kind IS NULL").select(*place, "instance"), discovered, ["instance"])
+    tokens = mentions.where("kind IS NULL")
+    if not discovered.isEmpty():
+        tokens = tokens.unionByName(_plain_mentions(docs, discovered))
+    added = lookup(tokens.select(*place, "instance"), discovered, ["instance"])
     seeds = mentions.where("kind IS NOT NULL").selectExpr(*place, "kind", "1D AS score")
     spans = seeds.union(added.selectExpr(*place, "concat('likely_', kind)", "score"))
     rank = f"array_position(array({', '.join(map(literal, BASE_KINDS))}), kind)"
@@ -140,20 +210,59 @@ def _spans_by_document(docs: DataFrame, settings: BootstrapSettings) -> DataFram
     return spans.groupBy("document").agg(*named(spans=in_order))
 
 
-def _mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mentions(search: Callable[[pa.Array], _Found], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.filter(pc.match_substring_regex(batch["text"], MARK))
         for chunk in (batch[rows] for rows in text_chunks(batch["text"])):
-            found = []
-            for row, text in enumerate(chunk["text"].to_pylist()):
-                seeds = known_forms(text)
-                for span in [*seeds, *unknown_forms(text, seeds)]:
-                    instance = xxhash.xxh64_intdigest(text[span.start : span.end].lower().encode())
-                    found.append((row, *span, instance, contexts(text, span)))
+            found = [
+                (row, *span, _instance(text[span.start : span.end]), contexts(text, span))
+                for row, text, span in search(chunk["text"])
+            ]
             if found:
                 yield _mention_batch(chunk["document"], *zip(*found))
 
 
+def _marked_tokens(texts: pa.Array) -> _Found:
+    for row in _matching_rows(texts, MARK):
+        seeds = known_forms(text := texts[row].as_py())
+        yield from ((row, text, span) for span in [*seeds, *unknown_forms(text, seeds)])
+
+
+def _next_to_phrases(wanted: np.ndarray, has_labels: bool, texts: pa.Array) -> _Found:
+    """Plain tokens next to a phrase that passes the sieve, or after a label, which need not be a whole word."""
+    words, phrases = Words(pc.ascii_lower(texts)), set()
+    rows = set(_matching_rows(texts, "[:=]") if has_labels else ())
+    for width in (1, 2):
+        owners, firsts = words.windows(width)
+        passes = may_hold(wanted, words.run_hashes(firsts, width).view(np.int64))
+        rows.update(owners[passes].tolist())
+        for start, end in zip(words.starts[firsts[passes]], words.ends[firsts[passes] + width - 1]):
+            phrases.add(words.data[start:end].tobytes())
+    for row in sorted(rows):
+        for span in plain_tokens(text := texts[row].as_py()):
+            around = (phrase.encode().lower() for _, phrase in contexts(text, span))
+            if any(phrase in phrases or has_labels and phrase.endswith((b":", b"=")) for phrase in around):
+                yield row, text, span
+
+
+def _among_instances(wanted: np.ndarray, texts: pa.Array) -> _Found:
+    """Plain tokens whose instance passes the sieve."""
+    texts = texts.fill_null("").to_pylist()
+    tokens = [set(TOKEN.findall(text)) for text in texts]
+    distinct = list(set().union(*tokens))
+    passing = set(compress(distinct, may_hold(wanted, np.fromiter(map(_instance, distinct), np.uint64).view(np.int64))))
+    for row, text in enumerate(texts):
+        if not passing.isdisjoint(tokens[row]):
+            yield from ((row, text, span) for span in plain_tokens(text) if text[span.start : span.end] in passing)
+
+
+def _matching_rows(texts: pa.Array, pattern: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
+
+
+def _instance(token: str) -> int:
+    return xxhash.xxh64_intdigest(token.lower().encode())
+
+
 def _mention_batch(documents: pa.Array, rows, kinds, starts, ends, instances, surroundings) -> pa.RecordBatch:
     sides = pa.array([side for around in surroundings for side, _ in around], pa.string())
     phrases = pa.array([phrase for around in surroundings for _, phrase in around], pa.string())

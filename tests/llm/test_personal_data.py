@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests."""
+"""All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
 import re
@@ -85,6 +85,18 @@ def test_trust_spreads_from_seeds_over_two_rounds_and_no_further(spark, without_
     assert 0.5 <= scores["desk_4471"] < scores["555 0100"]
 
 
+def test_tokens_of_any_shape_next_to_trusted_patterns_are_redacted_everywhere_and_vouch_for_others(spark):
+    names = ["Zorvath", "qix", "j7", "x9" * 40, "Ülmarra"]
+    sentences = [f"write to user{number}@mail.example" for number in range(20)]
+    sentences += [f"{cue}{name}" for name in names[:4] for cue in ("write to ", "handle:")]
+    sentences += ["handle:Ülmarra", "(Zorvath),", "write to everyone", *["everyone"] * 30]
+    rows = [(row, f"{prose(row, 4)} {sentence} {prose(-row - 999, 4)}") for row, sentence in enumerate(sentences)]
+    personal = "|".join([*names, r"\S+@\S+"])
+    expected = [(row, re.sub(personal, "[EMAIL]", text)) for row, text in rows]
+    empty = [(100, None), (101, "")]
+    assert rows_of(redact_personal_data(corpus(spark, rows + empty)), "doc_id", "text") == in_order(expected + empty)
+
+
 def test_odd_rows_get_their_own_spans(spark):
     rows = [*ODD_ROWS, *[(1, "😀 a@b.example 1.2.3.4")] * 2, (None, f"{CARD}@x.example"), (11, "a@b.example " * 20_000)]
     found = find_personal_data(corpus(spark, rows, clashing=True))
