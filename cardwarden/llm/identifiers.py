@@ -51,7 +51,7 @@ _TOKEN_CORE = re.compile(r"(?:[@+]|\((?=[0-9]+\)))?[^\W_](?:.*[^\W_])?")
 # A token of any shape and length, without the punctuation around it.
 TOKEN = re.compile(rf"[@+]?[^\W_](?:{_IN_TOKEN}*[^\W_])?")
 
-_CONTEXT_CHARACTERS = 80
+CONTEXT_CHARACTERS = 80
 _BLANKS = re.compile(r"\s+", re.ASCII)
 _LABEL = re.compile(r"[^\W\d]+[:=]")
 
@@ -82,11 +82,17 @@ def unknown_forms(text: str, known: Iterable[Span]) -> Iterator[Span]:
             yield Span(None, *core.span())
 
 
-def plain_tokens(text: str) -> Iterator[Span]:
-    """All tokens outside the known and unknown forms. Only its context can tell that one of them is a name."""
-    known = known_forms(text)
-    masked = replace_spans(text, [*known, *unknown_forms(text, known)], lambda span: "|" * (span.end - span.start))
-    return (Span(None, *token.span()) for token in TOKEN.finditer(text) if masked.startswith(token[0], token.start()))
+def plain_tokens(text: str, words: Iterable[tuple[int, int]], has_mark: bool = True) -> Iterator[Span]:
+    """The tokens outside the known and unknown forms. Only its context can tell that one of them is a name.
+
+    `words` has the start and end of each word to look into. A text without a `MARK` has no forms.
+    """
+    masked = text
+    if has_mark:
+        known = known_forms(text)
+        masked = replace_spans(text, [*known, *unknown_forms(text, known)], lambda span: "|" * (span.end - span.start))
+    tokens = (token for start, end in words for token in TOKEN.finditer(text, start, end))
+    return (Span(None, *token.span()) for token in tokens if masked.startswith(token[0], token.start()))
 
 
 def contexts(text: str, span: Span) -> list[tuple[str, str]]:
@@ -94,9 +100,9 @@ def contexts(text: str, span: Span) -> list[tuple[str, str]]:
 
     What clings to the span is no word, except for a label such as "tel:".
     """
-    *before, clinging = _BLANKS.split(text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start])
+    *before, clinging = _BLANKS.split(text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start])
     before = [word for word in before if word] + _LABEL.findall(clinging)[-1:]
-    after = [word for word in _BLANKS.split(text[span.end : span.end + _CONTEXT_CHARACTERS])[1:] if word]
+    after = [word for word in _BLANKS.split(text[span.end : span.end + CONTEXT_CHARACTERS])[1:] if word]
     phrases = [("before", " ".join(before[-width:])) for width in (1, 2) if len(before) >= width]
     return phrases + [("after", " ".join(after[:2]))] * (len(after) >= 2)
 

@@ -8,10 +8,12 @@ Tokens that look like identifiers are instances from the start. Any other, *plai
 is judged once it stands next to a trusted pattern, and counts as an instance if it is accepted.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from cardwarden.functions.sql import literal, named
 from cardwarden.llm.corpus import DOCUMENT, attach
 from cardwarden.llm.identifiers import (
     BASE_KINDS,
+    CONTEXT_CHARACTERS,
     MARK,
     TOKEN,
     Span,
@@ -36,7 +39,7 @@ from cardwarden.llm.identifiers import (
 from cardwarden.llm.sieve import build_sieve, may_hold, sieve_cells, unused_name
 from cardwarden.llm.steps import stored
 from cardwarden.llm.tasks import per_text, text_chunks
-from cardwarden.llm.words import Words, bounds_of
+from cardwarden.llm.words import Words, bounds_of, run_bounds
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
 
@@ -48,6 +51,10 @@ _MENTIONS = (
 # Spans in a chunk of texts, each with its row and text.
 _Found = Iterator[tuple[int, str, Span]]
 
+# Sizes of two tables that a task addresses by hash. A collision in either only costs time.
+_REMEMBERED_WORDS = 1 << 20
+_DEGREE_CELLS = 65_521
+
 
 @dataclass(frozen=True)
 class BootstrapSettings:
@@ -112,7 +119,7 @@ def discover_identifiers(
         trusted = spill(_trusted_patterns(edges, accepted, settings))
         if trusted.isEmpty():
             break
-        candidates = _plain_candidates(docs, _cues(trusted, edges, accepted, settings))
+        candidates = _plain_candidates(docs, trusted, _cues(trusted, edges, accepted, settings), edges, settings)
         candidates = spill(candidates.join(accepted, "instance", "left_anti"))
         plain = spill(_graph(_plain_mentions(docs, candidates)).join(graph, ["pattern", "instance"], "left_anti"))
         degrees = graph.unionByName(plain).groupBy("instance").agg(*named(degree="count(*)"))
@@ -149,24 +156,42 @@ def _cues(trusted: DataFrame, edges: DataFrame, accepted: DataFrame, settings: B
     return spill(own.groupBy("pattern").count().where(f"count >= {settings.min_support}").select("pattern"))
 
 
-def _plain_candidates(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The `instance` of each plain token that stands next to a trusted pattern in any text."""
-    phrases = spill(trusted.select(per_text(_phrase_hashes, "bigint")("pattern.phrase").alias("phrase")))
-    has_labels = not trusted.where("pattern.phrase RLIKE '[:=]$'").isEmpty()
+def _plain_candidates(
+    docs: DataFrame, trusted: DataFrame, cues: DataFrame, edges: DataFrame, settings: BootstrapSettings
+) -> DataFrame:
+    """The `instance` of each plain token that stands next to a cue in any text.
+
+    With more than `max_degree` patterns in all, its trusted ones are too small a share.
+    """
+    patterns = trusted.select("pattern")
+    phrases = spill(patterns.select(per_text(_phrase_hashes, "bigint")("pattern.phrase").alias("phrase")))
+    has_labels = not patterns.where("pattern.phrase RLIKE '[:=]$'").isEmpty()
     search = partial(_next_to_phrases, sieve_cells(build_sieve(phrases, "phrase")), has_labels)
-    sightings = _graph(_search(docs, search))
-    return lookup(sightings, trusted.select("pattern"), ["pattern"], "left_semi").select("instance").distinct()
+    sightings = _graph(_search(docs.limit(0) if cues.isEmpty() else docs, search)).drop("mentions")
+    vouchers = lookup(sightings.unionByName(edges.drop("instances")), patterns, ["pattern"], "left_semi")
+    most = F.count("*") / settings.min_specificity + 1 if settings.min_specificity > 0 else F.lit(math.inf)
+    cued = lookup(sightings, cues, ["pattern"], "left_semi").select("instance").distinct()
+    return vouchers.groupBy("instance").agg(most.alias("max_degree")).join(cued, "instance", "left_semi")
 
 
 def _plain_mentions(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every mention of a wanted `instance` as a plain token."""
-    search = partial(_among_instances, sieve_cells(build_sieve(wanted, "instance")))
-    found = spill(_search(docs.limit(0) if wanted.isEmpty() else docs, search))
-    return lookup(found, wanted.select("instance"), ["instance"], "left_semi")
+    """Every mention of a wanted `instance` as a plain token, or else enough to show that it exceeds `max_degree`."""
+    cells = wanted.groupBy(*named(cell=f"pmod(instance, {_DEGREE_CELLS})")).agg(*named(most="max(max_degree)"))
+    filled, max_degrees = cells.toArrow(), np.full(_DEGREE_CELLS, -1.0)
+    max_degrees[filled["cell"].to_numpy()] = filled["most"].to_numpy()
+    sieve = sieve_cells(build_sieve(wanted, "instance"))
+    found = _texts(docs if len(filled) else docs.limit(0)).mapInArrow(
+        lambda batches: _mentions(_InstanceSearch(sieve, max_degrees), batches), _MENTIONS
+    )
+    return lookup(spill(found), wanted.select("instance"), ["instance"], "left_semi")
 
 
 def _search(docs: DataFrame, search: Callable[[pa.Array], _Found]) -> DataFrame:
-    return docs.selectExpr(f"{DOCUMENT} AS document", "text").mapInArrow(partial(_mentions, search), _MENTIONS)
+    return _texts(docs).mapInArrow(partial(_mentions, search), _MENTIONS)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr(f"{DOCUMENT} AS document", "text")
 
 
 def _selective_edges(graph: DataFrame, docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
@@ -201,7 +226,7 @@ def _spans_by_document(docs: DataFrame, settings: BootstrapSettings) -> DataFram
     discovered = discover_identifiers(mentions, docs, settings).select("instance", "kind", "score")
     tokens = mentions.where("kind IS NULL")
     if not discovered.isEmpty():
-        tokens = tokens.unionByName(_plain_mentions(docs, discovered))
+        tokens = tokens.unionByName(_plain_mentions(docs, discovered.withColumn("max_degree", F.lit(math.inf))))
     added = lookup(tokens.select(*place, "instance"), discovered, ["instance"])
     seeds = mentions.where("kind IS NOT NULL").selectExpr(*place, "kind", "1D AS score")
     spans = seeds.union(added.selectExpr(*place, "concat('likely_', kind)", "score"))
@@ -228,31 +253,84 @@ def _marked_tokens(texts: pa.Array) -> _Found:
 
 
 def _next_to_phrases(wanted: np.ndarray, has_labels: bool, texts: pa.Array) -> _Found:
-    """Plain tokens next to a phrase that passes the sieve, or after a label, which need not be a whole word."""
-    words, phrases = Words(pc.ascii_lower(texts)), set()
-    rows = set(_matching_rows(texts, "[:=]") if has_labels else ())
-    for width in (1, 2):
-        owners, firsts = words.windows(width)
-        passes = may_hold(wanted, words.run_hashes(firsts, width).view(np.int64))
-        rows.update(owners[passes].tolist())
-        for start, end in zip(words.starts[firsts[passes]], words.ends[firsts[passes] + width - 1]):
-            phrases.add(words.data[start:end].tobytes())
-    for row in sorted(rows):
-        for span in plain_tokens(text := texts[row].as_py()):
-            around = (phrase.encode().lower() for _, phrase in contexts(text, span))
-            if any(phrase in phrases or has_labels and phrase.endswith((b":", b"=")) for phrase in around):
+    """Plain tokens next to a phrase that passes the sieve.
+
+    Whole words are compared by their hashes. A label, or a word that the end of a context cuts short, is
+    only part of one, so the words where these can occur are read too.
+    """
+    words = Words(pc.ascii_lower(texts))
+    places = np.arange(len(words.starts))
+    singles = places[may_hold(wanted, words.hashes.view(np.int64))]
+    doubles = places[:-1][may_hold(wanted, words.run_hashes(places[:-1], 2).view(np.int64))]
+    is_cut = words.ends - words.starts.take(places - 2, mode="clip") > CONTEXT_CHARACTERS
+    is_cut |= words.ends.take(places + 2, mode="clip") - words.starts > CONTEXT_CHARACTERS
+    near = [singles + 1, doubles + 2, doubles - 1, places[is_cut]]
+    if has_labels:
+        signs = np.flatnonzero((words.data == ord(":")) | (words.data == ord("=")))
+        near.append(np.searchsorted(words.starts, signs, "right") - 1)
+    found = list(_plain_tokens_in(texts, words, np.unique(np.concatenate(near).clip(0, len(places) - 1))))
+    around = [[phrase for _, phrase in contexts(text, span)] for _, text, span in found]
+    phrases = list(set(chain.from_iterable(around)))
+    hashes = _phrase_hashes(pc.ascii_lower(pa.array(phrases, pa.string()))).to_numpy()
+    passing = set(compress(phrases, may_hold(wanted, hashes)))
+    return compress(found, map(passing.intersection, around))
+
+
+class _InstanceSearch:
+    """One task's search for the plain tokens whose instance passes a sieve.
+
+    A word that holds none is remembered by its hash and not read again. Nor is an instance followed any
+    further once it has shown more patterns than it may have, as a common word soon does.
+    """
+
+    def __init__(self, wanted: np.ndarray, max_degrees: np.ndarray):
+        self._wanted = wanted
+        self._max_degrees = max_degrees
+        self._settled_words = np.zeros(_REMEMBERED_WORDS, np.int64)
+        self._patterns: dict[int, set[int]] = defaultdict(set)
+
+    def __call__(self, texts: pa.Array) -> _Found:
+        words = Words(texts)
+        hashes, data = words.hashes.view(np.int64), words.data.tobytes()
+        unsettled = np.flatnonzero(self._settled_words[hashes & (_REMEMBERED_WORDS - 1)] != hashes)
+        distinct, firsts, spellings = np.unique(hashes[unsettled], return_index=True, return_inverse=True)
+        extents = zip(words.starts[unsettled[firsts]].tolist(), words.ends[unsettled[firsts]].tolist())
+        by_word = [TOKEN.findall(data[start:end].decode()) for start, end in extents]
+        sought = self._sought(list(chain.from_iterable(by_word)))
+        is_settled = np.fromiter(map(sought.keys().isdisjoint, by_word), bool)
+        self._settled_words[distinct[is_settled] & (_REMEMBERED_WORDS - 1)] = distinct[is_settled]
+        for row, text, span in _plain_tokens_in(texts, words, unsettled[~is_settled[spellings]]):
+            instance = sought.get(text[span.start : span.end])
+            if instance is not None and self._is_open(instance):
+                if self._max_degrees[instance % _DEGREE_CELLS] < math.inf:
+                    around = contexts(text, span)
+                    self._patterns[instance].update(hash((side, phrase.encode().lower())) for side, phrase in around)
                 yield row, text, span
 
+    def _sought(self, tokens: list[str]) -> dict[str, int]:
+        instances = np.fromiter(map(_instance, tokens), np.uint64).view(np.int64)
+        passing = compress(zip(tokens, instances.tolist()), may_hold(self._wanted, instances).tolist())
+        return {token: instance for token, instance in passing if self._is_open(instance)}
 
-def _among_instances(wanted: np.ndarray, texts: pa.Array) -> _Found:
-    """Plain tokens whose instance passes the sieve."""
-    texts = texts.fill_null("").to_pylist()
-    tokens = [set(TOKEN.findall(text)) for text in texts]
-    distinct = list(set().union(*tokens))
-    passing = set(compress(distinct, may_hold(wanted, np.fromiter(map(_instance, distinct), np.uint64).view(np.int64))))
-    for row, text in enumerate(texts):
-        if not passing.isdisjoint(tokens[row]):
-            yield from ((row, text, span) for span in plain_tokens(text) if text[span.start : span.end] in passing)
+    def _is_open(self, instance: int) -> bool:
+        return len(self._patterns.get(instance, ())) <= self._max_degrees[instance % _DEGREE_CELLS]
+
+
+def _plain_tokens_in(texts: pa.Array, words: Words, chosen: np.ndarray) -> _Found:
+    """The plain tokens of the chosen words, whose numbers ascend."""
+    if not len(chosen):
+        return
+    rows = np.searchsorted(words.bounds, chosen, "right") - 1
+    trailing_bytes = np.flatnonzero(words.data >> 6 == 2)
+    origins, starts, ends = (
+        offsets - np.searchsorted(trailing_bytes, offsets)
+        for offsets in (words.byte_bounds[rows], words.starts[chosen], words.ends[chosen])
+    )
+    extents, bounds = list(zip((starts - origins).tolist(), (ends - origins).tolist())), run_bounds(rows)
+    holders = texts.take(rows[bounds[:-1]])
+    marks = pc.match_substring_regex(holders, MARK).to_pylist()
+    for (first, end), text, has_mark in zip(pairwise(bounds.tolist()), holders.to_pylist(), marks):
+        yield from ((int(rows[first]), text, span) for span in plain_tokens(text, extents[first:end], has_mark))
 
 
 def _matching_rows(texts: pa.Array, pattern: str) -> list[int]:

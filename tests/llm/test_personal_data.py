@@ -6,7 +6,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardwarden.llm import jobs
+from cardwarden.llm import jobs, personal_data
 from cardwarden.llm.identifiers import BASE_KINDS, Span, contexts, known_forms, unknown_forms
 from cardwarden.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.support import (
@@ -97,6 +97,26 @@ def test_tokens_of_any_shape_next_to_trusted_patterns_are_redacted_everywhere_an
     assert rows_of(redact_personal_data(corpus(spark, rows + empty)), "doc_id", "text") == in_order(expected + empty)
 
 
+def test_a_common_word_after_a_cue_is_refuted_without_gathering_its_mentions(spark, monkeypatch):
+    sentences = [f"write to user{number}@mail.example" for number in range(20)]
+    sentences += ["write to everyone", "write to Zorvath", *["everyone"] * 3000]
+    rows = [(row, f"{prose(row, 4)} {sentence} {prose(-row - 9999, 4)}") for row, sentence in enumerate(sentences)]
+    rows += [(5000 + row, "😀é\u00a0«ZORVATH»") for row in range(100)]
+    sizes, spill = [], personal_data.spill
+
+    def spill_and_count(found):
+        written = spill(found)
+        if "patterns" in found.columns:
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(personal_data, "spill", spill_and_count)
+    found = find_personal_data(corpus(spark, rows).coalesce(2)).collect()
+    added = [row.text[span.start : span.end] for row in found for span in row.spans if span.score < 1]
+    assert sorted(added) == ["ZORVATH"] * 100 + ["Zorvath"]
+    assert max(sizes) < 200
+
+
 def test_odd_rows_get_their_own_spans(spark):
     rows = [*ODD_ROWS, *[(1, "😀 a@b.example 1.2.3.4")] * 2, (None, f"{CARD}@x.example"), (11, "a@b.example " * 20_000)]
     found = find_personal_data(corpus(spark, rows, clashing=True))
