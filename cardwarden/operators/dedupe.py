@@ -39,4 +39,4 @@ def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amo
         .drop("_rivals")
     )
     is_repeat = f"coalesce({competes} AND {place} > _winner, false) AS is_repeat"
-    return lookup(rows, contested, keys, "left").selectExpr(*rows.columns, is_repeat)
+    return lookup(rows, contested, keys, "left", sparse=True).selectExpr(*rows.columns, is_repeat)

@@ -18,9 +18,11 @@ LANE_WIDTH_IN_REACHES = 3
 _SEAM = -1
 
 
-def time_lanes(rows: DataFrame, keys: Sequence[str], second: str, *, back: int = 0, ahead: int = 0) -> DataFrame:
+def time_lanes(
+    rows: DataFrame, keys: Sequence[str], second: str, *, back: int = 0, ahead: int = 0, min_width: int = 1
+) -> DataFrame:
     """Lanes in which a row sees all rows from `back` seconds before it to `ahead` seconds after it."""
-    width = LANE_WIDTH_IN_REACHES * max(back + ahead, 1)
+    width = max(LANE_WIDTH_IN_REACHES * max(back + ahead, 1), min_width)
     lanes = f"sequence(({second} - {ahead}) div {width}, ({second} + {back}) div {width})"
     return (
         rows.selectExpr("*", f"explode({lanes}) AS lane")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwarden.operators.sieve import sift
 from cardwarden.scratch import spill
 from cardwarden.session import shuffle_partitions
 
@@ -21,7 +22,12 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """The same rows as `facts.join(dimension, keys, how)`, without any task getting a whole hot key.
 
@@ -29,16 +35,28 @@ def lookup(
     they are. One that seems larger is written out and measured first, because estimates after joins
     and filters are far too high and a needless shuffle of the facts costs much more. If it really is
     larger, the join is salted; see `salted_join` for `like`. The facts are never copied.
+
+    Say `sparse` where few facts have a match. Those that a sieve rules out then go around the shuffle,
+    for which 'left' and 'left_anti' read the facts twice.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup is one of {', '.join(_JOIN_TYPES)}, not {how!r}")
     limit, size = _broadcast_limit(facts.sparkSession), _size_in_bytes(dimension)
-    if 0 <= limit < size and not _is_stored(dimension):
+    if (sparse or limit >= 0) and limit < size and not _is_stored(dimension):
         dimension = spill(dimension)
         size = _size_in_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how, like)
+    if not sparse:
+        return salted_join(facts, dimension, keys, how, like)
+    possible, unmatched = sift(facts, dimension, keys)
+    joined = salted_join(possible, dimension, keys, how, facts if like is None else like)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` could be broadcast, so that sparing them a shuffle is not worth further jobs."""
+    return _size_in_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def salted_join(

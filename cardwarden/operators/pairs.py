@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import seconds
-from cardwarden.operators.lanes import home_rows, range_sum, time_lanes
+from cardwarden.operators.lanes import home_rows, in_lane, range_sum, time_lanes
 from cardwarden.operators.lookup import lookup
-from cardwarden.scratch import spill
+from cardwarden.scratch import rereadable, spill
 
 ROWS_PER_BLOCK = 1000
 
+# A lane holds one row per slot and label, so it can be wide, and few rows are copied to a second one.
+SLOTS_PER_LANE = 48
+
 
 def unlike_pairs(
     rows: DataFrame, key: str, label: str, time: str, limit_seconds: int, rows_per_block: int = ROWS_PER_BLOCK
@@ -27,10 +30,10 @@ def unlike_pairs(
     """
     width = max(limit_seconds, 1)
     timed = rows.where(f"{label} IS NOT NULL AND {limit_seconds > 0}").selectExpr("*", f"{seconds(time)} AS second")
-    timed = spill(timed).selectExpr("*", f"second div {width} AS slot")
+    timed = rereadable(timed).selectExpr("*", f"second div {width} AS slot")
     stay = [key, "slot", label]
-    partnered = lookup(timed, _meetings(timed, key, label, width), stay).where("second BETWEEN lowest AND highest")
-    cells = spill(_order_cells(partnered, key, rows.columns, width))
+    partnered = lookup(timed, _meetings(timed, key, label, width), stay, sparse=True)
+    cells = spill(_order_cells(partnered.where("second BETWEEN lowest AND highest"), key, rows.columns, width))
     return _join_cells(cells, rows_per_block).selectExpr(
         *(f"earlier.{name}" for name in rows.columns),
         *(f"later.{name} AS later_{name}" for name in rows.columns if name != key),
@@ -42,12 +45,14 @@ def _meetings(timed: DataFrame, key: str, label: str, width: int) -> DataFrame:
     """Both sides of each `meeting` of two stays that hold a pair, with the seconds in which a row has a partner."""
     stays = timed.groupBy(key, "slot", label).agg(*named(first="min(second)", last="max(second)"))
     stay = f"struct(slot, {label} AS label, first, last)"
-    earlier = stays.selectExpr(key, "explode(array(slot, slot + 1)) AS slot", f"{stay} AS a")
-    met = earlier.join(stays.selectExpr(key, "slot", f"{stay} AS b"), [key, "slot"])
+    near = f"collect_list({stay}) {in_lane([key], ['slot'], 'RANGE BETWEEN CURRENT ROW AND 1 FOLLOWING')} AS near"
+    laned = time_lanes(stays, [key], "slot", ahead=1, min_width=SLOTS_PER_LANE)
+    met = home_rows(laned.selectExpr("*", near)).selectExpr(key, f"{stay} AS a", "explode(near) AS b")
     sides = f"""stack(2,
         true, a.slot, a.label, b.first - {width}, b.last - 1,
         false, b.slot, b.label, a.first + 1, a.last + {width}) AS (is_earlier, slot, {label}, lowest, highest)"""
-    meeting = "struct(a.slot, b.slot > a.slot AS crosses, a.label, b.label AS later_label) AS meeting"
+    is_brief = "a.first = a.last OR b.first = b.last AS is_brief"
+    meeting = f"struct(a.slot, b.slot > a.slot AS crosses, a.label, b.label AS later_label, {is_brief}) AS meeting"
     holds_pair = f"a.label <> b.label AND a.first < b.last AND b.first <= a.last + {width}"
     return met.where(holds_pair).selectExpr(key, meeting, sides)
 
@@ -58,13 +63,16 @@ def _order_cells(partnered: DataFrame, key: str, columns: list[str], width: int)
     Within a slot, the earlier row must have the lower place. Across two slots, the later row's place
     must not be higher. Either way one number must be below another, which holds if they agree down to
     some bit, where the lower has a 0 and the higher a 1. That bit and what is above it make a cell.
+
+    If either stay lasts a single second, all rows that have a partner are partners, and one cell does.
     """
+    bits = width.bit_length()
     ranked = partnered.selectExpr(
         "*",
         f"second % {width} + int(meeting.crosses AND is_earlier) AS place",
-        f"explode(sequence(0, {width.bit_length() - 1})) AS bit",
+        f"explode(IF(meeting.is_brief, array({bits}), sequence(0, {bits - 1}))) AS bit",
     )
-    return ranked.where("getbit(place, bit) = int(meeting.crosses = is_earlier)").selectExpr(
+    return ranked.where("meeting.is_brief OR getbit(place, bit) = int(meeting.crosses = is_earlier)").selectExpr(
         f"struct({key}, meeting, bit, shiftright(place, bit + 1) AS above) AS cell",
         "is_earlier",
         f"{struct([*columns, 'second'])} AS whole",

@@ -52,13 +52,15 @@ def publish_added_hits(warehouse: Warehouse, report_date: date, rules: tuple[Rul
     """
     records, (cards, terminals) = warehouse.records(), map(warehouse.table, (JUDGED_CARDS, JUDGED_TERMINALS))
     earlier_dates = cards.read().where(f"report_dt < {literal(report_date)}").selectExpr("max(report_dt)")
-    previous = literal(earlier_dates.first()[0] or date.min)
+    last_date = earlier_dates.first()[0]
+    previous = literal(last_date or date.min)
     before = _Grounds(*(table.read().where(f"report_dt = {previous}") for table in (cards, terminals)))
     places = records.terminals.select("terminal_id", "terminal_city")
     now = _Grounds(spill(judged_papers(records, report_date)), spill(places))
     operations = records.operations.selectExpr("*", f"batch_date > {previous} AS is_new")
 
-    hits = _document_hits(operations, before, now).unionByName(_timed_hits(operations, before, now), True)
+    timed = _timed_hits(operations, before, now) if last_date else timed_hits(with_client(operations, now), now)
+    hits = _document_hits(operations, before, now).unionByName(timed, True)
     hits = hits.where(one_of("event_type", (rule.value for rule in rules)))
     named = lookup(spill(hits), records.current(CLIENTS).select("client_id", *CLIENT_DETAILS), ["client_id"])
     report = as_hits(named.withColumnRenamed("event_dt", "transaction_date"), "event_type", report_date)
@@ -86,21 +88,22 @@ def _document_hits(operations: DataFrame, before: _Grounds, now: _Grounds) -> Da
     just_barred = barred(now).join(barred(before), ["card_num", "event_type"], "left_anti")
     hit = ("event_type", "transaction_id", "transaction_date AS event_dt", "client_id")
     narrow = operations.select("transaction_id", "transaction_date", "card_num", "is_new")
-    new = lookup(narrow.where("is_new"), barred(now), ["card_num"])
-    return new.selectExpr(*hit).union(lookup(narrow.where("NOT is_new"), just_barred, ["card_num"]).selectExpr(*hit))
+    new = lookup(narrow.where("is_new"), barred(now), ["card_num"], sparse=True)
+    old = lookup(narrow.where("NOT is_new"), just_barred, ["card_num"], sparse=True)
+    return new.selectExpr(*hit).union(old.selectExpr(*hit))
 
 
 def _timed_hits(operations: DataFrame, before: _Grounds, now: _Grounds) -> DataFrame:
     """The hits around every change, less those that the old operations gave there on the old grounds."""
     owner, place = ["card_num", "client_id"], ["terminal_id", "terminal_city"]
     narrow = operations.select("transaction_date", "card_num", "terminal_id", "is_new")
-    touched = (
-        narrow.where("is_new")
-        .unionByName(lookup(narrow, now.holders.join(before.holders, owner, "left_anti"), owner[:1], "left_semi"))
-        .unionByName(lookup(narrow, now.terminals.join(before.terminals, place, "left_anti"), place[:1], "left_semi"))
-    )
+    passed_on = now.holders.join(before.holders, owner, "left_anti").select("card_num")
+    moved = now.terminals.join(before.terminals, place, "left_anti").select("terminal_id")
+    touched = narrow.where("is_new")
+    for changed in (passed_on, moved):
+        touched = touched.unionByName(lookup(narrow, changed, changed.columns, "left_semi", sparse=True))
     scope = RefreshScope(with_client(touched, now, like=narrow), "client_id", REACH_SECONDS)
-    nearby = spill(scope.context(with_client(operations.where(scope.context_days), now)))
+    nearby = spill(scope.held_context(operations, now.holders).drop("oper_type", "batch_date", "transaction_day"))
     current, former = together(
         operations.sparkSession,
         lambda: timed_hits(nearby, now),

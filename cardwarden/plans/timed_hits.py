@@ -9,7 +9,7 @@ from cardwarden.rules.cities import city_pairs, with_city, with_client
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, GUESSING_LIMIT_SECONDS, Rule
 from cardwarden.rules.guessing import last_attempts
 from cardwarden.schemas import CARDS, Field
-from cardwarden.scratch import materialize
+from cardwarden.scratch import materialize, rereadable
 from cardwarden.warehouse.facts import load_transactions
 from cardwarden.warehouse.partial_refresh import EVENT_DAY, RefreshScope
 from cardwarden.warehouse.store import Warehouse
@@ -65,9 +65,10 @@ def add_delivery(warehouse: Warehouse, records: Records, delivery: DataFrame) ->
 
 def timed_hits(held_operations: DataFrame, records: Records) -> DataFrame:
     """The hits of both rules among operations with a `client_id`. Only holders and terminals are looked up."""
-    visits = held_operations.select("transaction_id", "transaction_date", "client_id", "terminal_id")
-    pairs = city_pairs(with_city(visits, records).drop("terminal_id"))
-    attempts = with_client(last_attempts(held_operations), records)
+    visit = ("transaction_id", "transaction_date", "client_id", "terminal_id")
+    held = rereadable(held_operations.select(*visit, "card_num", "amount", "oper_result"))
+    pairs = city_pairs(with_city(held.select(*visit), records).drop("terminal_id"))
+    attempts = with_client(last_attempts(held), records, like=held)
     shared = ("transaction_id", "transaction_date AS event_dt", "client_id")
     return pairs.selectExpr(f"{Rule.DIFFERENT_CITIES.label} AS event_type", *shared, "later_transaction_id").union(
         attempts.selectExpr(Rule.AMOUNT_GUESSING.label, *shared, "bigint(NULL)")

@@ -8,6 +8,7 @@ from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import CLIENTS, TERMINALS
+from cardwarden.scratch import spill
 
 # The columns that tell where a client was in one second, however many operations fell into it.
 MOMENT = ("client_id", "terminal_city", "transaction_date")
@@ -43,7 +44,7 @@ def city_hits(records: Records, settings: ReportSettings) -> DataFrame:
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num", "terminal_id")
     held = with_client(operations, records, like=records.traffic).drop("card_num")
-    found = pairs = city_pairs(with_city(held, records, like=records.traffic), settings.city_limit_seconds)
+    found = pairs = spill(city_pairs(with_city(held, records, like=records.traffic), settings.city_limit_seconds))
     addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
     terminals = records.terminals.select("terminal_id", "terminal_address")
     for terminal, address in addresses.items():

@@ -50,7 +50,8 @@ def document_hits(records: Records, report_date: date, rules: Sequence[Rule] = D
     The verdict is reached per card, so both rules together cost one selective join of the operations.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num")
-    barred = lookup(operations, barred_cards(records, report_date, rules), ["card_num"], like=records.traffic)
+    cards = barred_cards(records, report_date, rules)
+    barred = lookup(operations, cards, ["card_num"], like=records.traffic, sparse=True)
     return as_hits(barred, "event_type", report_date)
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.sql import named
 from cardwarden.functions.times import seconds
 from cardwarden.operators.lanes import home_rows, in_lane, neighbour_lanes, time_lanes
-from cardwarden.operators.lookup import lookup
+from cardwarden.operators.lookup import is_small, lookup
+from cardwarden.operators.sieve import sift
 from cardwarden.records import Records
 from cardwarden.rules.definitions import GUESSING_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import IS_SUCCESS
+from cardwarden.scratch import is_scan, spill
 
 MIN_ATTEMPTS = 3
 
@@ -35,7 +37,31 @@ def mark_last_attempts(
     On those operations, `success_transaction_id` names the success and `guessing_seconds` is the time
     from the first failure to it, at most the limit. On all others both are null. `oper_result` gives
     way to `is_success`. Without `require_failed`, the three attempts may have any result.
+
+    Of a large stored table, only the operations around repeated failures are shuffled.
     """
+    if not require_failed or not is_scan(operations) or is_small(operations):
+        return _mark_in_lanes(operations, limit_seconds, require_failed)
+    suspect, calm = _sift_by_failures(operations, limit_seconds)
+    marked = _mark_in_lanes(suspect, limit_seconds, require_failed)
+    return marked.unionByName(_as_attempts(calm).drop("second"), allowMissingColumns=True)
+
+
+def _sift_by_failures(operations: DataFrame, limit_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The operations that may belong to a pattern, and those that cannot.
+
+    A pattern lies within two adjacent slots as long as the limit. A card's slot goes one way as a whole,
+    so no operation is missing between two suspect ones that are close enough to share a pattern.
+    """
+    slotted = operations.selectExpr("*", f"{seconds('transaction_date')} div {max(limit_seconds, 1)} AS _slot")
+    failures = slotted.where(f"NOT {IS_SUCCESS}").selectExpr(*_CARD, "explode(array(_slot - 1, _slot)) AS _first")
+    repeated = failures.groupBy(*_CARD, "_first").count().where(f"count >= {MIN_ATTEMPTS}")
+    slots = spill(repeated.selectExpr(*_CARD, "explode(array(_first, _first + 1)) AS _slot"))
+    suspect, calm = sift(slotted, slots, slots.columns)
+    return suspect.drop("_slot"), calm.drop("_slot")
+
+
+def _mark_in_lanes(operations: DataFrame, limit_seconds: int, require_failed: bool) -> DataFrame:
     attempts = _as_attempts(operations)
     duration = f"lead(second) {_IN_ORDER} - lag(second, 2) {_IN_ORDER}"
     pattern = f"{_FAILS_THRICE if require_failed else 'true'} AND {_FALLS_TWICE} AND {_THEN_SUCCEEDS}"

@@ -12,6 +12,8 @@ from cardwarden import folders
 
 _passing: ContextVar[list[str] | None] = ContextVar("passing_spills", default=None)
 
+_PLAIN_STEPS = ("LogicalRelation", "LogicalRDD", "LocalRelation", "Project", "Filter", "Union")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -43,6 +45,22 @@ def spill(rows: DataFrame) -> DataFrame:
     return _write(rows, _new_spill(rows.sparkSession))
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` in a form that is cheap to read several times. They are spilled unless they are a scan."""
+    return rows if is_scan(rows) else spill(rows)
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come from stored tables by filters, projections and broadcast lookups alone."""
+
+    def is_plain(step) -> bool:
+        name, inputs = step.nodeName(), step.children()
+        is_broadcast = name == "Join" and "broadcast" in step.hint().toString()
+        return (is_broadcast or name in _PLAIN_STEPS) and all(is_plain(inputs.apply(n)) for n in range(inputs.size()))
+
+    return is_plain(rows._jdf.queryExecution().optimizedPlan())
+
+
 @contextmanager
 def passing_spills(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that are spilled inside the block when it ends. Nothing else is ever removed."""

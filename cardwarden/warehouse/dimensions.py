@@ -72,6 +72,6 @@ class Dimension:
         if partitions:
             stored = self.table.read()
             stored = stored.where(stored.closed_in.isin(partitions))
-            staying = lookup(stored, obsolete.select("version_id"), ["version_id"], "left_anti")
+            staying = lookup(stored, obsolete.select("version_id"), ["version_id"], "left_anti", sparse=True)
             rows = staying.unionByName(added, allowMissingColumns=True)
             self.table.replace_partitions(rows, partitions, regroup=False)

@@ -10,9 +10,10 @@ from cardwarden.concurrency import together
 from cardwarden.functions.sql import literal, named
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.guards import require_rows
-from cardwarden.operators.lookup import lookup
+from cardwarden.operators.lookup import is_small, lookup
+from cardwarden.operators.sieve import sift
 from cardwarden.schemas import TRANSACTIONS
-from cardwarden.scratch import materialize, spill
+from cardwarden.scratch import is_scan, materialize, spill
 from cardwarden.sources.deliveries import DELIVERY_ORDER
 from cardwarden.warehouse.layout import FACT_ARCHIVE, FACT_BLACKLIST, FACT_TRANSACTIONS, QUARANTINE
 from cardwarden.warehouse.quarantine import as_rejects
@@ -43,8 +44,9 @@ def load_transactions(warehouse: Warehouse, operations: DataFrame, cards: DataFr
     """
     if not allow_empty:
         require_input(operations, cards)
-    new = not_yet_stored(operations, *fact_tables(warehouse))
-    warehouse.table(FACT_TRANSACTIONS).append(with_known_card(new, cards, like=operations))
+    doubtful, sound = sift_doubtful(operations, *fact_tables(warehouse), cards=cards)
+    new = not_yet_stored(doubtful, *fact_tables(warehouse), like=operations)
+    warehouse.table(FACT_TRANSACTIONS).append(with_known_card(new, cards, like=operations).unionByName(sound))
 
 
 def load_and_balance(warehouse: Warehouse, staged: DataFrame, cards: DataFrame, order: Sequence[str] = ()) -> Balance:
@@ -52,19 +54,40 @@ def load_and_balance(warehouse: Warehouse, staged: DataFrame, cards: DataFrame,
 
     If an id can be staged twice, `order` says which row counts; it may name `is_known`, the card's state.
     """
-    new = mark_known_cards(not_yet_stored(staged, *fact_tables(warehouse)), cards, like=staged)
+    doubtful, sound = sift_doubtful(staged, *fact_tables(warehouse), cards=cards)
+    new = mark_known_cards(not_yet_stored(doubtful, *fact_tables(warehouse), like=staged), cards, like=staged)
     new = spill(first_per_key(new, [TRANSACTIONS.key], order) if order else new)
     strangers = as_rejects(new.where("NOT is_known"), TRANSACTIONS, literal(UNKNOWN_CARD))
-    total, (unknown, loaded), *_ = together(
+    total, undoubted, (unknown, cleared), *_ = together(
         warehouse.spark,
         staged.count,
+        sound.count,
         new.selectExpr("count_if(NOT is_known)", "count_if(is_known)").first,
-        lambda: warehouse.table(FACT_TRANSACTIONS).append(new.where("is_known")),
+        lambda: warehouse.table(FACT_TRANSACTIONS).append(new.where("is_known").drop("is_known").unionByName(sound)),
         lambda: warehouse.table(QUARANTINE).append(strangers),
     )
+    loaded = undoubted + cleared
     return Balance(total, total - unknown - loaded, unknown, loaded)
 
 
+def sift_doubtful(
+    transactions: DataFrame, *tables: Table, cards: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The transactions that need checking, and the sound ones, which need not be shuffled for that.
+
+    A sound one is alone with its id, which `tables` lack, and its card is among `cards` if those are given.
+    Only ids and card numbers move to find that out. Rows that are few or costly to reread are all doubtful.
+    """
+    if not is_scan(transactions) or is_small(transactions):
+        return transactions, transactions.limit(0)
+    key = TRANSACTIONS.key
+    claims = transactions.select(key).union(stored_ids_near(transactions, *tables))
+    ids = claims.groupBy(key).count().where("count > 1").select(key)
+    if cards is not None:
+        ids = ids.union(with_unknown_card(transactions.select(key, "card_num"), cards).select(key))
+    return sift(transactions, spill(ids), [key])
+
+
 def require_input(transactions: DataFrame, cards: DataFrame) -> None:
     """Fail unless there are both transactions and cards."""
     require_rows(transactions, "staged transactions")
@@ -90,6 +113,13 @@ def with_known_card(transactions: DataFrame, cards: DataFrame, like: DataFrame |
     return lookup(transactions, cards.select("card_num").distinct(), ["card_num"], "left_semi", like)
 
 
+def with_unknown_card(transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """The transactions whose card is not among `cards`. The others are not shuffled, but all are read repeatedly."""
+    unknown = transactions.select("card_num").distinct().join(cards.select("card_num"), "card_num", "left_anti")
+    strangers = lookup(transactions, unknown, ["card_num"], "left_semi", sparse=True)
+    return strangers.unionByName(transactions.where("card_num IS NULL"))
+
+
 def mark_known_cards(transactions: DataFrame, cards: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add `is_known`: whether the card is among `cards`."""
     known = cards.selectExpr("card_num", "true AS is_known").distinct()

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cardwarden.functions.sql import one_of
+from cardwarden.functions.sql import one_of, over
 from cardwarden.functions.times import DAY, day_of, shifted
 from cardwarden.operators.lookup import lookup
 from cardwarden.schemas import Field
@@ -27,8 +27,9 @@ class RefreshScope:
         self.key = key
         self._margin = math.ceil(reach_seconds / DAY)
         first, last = (day_of(shifted("transaction_date", by)) for by in (-reach_seconds, reach_seconds))
-        reached = f"explode(sequence(unix_date({first}), unix_date({last}))) AS _day"
-        self._cells = spill(arrivals.selectExpr(key, reached).distinct())
+        self._first_reached = f"unix_date({first})"
+        self._reached = f"explode(sequence({self._first_reached}, unix_date({last}))) AS _day"
+        self._cells = spill(arrivals.selectExpr(key, self._reached).distinct())
         self._day_numbers = [row[0] for row in self._cells.select("_day").distinct().collect()]
         self.days = _as_dates(self._day_numbers)
 
@@ -44,6 +45,18 @@ class RefreshScope:
         cells = self._cells.selectExpr(self.key, nearby)
         return self._match(operations.where(self.context_days), "transaction_day", cells, "left_semi")
 
+    def held_context(self, operations: DataFrame, holders: DataFrame) -> DataFrame:
+        """The operations within reach of a day in scope, with the key that `holders` give their `card_num`.
+
+        The scope is carried over to the cards, so operations outside it are not shuffled to learn their key.
+        """
+        cells = self._cells.selectExpr("*", f"lag(_day) {over([self.key], ['_day'])} AS _day_before")
+        card_days = lookup(holders.select("card_num", self.key), cells, [self.key])
+        reaching = operations.where(self.context_days).selectExpr("*", self._reached)
+        matches = lookup(reaching, card_days, ["card_num", "_day"], sparse=True)
+        # An operation that reaches several days in scope counts for the first.
+        return matches.where(f"coalesce(_day_before < {self._first_reached}, true)").drop("_day", "_day_before")
+
     def inside(self, rows: DataFrame, time: str = "event_dt") -> DataFrame:
         """The rows whose key and day are in scope."""
         return self._match(rows, day_of(time), self._cells, "left_semi")

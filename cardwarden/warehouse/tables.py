@@ -23,6 +23,9 @@ from cardwarden.warehouse.table_constraints import with_violation
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# UUIDs are half of a fact's bytes, and Spark's default codec cannot shorten hexadecimal text.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -159,7 +162,7 @@ class Table:
         checked = shaped.selectExpr(*map(self._checked, self.spec.fields))
         if self.spec.cluster_by:
             checked = checked.sortWithinPartitions(*self.spec.partition_by, F.expr(self.spec.cluster_by))
-        return checked.write.partitionBy(*self.spec.partition_by).options(**_commit_options())
+        return checked.write.partitionBy(*self.spec.partition_by).options(compression=_CODEC, **_commit_options())
 
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Ranges give each task an equal share, although a day's load is nearly all one partition."""
