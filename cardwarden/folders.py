@@ -2,14 +2,29 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.session import preferring
+
 # Options of a file stream. By default it ignores a new file that was modified a week before the newest,
 # as one is that has been moved in or copied with its times.
 FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A block in which the tasks that list and read files follow their bytes rather than their number.
+
+    By default Spark lists each path in a task of its own, and counts every file as 4 MB when it fills a split.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    return preferring(spark, settings)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -57,12 +72,15 @@ def verbatim(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def subfolder_uris(spark: SparkSession, folder: str) -> list[str]:
-    """The encoded URIs of the subfolders that Spark would read. They are not looked into."""
-    system, location = locate(spark, folder)
-    paths = (status.getPath() for status in system.listStatus(location) if status.isDirectory())
-    uris = (path.toUri().toString() for path in paths)
-    return [uri for uri in uris if not uri.rpartition("/")[2].startswith(("_", "."))]
+def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders that Spark would read. They are not looked into, and leave the JVM in one piece."""
+    # Only a folder has the entry '.', which must be escaped to stay in the pattern.
+    system, pattern = locate(spark, rf"{verbatim(folder)}/[^_.]*/\.")
+    # A pattern alone would take a folder that is missing for an empty one.
+    system.getFileStatus(locate(spark, folder)[1])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return [path.rstrip("/").rpartition("/")[2] for path in joined.split("\0") if path]
 
 
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:

@@ -1,6 +1,9 @@
-"""The Spark settings that the command line starts with."""
+"""The Spark settings that the command line starts with, and those that single steps prefer."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = threading.Lock()
+_preferred: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The settings help speed only; no result depends on them."""
@@ -26,5 +32,24 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the user has not chosen, until the last block that wants them ends."""
+    with _lock:
+        free = [name for name in settings if _preferred[spark, name] or spark.conf.get(name, None) is None]
+        for name in free:
+            _preferred[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in free:
+                _preferred[spark, name] -= 1
+                if not _preferred[spark, name]:
+                    del _preferred[spark, name]
+                    spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

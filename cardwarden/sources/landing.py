@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -54,13 +55,14 @@ class LandingZone:
 
     def read(self, feed: str, days: Sequence[date] | None = None) -> FeedContent:
         """Read a feed's files of the given dates, or of all dates."""
-        if self.naming.templates[feed].endswith(".xlsx"):
-            scan = self._scan(self.spark.read.format("binaryFile").schema(_WHOLE_FILES), feed, days)
-            workbooks = scan.select("_metadata.file_path", "content")
-            content = parse_workbooks(self._identify(workbooks, feed), FEEDS[feed])
-        else:
-            scan = self._scan(_as_lines(self.spark.read), feed, days)
-            content = self.parse_lines(scan.selectExpr(*_LINE), feed)
+        with folders.many_small_files(self.spark):
+            if self.naming.templates[feed].endswith(".xlsx"):
+                scan = self._scan(self.spark.read.format("binaryFile").schema(_WHOLE_FILES), feed, days)
+                workbooks = scan.select("_metadata.file_path", "content")
+                content = parse_workbooks(self._identify(workbooks, feed), FEEDS[feed])
+            else:
+                scan = self._scan(_as_lines(self.spark.read), feed, days)
+                content = self.parse_lines(scan.selectExpr(*_LINE), feed)
         listed = self._identify(folders.listed_files(scan).toDF("file_path"), feed).drop("file_path")
         read = content.files.selectExpr("object_key", "problem", "true AS is_read")
         problem = "IF(is_read, problem, 'is empty') AS problem"
@@ -82,7 +84,8 @@ class LandingZone:
 
     def owed(self, days: Sequence[date]) -> DataFrame:
         """`folder`, `feed`, `batch_date` and `object_key` of each file that the branches owe for these dates."""
-        uris = [f"{uri}/" for uri in folders.subfolder_uris(self.spark, self.root)] if self.naming.per_branch else []
+        names = folders.subfolder_names(self.spark, self.root) if self.naming.per_branch else []
+        uris = [f"{self.root}/{quote(name)}/" for name in names]
         branches = self.spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
         return self.naming.expected_files(self._with_key(branches, "path"), days)
 

@@ -83,6 +83,30 @@ def test_one_date_is_probed_without_listing_a_hundred_others(landing, branch, mo
     assert sum(branch.parents[1].name in path for path in listed) == 2
 
 
+def test_hundreds_of_small_files_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    for number in range(600):
+        land(tmp_path / f"branch {number}", lines=[line(number)])
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    context.addJobTag("small files")
+    try:
+        rows = LandingZone(session, str(tmp_path)).read("transactions", [DAY]).rows
+    finally:
+        context.removeJobTag("small files")
+    assert values(rows, "int(transaction_id)") == list(range(600))
+    jobs, status = context._jsc.sc().statusTracker().getJobIdsForTag("small files"), context._jsc.sc().statusStore()
+    assert max(status.job(job).numCompletedTasks() for job in jobs) <= 2 * context.defaultParallelism
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_only_visible_folders_owe_files(spark, tmp_path):
+    for name in ("a b+%41", "я", "_hidden", ".hidden"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "stray.txt").touch()
+    assert set(values(LandingZone(spark, str(tmp_path)).owed([DAY]), "folder")) == {"a b+%41/", "я/"}
+    assert LandingZone(spark, str(tmp_path / "я")).owed([DAY]).isEmpty()
+
+
 def test_overlong_names_stop_no_reader_and_keep_their_keys(spark, tmp_path):
     long = "ж" * 200
     objects = {f"{long}/transactions_01032021.txt": text_file(line(1)), f"{long}я/{long}": b"x", f"b/{long * 20}": b""}
