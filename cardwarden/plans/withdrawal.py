@@ -54,18 +54,20 @@ def _correct_facts(warehouse: Warehouse, withdrawn: Deliveries, remaining: Deliv
     key, tables, cards = [TRANSACTIONS.key], fact_tables(warehouse), remaining.known(CARDS)
     stored = [table.read().select(*_STORED_FACT) for table in tables]
     facts = reduce(DataFrame.union, stored)
-    orphans = lookup(facts.select(*key, "card_num"), withdrawn.known(CARDS).subtract(cards), ["card_num"], "left_semi")
+    lost_cards = withdrawn.known(CARDS).subtract(cards)
+    orphans = lookup(facts.select(*key, "card_num"), lost_cards, ["card_num"], "left_semi", sparse=True)
     ids = spill(withdrawn.known(TRANSACTIONS).union(orphans.select(*key)).distinct())
-    others = Deliveries.of({TRANSACTIONS: lookup(remaining.raw(TRANSACTIONS), ids, key, "left_semi")})
-    new = with_known_card(others.operations, cards).select(*_STORED_FACT)
-    changes = _differences(lookup(facts, ids, key, "left_semi"), new, TRANSACTIONS.key)
+    others = Deliveries.of({TRANSACTIONS: lookup(remaining.raw(TRANSACTIONS), ids, key, "left_semi", sparse=True)})
+    new = with_known_card(spill(others.operations), cards).select(*_STORED_FACT)
+    changes = _differences(lookup(facts, ids, key, "left_semi", sparse=True), new, TRANSACTIONS.key)
 
     touched = changes.selectExpr("explode(array_compact(array(old.transaction_day, new.transaction_day)))").distinct()
     days = [row[0] for row in touched.collect()]
     added = changes.where("new IS NOT NULL").select("new.*")
     for table, rows, incoming in zip(tables, stored, (added, added.limit(0))):
         if days and table.exists():
-            staying = lookup(rows.where(one_of("transaction_day", days)), changes.select(*key), key, "left_anti")
+            reopened = rows.where(one_of("transaction_day", days))
+            staying = lookup(reopened, changes.select(*key), key, "left_anti", sparse=True)
             table.replace_partitions(staying.unionByName(incoming), days, regroup=True)
     return _listed(changes, FACT_TRANSACTIONS.name, TRANSACTIONS.columns)
 

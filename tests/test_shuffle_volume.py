@@ -6,12 +6,15 @@ from datetime import datetime
 import pytest
 
 from cardwarden.operators.lookup import lookup
+from cardwarden.plans import withdrawal
 from cardwarden.rules.guessing import mark_last_attempts
+from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
-from cardwarden.warehouse.facts import Balance, load_and_balance
+from cardwarden.sources.deliveries import Deliveries
+from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
-from tests.support import at, bag, frame, values
+from tests.support import at, bag, bank_of, day, frame, one_card_each, terminal, values
 
 ROWS = 20_000
 
@@ -96,3 +99,22 @@ def test_the_context_of_a_refresh_has_each_operation_within_reach_once(session,
     arrivals = frame(session, "client_id string, transaction_date timestamp_ntz", [("k1", at(36 * 3600))])
     context = RefreshScope(arrivals, "client_id", 3600).held_context(operations, holders)
     assert bag(context, "transaction_id", "client_id") == bag([(n, "k1") for n in range(1440 - 60, 3 * 1440 + 60)])
+
+
+@pytest.fixture
+def bank(session, operations):
+    """The deliveries of `operations`, with one holder per card. Number 10 is made in another city."""
+    terminals = "IF(transaction_id = 10, 't2', 't1') AS terminal"
+    as_text = (f"string({column}) AS {column}" for column in TRANSACTIONS.source_columns[1:-1])
+    lines = spill(operations.selectExpr("row_id", "batch_date", "transaction_id", *as_text, terminals))
+    others = bank_of(session, {**one_card_each([{}] * 100), TERMINALS: [terminal("t1", "A"), terminal("t2", "B")]})
+    return Deliveries(session, lambda spec: lines if spec is TRANSACTIONS else others.raw(spec)).prepared()
+
+
+def test_a_withdrawal_does_not_shuffle_the_facts_of_other_days(session, store, bank):
+    load_transactions(store, bank.operations, bank.known(CARDS))
+    changes, shuffled = with_rows_shuffled(
+        session, lambda: withdrawal._correct_facts(store, bank.on([day(13)]), bank.without(day(13))).count()
+    )
+    assert (changes, store.records().operations.count()) == (ROWS - 13 * 1440, 13 * 1440)
+    assert shuffled < 1.5 * ROWS
