@@ -9,30 +9,42 @@ from cardwarden.operators.lookup import salted_join
 from cardwarden.schemas import IS_SUCCESS
 
 _CARD = ["card_num"]
+_PAUSE = "seconds_since_previous"
 
+# What one operation adds to each total.
+_SHARES = {"operations": "1", "failures": f"IF(NOT {IS_SUCCESS}, 1, 0)", "spent": f"IF({IS_SUCCESS}, amount, 0)"}
 
-def with_recent_activity(operations: DataFrame) -> DataFrame:
+
+def with_recent_activity(operations: DataFrame, has_busy_cards: bool = True) -> DataFrame:
     """Add `count_1h`, `failures_20m`, `spent_24h` and `seconds_since_previous`. Reads its input twice.
 
     Only strictly earlier seconds count. The windows run over per-second totals, so even the busiest
-    card has at most 86,400 rows a day in them, and those are cut into lanes.
+    card has at most 86,400 rows a day in them, and those are cut into lanes. Where the caller has set
+    the busy cards apart, each of the others is one lane of its own operations, which takes a single shuffle.
     """
     timed = operations.selectExpr("*", f"{seconds('transaction_date')} AS second")
-    per_second = timed.groupBy(*_CARD, "second").agg(
-        *named(
-            operations="count(*)",
-            failures=f"count_if(NOT {IS_SUCCESS})",
-            spent=f"sum(IF({IS_SUCCESS}, amount, 0))",
-        )
-    )
+    if not has_busy_cards:
+        previous = f"max(second) {in_lane(_CARD, ['second'], 'RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+        laned = timed.repartition(*_CARD).selectExpr("*", "0 AS lane")
+        return laned.selectExpr(*operations.columns, *_sums(**_SHARES), f"second - {previous} AS {_PAUSE}")
+    totals = {name: f"sum({share})" for name, share in _SHARES.items()}
+    per_second = timed.groupBy(*_CARD, "second").agg(*named(**totals))
     activity = _with_pauses(_recent_sums(per_second))
     return salted_join(timed, activity, [*_CARD, "second"]).drop("second")
 
 
-def _recent_sums(per_second: DataFrame) -> DataFrame:
+def _sums(operations: str, failures: str, spent: str) -> list[str]:
     def recent(value: str, reach: int) -> str:
         return range_sum(value, _CARD, "second", -reach - 1, -1)
 
+    return [
+        f"{recent(operations, HOUR)} AS count_1h",
+        f"{recent(failures, 20 * MINUTE)} AS failures_20m",
+        f"CAST({recent(spent, DAY)} AS decimal(22,2)) AS spent_24h",
+    ]
+
+
+def _recent_sums(per_second: DataFrame) -> DataFrame:
     in_order = in_lane(_CARD, ["second"])
     return (
         time_lanes(per_second, _CARD, "second", back=DAY)
@@ -41,9 +53,7 @@ def _recent_sums(per_second: DataFrame) -> DataFrame:
             "second",
             "lane",
             "at_home",
-            f"{recent('operations', HOUR)} AS count_1h",
-            f"{recent('failures', 20 * MINUTE)} AS failures_20m",
-            f"CAST({recent('spent', DAY)} AS decimal(22,2)) AS spent_24h",
+            *_sums(*_SHARES),
             f"lag(second) {in_order} AS previous",
             f"lead(second) {in_order} IS NULL AS ends_lane",
         )
@@ -59,5 +69,5 @@ def _with_pauses(summed: DataFrame) -> DataFrame:
     across_lanes = over([*_CARD, "IF(previous IS NULL OR ends_lane, NULL, lane)"], ["second"])
     return summed.selectExpr(
         "* EXCEPT (lane, at_home, previous, ends_lane)",
-        f"second - coalesce(previous, lag(second) {across_lanes}) AS seconds_since_previous",
+        f"second - coalesce(previous, lag(second) {across_lanes}) AS {_PAUSE}",
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.functions.sql import named, over
 from cardwarden.functions.times import DAY
-from cardwarden.operators.lookup import lookup
+from cardwarden.operators.lookup import lookup, split_by_heat
 from cardwarden.records import Records
 from cardwarden.rules.cities import with_city
 from cardwarden.rules.documents import expired, with_blacklist_date
 from cardwarden.schemas import IS_SUCCESS
-from cardwarden.scratch import materialize
+from cardwarden.scratch import materialize, spill
 from cardwarden.session import shuffle_partitions
 
 # Nothing here looks past the operation's own second, so a score could have been given live.
@@ -37,20 +37,25 @@ FEATURES = {
 
 
 def operation_features(records: Records) -> DataFrame:
-    """Every operation's id, time and day, with the values of `FEATURES` as the array `features`."""
+    """Every operation's id, time and day, with the values of `FEATURES` as the array `features`.
+
+    Busy cards are spread over tasks by way of their totals. All the others are shuffled once, by card.
+    """
     visits = materialize(
-        with_city(records.operations.drop("batch_date"), records, "left").selectExpr(
+        with_city(records.operations.drop("batch_date"), records, "left", records.traffic).selectExpr(
             "* EXCEPT (terminal_id, terminal_city)",
             "coalesce(terminal_city, '') AS city",
             "ln(1 + abs(double(amount))) AS log_amount",
         )
     )
-    papers = with_blacklist_date(records.holders, records.blacklist).select(
-        "card_num", "client_id", "valid_to", "passport_valid_to", "blacklist_date"
-    )
-    rows = lookup(with_recent_activity(visits), _habits(visits), ["card_num", "transaction_day", "city"])
+    holders = with_blacklist_date(records.holders, records.blacklist)
+    papers = spill(holders.select("card_num", "client_id", "valid_to", "passport_valid_to", "blacklist_date"))
+    busy, quiet = split_by_heat(visits, ["card_num"])
+    spread = lookup(with_recent_activity(busy), _habits(busy), ["card_num", "transaction_day", "city"], like=busy)
+    whole = with_recent_activity(quiet, has_busy_cards=False).selectExpr("*", *_usual_values("1", "log_amount"))
+    rows = lookup(spread, papers, ["card_num"], "left", busy).unionByName(whole.join(papers, "card_num", "left"))
     values = ", ".join(f"double({value})" for value in FEATURES.values())
-    return lookup(rows, papers, ["card_num"], "left").selectExpr(
+    return rows.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", f"array({values}) AS features"
     )
 
@@ -58,7 +63,7 @@ def operation_features(records: Records) -> DataFrame:
 def train_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
     """Fit a random forest to the operations that have a verdict, and store it at a new path."""
     spark = features.sparkSession
-    labelled = lookup(features.select("transaction_id", "features"), verdicts, ["transaction_id"])
+    labelled = lookup(features.select("transaction_id", "features"), verdicts, ["transaction_id"], sparse=True)
     # One blank example of each verdict acts as a prior: with few or no verdicts there is still a model.
     prior = spark.sql(f"SELECT NULL, array_repeat(0D, {len(FEATURES)}), explode(array(false, true))")
     # The forest's draws follow the order of the rows, which is fixed so that a rerun gives the same model.
@@ -81,15 +86,19 @@ def score_operations(features: DataFrame, model_path: str) -> DataFrame:
 
 def _habits(visits: DataFrame) -> DataFrame:
     """Per card, day and city: the card's mean amount and that city's share, over its earlier days."""
+    daily = visits.groupBy("card_num", "transaction_day", "city").agg(
+        *named(visits="count(*)", amounts="sum(log_amount)")
+    )
+    return daily.selectExpr("* EXCEPT (visits, amounts)", *_usual_values("visits", "amounts"))
+
+
+def _usual_values(visits: str, amounts: str) -> list[str]:
+    """A card's habits, from rows that each stand for that many visits with that sum of log amounts."""
 
     def before(value: str, *keys: str) -> str:
         return f"sum({value}) {over(keys, ['transaction_day'], 'RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
 
-    daily = visits.groupBy("card_num", "transaction_day", "city").agg(
-        *named(visits="count(*)", amounts="sum(log_amount)")
-    )
-    return daily.selectExpr(
-        "* EXCEPT (visits, amounts)",
-        f"{before('amounts', 'card_num')} / {before('visits', 'card_num')} AS usual_log_amount",
-        f"coalesce({before('visits', 'card_num', 'city')}, 0) / {before('visits', 'card_num')} AS usual_share_of_city",
-    )
+    return [
+        f"{before(amounts, 'card_num')} / {before(visits, 'card_num')} AS usual_log_amount",
+        f"coalesce({before(visits, 'card_num', 'city')}, 0) / {before(visits, 'card_num')} AS usual_share_of_city",
+    ]

@@ -89,6 +89,16 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_by_heat(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys, and those of keys that fill a small part of a task at most. A sample decides."""
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key_hash")
+    hot_keys = _hot_keys(hashed.select("_key_hash").sample(SAMPLE_FRACTION, seed=0))
+    if hot_keys is None:
+        return rows.limit(0), rows
+    hot, others = (hashed.join(F.broadcast(hot_keys), "_key_hash", how) for how in ("left_semi", "left_anti"))
+    return hot.drop("_key_hash"), others.drop("_key_hash")
+
+
 def _hot_keys(sample: DataFrame) -> DataFrame | None:
     """The `_shards` of each key that is larger than one shard, or None if there is no such key.
 

@@ -5,6 +5,8 @@ from datetime import datetime
 
 import pytest
 
+from cardwarden.analytics.velocity import with_recent_activity
+from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
 from cardwarden.plans import withdrawal
 from cardwarden.rules.guessing import mark_last_attempts
@@ -118,3 +120,15 @@ def test_a_withdrawal_does_not_shuffle_the_facts_of_other_days(session, store, b
     )
     assert (changes, store.records().operations.count()) == (ROWS - 13 * 1440, 13 * 1440)
     assert shuffled < 1.5 * ROWS
+
+
+def test_the_features_of_quiet_cards_take_one_shuffle_after_the_city(session, bank):
+    rows, shuffled = with_rows_shuffled(session, lambda: len(operation_features(bank).toArrow()))
+    assert rows == ROWS and shuffled < 2.5 * ROWS
+
+
+def test_recent_activity_is_the_same_by_card_as_by_totals(operations):
+    rows = operations.union(operations.where("transaction_id % 7 = 0")).withColumn("card_num", operations.row_id % 3)
+    assert bag(with_recent_activity(rows, has_busy_cards=False), "*") == bag(
+        with_recent_activity(rows), *rows.columns, "count_1h", "failures_20m", "spent_24h", "seconds_since_previous"
+    )
