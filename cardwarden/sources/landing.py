@@ -71,7 +71,12 @@ class LandingZone:
     def watch_lines(self, feed: str) -> DataFrame:
         """A stream of the lines of a text feed's new files. Each micro-batch suits `parse_lines`."""
         reader = _as_lines(self.spark.readStream).options(**folders.FILES_OF_ANY_AGE)
-        return self._scan(reader, feed, None).selectExpr(*_LINE)
+        if not (self.naming.per_branch and folders.exists(self.spark, self.root)):
+            return self._scan(reader, feed, None).selectExpr(*_LINE)
+        # A filter on names would apply only after every object of the zone had been collected from the tasks.
+        pattern = f"{folders.verbatim(self.root)}/[^_.]*/{self.naming.glob(feed)}"
+        with folders.many_small_files(self.spark):
+            return reader.load(pattern, recursiveFileLookup=True).selectExpr(*_LINE)
 
     def parse_lines(self, scan: DataFrame, feed: str) -> FeedContent:
         """The content of a text feed's files, from their scanned lines. Empty files have none and do not show."""

@@ -1,7 +1,9 @@
 """Continuous loads of facts and dimensions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from cardwarden import folders
 from cardwarden.concurrency import together
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.records import Records
@@ -61,6 +63,14 @@ class FileIngest(StreamJob):
         """The stream to run this job on."""
         return self.landing.watch_lines(self.feed)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        with folders.many_small_files(stream.sparkSession):
+            super().catch_up(stream)
+
+    def start(self, stream: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
+        with folders.many_small_files(stream.sparkSession):
+            return super().start(stream, every)
+
     def process(self, rows: DataFrame, arrival: int) -> None:
         content = self.landing.parse_lines(rows, self.feed)
         cards = self.records.latest().known(CARDS)

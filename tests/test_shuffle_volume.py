@@ -13,10 +13,12 @@ from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
+from cardwarden.sources.landing import LandingZone
+from cardwarden.streaming.loading import FileIngest
 from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
-from tests.support import at, bag, bank_of, day, frame, one_card_each, terminal, values
+from tests.support import at, bag, bank_of, day, frame, land, line, one_card_each, terminal, values
 
 ROWS = 20_000
 
@@ -132,3 +134,14 @@ def test_recent_activity_is_the_same_by_card_as_by_totals(operations):
     assert bag(with_recent_activity(rows, has_busy_cards=False), "*") == bag(
         with_recent_activity(rows), *rows.columns, "count_1h", "failures_20m", "spent_24h", "seconds_since_previous"
     )
+
+
+def test_an_arrival_of_many_small_files_takes_few_tasks(session, store, tmp_path):
+    for number in range(300):
+        land(tmp_path / "in" / f"branch {number}", lines=[line(number)])
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    job, arrivals = FileIngest(store, bank_of(session, {}), LandingZone(session, str(tmp_path / "in"))), []
+    job.process = lambda rows, _: arrivals.append((rows.count(), rows.rdd.getNumPartitions()))
+    job.catch_up(job.watch())
+    ((lines, tasks),) = arrivals
+    assert lines == 2 * 300 and tasks <= 2 * session.sparkContext.defaultParallelism
