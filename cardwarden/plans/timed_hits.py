@@ -54,8 +54,7 @@ def add_delivery(warehouse: Warehouse, records: Records, delivery: DataFrame) ->
         lambda: load_transactions(warehouse, delivery, records.known(CARDS), allow_empty=True),
     )
     table = warehouse.table(TIMED_HITS)
-    nearby = with_client(warehouse.records().operations.where(scope.context_days), records)
-    hits = materialize(timed_hits(scope.context(nearby), records))
+    hits = materialize(timed_hits(scope.held_context(warehouse.records().operations, records.holders), records))
     identity = ("event_type", "transaction_id", "later_transaction_id", "event_dt")
     old, new = (scope.inside(rows).select(*identity) for rows in (scope.stored(table), hits))
     changes = materialize(came_and_went(old, new, came="added", went="withdrawn"))

@@ -9,6 +9,7 @@ from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
 from cardwarden.plans import withdrawal
+from cardwarden.plans.timed_hits import add_delivery
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
@@ -145,3 +146,10 @@ def test_an_arrival_of_many_small_files_takes_few_tasks(session, store, tmp_path
     job.catch_up(job.watch())
     ((lines, tasks),) = arrivals
     assert lines == 2 * 300 and tasks <= 2 * session.sparkContext.defaultParallelism
+
+
+def test_a_few_late_operations_do_not_shuffle_the_other_clients_history(session, store, bank):
+    late = "card_num = 'c0' AND transaction_id > 5 OR transaction_id IN (5000, 9000, 13500, 18000)"
+    load_transactions(store, bank.operations.where(f"NOT ({late})"), bank.known(CARDS))
+    hits, shuffled = with_rows_shuffled(session, lambda: add_delivery(store, bank, bank.operations.where(late)).count())
+    assert hits == 70 + 1 and shuffled < ROWS
