@@ -88,11 +88,12 @@ class CityAlerts(TransactionJob):
     def consume(self, admitted: Admitted) -> None:
         records = self.records.latest()
         scope = RefreshScope(with_client(admitted.operations, records), "client_id", CITY_LIMIT_SECONDS)
+        places = ("card_num", "terminal_id", "transaction_day")
         known = self.ledger.read().where(scope.context_days)
-        known = known.select("transaction_id", "transaction_date", "card_num", "terminal_id", "arrival")
-        nearby = scope.inside(with_client(known, records), "transaction_date")
+        known = known.select("transaction_id", "transaction_date", "arrival", *places)
+        nearby = scope.held_context(known, records.holders)
         alerts = (
-            city_pairs(with_city(nearby, records).drop("card_num", "terminal_id"))
+            city_pairs(with_city(nearby.drop("card_num", "transaction_day"), records, like=known).drop("terminal_id"))
             .where(f"greatest(arrival, later_arrival) = {admitted.arrival}")
             .withColumnRenamed("transaction_date", "event_dt")
             .withColumnsRenamed({"terminal_city": "source_city", "later_terminal_city": "destination_city"})

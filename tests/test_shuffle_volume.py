@@ -15,6 +15,7 @@ from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
+from cardwarden.streaming.alerts import CityAlerts
 from cardwarden.streaming.loading import FileIngest
 from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
 from cardwarden.warehouse.partial_refresh import RefreshScope
@@ -153,3 +154,9 @@ def test_a_few_late_operations_do_not_shuffle_the_other_clients_history(session,
     load_transactions(store, bank.operations.where(f"NOT ({late})"), bank.known(CARDS))
     hits, shuffled = with_rows_shuffled(session, lambda: add_delivery(store, bank, bank.operations.where(late)).count())
     assert hits == 70 + 1 and shuffled < ROWS
+
+
+def test_an_arrival_looks_up_its_clients_twice_at_most(session, store, bank):
+    job = CityAlerts(store, bank)
+    _, shuffled = with_rows_shuffled(session, lambda: job.process(bank.raw(TRANSACTIONS), 0))
+    assert job.result().count() == 70 and shuffled < 4.7 * ROWS
