@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import MINUTE
-from cardwarden.operators.pairs import count_unlike_partners
+from cardwarden.operators.pairs import count_unlike_partners, possibly_paired
 from cardwarden.records import Records
 from cardwarden.rules.cities import MOMENT, with_city, with_client
 from cardwarden.rules.definitions import Rule
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.rules.report import ANY_FLAG
+from cardwarden.scratch import rereadable
 
 LIMITS_IN_MINUTES = (5, 10, 20, 30, 60, 120)
 
@@ -45,15 +46,18 @@ def hits_by_time_limit(records: Records, limits_in_minutes: Sequence[int] = LIMI
     """What the two timed rules would raise under each limit. One pass serves all, and no pair is formed.
 
     Partners are counted over totals per client, city and second, so a long limit does not crowd a task.
+    Only operations that can be hits under the longest limit get that far.
     """
     limits = [minutes * MINUTE for minutes in limits_in_minutes]
     operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result"
     )
-    held = with_client(mark_last_attempts(operations, max(limits)), records, records.traffic)
-    visits = with_city(held, records, "left", records.traffic)
+    visits = rereadable(with_city(with_client(operations, records, records.traffic), records, "left", records.traffic))
+    guessed = mark_last_attempts(visits, max(limits)).where("guessing_seconds IS NOT NULL")
+    paired = possibly_paired(visits.select(*MOMENT), *MOMENT, max(limits)).selectExpr("*", "1 AS visits")
+    suspects = paired.unionByName(guessed.selectExpr(*MOMENT, "0 AS visits", "guessing_seconds"), True)
     guesses = f"array({', '.join(f'count_if(guessing_seconds <= {limit})' for limit in limits)})"
-    moments = visits.groupBy(*MOMENT).agg(*named(visits="count(*)", guesses=guesses))
+    moments = suspects.groupBy(*MOMENT).agg(*named(visits="sum(visits)", guesses=guesses))
     counted = count_unlike_partners(moments, *MOMENT, limits, weight="visits")
 
     hits = {}

@@ -8,6 +8,7 @@ from cardwarden.functions.sql import named, struct
 from cardwarden.functions.times import seconds
 from cardwarden.operators.lanes import home_rows, in_lane, range_sum, time_lanes
 from cardwarden.operators.lookup import lookup
+from cardwarden.operators.sieve import sift
 from cardwarden.scratch import rereadable, spill
 
 ROWS_PER_BLOCK = 1000
@@ -41,6 +42,15 @@ def unlike_pairs(
     )
 
 
+def possibly_paired(rows: DataFrame, key: str, label: str, time: str, limit_seconds: int) -> DataFrame:
+    """Every row that is in a pair of `unlike_pairs`, and a few others. The rows are read twice but not shuffled."""
+    width = max(limit_seconds, 1)
+    timed = rows.where(f"{label} IS NOT NULL").selectExpr("*", f"{seconds(time)} AS second")
+    timed, stay = timed.selectExpr("*", f"second div {width} AS slot"), [key, "slot", label]
+    possible, _ = sift(timed, spill(_meetings(timed, key, label, width).select(*stay)), stay)
+    return possible.select(*rows.columns)
+
+
 def _meetings(timed: DataFrame, key: str, label: str, width: int) -> DataFrame:
     """Both sides of each `meeting` of two stays that hold a pair, with the seconds in which a row has a partner."""
     stays = timed.groupBy(key, "slot", label).agg(*named(first="min(second)", last="max(second)"))

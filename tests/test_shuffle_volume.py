@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from cardwarden.analytics.rule_tuning import hits_by_time_limit
 from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
@@ -160,3 +161,8 @@ def test_an_arrival_looks_up_its_clients_twice_at_most(session, store, bank):
     job = CityAlerts(store, bank)
     _, shuffled = with_rows_shuffled(session, lambda: job.process(bank.raw(TRANSACTIONS), 0))
     assert job.result().count() == 70 and shuffled < 4.7 * ROWS
+
+
+def test_only_possible_hits_enter_the_windows_of_a_sweep(session, bank):
+    hits, shuffled = with_rows_shuffled(session, lambda: values(hits_by_time_limit(bank, [2, 60]), "hit_count"))
+    assert hits == [0, 1, 4, 70] and shuffled < 2.5 * ROWS
