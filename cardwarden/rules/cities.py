@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from cardwarden.operators.lookup import lookup
-from cardwarden.operators.pairs import count_unlike_partners, unlike_pairs
+from cardwarden.operators.pairs import count_unlike_partners, possibly_paired, unlike_pairs
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
 from cardwarden.schemas import CLIENTS, TERMINALS
-from cardwarden.scratch import spill
+from cardwarden.scratch import rereadable, spill
 
 # The columns that tell where a client was in one second, however many operations fell into it.
 MOMENT = ("client_id", "terminal_city", "transaction_date")
@@ -29,11 +29,19 @@ def city_pairs(visits: DataFrame, limit_seconds: int = CITY_LIMIT_SECONDS) -> Da
     return unlike_pairs(visits, *MOMENT, limit_seconds)
 
 
-def moments_before_another_city(records: Records, limit_seconds: int = CITY_LIMIT_SECONDS) -> DataFrame:
-    """Each distinct `MOMENT` that leads a pair. No pair is formed, and no task grows with a client's volume."""
-    operations = records.operations.select("transaction_date", "card_num", "terminal_id")
-    visits = with_city(with_client(operations, records, like=records.traffic), records, like=records.traffic)
-    counted = count_unlike_partners(visits.select(*MOMENT).distinct(), *MOMENT, [limit_seconds])
+def moments_before_another_city(
+    records: Records, limit_seconds: int = CITY_LIMIT_SECONDS, visits: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct `MOMENT` that leads a pair. No pair is formed, and no task grows with a client's volume.
+
+    A caller who has looked up the operations' clients and cities already passes them as `visits`.
+    """
+    if visits is None:
+        operations = records.operations.select("transaction_date", "card_num", "terminal_id")
+        visits = with_city(with_client(operations, records, like=records.traffic), records, like=records.traffic)
+    moments = rereadable(visits.select(*MOMENT).where("client_id IS NOT NULL"))
+    paired = possibly_paired(moments, *MOMENT, limit_seconds)
+    counted = count_unlike_partners(paired.distinct(), *MOMENT, [limit_seconds])
     return counted.where("partners[0] > 0").drop("partners")
 
 

@@ -15,7 +15,7 @@ from cardwarden.rules.cities import MOMENT, city_hits, moments_before_another_ci
 from cardwarden.rules.definitions import ReportSettings, Rule
 from cardwarden.rules.documents import DOCUMENT_RULES, document_hits, judged_papers
 from cardwarden.rules.guessing import guessing_hits, mark_last_attempts
-from cardwarden.scratch import spill
+from cardwarden.scratch import rereadable, spill
 
 ANY_FLAG = f"({' OR '.join(rule.flag for rule in Rule)})"
 
@@ -45,12 +45,11 @@ def flag_operations(records: Records, settings: ReportSettings) -> DataFrame:
     operations = records.operations.selectExpr(
         "transaction_id", "transaction_date", "transaction_day", "amount", "card_num", "terminal_id", "oper_result"
     )
-    marked = mark_last_attempts(operations, settings.guessing_limit_seconds, settings.require_failed)
-    held = lookup(marked, judged_papers(records, settings.report_date), ["card_num"], "left", records.traffic)
-    visits = with_city(held, records, "left", records.traffic)
-    leading = spill(moments_before_another_city(records, settings.city_limit_seconds))
-    # The time is part of this key, so a busy client's rows spread without a salt.
-    judged = visits.join(leading.selectExpr("*", "true AS leads_pair"), list(MOMENT), "left")
+    held = lookup(operations, judged_papers(records, settings.report_date), ["card_num"], "left", records.traffic)
+    visits = rereadable(with_city(held, records, "left", records.traffic))
+    marked = mark_last_attempts(visits, settings.guessing_limit_seconds, settings.require_failed)
+    leading = spill(moments_before_another_city(records, settings.city_limit_seconds, visits))
+    judged = lookup(marked, leading.selectExpr("*", "true AS leads_pair"), MOMENT, "left", visits, sparse=True)
     tests = {
         **{rule: rule.flag for rule in DOCUMENT_RULES},
         Rule.DIFFERENT_CITIES: "leads_pair IS NOT NULL",

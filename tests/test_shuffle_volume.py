@@ -11,7 +11,9 @@ from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
 from cardwarden.plans import withdrawal
 from cardwarden.plans.timed_hits import add_delivery
+from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.guessing import mark_last_attempts
+from cardwarden.rules.report import alerts, flag_operations
 from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
@@ -166,3 +168,10 @@ def test_an_arrival_looks_up_its_clients_twice_at_most(session, store, bank):
 def test_only_possible_hits_enter_the_windows_of_a_sweep(session, bank):
     hits, shuffled = with_rows_shuffled(session, lambda: values(hits_by_time_limit(bank, [2, 60]), "hit_count"))
     assert hits == [0, 1, 4, 70] and shuffled < 2.5 * ROWS
+
+
+def test_flags_shuffle_the_operations_only_for_their_holders_and_cities(session, bank):
+    flagged, shuffled = with_rows_shuffled(
+        session, lambda: values(alerts(flag_operations(bank, ReportSettings(day(14)))), "transaction_id")
+    )
+    assert flagged == sorted([2, *range(11)]) and shuffled < 2.5 * ROWS
