@@ -67,14 +67,20 @@ def repeated_keys(deliveries: Deliveries, specs: Sequence[DeliverySpec] = DELIVE
 def dangling_keys(deliveries: Deliveries, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """The keys that valid rows point to and no valid parent row has, with how often and since when.
 
-    Children are counted per key before the join, so a busy card or terminal is a single row in it.
+    Children and parents meet in one aggregation, so a busy card or terminal is a single row per task, and a
+    task holds neither the other side of a join nor its sorts.
     """
 
+    def mentions(relation: ForeignKey, is_child: bool) -> DataFrame:
+        return deliveries.valid(relation.child if is_child else relation.parent).selectExpr(
+            f"{relation.parent.key} AS missing_key", "batch_date", f"{is_child} AS is_child"
+        )
+
     def orphans(relation: ForeignKey) -> DataFrame:
-        keys = [relation.parent.key, "batch_date"] if relation.same_date else [relation.parent.key]
-        children = deliveries.valid(relation.child).groupBy(*keys).agg(*named(uses="count(*)", since="min(batch_date)"))
-        unmatched = children.join(deliveries.valid(relation.parent).select(*keys).distinct(), keys, "left_anti")
-        return unmatched.selectExpr(f"'{relation.name}' AS relation", f"{keys[0]} AS missing_key", "uses", "since")
+        keys = ["missing_key", "batch_date"] if relation.same_date else ["missing_key"]
+        measures = named(uses="count(*)", since="min(batch_date)", is_orphan="min(is_child)")
+        counted = mentions(relation, True).union(mentions(relation, False)).groupBy(*keys).agg(*measures)
+        return counted.where("is_orphan").selectExpr(f"'{relation.name}' AS relation", "missing_key", "uses", "since")
 
     by_key = _stack(map(orphans, foreign_keys)).groupBy("relation", "missing_key")
     return by_key.agg(*named(row_count="sum(uses)", first_batch_date="min(since)"))

@@ -13,7 +13,13 @@ from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.admission import Admitted, TransactionJob
 from cardwarden.streaming.jobs import StreamJob, by_arrival
-from cardwarden.warehouse.facts import fact_tables, load_transactions, mark_known_cards, not_yet_stored
+from cardwarden.warehouse.facts import (
+    fact_tables,
+    load_transactions,
+    mark_known_cards,
+    not_yet_stored,
+    with_unknown_card,
+)
 from cardwarden.warehouse.layout import DIMENSIONS, FACT_TRANSACTIONS, OPERATION_FIELDS, REJECT_FIELDS
 from cardwarden.warehouse.quarantine import as_rejects
 from cardwarden.warehouse.screening import INVALID, UNKNOWN_CARD, conform_keeping_original
@@ -32,7 +38,7 @@ class FactLoad(TransactionJob):
 
     def consume(self, admitted: Admitted) -> None:
         cards = self.records.latest().known(CARDS)
-        strangers = mark_known_cards(admitted.operations, cards).where("NOT is_known")
+        strangers = with_unknown_card(admitted.operations, cards)
         together(
             self.warehouse.spark,
             lambda: load_transactions(self.warehouse, admitted.operations, cards, allow_empty=True),

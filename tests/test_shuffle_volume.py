@@ -11,6 +11,7 @@ from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
 from cardwarden.plans import withdrawal
 from cardwarden.plans.timed_hits import add_delivery
+from cardwarden.quality.checks import dangling_keys
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.rules.report import alerts, flag_operations
@@ -23,7 +24,7 @@ from cardwarden.streaming.loading import FileIngest
 from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
-from tests.support import at, bag, bank_of, day, frame, land, line, one_card_each, terminal, values
+from tests.support import at, bag, bank_of, day, frame, land, line, one_card_each, small_bank, terminal, values
 
 ROWS = 20_000
 
@@ -175,3 +176,10 @@ def test_flags_shuffle_the_operations_only_for_their_holders_and_cities(session,
         session, lambda: values(alerts(flag_operations(bank, ReportSettings(day(14)))), "transaction_id")
     )
     assert flagged == sorted([2, *range(11)]) and shuffled < 2.5 * ROWS
+
+
+def test_dangling_keys_are_found_without_a_join_or_a_sort(session):
+    dangling = dangling_keys(small_bank(session, [line(1), line(2, card="?"), line(2, card="?", batch_date=day(1))]))
+    assert bag(dangling) == bag([("transaction_card", "?", 2, day(0))])
+    plan = dangling._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
