@@ -20,7 +20,7 @@ from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.alerts import CityAlerts
-from cardwarden.streaming.loading import FileIngest
+from cardwarden.streaming.loading import FactLoad, FileIngest
 from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
@@ -183,3 +183,10 @@ def test_dangling_keys_are_found_without_a_join_or_a_sort(session):
     assert bag(dangling) == bag([("transaction_card", "?", 2, day(0))])
     plan = dangling._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Sort" not in plan
+
+
+def test_an_arrival_is_not_shuffled_to_find_its_unknown_cards(session, store, bank):
+    job = FactLoad(store, bank_of(session, one_card_each([{}] * 99)))
+    _, shuffled = with_rows_shuffled(session, lambda: job.process(bank.raw(TRANSACTIONS), 0))
+    assert (job.result().count(), store.table(job.strangers).read().count()) == (ROWS - 200, 200)
+    assert shuffled < 3.6 * ROWS
