@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cardwarden import folders
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
+from cardwarden.session import preferring
 from cardwarden.sources import object_export, text_files
 from cardwarden.sources.feeds import FEEDS, FeedContent, FeedNaming
 from cardwarden.sources.workbooks import parse_workbooks
@@ -23,6 +24,9 @@ cloudpickle.register_pickle_by_value(object_export)
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LINE = ("_metadata.file_path", "_metadata.file_block_start AS split_start", "value")
 
+# Objects may be large, and a batch of them is copied several times on its way into a task's Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_object_archive(spark: SparkSession, path: str) -> DataFrame:
     """A landing zone that was archived as one Parquet row per object."""
@@ -36,7 +40,8 @@ def lay_out(objects: DataFrame, root: str) -> None:
     write = partial(object_export.write_objects, folders.qualified(spark, root))
     in_folders = objects.where("contains(object_key, '/')").select("object_key", "file_bytes")
     spread = in_folders.repartition(spark.sparkContext.defaultParallelism, "object_key")
-    spread.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
+    with preferring(spark, _SMALL_BATCHES):
+        spread.mapInArrow(write, "object_key string").write.format("noop").mode("append").save()
 
 
 class LandingZone:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from cardwarden import folders
 from cardwarden.errors import FeedError, MissingColumnsError
 from cardwarden.schemas import ACCOUNTS, TERMINALS
+from cardwarden.sources import object_export
 from cardwarden.sources.database import slice_conditions
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import DEFAULT_TEMPLATES, FeedNaming, apply_transforms
@@ -118,6 +119,19 @@ def test_overlong_names_stop_no_reader_and_keep_their_keys(spark, tmp_path):
         assert values(landing.read("transactions", days).rows, "object_key") == [f"{long}/transactions_01032021.txt"]
 
 
+def test_large_objects_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def note_sizes(root, batches):
+        for batch in batches:
+            (tmp_path / str(batch.nbytes)).touch()
+            yield batch.select(["object_key"])
+
+    monkeypatch.setattr(object_export, "write_objects", note_sizes)
+    numbers = spark.newSession().range(20 * spark.sparkContext.defaultParallelism)
+    objects = numbers.selectExpr("concat('a/', id) AS object_key", "binary(rpad(string(id), 1000000)) AS file_bytes")
+    lay_out(objects, str(tmp_path))
+    assert max(int(note.name) for note in tmp_path.iterdir()) < 7_000_000
+
+
 def test_columns_can_be_found_by_their_header(spark, branch):
     files = {
         1: '\ufeffterminal;note;oper_result;oper_type;card_num;"amount";transaction_date;transaction_id\n'
