@@ -21,7 +21,7 @@ from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.landing import LandingZone
 from cardwarden.streaming.alerts import CityAlerts
 from cardwarden.streaming.loading import FactLoad, FileIngest
-from cardwarden.warehouse.facts import Balance, load_and_balance, load_transactions
+from cardwarden.warehouse.facts import Balance, fact_tables, load_and_balance, load_transactions, sift_doubtful
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
 from tests.support import at, bag, bank_of, day, frame, land, line, one_card_each, small_bank, terminal, values
@@ -190,3 +190,13 @@ def test_an_arrival_is_not_shuffled_to_find_its_unknown_cards(session, store, ba
     _, shuffled = with_rows_shuffled(session, lambda: job.process(bank.raw(TRANSACTIONS), 0))
     assert (job.result().count(), store.table(job.strangers).read().count()) == (ROWS - 200, 200)
     assert shuffled < 3.6 * ROWS
+
+
+def test_archived_ids_are_doubtful_and_most_new_ones_are_not(store, operations):
+    live, archive = fact_tables(store)
+    archive.append(operations.where("transaction_id < 500"))
+    cards = operations.select("card_num")
+    sound = values(sift_doubtful(operations, live, archive, cards=cards)[1], "transaction_id")
+    assert min(sound) >= 500 and len(sound) > 0.9 * ROWS
+    load_transactions(store, operations, cards)
+    assert values(live.read(), "transaction_id") == list(range(500, ROWS))
