@@ -9,6 +9,7 @@ from cardwarden.analytics.rule_tuning import hits_by_time_limit
 from cardwarden.analytics.velocity import with_recent_activity
 from cardwarden.learning.fraud_score import operation_features
 from cardwarden.operators.lookup import lookup
+from cardwarden.operators.pairs import unlike_pairs
 from cardwarden.plans import withdrawal
 from cardwarden.plans.timed_hits import add_delivery
 from cardwarden.quality.checks import dangling_keys
@@ -200,3 +201,9 @@ def test_archived_ids_are_doubtful_and_most_new_ones_are_not(store, operations):
     assert min(sound) >= 500 and len(sound) > 0.9 * ROWS
     load_transactions(store, operations, cards)
     assert values(live.read(), "transaction_id") == list(range(500, ROWS))
+
+
+def test_rows_far_from_another_label_are_not_shuffled_to_be_paired(session, operations):
+    visits = operations.selectExpr("card_num", "transaction_id = 10 AS city", "transaction_date")
+    pairs, shuffled = with_rows_shuffled(session, lambda: unlike_pairs(visits, *visits.columns, 3600).count())
+    assert pairs == 70 and shuffled < ROWS / 3
