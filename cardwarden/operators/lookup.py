@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.operators.sieve import sift
-from cardwarden.scratch import spill
+from cardwarden.scratch import rereadable, spill
 from cardwarden.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.1
@@ -28,13 +28,15 @@ def lookup(
     how: str = "inner",
     like: DataFrame | None = None,
     sparse: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """The same rows as `facts.join(dimension, keys, how)`, without any task getting a whole hot key.
 
     A dimension within `spark.sql.autoBroadcastJoinThreshold` is broadcast and the facts stay where
     they are. One that seems larger is written out and measured first, because estimates after joins
     and filters are far too high and a needless shuffle of the facts costs much more. If it really is
-    larger, the join is salted; see `salted_join` for `like`. The facts are never copied.
+    larger, the join is salted; see `salted_join` for `like`. The facts are copied only if they are
+    `costly`, that is, dearer to compute a second time for the salted join's sample than to write out.
 
     Say `sparse` where few facts have a match. Those that a sieve rules out then go around the shuffle,
     for which 'left' and 'left_anti' read the facts twice.
@@ -47,6 +49,8 @@ def lookup(
         size = _size_in_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if costly:
+        facts = rereadable(facts)
     if not sparse:
         return salted_join(facts, dimension, keys, how, like)
     possible, unmatched = sift(facts, dimension, keys)

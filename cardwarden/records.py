@@ -84,8 +84,8 @@ class Records(ABC):
     def holders(self) -> DataFrame:
         """Each card with its current account and client. A card with a broken link has no row."""
         current = for_each(self.spark, _HOLDER_COLUMNS, lambda spec: self.current(spec).select(*_HOLDER_COLUMNS[spec]))
-        with_account = lookup(current[CARDS], current[ACCOUNTS], ["account_id"])
-        return spill(lookup(with_account, current[CLIENTS], ["client_id"]))
+        with_account = lookup(current[CARDS], current[ACCOUNTS], ["account_id"], costly=True)
+        return spill(lookup(with_account, current[CLIENTS], ["client_id"], costly=True))
 
     @property
     def terminals(self) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from cardwarden.operators.lookup import lookup
+from cardwarden.operators.lookup import is_small, lookup
 from cardwarden.operators.pairs import count_unlike_partners, possibly_paired, unlike_pairs
 from cardwarden.operators.timelines import values_on
 from cardwarden.records import CLIENT_DETAILS, Records
 from cardwarden.rules.definitions import CITY_LIMIT_SECONDS, ReportSettings, Rule, as_hits
+from cardwarden.rules.travel import near_another_city
 from cardwarden.schemas import CLIENTS, TERMINALS
 from cardwarden.scratch import rereadable, spill
 
@@ -51,10 +52,15 @@ def city_hits(records: Records, settings: ReportSettings) -> DataFrame:
     Names and addresses are joined to the few pairs and not carried through the search.
     """
     operations = records.operations.selectExpr("transaction_id", "transaction_date", "card_num", "terminal_id")
-    held = with_client(operations, records, like=records.traffic).drop("card_num")
-    found = pairs = spill(city_pairs(with_city(held, records, like=records.traffic), settings.city_limit_seconds))
-    addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
+    places = records.terminals.select("terminal_id", "terminal_city")
     terminals = records.terminals.select("terminal_id", "terminal_address")
+    if not is_small(like := records.traffic):
+        places, terminals = spill(places), spill(terminals)
+        near = near_another_city(operations, records.holders, places, settings.city_limit_seconds, like)
+        like = operations = spill(near)
+    visits = lookup(with_client(operations, records, like).drop("card_num"), places, ["terminal_id"], like=like)
+    found = pairs = spill(city_pairs(visits, settings.city_limit_seconds))
+    addresses = {"terminal_id": "source_terminal_address", "later_terminal_id": "destination_terminal_address"}
     for terminal, address in addresses.items():
         pairs = lookup(pairs, terminals.toDF(terminal, address), [terminal], like=found)
     pairs = lookup(pairs, records.current(CLIENTS).selectExpr("client_id", *CLIENT_DETAILS), ["client_id"], like=found)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.concurrency import together
 from cardwarden.functions.sql import literal, named
+from cardwarden.functions.times import day_of
 from cardwarden.operators.dedupe import first_per_key
 from cardwarden.operators.guards import require_rows
 from cardwarden.operators.lookup import is_small, lookup
@@ -27,6 +28,9 @@ MAX_ID_RANGES = 48
 # Ids that are closer than this share a range anyway: a page of Parquet holds many more.
 _SMALLEST_GAP = 1000
 
+# To spare its rows a shuffle, a large load may write this many times the files that it would write after one.
+MAX_FILE_SURPLUS = 8
+
 
 class Balance(NamedTuple):
     """What became of the staged transactions. The last three add up to the first."""
@@ -46,7 +50,7 @@ def load_transactions(warehouse: Warehouse, operations: DataFrame, cards: DataFr
         require_input(operations, cards)
     doubtful, sound = sift_doubtful(operations, *fact_tables(warehouse), cards=cards)
     new = not_yet_stored(doubtful, *fact_tables(warehouse), like=operations)
-    warehouse.table(FACT_TRANSACTIONS).append(with_known_card(new, cards, like=operations).unionByName(sound))
+    _append_facts(warehouse, with_known_card(new, cards, like=operations), sound)
 
 
 def load_and_balance(warehouse: Warehouse, staged: DataFrame, cards: DataFrame, order: Sequence[str] = ()) -> Balance:
@@ -63,13 +67,28 @@ def load_and_balance(warehouse: Warehouse, staged: DataFrame, cards: DataFrame,
         staged.count,
         sound.count,
         new.selectExpr("count_if(NOT is_known)", "count_if(is_known)").first,
-        lambda: warehouse.table(FACT_TRANSACTIONS).append(new.where("is_known").drop("is_known").unionByName(sound)),
+        lambda: _append_facts(warehouse, new.where("is_known").drop("is_known"), sound),
         lambda: warehouse.table(QUARANTINE).append(strangers),
     )
     loaded = undoubted + cleared
     return Balance(total, total - unknown - loaded, unknown, loaded)
 
 
+def _append_facts(warehouse: Warehouse, cleared: DataFrame, sound: DataFrame) -> None:
+    """Append both in one write. Sound rows that already lie together by day are written from where they are."""
+    table = warehouse.table(FACT_TRANSACTIONS)
+    if is_small(sound) or not _lie_by_day(sound):
+        table.append(cleared.unionByName(sound))
+    else:
+        table.append(table.regrouped(cleared).unionByName(sound), regroup=False)
+
+
+def _lie_by_day(transactions: DataFrame) -> bool:
+    """A task writes a file for each of its days. Regrouped rows make about as many files as tasks and days together."""
+    files = transactions.selectExpr("spark_partition_id() AS task", f"{day_of('transaction_date')} AS day").distinct()
+    return files.selectExpr(f"count(*) <= {MAX_FILE_SURPLUS} * (count(DISTINCT task) + count(DISTINCT day))").first()[0]
+
+
 def sift_doubtful(
     transactions: DataFrame, *tables: Table, cards: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -158,13 +158,13 @@ class Table:
         given = set(rows.columns)
         shaped = rows.selectExpr(*(self._given_or_default(field, given) for field in self.spec.fields))
         if regroup and self.spec.partition_by:
-            shaped = self._regrouped(shaped)
+            shaped = self.regrouped(shaped)
         checked = shaped.selectExpr(*map(self._checked, self.spec.fields))
         if self.spec.cluster_by:
             checked = checked.sortWithinPartitions(*self.spec.partition_by, F.expr(self.spec.cluster_by))
         return checked.write.partitionBy(*self.spec.partition_by).options(compression=_CODEC, **_commit_options())
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
+    def regrouped(self, rows: DataFrame) -> DataFrame:
         """Ranges give each task an equal share, although a day's load is nearly all one partition."""
         values = {field.name: field.generated or field.name for field in self.spec.fields}
         within = self.spec.cluster_by or f"xxhash64({', '.join(self.spec.columns)})"

@@ -13,9 +13,11 @@ from cardwarden.operators.pairs import unlike_pairs
 from cardwarden.plans import withdrawal
 from cardwarden.plans.timed_hits import add_delivery
 from cardwarden.quality.checks import dangling_keys
+from cardwarden.rules.cities import city_hits
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.rules.report import alerts, flag_operations
+from cardwarden.rules.travel import near_another_city
 from cardwarden.schemas import CARDS, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import spill
 from cardwarden.sources.deliveries import Deliveries
@@ -25,7 +27,20 @@ from cardwarden.streaming.loading import FactLoad, FileIngest
 from cardwarden.warehouse.facts import Balance, fact_tables, load_and_balance, load_transactions, sift_doubtful
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
-from tests.support import at, bag, bank_of, day, frame, land, line, one_card_each, small_bank, terminal, values
+from tests.support import (
+    at,
+    bag,
+    bank_of,
+    data_files,
+    day,
+    frame,
+    land,
+    line,
+    one_card_each,
+    small_bank,
+    terminal,
+    values,
+)
 
 ROWS = 20_000
 
@@ -207,3 +222,45 @@ def test_rows_far_from_another_label_are_not_shuffled_to_be_paired(session, oper
     visits = operations.selectExpr("card_num", "transaction_id = 10 AS city", "transaction_date")
     pairs, shuffled = with_rows_shuffled(session, lambda: unlike_pairs(visits, *visits.columns, 3600).count())
     assert pairs == 70 and shuffled < ROWS / 3
+
+
+def test_a_load_whose_rows_lie_by_day_shuffles_only_their_ids(session, store, operations):
+    _, shuffled = with_rows_shuffled(session, lambda: load_transactions(store, operations, all_cards(session)))
+    assert values(store.records().operations, "transaction_id") == list(range(ROWS))
+    assert shuffled < 1.4 * ROWS
+
+
+def test_a_load_whose_days_are_scattered_still_writes_few_files(session, store, operations):
+    daily = operations.where("transaction_id < 4000").selectExpr(
+        "* EXCEPT (transaction_date)",
+        "TIMESTAMP_NTZ '2021-03-01' + make_dt_interval(transaction_id % 20) AS transaction_date",
+    )
+    load_transactions(store, daily.repartition(20, "transaction_id").checkpoint(), all_cards(session))
+    assert store.records().operations.count() == 4000
+    assert len(data_files(fact_tables(store)[0].path)) <= 20 + 2
+
+
+def all_cards(session):
+    return session.range(100).selectExpr("concat('c', id) AS card_num")
+
+
+def test_only_operations_near_another_city_travel_to_their_holders(session, bank):
+    pairs, shuffled = with_rows_shuffled(
+        session, lambda: bag(city_hits(bank, ReportSettings(day(14))), "transaction_id", "later_transaction_id")
+    )
+    assert pairs == bag([sorted((n, 10)) for n in range(71) if n != 10])
+    assert shuffled < 1.5 * ROWS
+
+
+def test_two_cities_are_noticed_across_cards_and_across_the_end_of_every_hour(spark):
+    # Client n is in A in hour n, in B with another card an hour later, and back in A after five hours.
+    trip = (("a", "t1", 0), ("b", "t2", 1), ("a", "t1", 5))
+    visits = [(f"{card}{n}", place, at(3600 * (n + hours)), hours) for n in range(130) for card, place, hours in trip]
+    near = near_another_city(
+        frame(spark, "card_num string, terminal_id string, transaction_date timestamp_ntz, hours int", visits),
+        frame(spark, "card_num string, client_id string", [(f"{c}{n}", f"k{n}") for n in range(130) for c in "ab"]),
+        frame(spark, "terminal_id string, terminal_city string", [("t1", "A"), ("t2", "B")]),
+        3600,
+    )
+    kept = values(near, "hours")
+    assert kept.count(0) == kept.count(1) == 130 and kept.count(5) < 20
