@@ -92,6 +92,8 @@ def file_sizes(spark: SparkSession, folder: str) -> list[int]:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of each file behind a scan, empty ones too. Spark's listing is reused and stays in the JVM."""
     spark = scan.sparkSession
-    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    # Expressions over a local collection would be evaluated in a single thread, whenever a plan is optimised.
+    paths = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, encoder.clsTag())
     return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")

@@ -7,10 +7,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden import folders
+from cardwarden.operators.evaluation import with_computed_once
 from cardwarden.operators.lookup import lookup
 from cardwarden.scratch import spill
 from cardwarden.session import preferring
@@ -64,6 +66,10 @@ class LandingZone:
             if self.naming.templates[feed].endswith(".xlsx"):
                 scan = self._scan(self.spark.read.format("binaryFile").schema(_WHOLE_FILES), feed, days)
                 workbooks = scan.select("_metadata.file_path", "content")
+                if days is None:
+                    # Spark applies this to its listing, so stray objects with similar names stay unopened.
+                    batch_date = self.naming.date_in_key(feed, self._relative("file_path"))
+                    workbooks = workbooks.where(f"{batch_date} IS NOT NULL")
                 content = parse_workbooks(self._identify(workbooks, feed), FEEDS[feed])
             else:
                 scan = self._scan(_as_lines(self.spark.read), feed, days)
@@ -122,14 +128,21 @@ class LandingZone:
         if days is None:
             return reader.load(root, pathGlobFilter=self.naming.glob(feed))
         folder = f"{root}/[^_.]*" if self.naming.per_branch else root
-        patterns = (f"{folder}/{folders.verbatim(self.naming.file_name(feed, day))}" for day in days)
+        patterns = [f"{folder}/{folders.verbatim(self.naming.file_name(feed, day))}" for day in days]
+        try:
+            return reader.load(patterns)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        # Asking first would visit every branch once more for each date, although few dates lack all files.
         return reader.load([pattern for pattern in patterns if folders.has_match(self.spark, pattern)])
 
     def _identify(self, files: DataFrame, feed: str) -> DataFrame:
         """Keep the feed's files by `file_path`, with their keys and dates."""
-        batch_date = self.naming.date_in_key(feed, self._relative("file_path"))
-        keyed = self._with_key(files.where(f"{batch_date} IS NOT NULL"), "file_path")
-        return keyed.selectExpr("*", f"{batch_date} AS batch_date")
+        placed = with_computed_once(files, _relative=self._relative("file_path"))
+        dated = with_computed_once(placed, batch_date=self.naming.date_in_key(feed, "_relative"))
+        keyed = self._with_key(dated.where("batch_date IS NOT NULL"), "file_path")
+        return keyed.select(*files.columns, "object_key", "batch_date")
 
     def _relative(self, uri: str) -> str:
         """The path below the root. Spark spells URIs in several ways, so the root's levels are counted off."""

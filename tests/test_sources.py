@@ -217,3 +217,14 @@ def test_a_database_append_stores_all_rows_or_none(spark, database):
 
 def test_an_empty_or_constant_column_gives_one_slice():
     assert slice_conditions("id", None, None, 4) == slice_conditions("id", 5, 5, 4) == ["1 = 1"]
+
+
+def test_branches_are_not_probed_twice_and_their_paths_are_parsed_in_tasks(landing, branch, monkeypatch):
+    land(branch, DAY, [line(1)])
+    probed, has_match = [], folders.has_match
+    monkeypatch.setattr(folders, "has_match", lambda spark, glob: probed.append(glob) or has_match(spark, glob))
+    files = landing.read("transactions", [DAY]).files
+    assert not [glob for glob in probed if branch.parents[1].name in glob]
+    assert "LocalRelation" not in files._jdf.queryExecution().optimizedPlan().toString()
+    with_absent_date = landing.read("transactions", [DAY, day(1)]).files
+    assert bag(files) == bag(with_absent_date) == bag([("north/transactions_01032021.txt", DAY, None)])
