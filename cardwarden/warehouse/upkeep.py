@@ -29,7 +29,11 @@ def archive_old_days(warehouse: Warehouse, first_live_day: date) -> None:
     old = live.read().where(f"transaction_day < {literal(first_live_day)}")
     if days := [row[0] for row in old.select("transaction_day").distinct().collect()]:
         archived = archive.read().where(one_of("transaction_day", days))
-        archive.append(old.join(archived, "transaction_id", "left_anti"))
+        if archived.isEmpty():
+            # The live files are divided by day already.
+            archive.append(old, regroup=False)
+        else:
+            archive.append(old.join(archived, "transaction_id", "left_anti"))
         live.replace_partitions(old.limit(0), days, regroup=False)
 
 
@@ -42,7 +46,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     rows = table.read()
 
     def rewrite(day: date) -> None:
-        merged = rows.where(f"transaction_day = {literal(day)}").repartitionByRange(wanted[day], "transaction_id")
+        own = rows.where(f"transaction_day = {literal(day)}")
+        merged = own.coalesce(1) if wanted[day] == 1 else own.repartitionByRange(wanted[day], "transaction_id")
         table.replace_partitions(merged, [day], regroup=False)
 
     for_each(table.spark, wanted, rewrite)

@@ -27,6 +27,7 @@ from cardwarden.streaming.loading import FactLoad, FileIngest
 from cardwarden.warehouse.facts import Balance, fact_tables, load_and_balance, load_transactions, sift_doubtful
 from cardwarden.warehouse.partial_refresh import RefreshScope
 from cardwarden.warehouse.store import Warehouse
+from cardwarden.warehouse.upkeep import keep_up
 from tests.support import (
     at,
     bag,
@@ -264,3 +265,14 @@ def test_two_cities_are_noticed_across_cards_and_across_the_end_of_every_hour(sp
     )
     kept = values(near, "hours")
     assert kept.count(0) == kept.count(1) == 130 and kept.count(5) < 20
+
+
+def test_upkeep_archives_and_merges_days_without_shuffling_them(session, store, operations):
+    live, archive = fact_tables(store)
+    for half in (0, 1):
+        live.append(operations.where(f"transaction_id < 4 * 1440 AND transaction_id % 2 = {half}"))
+    _, shuffled = with_rows_shuffled(session, lambda: keep_up(store, day(2)))
+    assert values(archive.read(), "transaction_id") == list(range(2 * 1440))
+    assert values(live.read(), "transaction_id") == list(range(2 * 1440, 4 * 1440))
+    assert {len(sizes) for table in (live, archive) for sizes in table.file_sizes().values()} == {1}
+    assert shuffled < 100
