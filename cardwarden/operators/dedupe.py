@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from cardwarden.functions.sql import named, over, struct
 from cardwarden.operators.lookup import lookup
+from cardwarden.operators.sieve import sift
+from cardwarden.scratch import materialize
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
@@ -22,6 +24,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key, and those that are alone with it. Only the keys are shuffled."""
+    repeated = rows.groupBy(*keys).agg(*named(_rivals="count(*)")).where("_rivals > 1").drop("_rivals")
+    return sift(rows, materialize(repeated), keys)
+
+
 def mark_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str], among: str = "true") -> DataFrame:
     """Add `is_repeat`: whether an earlier row has the same key. Null keys never collide.
 

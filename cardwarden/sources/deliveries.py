@@ -9,10 +9,12 @@ from cardwarden.dates import DateLike, as_date
 from cardwarden.functions.sql import literal, named, one_of
 from cardwarden.functions.times import day_of
 from cardwarden.operators.constraints import valid_rows
-from cardwarden.operators.dedupe import first_per_key
+from cardwarden.operators.dedupe import first_per_key, sift_repeated
 from cardwarden.operators.guards import require_columns
+from cardwarden.operators.lookup import is_small
 from cardwarden.records import Records
 from cardwarden.schemas import BLACKLIST, TRANSACTIONS, DeliverySpec
+from cardwarden.scratch import is_scan
 
 DELIVERY_ORDER = ("batch_date", "row_id")
 
@@ -70,8 +72,14 @@ class Deliveries(Records):
         return first_per_key(self.valid(spec), [*(keys or [spec.key]), "batch_date"], ["row_id"])
 
     def first(self, spec: DeliverySpec) -> DataFrame:
-        """The kept row of each key's earliest date."""
-        return first_per_key(self.valid(spec), [spec.key], DELIVERY_ORDER)
+        """The kept row of each key's earliest date. Of many transactions, only the resent ones are shuffled."""
+        raw = self.raw(spec)
+        # Ids that are still text may spell one number in several ways.
+        has_typed_ids = spec is TRANSACTIONS and (spec.key, spec.field(spec.key).type) in raw.dtypes
+        if not has_typed_ids or raw.isStreaming or not is_scan(raw) or is_small(raw):
+            return first_per_key(valid_rows(raw, spec), [spec.key], DELIVERY_ORDER)
+        resent, single = (valid_rows(rows, spec) for rows in sift_repeated(raw, [spec.key]))
+        return first_per_key(resent, [spec.key], DELIVERY_ORDER).unionByName(single)
 
     def current(self, spec: DeliverySpec) -> DataFrame:
         """The kept row of each key's latest date. A key that later deliveries lack stays."""

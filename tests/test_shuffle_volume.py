@@ -276,3 +276,15 @@ def test_upkeep_archives_and_merges_days_without_shuffling_them(session, store,
     assert values(live.read(), "transaction_id") == list(range(2 * 1440, 4 * 1440))
     assert {len(sizes) for table in (live, archive) for sizes in table.file_sizes().values()} == {1}
     assert shuffled < 100
+
+
+def test_only_resent_transactions_are_shuffled_to_find_the_first(session, bank):
+    lines = bank.raw(TRANSACTIONS)
+    # Ten were also sent the day before. Half of those lines are invalid, so their resends count.
+    earlier = lines.where("transaction_id < 10").selectExpr(
+        "* EXCEPT (batch_date, amount)", "batch_date - 1 AS batch_date", "IF(transaction_id < 5, '1', '?') AS amount"
+    )
+    first = Deliveries.of({TRANSACTIONS: spill(lines.unionByName(earlier))}).operations
+    rows, shuffled = with_rows_shuffled(session, lambda: bag(first, "transaction_id", "int(amount)"))
+    assert rows == bag([(n, 1 if n < 5 else 900 - n % 200) for n in range(ROWS)])
+    assert shuffled < ROWS / 3
