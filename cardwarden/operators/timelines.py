@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cardwarden.functions.sql import literal, named, over
 from cardwarden.operators.history import differs_from_previous
 from cardwarden.operators.lookup import lookup
-from cardwarden.scratch import spill
+from cardwarden.scratch import rereadable
 
 CHANGES_PER_ERA = 8
 
@@ -36,7 +36,8 @@ def timeline(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def follow(periods: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Add the values of the `parent` timeline that `key` points to, splitting periods where they change."""
-    joined = lookup(periods, parent.withColumnsRenamed({"since": "_since", "until": "_until"}), [key], "left")
+    parent = parent.withColumnsRenamed({"since": "_since", "until": "_until"})
+    joined = lookup(periods, parent, [key], "left", costly=True)
     values = [column for column in joined.columns if column not in ("since", "until", "_since", "_until")]
     overlaps = joined.selectExpr(*values, "greatest(since, _since) AS since", "least(until, _until) AS until")
     return overlaps.where("coalesce(since < until, true)")
@@ -50,7 +51,7 @@ def values_on(
     The calendar is cut into eras at every few of the dates on which anything changed, and the era is part
     of the join key. So a fact meets only a few periods, however often its key has changed.
     """
-    periods = spill(periods)
+    periods = rereadable(periods)
     changes = sorted(row[0] for row in periods.where("since IS NOT NULL").select("since").distinct().collect())
     starts = f"CAST(array({', '.join(map(literal, changes[CHANGES_PER_ERA::CHANGES_PER_ERA]))}) AS array<date>)"
 

@@ -74,6 +74,10 @@ def city_pairs_on_the_day(records: Records, limit_seconds: int = CITY_LIMIT_SECO
     )
     holders = records.holder_timeline().where("has_holder").select("card_num", "client_id", "since", "until")
     places = records.timeline(TERMINALS, ["terminal_city"]).where("terminal_city IS NOT NULL")
+    if not is_small(records.traffic):
+        holders, places = spill(holders), spill(places)
+        ever_held = holders.select("card_num", "client_id").distinct()
+        operations = spill(near_another_city(operations, ever_held, places, limit_seconds, records.traffic))
     held = values_on(operations, holders, "card_num", "transaction_day", "inner")
     visits = values_on(held, places, "terminal_id", "transaction_day", "inner", like=operations)
     return city_pairs(visits.drop("card_num", "terminal_id", "transaction_day"), limit_seconds).selectExpr(

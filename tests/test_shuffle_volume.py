@@ -13,7 +13,7 @@ from cardwarden.operators.pairs import unlike_pairs
 from cardwarden.plans import withdrawal
 from cardwarden.plans.timed_hits import add_delivery
 from cardwarden.quality.checks import dangling_keys
-from cardwarden.rules.cities import city_hits
+from cardwarden.rules.cities import city_hits, city_pairs_on_the_day
 from cardwarden.rules.definitions import ReportSettings
 from cardwarden.rules.guessing import mark_last_attempts
 from cardwarden.rules.report import alerts, flag_operations
@@ -288,3 +288,21 @@ def test_only_resent_transactions_are_shuffled_to_find_the_first(session, bank):
     rows, shuffled = with_rows_shuffled(session, lambda: bag(first, "transaction_id", "int(amount)"))
     assert rows == bag([(n, 1 if n < 5 else 900 - n % 200) for n in range(ROWS)])
     assert shuffled < ROWS / 3
+
+
+def test_pairs_on_the_day_spare_calm_operations_and_see_a_terminal_move_overnight(session, bank):
+    places = [terminal("t1", "A"), terminal("t2", "B"), terminal("t1", "C", batch_date=day(1))]
+    moved = bank_of(session, {TERMINALS: [*places, terminal("t3", "A")]})
+    # Only the two operations around the first midnight are made at the terminal that moves.
+    spot = "IF(terminal = 't1' AND transaction_id NOT IN (1439, 1440), 't3', terminal) AS terminal"
+    tables = {
+        TRANSACTIONS: bank.raw(TRANSACTIONS).selectExpr("* EXCEPT (terminal)", spot),
+        TERMINALS: moved.raw(TERMINALS),
+    }
+    records = Deliveries(session, lambda spec: tables[spec] if spec in tables else bank.raw(spec)).prepared()
+    pairs, shuffled = with_rows_shuffled(
+        session, lambda: bag(city_pairs_on_the_day(records), "transaction_id", "later_transaction_id")
+    )
+    within_hour = {10: range(71), 1440: range(1400, 1501)}
+    assert pairs == bag([sorted((n, away)) for away, near in within_hour.items() for n in near if n != away])
+    assert shuffled < 1.5 * ROWS
