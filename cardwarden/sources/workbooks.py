@@ -28,7 +28,7 @@ def parse_workbooks(scan: DataFrame, spec: DeliverySpec) -> FeedContent:
     `scan` has `object_key`, `batch_date` and `content`. A damaged workbook gives no rows and does not
     stop the others.
     """
-    decode = partial(xlsx.decode_workbooks, [HEADINGS.get(column, column) for column in spec.source_columns])
+    decode = partial(xlsx.decode_together, [HEADINGS.get(column, column) for column in spec.source_columns])
     decoded = materialize(scan.select("object_key", "batch_date", "content").mapInArrow(decode, xlsx.DECODED_SCHEMA))
     values = (f"{_value(f'cells[{index}]', field)} AS {field.source}" for index, field in enumerate(spec.fields))
     return FeedContent(

@@ -14,7 +14,7 @@ from cardwarden.sources.database import slice_conditions
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.feeds import DEFAULT_TEMPLATES, FeedNaming, apply_transforms
 from cardwarden.sources.landing import LandingZone, lay_out
-from cardwarden.sources.xlsx import decode_workbooks, read_sheet
+from cardwarden.sources.xlsx import decode_together, read_sheet
 from tests.support import DAY, bag, day, delivered, frame, land, line, pack_workbook, text_file, values, workbook
 
 
@@ -234,7 +234,7 @@ def test_branches_are_not_probed_twice_and_their_paths_are_parsed_in_tasks(landi
 def test_small_workbooks_share_batches_of_bounded_size():
     content = workbook([["passport"], *([f"p{number}"] for number in range(99))])
     files = pa.RecordBatch.from_pylist([dict(object_key=f"b{n}", batch_date=DAY, content=content) for n in range(60)])
-    batches = list(decode_workbooks(["passport"], iter([files])))
+    batches = list(decode_together(["passport"], iter([files])))
     assert [len(batch) for batch in batches] == [5000, 1000]
     numbers = pa.Table.from_batches(batches).select(["object_key", "row_id"])
     assert bag(numbers) == bag([(f"b{n}", row) for n in range(60) for row in (0, *range(2, 101))])
